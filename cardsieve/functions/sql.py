@@ -1,0 +1,61 @@
+"""The bridge between Python values, SQL text and columns."""
+
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Value = str | int | float | date | datetime
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn `name="SQL"` pairs into aliased columns for `select`, `groupBy` or `agg`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace the columns given as `name="SQL"` pairs."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def literal(value: Value) -> str:
+    """Spell a Python value in SQL. A datetime without a zone is taken to be in UTC."""
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    if isinstance(value, datetime):
+        zoned = value if value.tzinfo else value.replace(tzinfo=UTC)
+        return f"TIMESTAMP'{zoned.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"double('{value}')"
+    return str(value)
+
+
+def literals(values: Iterable[Value]) -> str:
+    """Spell Python values as a comma-separated SQL list."""
+    return ", ".join(map(literal, values))
+
+
+def one_of(value: str, choices: Iterable[Value]) -> str:
+    """Whether `value` is among `choices`, which may be empty."""
+    listed = literals(choices)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
+def first_match(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first `(condition, result)` pair whose condition holds."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def struct_of(**fields: str) -> str:
+    """A struct with the given `name="SQL"` fields."""
+    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+
+
+def fan_out(*structs: str) -> str:
+    """A generator that turns each row into one row per struct, with the fields as columns."""
+    return f"inline(array({', '.join(structs)}))"

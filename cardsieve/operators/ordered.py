@@ -1,0 +1,247 @@
+"""Calculations along each key's ordered rows, without giving a hot key to a single task.
+
+A window partitioned by key alone sorts all of that key's rows in one place. Here a key's rows are
+cut into consecutive blocks that are worked on independently. Only one or two rows per block meet
+in a second, per-key pass, whose size depends on the number of blocks and not on the traffic.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardsieve.functions.sql import fan_out, named, struct_of, with_columns
+from cardsieve.functions.times import MICROS_PER_SECOND, MINUTE, interval_index
+from cardsieve.operators.keyed import lookup_join
+
+BLOCK_SECONDS = MINUTE
+BLOCK_MICROS = BLOCK_SECONDS * MICROS_PER_SECOND
+BUSY_KEY_ROWS = 5_000
+MAX_BUSY_KEYS = 5_000
+# Values in one histogram bin differ by about a thousandth of their size.
+BINS_PER_LOG_UNIT = 1024
+
+_MERGE_PARTS = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
+
+
+@dataclass(frozen=True)
+class Running:
+    """A `sum` or `max` of `value` over the rows up to a row, or from it on if `backwards`."""
+
+    function: str
+    value: str
+    with_ties: bool = True
+    backwards: bool = False
+
+    def over(self, value: str, partition: Sequence[str], position: str, with_ties: bool) -> str:
+        """This aggregate of `value` as a window expression that takes linear time."""
+        direction = "DESC" if self.backwards else "ASC"
+        end = "CURRENT ROW" if with_ties else "1 PRECEDING"
+        grouping = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        return (
+            f"{self.function}({value}) OVER ({grouping} ORDER BY {position} {direction} "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
+        )
+
+
+def mark_busy_keys(
+    rows: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_KEY_ROWS
+) -> DataFrame:
+    """Add `is_busy`: true for the keys with enough rows to be worth splitting, else null.
+
+    At most `MAX_BUSY_KEYS` keys are marked, which bounds the broadcast. An unmarked key has at
+    most `busy_rows` rows or one `MAX_BUSY_KEYS`-th of all rows. Marks never change a result.
+    """
+    busy = (
+        rows.groupBy(*keys)
+        .count()
+        .where(f"count > {busy_rows}")
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_BUSY_KEYS)
+        .selectExpr(*keys, "true AS is_busy")
+    )
+    return rows.join(F.broadcast(busy), list(keys), "left")
+
+
+def running_aggregates(
+    rows: DataFrame, keys: Sequence[str], position: str, block: str, **measures: Running
+) -> DataFrame:
+    """Add running aggregates along the whole-number column `position`; null over no rows.
+
+    `block` is SQL that never falls as `position` rises within a key. It may be null for all rows
+    of a small key, which then form one block and cost nothing in the second pass.
+    """
+    blocked = with_columns(rows, _block=block)
+    block_keys = [*keys, "_block"]
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+
+    block_totals = (
+        blocked.where("_block IS NOT NULL")
+        .groupBy(*block_keys)
+        .agg(*named(**{name: f"{m.function}({m.value})" for name, m in carried.items()}))
+    )
+    from_other_blocks = with_columns(
+        block_totals,
+        **{name: m.over(name, keys, "_block", with_ties=False) for name, m in carried.items()},
+    )
+    within_block = with_columns(
+        blocked,
+        **{name: m.over(m.value, block_keys, position, m.with_ties) for name, m in measures.items()},
+    )
+    merged = {
+        name: _MERGE_PARTS[measure.function].format(name, f"_carried_{name}")
+        for name, measure in measures.items()
+    }
+    joined = within_block.join(from_other_blocks, block_keys, "left")
+    return with_columns(joined, **merged).drop("_block", *carried)
+
+
+def live_totals(
+    rows: DataFrame,
+    key: str,
+    time_col: str,
+    expiries: Mapping[str, str],
+    measures: Mapping[str, str],
+    keep: Sequence[str] = (),
+    busy_rows: int = BUSY_KEY_ROWS,
+) -> DataFrame:
+    """For each row, sum `measures` over the rows of its key that are live at its instant.
+
+    A row is live from its own time until just before its expiry. `expiries` names one or more SQL
+    instants, and the result has `key`, `keep` and a column `<measure>_<expiry>` for each pair.
+    Each row is booked in at its time and out again at its expiry, so one running sum gives every
+    total, however many rows a span holds.
+    """
+    totals = {
+        f"{measure}_{span}": (value, span)
+        for measure, value in measures.items()
+        for span in expiries
+    }
+    booked_in = struct_of(
+        _at=f"unix_micros({time_col})",
+        _is_row="true",
+        **{column: column for column in keep},
+        **{name: value for name, (value, _) in totals.items()},
+    )
+    booked_out = [
+        struct_of(
+            _at=f"unix_micros({expiry})",
+            _is_row="false",
+            **dict.fromkeys(keep, "NULL"),
+            **{
+                name: f"-({value})" if span == expiring else "NULL"
+                for name, (value, span) in totals.items()
+            },
+        )
+        for expiring, expiry in expiries.items()
+    ]
+    bookings = mark_busy_keys(rows, [key], busy_rows).selectExpr(
+        key, "is_busy", fan_out(booked_in, *booked_out)
+    )
+    summed = running_aggregates(
+        bookings,
+        [key],
+        position="_at",
+        block=f"if(is_busy, _at div {BLOCK_MICROS}, NULL)",
+        **{name: Running("sum", name) for name in totals},
+    )
+    return summed.where("_is_row").selectExpr(key, *keep, *totals)
+
+
+def recent_history(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    seconds: int,
+    measures: Mapping[str, tuple[str, str]],
+    busy_rows: int = BUSY_KEY_ROWS,
+) -> DataFrame:
+    """Add `(function, value)` aggregates over the key's rows up to `seconds` before each row.
+
+    Simultaneous rows are left out, and an empty history gives null. A maximum cannot be booked out
+    like a sum, so time is cut into eras as long as the span (van Herk, 1992). A row's history is
+    then the start of its own era plus the end of the era before: two running aggregates.
+    """
+    span = seconds * MICROS_PER_SECOND
+    offset = f"pmod(unix_micros({time_col}), {span})"
+    era = f"(unix_micros({time_col}) - {offset}) div {span}"
+    both_eras = mark_busy_keys(rows, keys, busy_rows).selectExpr(
+        "*",
+        f"{offset} AS _offset",
+        fan_out(struct_of(_era=era, _own="true"), struct_of(_era=f"{era} + 1", _own="false")),
+    )
+    parts, merged = {}, {}
+    for name, (function, value) in measures.items():
+        parts[f"_head_{name}"] = Running(function, f"if(_own, {value}, NULL)", with_ties=False)
+        parts[f"_tail_{name}"] = Running(function, f"if(_own, NULL, {value})", backwards=True)
+        merged[name] = _MERGE_PARTS[function].format(f"_head_{name}", f"_tail_{name}")
+    scanned = running_aggregates(
+        both_eras,
+        [*keys, "_era"],
+        position="_offset",
+        block=f"if(is_busy, _offset div {BLOCK_MICROS}, NULL)",
+        **parts,
+    )
+    return scanned.where("_own").select(*rows.columns, *named(**merged))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], time_col: str, tie_breaker: str, carry: Sequence[str]
+) -> DataFrame:
+    """Add `previous`, a struct of the `carry` columns of the key's preceding row, or null.
+
+    Most rows find their predecessor inside their block. In the second pass only the first and last
+    row of each block are brought together; the others stay spread out by block.
+    """
+    key_list = ", ".join(keys)
+    order = f"ORDER BY {time_col}, {tie_breaker}"
+    lag = f"lag(struct({', '.join(carry)}))"
+    in_block = f"OVER (PARTITION BY {key_list}, _block {order})"
+    among_edges = f"OVER (PARTITION BY {key_list}, _inner_block {order})"
+
+    blocked = with_columns(rows, _block=interval_index(time_col, BLOCK_SECONDS))
+    paired = with_columns(blocked, _near=f"{lag} {in_block}", _next=f"lead(_block) {in_block}")
+    routed = with_columns(paired, _inner_block="if(_near IS NULL, NULL, _next)")
+    return routed.selectExpr(*rows.columns, f"coalesce(_near, {lag} {among_edges}) AS previous")
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
+) -> DataFrame:
+    """Per key, the value at position ceil(n * percent / 100) for each named percent.
+
+    A logarithmic histogram, of some ten thousand bins at most, shows which bins hold the wanted
+    positions. Only the distinct values of those bins are sorted.
+    """
+    key_list = ", ".join(keys)
+    bin_keys = [*keys, "_bin"]
+    binned = rows.selectExpr(
+        *keys,
+        f"{value} AS _value",
+        f"int(signum({value}) * log1p(abs({value})) * {BINS_PER_LOG_UNIT}) AS _bin",
+    )
+    histogram = with_columns(
+        binned.groupBy(*bin_keys).count(),
+        _below=f"sum(count) OVER (PARTITION BY {key_list} ORDER BY _bin) - count",
+        _total=f"sum(count) OVER (PARTITION BY {key_list})",
+    )
+    holds_a_position = " OR ".join(
+        f"(_below * 100 < _total * {percent} AND _total * {percent} <= (_below + count) * 100)"
+        for percent in percents.values()
+    )
+    wanted_bins = histogram.where(holds_a_position).drop("count")
+    candidates = (
+        lookup_join(binned, wanted_bins, bin_keys)
+        .groupBy(*bin_keys, "_below", "_total", "_value")
+        .count()
+    )
+    ranked = with_columns(
+        candidates,
+        _rank=f"_below + sum(count) OVER (PARTITION BY {key_list}, _bin ORDER BY _value)",
+    )
+    picks = {
+        name: f"min(if(_rank * 100 >= _total * {percent}, _value, NULL))"
+        for name, percent in percents.items()
+    }
+    return ranked.groupBy(*keys).agg(*named(**picks))

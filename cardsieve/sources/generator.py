@@ -1,0 +1,53 @@
+"""Synthetic payments for load tests and demonstrations."""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+
+from cardsieve.functions.ids import derived_uuid, uniform_draw
+from cardsieve.functions.sql import first_match, literal, literals, named
+from cardsieve.rules import CURRENCIES, STANDARD_BOXES
+
+# The share of payments aimed at each standard box; the rest fall anywhere on the globe.
+BOX_SHARES = (0.15, 0.08, 0.04, 0.03)
+AMOUNT_RANGE = (1.0, 5000.0)
+
+
+def generate_transactions(
+    arrivals: DataFrame, seed: int = 0, cards: int = 10, merchants: int = 10
+) -> DataFrame:
+    """One valid payment for each `message_id` and `publish_time` in a batch or a stream.
+
+    Every draw is a hash of the seed and the message id, so the output is the same under any
+    partitioning and after any retry.
+    """
+
+    def draw(purpose: str) -> str:
+        return uniform_draw(str(seed), literal(purpose), "message_id")
+
+    def between(purpose: str, low: float, high: float) -> str:
+        return f"({literal(low)} + {draw(purpose)} * {literal(high - low)})"
+
+    def pick(purpose: str, choices: int) -> str:
+        return f"floor({draw(purpose)} * {choices})"
+
+    aimed = [
+        (f"{draw('place')} < {literal(limit)}", box)
+        for limit, box in zip(accumulate(BOX_SHARES), STANDARD_BOXES, strict=True)
+    ]
+    lats = ((chosen, between("lat", box.lat_min, box.lat_max)) for chosen, box in aimed)
+    lons = ((chosen, between("lon", box.lon_min, box.lon_max)) for chosen, box in aimed)
+    return arrivals.select(
+        *named(
+            message_id="message_id",
+            tx_id=derived_uuid(str(seed), "message_id"),
+            card_id=f"concat('CARD-', lpad(conv({pick('card', cards)}, 10, 36), 8, '0'))",
+            amount=f"cast(round({between('amount', *AMOUNT_RANGE)}, 2) AS decimal(18, 9))",
+            currency=f"array({literals(CURRENCIES)})[{pick('currency', len(CURRENCIES))}]",
+            merchant_id=f"format_string('MERCH-%03d', 1 + {pick('merchant', merchants)})",
+            lat=first_match(lats, between("lat", -90.0, 90.0)),
+            lon=first_match(lons, between("lon", -180.0, 180.0)),
+            event_timestamp="publish_time",
+            publish_time="publish_time",
+        )
+    )
