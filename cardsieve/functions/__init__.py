@@ -1,5 +1,5 @@
-"""Builders of Spark SQL expressions.
+"""Column functions, composed of Spark's built-in ones so that no row ever leaves the JVM."""
 
-Each takes column names or SQL fragments and returns SQL text made of built-in functions. They nest
-freely, and a whole expression reaches the JVM in one call, through `sql.named` or `selectExpr`.
-"""
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

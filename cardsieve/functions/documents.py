@@ -1,37 +1,46 @@
-"""Typed access to parsed JSON, held in Spark's variant type."""
+"""Strict parsing of JSON into Spark's variant type, and typed access to the result."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def member(document: str, key: str) -> str:
-    """The value under a top-level key. It is SQL null only if the key is absent."""
-    return f"try_variant_get({document}, '$.{key}', 'variant')"
+# The JSON type of a scalar, by the first two letters of the SQL type that Spark gives it.
+_SCALAR_TYPES = "ST:string,DE:number,BI:number,DO:number,BO:boolean,VO:null"
 
 
-def members(document: str) -> str:
-    """An object's top-level entries as a map, or null for any other value."""
-    return f"try_cast({document} AS map<string, variant>)"
+def parse_json(text: Column) -> Column:
+    """The one RFC 8259 value that `text` holds, or null. An object may not repeat a key.
+
+    Spark's parser is strict, except that it ignores whatever follows the first value. So the text
+    is parsed as the first element of an array whose second element is the text's own hash. That
+    hash is found in second place only if the text is exactly one value.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    intact = F.filter(
+        F.array(F.try_parse_json(sealed)),
+        lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal,
+    )
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def is_object(value: str) -> str:
-    """Whether a value is a JSON object."""
-    return f"(try_cast({value} AS struct<_: variant>) IS NOT NULL)"
+def members(value: Column) -> Column:
+    """An object's top-level entries as a map, or null for any other value."""
+    return value.try_cast("map<string, variant>")
 
 
-def json_type(value: str) -> str:
+def json_type(value: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `array` or `object`; SQL null for an absent value.
 
     Containers are recognised first, because working out their full schema is slow and can fail.
     """
-    scalar = (
-        "map('ST', 'string', 'DE', 'number', 'BI', 'number', 'DO', 'number', "
-        f"'BO', 'boolean', 'VO', 'null')[substr(schema_of_variant({value}), 1, 2)]"
-    )
+    sql_type = F.substring(F.schema_of_variant(value), 1, 2)
     return (
-        f"CASE WHEN {is_object(value)} THEN 'object' "
-        f"WHEN try_cast({value} AS array<variant>) IS NOT NULL THEN 'array' ELSE {scalar} END"
+        F.when(F.isnotnull(members(value)), "object")
+        .when(F.isnotnull(value.try_cast("array<variant>")), "array")
+        .otherwise(F.try_element_at(F.str_to_map(F.lit(_SCALAR_TYPES)), sql_type))
     )
 
 
-def string_member(document: str, key: str) -> str:
-    """The text under a top-level key, or null unless it is a JSON string."""
-    value = member(document, key)
-    return f"if({json_type(value)} = 'string', cast({value} AS string), NULL)"
+def string_value(value: Column) -> Column:
+    """The text of a JSON string, or null for any other value."""
+    return F.when(json_type(value) == "string", value.cast("string"))

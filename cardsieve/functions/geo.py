@@ -1,23 +1,33 @@
 """Points in degrees: distances, grid cells and boxes."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.rules import ZoneBox
+
 EARTH_RADIUS_KM = 6371
 
 
-def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The great-circle distance between two points, by the haversine formula."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) "
-        f"* cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    # Rounding can push antipodal points just past 1, where asin is undefined.
-    return f"({2 * EARTH_RADIUS_KM} * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
+    east = F.sin(F.radians(lon_b - lon_a) / 2) ** 2
+    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
+    # Rounding can push antipodal points just past 1, where the arcsine is undefined.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
+
+
+def unit_vector(lat: str = "lat", lon: str = "lon") -> tuple[Column, Column, Column]:
+    """A point on the unit sphere. Unlike degrees, these can be averaged across the date line."""
+    north, east = F.radians(lat), F.radians(lon)
+    return F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
 
 
-def cell_index(degrees: str, cells_per_degree: int | str) -> str:
+def cell_index(degrees: Column, cells_per_degree: int) -> Column:
     """A coordinate's grid cell, rounded towards minus infinity."""
-    return f"int(floor({degrees} * {cells_per_degree}))"
+    return F.floor(degrees * cells_per_degree).cast("int")
 
 
-def in_box(lat_min: str, lat_max: str, lon_min: str, lon_max: str) -> str:
-    """Whether the row's `lat` and `lon` lie in a box, edges included."""
-    return f"(lat >= {lat_min} AND lat <= {lat_max} AND lon >= {lon_min} AND lon <= {lon_max})"
+def in_box(lat: Column, lon: Column, box: ZoneBox | Column) -> Column:
+    """Whether a point lies in a box or a struct with a box's fields, edges included."""
+    return lat.between(box.lat_min, box.lat_max) & lon.between(box.lon_min, box.lon_max)

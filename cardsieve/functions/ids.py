@@ -1,30 +1,46 @@
 """Transaction ids, derived UUIDs and repeatable random draws."""
 
+from functools import reduce
 
-def is_uuid(text: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions import ColumnOrName
+
+_USUAL_UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+
+
+def _without(text: Column, *parts: str) -> Column:
+    return reduce(lambda rest, part: F.replace(rest, F.lit(part)), parts, text)
+
+
+def is_uuid(text: Column) -> Column:
     """Whether text is a UUID of any version; hyphens, braces and a URN prefix are optional."""
-    unwrapped = f"btrim(replace(replace({text}, 'urn:'), 'uuid:'), '{{}}')"
-    return rf"(replace({unwrapped}, '-') RLIKE r'\A[0-9a-fA-F]{{32}}\z')"
+    digits = _without(F.btrim(_without(text, "urn:", "uuid:"), F.lit("{}")), "-")
+    return text.rlike(_USUAL_UUID) | digits.rlike(r"\A\p{XDigit}{32}\z")
 
 
-def canonical_tx_id(text: str) -> str:
+def canonical_tx_id(text: ColumnOrName) -> Column:
     """The one spelling that all spellings of a transaction id share."""
-    return f"regexp_replace(replace(replace(lower({text}), 'urn:'), 'uuid:'), '[-{{}}]', '')"
+    return _without(F.lower(text), "urn:", "uuid:", "{", "}", "-")
 
 
-def derived_uuid(*parts: str) -> str:
+def derived_uuid(*parts: ColumnOrName) -> Column:
     """A UUID in the version 4 layout whose bits are a hash of `parts`.
 
-    Unlike `uuid()`, it comes out the same when a lost task is run again.
+    Unlike `uuid()`, it comes out the same when a lost task or a whole batch is run again.
     """
-    seed = ", ".join(parts)
-    high, low = (f"lpad(hex(xxhash64({half}, {seed})), 16, '0')" for half in (1, 2))
-    return (
-        f"lower(concat(substr({high}, 1, 8), '-', substr({high}, 9, 4), '-4', substr({high}, 14), "
-        f"'-8', substr({low}, 2, 3), '-', substr({low}, 5)))"
+    high, low = (F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in (1, 2))
+    groups = (
+        F.substring(high, 1, 8),
+        F.substring(high, 9, 4),
+        F.concat(F.lit("4"), F.substring(high, 14, 3)),
+        F.concat(F.lit("8"), F.substring(low, 2, 3)),
+        F.substring(low, 5, 12),
     )
+    return F.lower(F.concat_ws("-", *groups))
 
 
-def uniform_draw(*parts: str) -> str:
+def uniform_draw(*parts: ColumnOrName) -> Column:
     """A double in [0, 1) that is a hash of `parts`, so partitioning cannot change it."""
-    return f"(shiftrightunsigned(xxhash64({', '.join(parts)}), 11) / {2**53})"
+    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2**53

@@ -1,30 +1,35 @@
 """Exact sums and exact rounding. Money never passes through a floating-point number."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def exact_total(value: str) -> str:
-    """A sum of amounts in the type that reports use, with 0 for a sum of nothing."""
-    return f"cast(coalesce({value}, 0) AS decimal(38, 9))"
+from cardsieve.functions import ColumnOrName
 
 
-def exact_sum(amount: str = "amount", where: str = "true") -> str:
+def _sum_where(amount: str, where: Column | None) -> Column:
+    chosen = amount if where is None else F.when(where, F.col(amount))
+    return F.coalesce(F.sum(chosen), F.lit(0))
+
+
+def exact_sum(amount: str = "amount", where: Column | None = None) -> Column:
     """Aggregate: the exact sum of the amounts that meet a condition, 0 if there are none."""
-    return exact_total(f"sum(if({where}, {amount}, NULL))")
+    return _sum_where(amount, where).cast("decimal(38, 9)")
 
 
-def rounded_sum(amount: str = "amount", where: str = "true") -> str:
+def rounded_sum(amount: str = "amount", where: Column | None = None) -> Column:
     """Aggregate: the same sum, rounded half-up to cents only at the end."""
-    return f"cast(coalesce(sum(if({where}, {amount}, NULL)), 0) AS decimal(38, 2))"
+    return _sum_where(amount, where).cast("decimal(38, 2)")
 
 
-def rounded_ratio(numerator: str, denominator: str) -> str:
-    """A quotient of non-negative whole numbers, rounded half-up to two places.
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """A quotient of whole numbers, rounded half-up to two places; 0 if it is undefined.
 
-    Integer arithmetic rounds ties such as 201/200 upwards, which a double cannot promise.
+    Decimal division rounds ties such as 201/200 upwards, which a double cannot promise.
     """
-    hundredths = f"(200 * cast({numerator} AS decimal(30, 0)) + {denominator})"
-    return f"({hundredths} div (2 * {denominator})) / 100"
+    quotient = F.try_divide(numerator.cast("decimal(20, 0)"), denominator)
+    return F.coalesce(F.round(quotient, 2).cast("double"), F.lit(0.0))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """An unrounded quotient as a double, null when the denominator is 0."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(F.call_function("double", numerator), denominator)

@@ -1,11 +1,21 @@
 """Instants, UTC dates and epoch-aligned intervals. None depends on the session's time zone."""
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions import ColumnOrName
 
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+# Options that make Spark's JSON writer and reader keep microseconds and speak UTC.
+JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -19,62 +29,73 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
-def interval_index(instant: str, seconds: int) -> str:
+def epoch_day(day: date) -> int:
+    """A Python date as days since the epoch."""
+    return (day - EPOCH.date()).days
+
+
+def epoch_micros(moment: datetime) -> int:
+    """A Python time as microseconds since the epoch. One without a zone is taken to be in UTC."""
+    zoned = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return (zoned - EPOCH) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    """A Python time as a literal. One without a zone is taken to be in UTC."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+
+
+def interval_index(clock: ColumnOrName, seconds: int) -> Column:
     """The number of the `seconds`-long interval that holds an instant, counted from the epoch."""
-    return f"floor(unix_seconds({instant}) / {seconds})"
+    return F.floor(F.unix_seconds(clock) / seconds)
 
 
-def interval_start(index: str, seconds: int) -> str:
+def interval_start(index: Column, seconds: int) -> Column:
     """The first instant of the interval with that number."""
-    return f"timestamp_seconds(bigint({index}) * {seconds})"
+    return F.timestamp_seconds(index.cast("bigint") * seconds)
 
 
-def floor_time(instant: str, seconds: int) -> str:
+def floor_time(clock: ColumnOrName, seconds: int) -> Column:
     """An instant rounded down to a multiple of `seconds`."""
-    return interval_start(interval_index(instant, seconds), seconds)
+    return interval_start(interval_index(clock, seconds), seconds)
 
 
-def shifted(instant: str, seconds: int) -> str:
+def shifted(clock: ColumnOrName, seconds: int) -> Column:
     """An instant moved by elapsed seconds, whatever daylight saving does in between."""
-    return f"timestamp_micros(unix_micros({instant}) + {seconds * MICROS_PER_SECOND})"
+    return F.timestamp_micros(F.unix_micros(clock) + seconds * MICROS_PER_SECOND)
 
 
-def micros_between(earlier: str, later: str) -> str:
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The microseconds from one instant to another."""
-    return f"(unix_micros({later}) - unix_micros({earlier}))"
+    return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(clock: ColumnOrName) -> Column:
     """The UTC date of an instant."""
-    return f"date_from_unix_date(int({interval_index(instant, DAY)}))"
+    return F.date_from_unix_date(interval_index(clock, DAY).cast("int"))
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(clock: ColumnOrName) -> Column:
     """The UTC hour of the day, from 0 to 23."""
-    return f"int(pmod({interval_index(instant, HOUR)}, 24))"
-
-
-def format_utc(instant: str) -> str:
-    """An instant as ISO-8601 text in UTC, with microseconds."""
-    wall_clock = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01')"
-    return rf"date_format({wall_clock}, 'yyyy-MM-dd\'T\'HH:mm:ss.SSSSSS\'Z\'')"
+    return F.pmod(interval_index(clock, HOUR), 24).cast("int")
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: Column) -> Column:
     """The instant that ISO-8601 text names, or null. Time, seconds and offset are optional.
 
     Spark's own cast takes too much (`2025`, `2025-6-9`), too little (`12:00Z`) and reads a missing
     offset in the session's zone. So the shape is checked first and the optional parts filled in.
     """
-    seconds = f"if(substr({text}, 17, 1) = ':', '', ':00')"
-    offset = f"if(endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-'), '', 'Z')"
-    completed = (
-        f"if(length({text}) = 10, concat({text}, 'T00:00:00Z'), "
-        f"concat(substr({text}, 1, 16), {seconds}, substr({text}, 17), {offset}))"
+    rest = F.substr(text, F.lit(17))
+    seconds = F.when(rest.startswith(":"), "").otherwise(":00")
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_time = F.concat(F.left(text, F.lit(16)), seconds, rest, F.when(has_offset, "").otherwise("Z"))
+    completed = F.when(F.octet_length(text) > 10, with_time).otherwise(
+        F.concat(text, F.lit("T00:00:00Z"))
     )
-    return f"if({text} RLIKE r'{_ANY_ISO_TIME}', try_cast({completed} AS timestamp), NULL)"
+    return F.when(text.rlike(_ANY_ISO_TIME), completed.try_cast("timestamp"))
 
 
-def parse_utc_instant(text: str) -> str:
+def parse_utc_instant(text: Column) -> Column:
     """Like `parse_instant`, but only for full UTC times of at most microsecond precision."""
-    return f"if({text} RLIKE r'{_UTC_ISO_TIME}', try_cast({text} AS timestamp), NULL)"
+    return F.when(text.rlike(_UTC_ISO_TIME), text.try_cast("timestamp"))

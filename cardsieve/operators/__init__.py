@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, shared by jobs, streams and reports."""
+"""Building blocks that turn DataFrames into DataFrames."""

@@ -1,19 +1,22 @@
 """Checking untyped text against a table's schema, which Parquet will not do on write."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsieve.functions.sql import literal, struct_of
+from cardsieve.functions.choices import all_matches
 from cardsieve.functions.times import parse_utc_instant
-from cardsieve.operators.parsing import compute_once
+from cardsieve.operators.shaping import fence
 
 
-def _cast_if_shaped(text: str, shape: str, kind: T.DataType) -> str:
-    return rf"if({text} RLIKE r'\A{shape}\z', try_cast({text} AS {kind.simpleString()}), NULL)"
+def _cast_if_shaped(text: Column, shape: str, kind: T.DataType) -> Column:
+    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(kind.simpleString()))
 
 
-def strict_cast(text: str, kind: T.DataType) -> str:
-    """SQL for `text` as a value of type `kind`, or null if it would need trimming or rounding."""
+def strict_cast(text: Column, kind: T.DataType) -> Column:
+    """`text` as a value of type `kind`, or null if it would need trimming or rounding."""
     match kind:
         case T.StringType():
             return text
@@ -24,7 +27,7 @@ def strict_cast(text: str, kind: T.DataType) -> str:
             return _cast_if_shaped(text, rf"-?\d{{1,{max(precision - scale, 1)}}}{fraction}", kind)
         case T.DoubleType():
             number = _cast_if_shaped(text, r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?", kind)
-            return f"if(abs({number}) < double('infinity'), {number}, NULL)"
+            return F.when(F.abs(number) < math.inf, number)
         case T.DateType():
             return _cast_if_shaped(text, r"(?!0000)\d{4}-\d\d-\d\d", kind)
         case T.TimestampType():
@@ -37,19 +40,19 @@ def check_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
     A column offends if its text does not fit its type, or if it is null and required.
     """
-    typed = struct_of(**{field.name: strict_cast(field.name, field.dataType) for field in schema})
+    values = (strict_cast(rows[field.name], field.dataType).alias(field.name) for field in schema)
     offences = []
     for field in sorted(schema, key=lambda field: field.name):
-        expected = f"{field.name} IS NOT NULL" if field.nullable else "true"
-        offences.append(f"if(typed.{field.name} IS NULL AND {expected}, {literal(field.name)}, '')")
-    return compute_once(rows, rows.columns, typed=typed).selectExpr(
-        "*", f"array_remove(array({', '.join(offences)}), '') AS bad_columns"
-    )
+        lacks_value = F.isnull(f"typed.{field.name}")
+        offends = lacks_value & F.isnotnull(field.name) if field.nullable else lacks_value
+        offences.append((offends, field.name))
+    typed = fence(rows.withColumn("typed", F.struct(*values)), "typed")
+    return typed.withColumn("bad_columns", all_matches(offences))
 
 
 def enforce_schema(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Return the conforming rows, typed, and the others as they came with their `bad_columns`."""
     checked = check_schema(rows, schema)
     extra = [column for column in rows.columns if column not in schema.names]
-    conforming = checked.where("size(bad_columns) = 0").selectExpr(*extra, "typed.*")
+    conforming = checked.where("size(bad_columns) = 0").select(*extra, "typed.*")
     return conforming, checked.where("size(bad_columns) > 0").drop("typed")

@@ -1,61 +1,60 @@
 """Matching points to a configured table of boxes, as an equi-join on grid cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.geo import in_box
-from cardsieve.functions.sql import literal, named, with_columns
-from cardsieve.operators.keyed import MAX_BROADCAST_ROWS, sized_join
+from cardsieve.functions.geo import cell_index, in_box
+from cardsieve.operators.keyed import sized_join
+from cardsieve.operators.shaping import named
 from cardsieve.rules import SCORING, Scoring
 from cardsieve.schemas import ZONE_BOX
 
-CELL_DEGREES = 2
+CELLS_PER_DEGREE = 1
 
 
-def _cell(degrees: str, limit: int) -> str:
+def _cell(degrees: str, limit: int) -> Column:
     """The grid cell of a coordinate. Boxes may reach past the globe, so it is clamped first."""
-    return f"int(floor(least(greatest({degrees}, -{limit}), {limit}) / {CELL_DEGREES}))"
+    return cell_index(F.least(F.greatest(degrees, F.lit(-limit)), F.lit(limit)), CELLS_PER_DEGREE)
 
 
-def with_holding_boxes(
-    points: DataFrame, boxes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def is_inverted() -> Column:
+    """Whether a box has a minimum above its maximum, and so holds nothing."""
+    return F.expr("lat_min > lat_max OR lon_min > lon_max")
+
+
+def with_holding_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """Add `boxes`: the boxes that hold each point, lowest `box_id` first, or null or empty.
 
     Every box is filed under the grid cells it touches, and a point is tested against the list of
     its own cell alone. Rows never multiply, so nothing has to be regrouped and streams work too.
     """
-    spans = boxes.where("lat_min <= lat_max AND lon_min <= lon_max").select(
+    spans = boxes.where(~is_inverted()).select(
         *named(
-            box=f"struct({', '.join(ZONE_BOX.names)})",
-            lat_cells=f"sequence({_cell('lat_min', 90)}, {_cell('lat_max', 90)})",
-            lon_cells=f"sequence({_cell('lon_min', 180)}, {_cell('lon_max', 180)})",
+            box=F.struct(*ZONE_BOX.names),
+            lat_cells=F.sequence(_cell("lat_min", 90), _cell("lat_max", 90)),
+            lon_cells=F.sequence(_cell("lon_min", 180), _cell("lon_max", 180)),
         )
     )
-    entries = spans.selectExpr("coalesce(sum(size(lat_cells) * size(lon_cells)), 0)").first()[0]
-    grid = (
-        spans.selectExpr("box", "lon_cells", "explode(lat_cells) AS _lat_cell")
-        .selectExpr("box", "_lat_cell", "explode(lon_cells) AS _lon_cell")
-        .groupBy("_lat_cell", "_lon_cell")
-        .agg(*named(boxes="sort_array(collect_list(box))"))
+    entries = spans.withColumn("_lat_cell", F.explode("lat_cells")).withColumn(
+        "_lon_cell", F.explode("lon_cells")
     )
-    placed = with_columns(points, _lat_cell=_cell("lat", 90), _lon_cell=_cell("lon", 180))
-    nearby = sized_join(placed, grid, ["_lat_cell", "_lon_cell"], entries, max_broadcast_rows)
-    holds = in_box("box.lat_min", "box.lat_max", "box.lon_min", "box.lon_max")
-    return nearby.selectExpr(*points.columns, f"filter(boxes, box -> {holds}) AS boxes")
+    cell = {"_lat_cell": _cell("lat", 90), "_lon_cell": _cell("lon", 180)}
+    grid = entries.groupBy(*cell).agg(F.sort_array(F.collect_list("box")).alias("boxes"))
+    nearby = sized_join(points.withColumns(cell), grid, list(cell), "left", entries.count())
+    holding = F.filter("boxes", lambda box: in_box(F.col("lat"), F.col("lon"), box))
+    return nearby.select(*points.columns, holding.alias("boxes"))
 
 
 def assign_configured_zone(
-    points: DataFrame,
-    boxes: DataFrame,
-    scoring: Scoring = SCORING,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    points: DataFrame, boxes: DataFrame, scoring: Scoring = SCORING
 ) -> DataFrame:
     """Set `box_id`, `risk_zone` and `base_score` from the lowest box that holds each point."""
-    matched = with_holding_boxes(points, boxes, max_broadcast_rows)
-    zoned = with_columns(
-        matched.selectExpr(*points.columns, "get(boxes, 0) AS _box"),
-        box_id="_box.box_id",
-        risk_zone=f"coalesce(_box.risk_zone, {literal(scoring.default_zone)})",
-        base_score=f"coalesce(_box.base_score, {scoring.default_score})",
+    matched = with_holding_boxes(points, boxes).withColumn("_box", F.get("boxes", 0))
+    zoned = matched.withColumns(
+        {
+            "box_id": F.col("_box.box_id"),
+            "risk_zone": F.coalesce("_box.risk_zone", F.lit(scoring.default_zone)),
+            "base_score": F.coalesce("_box.base_score", F.lit(scoring.default_score)),
+        }
     )
-    return zoned.drop("_box")
+    return zoned.drop("boxes", "_box")

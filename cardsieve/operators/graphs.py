@@ -1,20 +1,19 @@
-"""Graph algorithms as rounds of joins and aggregations."""
+"""Connected components as repeated joins and aggregations."""
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import fan_out, named, struct_of
 from cardsieve.operators.keyed import lookup_join
 from cardsieve.sources.workspace import Workspace
 
 
 def _follow(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Replace the node in `column` by its parent, if it has one."""
-    lookup = parents.selectExpr(f"node AS {column}", "parent AS _parent")
-    others = [other for other in rows.columns if other != column]
+    lookup = parents.select("node", "parent").toDF(column, "_parent")
     joined = lookup_join(rows, lookup, [column], "left")
-    return joined.selectExpr(*others, f"coalesce(_parent, {column}) AS {column}")
+    return joined.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
@@ -24,13 +23,15 @@ def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
     by a hash, which shortens any chain by a constant factor. Each hash is used twice in a row, so
     that a hub that has just taken on a low rank absorbs all its neighbours.
     """
-    rank = "candidate" if step == 0 else f"struct(xxhash64({(step + 1) // 2}, candidate), candidate)"
-    options = [struct_of(node=node, candidate=other) for node in "ab" for other in "ab"]
-    return (
-        edges.selectExpr(fan_out(*options))
-        .groupBy("node")
-        .agg(*named(parent=f"min_by(candidate, {rank})"))
+
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit((step + 1) // 2), node) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
+
+    ends = edges.select(
+        F.least(ranked("a"), ranked("b")).alias("lower"), F.explode(F.array("a", "b")).alias("node")
     )
+    return ends.groupBy("node").agg(F.min("lower")["node"].alias("parent"))
 
 
 def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -46,14 +47,13 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
         parents = workspace.materialize(_choose_parents(remaining, step))
         levels.append(parents)
         contracted = _follow(_follow(remaining, "a", parents), "b", parents).where("a <> b")
-        remaining = workspace.materialize(
-            contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        ordered = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        remaining = workspace.materialize(ordered.distinct())
         if remaining.isEmpty():
             break
 
     roots = levels.pop()
     for parents in reversed(levels):
         roots = _follow(parents, "parent", roots)
-    least = roots.groupBy("parent").agg(*named(component="min(node)"))
-    return lookup_join(roots, least, ["parent"]).selectExpr("node", "component")
+    least = roots.groupBy("parent").agg(F.min("node").alias("component"))
+    return lookup_join(roots, least, ["parent"]).select("node", "component")

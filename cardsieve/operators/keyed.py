@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named
+from cardsieve.functions import ColumnOrName
+from cardsieve.operators.shaping import named
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -20,47 +21,43 @@ def lookup_join(
     are used. Joining on a hash of the key as well gives the join its own partitioning, and an
     eight-byte sort prefix where ids share their first characters.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(
-        lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how
+    key_hash = F.xxhash64(*keys)
+    joined = rows.withColumn("_key_hash", key_hash).join(
+        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
     )
     return joined.drop("_key_hash")
 
 
 def sized_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    lookup_rows: int,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int
 ) -> DataFrame:
-    """Left-join a lookup of a measured size: by broadcast if it is small, else by shuffle."""
-    if lookup_rows <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return lookup_join(rows, lookup, keys, "left")
+    """Join a lookup of narrow rows that have been counted: by broadcast if few, else by shuffle."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
 ) -> DataFrame:
     """Keep each key's first row by `order`, with any `aggregates` over all the key's rows.
 
     This is an aggregation, so each task passes on one row per key however many copies it holds.
+    It sorts by key, which the leading hash makes cheap.
     """
-    others = [column for column in rows.columns if column not in (*keys, *aggregates)]
-    first = f"min_by(struct({', '.join(others)}), struct({', '.join(order)}))"
+    others = [column for column in rows.columns if column not in keys]
+    first = F.min_by(F.struct(*others), F.struct(*order))
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(*named(_first=first, **aggregates))
-        .selectExpr(*keys, "_first.*", *aggregates)
+        .select(*keys, "_first.*", *aggregates)
     )
 
 
-def distinct_transactions(transactions: DataFrame, *columns: str, **derived: str) -> DataFrame:
+def distinct_transactions(transactions: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One row per `message_id`, with just the wanted columns.
 
     Rows that share a message id are copies. Narrowing them first keeps the shuffle small, and
     DISTINCT stays a hash aggregation where `dropDuplicates` on the id would sort.
     """
-    aliased = (f"{sql} AS {name}" for name, sql in derived.items())
-    return transactions.selectExpr("message_id", *columns, *aliased).distinct()
+    return transactions.select("message_id", *columns, *named(**derived)).distinct()

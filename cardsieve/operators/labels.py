@@ -1,15 +1,15 @@
 """Analysts' verdicts as labels on transactions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named, with_columns
 from cardsieve.operators.keyed import lookup_join
 
 
 def verdicts(reviews: DataFrame) -> DataFrame:
     """One row per decided `tx_id`. `is_fraud` is true if any of its reviews says so."""
     decided = reviews.where("is_fraud IS NOT NULL")
-    return decided.groupBy("tx_id").agg(*named(is_fraud="bool_or(is_fraud)"))
+    return decided.groupBy("tx_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
 
 
 def with_labels(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -30,4 +30,4 @@ def confirmed_fraud(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
 def with_fraud_flag(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add `is_fraud`: true if a review calls the transaction fraud, otherwise false."""
     marked = with_labels(transactions, reviews.where("is_fraud"))
-    return with_columns(marked, is_fraud="is_fraud IS NOT NULL")
+    return marked.withColumn("is_fraud", F.isnotnull("is_fraud"))

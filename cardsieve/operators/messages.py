@@ -1,49 +1,48 @@
 """Bus messages: encoding them, dropping redeliveries, and the way into and out of Bronze."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.ids import derived_uuid
-from cardsieve.functions.sql import literal, named, struct_of, with_columns
-from cardsieve.functions.times import format_utc, parse_instant, utc_date
+from cardsieve.functions.times import JSON_TIME_OPTIONS, parse_instant, utc_date
 from cardsieve.operators.keyed import first_per_key
-from cardsieve.operators.parsing import compute_once
+from cardsieve.operators.parsing import payload_text
+from cardsieve.operators.shaping import named
 from cardsieve.schemas import PAYLOAD
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
-INGESTION_ID = derived_uuid("delivery_id", "message_id", "received_at")
-READABLE_PAYLOAD = "make_valid_utf8(string(data))"
 
 
-def encode_messages(transactions: DataFrame) -> DataFrame:
-    """Turn transactions into deliveries with a UTF-8 JSON payload and no attributes."""
-    fields = {name: name for name in PAYLOAD.names} | {"timestamp": format_utc("event_timestamp")}
-    return as_messages(transactions, f"to_json({struct_of(**fields)})")
+def ingestion_id() -> Column:
+    """The UUID of a delivery's Bronze row."""
+    return derived_uuid("delivery_id", "message_id", "received_at")
+
 
+def readable_payload() -> Column:
+    """The payload as text, with U+FFFD in place of each invalid sequence of bytes."""
+    return F.make_valid_utf8(payload_text())
 
-def as_messages(rows: DataFrame, payload: str) -> DataFrame:
-    """Wrap the text `payload` of rows with a `message_id` and `publish_time` as deliveries."""
+
+def as_messages(rows: DataFrame, payload: Column) -> DataFrame:
+    """Wrap the text `payload` of rows with a `message_id` and `publish_time` as new deliveries."""
+    now = F.current_timestamp()
     return rows.select(
-        *named(
-            delivery_id="xxhash64(message_id)",
-            message_id="message_id",
-            data=f"binary({payload})",
-            attributes="cast(map() AS map<string, string>)",
-            publish_time="publish_time",
-            received_at="publish_time",
-        )
+        F.xxhash64("message_id", now).alias("delivery_id"),
+        "message_id",
+        payload.cast("binary").alias("data"),
+        F.create_map().cast("map<string, string>").alias("attributes"),
+        "publish_time",
+        now.alias("received_at"),
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the payment's columns to trusted messages, without judging them."""
-    payload = f"from_json(string(data), {literal(PAYLOAD.simpleString())})"
-    copied = [f"_payload.{name}" for name in PAYLOAD.names if name != "timestamp"]
-    return compute_once(messages, messages.columns, _payload=payload).selectExpr(
-        *messages.columns, *copied, f"{parse_instant('_payload.timestamp')} AS event_timestamp"
-    )
+def encode_messages(transactions: DataFrame) -> DataFrame:
+    """Turn transactions into deliveries with a UTF-8 JSON payload and no attributes."""
+    payloads = transactions.withColumnRenamed("event_timestamp", "timestamp")
+    return as_messages(payloads, F.to_json(F.struct(*PAYLOAD.names), JSON_TIME_OPTIONS))
 
 
-def dedup_messages(messages: DataFrame, **aggregates: str) -> DataFrame:
+def dedup_messages(messages: DataFrame, **aggregates: Column) -> DataFrame:
     """Keep the first delivery of each message, with any `aggregates` over all its deliveries."""
     return first_per_key(messages, ["message_id"], ARRIVAL_ORDER, **aggregates)
 
@@ -53,19 +52,20 @@ def to_bronze(messages: DataFrame) -> DataFrame:
 
     A relay's `message_id` and `publish_time` attributes take precedence over the bus's own.
     """
-    relayed_time = parse_instant("try_element_at(attributes, 'publish_time')")
+    relayed_id = F.try_element_at("attributes", F.lit("message_id"))
+    relayed_time = parse_instant(F.try_element_at("attributes", F.lit("publish_time")))
     audit = messages.select(
+        "delivery_id",
         *named(
-            delivery_id="delivery_id",
-            ingestion_id=INGESTION_ID,
-            raw_payload=READABLE_PAYLOAD,
-            raw_bytes="if(is_valid_utf8(string(data)), NULL, data)",
-            message_id="coalesce(try_element_at(attributes, 'message_id'), message_id)",
-            publish_time=f"coalesce({relayed_time}, publish_time)",
-        )
+            ingestion_id=ingestion_id(),
+            raw_payload=readable_payload(),
+            raw_bytes=F.when(~F.is_valid_utf8(payload_text()), F.col("data")),
+            message_id=F.coalesce(relayed_id, "message_id"),
+            publish_time=F.coalesce(relayed_time, "publish_time"),
+        ),
     )
-    return with_columns(
-        audit, publish_date=utc_date("publish_time"), ingestion_timestamp="current_timestamp()"
+    return audit.withColumns(
+        {"publish_date": utc_date("publish_time"), "ingestion_timestamp": F.current_timestamp()}
     )
 
 
@@ -75,16 +75,20 @@ def from_bronze(bronze: DataFrame) -> DataFrame:
     Rows without a usable message id cannot be told from one another, so each counts as a message
     of its own. That also keeps them from piling up under one key.
     """
-    deliveries = bronze.selectExpr(
-        "nullif(message_id, '') AS _message",
-        "if(message_id <> '', NULL, ingestion_id) AS _anonymous",
-        "delivery_id" if "delivery_id" in bronze.columns else "bigint(NULL) AS delivery_id",
+    has_id = F.coalesce("message_id", F.lit("")) != ""
+    delivery_id = F.col("delivery_id") if "delivery_id" in bronze.columns else F.lit(None)
+    deliveries = bronze.select(
         "ingestion_id",
         "message_id",
-        "coalesce(raw_bytes, binary(raw_payload)) AS data",
         "publish_time",
         "ingestion_timestamp",
+        *named(
+            _has_id=has_id,
+            _identity=F.when(has_id, F.col("message_id")).otherwise(F.col("ingestion_id")),
+            delivery_id=delivery_id.cast("bigint"),
+            data=F.coalesce("raw_bytes", F.col("raw_payload").cast("binary")),
+        ),
     )
-    keys = ["_message", "_anonymous"]
+    keys = ["_has_id", "_identity"]
     firsts = first_per_key(deliveries, keys, ["ingestion_timestamp", "ingestion_id"])
     return firsts.drop(*keys, "ingestion_timestamp")

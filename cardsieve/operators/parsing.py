@@ -1,74 +1,117 @@
-"""Strict decoding and parsing of payloads. No input makes these operators fail."""
+"""Strict decoding and parsing of the bytes in `data`. No input makes these operators fail."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from cardsieve.functions.documents import is_object, json_type, member
-from cardsieve.functions.sql import fan_out, first_match, struct_of, with_columns
+from cardsieve.functions.documents import json_type, members, parse_json
 from cardsieve.functions.times import parse_instant
-from cardsieve.schemas import PAYLOAD
+from cardsieve.operators.shaping import fence
+from cardsieve.schemas import PAYLOAD, STRING
 
+EXPECTED_TYPES = {field.name: "string" if field.dataType == STRING else "number" for field in PAYLOAD}
 
-def compute_once(rows: DataFrame, keep: Sequence[str], **expressions: str) -> DataFrame:
-    """Select `keep` and some costly `expressions`, which later filters will not repeat.
+# Nearly all senders write the eight fields in order, without escapes or exponents, and add at most
+# one flag of their own. Such text is valid JSON by its shape, and one match cuts its values out
+# several times faster than a parser can. Everything else is parsed, with the same outcome.
+_USUAL_VALUES = {
+    "string": r'"([^"\\\x00-\x1f]*+)"',
+    "number": r"(-?(?:0|[1-9]\d{0,8})(?:\.\d{1,20})?)",
+}
+_USUAL_FIELDS = ", ?".join(
+    f'"{name}": ?{_USUAL_VALUES[kind]}' for name, kind in EXPECTED_TYPES.items()
+)
+_EXTRA_FLAG = rf', ?"(?!(?:{"|".join(EXPECTED_TYPES)})")\w{{1,99}}": ?(?:true|false)'
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each payload once per use. It cannot push one below a generator.
-    """
-    return rows.selectExpr(*keep, fan_out(struct_of(**expressions)))
 
+def payload_text() -> Column:
+    """The bytes in `data` as a string, still unchecked."""
+    return F.col("data").cast("string")
 
-def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the column `into`: the one RFC 8259 value that `text` holds, or null.
 
-    Spark's parser refuses repeated keys and all the usual extensions, but ignores whatever follows
-    the first value. Inside array brackets such text becomes an error or a second element, unless
-    it starts by closing the array. That last case is an error inside object braces.
-    """
-    in_array = f"try_parse_json(concat('[', {text}, ']'))"
-    in_object = f"try_parse_json(concat('{{\"value\":', {text}, '}}'))"
-    stands_alone = (
-        "try_variant_get(_in_array, '$[1]', 'variant') IS NULL "
-        f"AND (NOT contains({text}, ']') OR {in_object} IS NOT NULL)"
+def _status(text: Column, is_object: Column) -> Column:
+    return (
+        F.when(~F.is_valid_utf8(text), "bad_utf8")
+        .when(is_object, "ok")
+        .when(F.isnull("_document"), "bad_json")
+        .otherwise("not_object")
     )
-    value = f"if({stands_alone}, try_variant_get(_in_array, '$[0]', 'variant'), NULL)"
-    wrapped = rows.selectExpr("*", f"{in_array} AS _in_array")
-    return compute_once(wrapped, rows.columns, **{into: value})
+
+
+def _with_members(messages: DataFrame, document: Column) -> DataFrame:
+    parsed = messages.withColumn("_document", document)
+    return parsed.withColumn("members", members(parsed["_document"]))
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:
-    """Parse the bytes in `data`, adding the variant `document` and a `status`.
+    """Add a `status` and, for a JSON object, the map of its top-level `members`.
 
     The status is `bad_utf8`, `bad_json`, `not_object` or `ok`, whichever applies first.
     """
-    status = first_match(
-        [
-            ("NOT is_valid_utf8(string(data))", "'bad_utf8'"),
-            ("document IS NULL", "'bad_json'"),
-            (f"NOT {is_object('document')}", "'not_object'"),
-        ],
-        otherwise="'ok'",
+    text = payload_text()
+    parsed = _with_members(messages, parse_json(text))
+    return parsed.withColumn("status", _status(text, F.isnotnull("members"))).drop("_document")
+
+
+def member_types(messages: DataFrame) -> DataFrame:
+    """Keep the payloads that are JSON objects, adding `types`: each top-level key's JSON type."""
+    text = payload_text()
+    usual = F.map_from_arrays(F.lit(list(EXPECTED_TYPES)), F.lit(list(EXPECTED_TYPES.values())))
+    parsed = F.transform_values(members(parse_json(text)), lambda _, value: json_type(value))
+    types = F.when(text.rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z"), usual).otherwise(parsed)
+    typed = messages.where(F.is_valid_utf8(text)).withColumn("types", types)
+    return fence(typed, "types").where("types IS NOT NULL")
+
+
+def _usual_values(text: Column) -> Column:
+    """The eight values of a payload in the usual layout; eight empty strings for any other."""
+    usual_or_not = rf"(?s)\A(?:\{{{_USUAL_FIELDS}(?:{_EXTRA_FLAG})?\}}|.*)\z"
+    groups = '"'.join(f"${number + 1}" for number in range(len(EXPECTED_TYPES)))
+    return F.split(F.regexp_replace(text, usual_or_not, groups), '"')
+
+
+def _with_texts_and_types(messages: DataFrame) -> DataFrame:
+    """Add `status` and the arrays `_texts` and `_types`, in the order of the payload's fields."""
+    text, usual = payload_text(), F.col("_usual")
+    is_usual = F.get(usual, PAYLOAD.names.index("amount")) != ""
+    values = F.transform(F.lit(PAYLOAD.names), lambda key: F.try_element_at("members", key))
+    usual_types = F.lit(list(EXPECTED_TYPES.values()))
+    sliced = messages.withColumn("_usual", _usual_values(text))
+    return _with_members(sliced, F.when(~is_usual, parse_json(text))).withColumns(
+        {
+            "status": _status(text, is_usual | F.isnotnull("members")),
+            "_texts": F.when(is_usual, usual).otherwise(values.cast("array<string>")),
+            "_types": F.when(is_usual, usual_types).otherwise(F.transform(values, json_type)),
+        }
     )
-    return with_columns(parse_json(messages, "string(data)", into="document"), status=status)
 
 
-def read_fields(parsed: DataFrame) -> DataFrame:
-    """Add the payload's fields, each null unless it has the right JSON type.
+def _amount_as_written() -> Column:
+    """The amount rounded half-up to nine places, without passing through a double.
 
-    `<field>_type` holds each field's JSON type, null if it is absent. Numbers are read as doubles
-    here, so that any magnitude can be judged; `event_timestamp` is the parsed `timestamp`.
+    A variant holds a number with an exponent as a double, so a parsed payload is read once more.
+    That is skipped for absurd magnitudes, which would take very long to round.
     """
-    values = {f"_{name}": member("document", name) for name in PAYLOAD.names}
-    types = {f"{name}_type": json_type(f"_{name}") for name in PAYLOAD.names}
-    strings = {
-        name: f"if({name}_type = 'string', cast(_{name} AS string), NULL)"
-        for name in ("tx_id", "card_id", "currency", "merchant_id", "timestamp")
-    }
-    numbers = {
-        name: f"if({name}_type = 'number', try_cast(_{name} AS double), NULL)"
-        for name in ("amount", "lat", "lon")
+    reread = F.from_json(payload_text(), "amount decimal(18, 9)")["amount"]
+    was_parsed = F.isnotnull("members") & F.col("amount").between(1e-12, 1e9)
+    text = F.get("_texts", PAYLOAD.names.index("amount"))
+    return F.when(was_parsed, reread).when(F.isnotnull("amount"), text.try_cast("decimal(18, 9)"))
+
+
+def read_fields(messages: DataFrame) -> DataFrame:
+    """Add the `status` and the payload's fields, each null unless it has the right JSON type.
+
+    `<field>_type` holds each field's JSON type, null if it is absent. Numbers are doubles here, so
+    that any magnitude can be judged. `exact_amount` is the amount as a decimal, and
+    `event_timestamp` the parsed `timestamp`.
+    """
+    fields = {}
+    for position, (name, expected) in enumerate(EXPECTED_TYPES.items()):
+        text, found = F.get("_texts", position), F.get("_types", position)
+        value = text if expected == "string" else text.try_cast("double")
+        fields |= {name: F.when(found == expected, value), f"{name}_type": found}
+    converted = {
+        "exact_amount": _amount_as_written(),
+        "event_timestamp": parse_instant(F.col("timestamp")),
     }
-    typed = with_columns(with_columns(parsed, **values), **types)
-    fields = with_columns(typed, **strings, **numbers).drop(*values)
-    return with_columns(fields, event_timestamp=parse_instant("timestamp"))
+    read = _with_texts_and_types(messages).withColumns(fields).withColumns(converted)
+    return read.drop("_usual", "_document", "members", "_texts", "_types")

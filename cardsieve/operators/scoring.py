@@ -2,14 +2,22 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardsieve.functions.choices import first_match
 from cardsieve.functions.geo import in_box
-from cardsieve.functions.sql import first_match, literal, one_of, with_columns
 from cardsieve.rules import FLAGGED_SCORE, FLAGGED_ZONES, SCORING, Scoring
 
-FLAGGED_BY_ZONE = one_of("risk_zone", FLAGGED_ZONES)
-FLAGGED_BY_SCORE = f"(risk_score >= {FLAGGED_SCORE})"
+
+def flagged_by_zone() -> Column:
+    """Whether a row lies in an elevated risk zone. This is what "flagged" means by default."""
+    return F.col("risk_zone").isin(*FLAGGED_ZONES)
+
+
+def flagged_by_score() -> Column:
+    """Whether a row's score alone would flag it."""
+    return F.col("risk_score") >= FLAGGED_SCORE
 
 
 def assign_risk_zone(rows: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
@@ -17,37 +25,30 @@ def assign_risk_zone(rows: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
 
     For a list too long to write out as an expression, see `geofences.assign_configured_zone`.
     """
-    tests = [
-        (in_box(*map(literal, (box.lat_min, box.lat_max, box.lon_min, box.lon_max))), box)
-        for box in scoring.boxes
-    ]
-    zone = first_match(
-        ((inside, literal(box.risk_zone)) for inside, box in tests), literal(scoring.default_zone)
-    )
-    base = first_match(
-        ((inside, literal(box.base_score)) for inside, box in tests), literal(scoring.default_score)
-    )
-    return with_columns(rows, risk_zone=zone, base_score=f"bigint({base})")
+    lat, lon = F.col("lat"), F.col("lon")
+    tests = [(in_box(lat, lon, box), box) for box in scoring.boxes]
+    zone = first_match(((inside, box.risk_zone) for inside, box in tests), scoring.default_zone)
+    base = first_match(((inside, box.base_score) for inside, box in tests), scoring.default_score)
+    return rows.withColumns({"risk_zone": zone, "base_score": base.cast("bigint")})
 
 
 def risk_score(zoned: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
     """Add `amount_bonus` and `risk_score`. The currency plays no part.
 
-    `div` counts whole steps exactly, where decimal division would round 499.999999999 up to one.
+    The fraction is cut off first, since decimal division would round 499.999999999 up to a step.
     """
-    steps = f"(amount div {scoring.amount_step})"
-    bonus = f"least({steps} * {scoring.step_points}, {scoring.max_bonus})"
-    return with_columns(
-        zoned, amount_bonus=bonus, risk_score=f"least(base_score + {bonus}, {scoring.max_score})"
-    )
+    steps = F.floor(F.col("amount").cast("bigint") / scoring.amount_step)
+    bonus = F.least(steps * scoring.step_points, F.lit(scoring.max_bonus))
+    total = F.least(F.col("base_score") + bonus, F.lit(scoring.max_score))
+    return zoned.withColumns({"amount_bonus": bonus, "risk_score": total})
 
 
 def flag_transactions(scored: DataFrame, by: Literal["zone", "score"] = "zone") -> DataFrame:
     """Add `is_flagged`, judged by the risk zone or by the score."""
-    conditions = {"zone": FLAGGED_BY_ZONE, "score": FLAGGED_BY_SCORE}
+    conditions = {"zone": flagged_by_zone, "score": flagged_by_score}
     if by not in conditions:
         raise ValueError(f"by must be 'zone' or 'score', not {by!r}")
-    return with_columns(scored, is_flagged=conditions[by])
+    return scored.withColumn("is_flagged", conditions[by]())
 
 
 def score(rows: DataFrame, scoring: Scoring = SCORING) -> DataFrame:

@@ -1,39 +1,52 @@
 """Silver's two grains: one row per window, as stored, and one row per transaction."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named, with_columns
 from cardsieve.functions.times import shifted, utc_date
+from cardsieve.operators.shaping import named
 from cardsieve.rules import VELOCITY, Velocity
 from cardsieve.schemas import PAYMENT_COLUMNS, SILVER
 
 # Stored message ids can be null or empty, so it takes all of these to tell transactions apart.
 TRANSACTION_IDENTITY = ("message_id", *PAYMENT_COLUMNS, "risk_zone", "risk_score")
-EVENT_DATE = utc_date("event_timestamp")
 
 
 def with_event_date(rows: DataFrame) -> DataFrame:
     """Add `event_date`, unless the rows bring it along as their partition column."""
-    return rows if "event_date" in rows.columns else with_columns(rows, event_date=EVENT_DATE)
+    if "event_date" in rows.columns:
+        return rows
+    return rows.withColumn("event_date", utc_date("event_timestamp"))
 
 
 def to_silver(rows: DataFrame, rule: Velocity = VELOCITY) -> DataFrame:
     """Project scored, windowed rows onto Silver's columns, filling in those that follow."""
     defaults = {
-        "ingestion_timestamp": "current_timestamp()",
-        "message_id": "''",
+        "ingestion_timestamp": F.current_timestamp(),
+        "message_id": F.lit(""),
         "window_end": shifted("window_start", rule.window_seconds),
-        "ingestion_id": "string(NULL)",
-        "event_date": EVENT_DATE,
+        "ingestion_id": F.lit(None).cast("string"),
     }
-    missing = {name: sql for name, sql in defaults.items() if name not in rows.columns}
-    return rows.selectExpr(*(f"{missing.get(name, name)} AS {name}" for name in SILVER.names))
+    missing = {name: value for name, value in defaults.items() if name not in rows.columns}
+    return with_event_date(rows).select("*", *named(**missing)).select(*SILVER.names)
 
 
-def collapse_windows(silver: DataFrame, **aggregates: str) -> DataFrame:
+def collapse_windows(silver: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per transaction, with its `peak_window_count` and any further `aggregates`.
 
     A transaction's rows are stored side by side, so most collapse before the shuffle.
     """
-    measures = named(peak_window_count="max(window_tx_count)", **aggregates)
+    measures = named(peak_window_count=F.max("window_tx_count"), **aggregates)
     return silver.groupBy(*TRANSACTION_IDENTITY).agg(*measures)
+
+
+def latest_versions(silver: DataFrame) -> DataFrame:
+    """Of the rows stored for one transaction and window, keep the one worked out last.
+
+    Among those of equal age the highest count wins.
+    """
+    keys = (*TRANSACTION_IDENTITY, "window_start")
+    order = ("ingestion_timestamp", "window_tx_count")
+    others = [column for column in silver.columns if column not in (*keys, *order)]
+    latest = F.max(F.struct(*order, *others)).alias("_latest")
+    return silver.groupBy(F.xxhash64(*keys), *keys).agg(latest).select(*keys, "_latest.*")

@@ -1,77 +1,77 @@
 """Gold's eight daily metrics.
 
-Each metric is an aggregate over rows with `amount`, `risk_zone`, `risk_score` and
-`marks_bursting_card`. Transactions leave that last column null. Beside them stands one marker row,
-with nothing else filled in, for each card that burst on the day. Counting markers in place of
-distinct cards makes every metric additive, so batches and streams share one aggregation.
+Each metric is an aggregate over rows with `amount`, `risk_zone`, `risk_score` and `bursting_card`.
+Transactions leave that last column null. Beside them stands one marker row, with nothing else
+filled in, for each card that burst on the day. Counting markers in place of distinct cards makes
+every metric additive, so batches and streams share one aggregation.
 """
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardsieve.functions.choices import first_match
 from cardsieve.functions.money import rounded_ratio, rounded_sum
-from cardsieve.functions.sql import first_match, literal, named
-from cardsieve.operators.scoring import FLAGGED_BY_ZONE
-from cardsieve.operators.silver import EVENT_DATE, collapse_windows
+from cardsieve.functions.times import utc_date
+from cardsieve.operators.scoring import flagged_by_zone
+from cardsieve.operators.shaping import named
+from cardsieve.operators.silver import collapse_windows
 from cardsieve.rules import FLAGGED_ZONES, VELOCITY, Velocity
 
+Grain = Literal["transaction", "window"]
 
-def total_transactions() -> str:
+
+def total_transactions() -> Column:
     """The number of transactions."""
-    return "count(risk_zone)"
+    return F.count("risk_zone")
 
 
-def total_flagged() -> str:
+def total_flagged() -> Column:
     """The number of transactions in a flagged zone."""
-    return f"count_if({FLAGGED_BY_ZONE})"
+    return F.count_if(flagged_by_zone())
 
 
-def total_amount_processed() -> str:
-    """The sum of all amounts, whatever their currency, in cents."""
+def total_amount_processed() -> Column:
+    """The sum of all amounts, whatever their currency, rounded to cents."""
     return rounded_sum()
 
 
-def total_amount_flagged() -> str:
+def total_amount_flagged() -> Column:
     """The same sum over flagged transactions."""
-    return rounded_sum(where=FLAGGED_BY_ZONE)
+    return rounded_sum(where=flagged_by_zone())
 
 
-def avg_risk_score() -> str:
+def avg_risk_score() -> Column:
     """The mean score, to two places."""
-    return rounded_ratio("sum(risk_score)", total_transactions())
+    return rounded_ratio(F.sum("risk_score"), total_transactions())
 
 
-def top_risk_zone() -> str:
+def top_risk_zone() -> Column:
     """The flagged zone with most transactions: the more severe on a tie, null if there is none."""
-    counts = {zone: f"count_if(risk_zone = {literal(zone)})" for zone in FLAGGED_ZONES}
-    most = f"greatest(1, {', '.join(counts.values())})"
-    return first_match((f"{count} = {most}", literal(zone)) for zone, count in counts.items())
+    counts = {zone: F.count_if(F.col("risk_zone") == zone) for zone in FLAGGED_ZONES}
+    most = F.greatest(F.lit(1), *counts.values())
+    return first_match((count == most, zone) for zone, count in counts.items())
 
 
-def high_velocity_cards() -> str:
+def high_velocity_cards() -> Column:
     """The number of cards that burst."""
-    return "count(marks_bursting_card)"
+    return F.count("bursting_card")
 
 
-def fraud_rate_pct() -> str:
+def fraud_rate_pct() -> Column:
     """The flagged share of transactions as a percentage, to two places."""
-    return rounded_ratio(f"100 * {total_flagged()}", total_transactions())
+    return rounded_ratio(100 * total_flagged(), total_transactions())
 
 
 def summarise_days(scored: DataFrame, bursts: DataFrame) -> DataFrame:
     """One Gold row per UTC date of `event_timestamp` in `scored`.
 
-    `bursts` has a `card_id` and a `summary_date` for each burst and may repeat them.
+    `bursts` has a `card_id` and an `event_timestamp` for each burst, and may repeat them.
     """
-    transactions = scored.selectExpr(
-        f"{EVENT_DATE} AS summary_date", "amount", "risk_zone", "risk_score"
-    )
-    markers = (
-        bursts.selectExpr("summary_date", "card_id")
-        .distinct()
-        .selectExpr("summary_date", "true AS marks_bursting_card")
-    )
+    day = utc_date("event_timestamp").alias("summary_date")
+    transactions = scored.select(day, "amount", "risk_zone", "risk_score")
+    markers = bursts.select(day, F.col("card_id").alias("bursting_card")).distinct()
     metrics = named(
         total_transactions=total_transactions(),
         total_flagged=total_flagged(),
@@ -87,9 +87,7 @@ def summarise_days(scored: DataFrame, bursts: DataFrame) -> DataFrame:
 
 
 def daily_summary(
-    silver: DataFrame,
-    grain: Literal["transaction", "window"] = "transaction",
-    rule: Velocity = VELOCITY,
+    silver: DataFrame, grain: Grain = "transaction", rule: Velocity = VELOCITY
 ) -> DataFrame:
     """Summarise stored Silver rows by day. Days without rows get none.
 
@@ -98,7 +96,5 @@ def daily_summary(
     """
     if grain not in ("transaction", "window"):
         raise ValueError(f"grain must be 'transaction' or 'window', not {grain!r}")
-    bursts = silver.where(f"window_tx_count > {rule.threshold}").selectExpr(
-        "card_id", f"{EVENT_DATE} AS summary_date"
-    )
+    bursts = silver.where(F.col("window_tx_count") > rule.threshold)
     return summarise_days(collapse_windows(silver) if grain == "transaction" else silver, bursts)

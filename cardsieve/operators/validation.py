@@ -3,21 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.documents import member
+from cardsieve.functions.choices import all_matches, first_match
 from cardsieve.functions.ids import is_uuid
-from cardsieve.functions.sql import first_match, literal, one_of, with_columns
-from cardsieve.operators.parsing import compute_once, parse_payload, read_fields
+from cardsieve.operators.parsing import read_fields
+from cardsieve.operators.shaping import fence
 from cardsieve.rules import AMOUNT_LIMIT, CARD_PATTERN, CURRENCIES
 from cardsieve.schemas import PAYMENT_COLUMNS
 
 ERROR_COLUMNS = ("error_code", "error_type", "error_message")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
-    """One way to fail. `fails_when` is SQL over the columns that `read_fields` adds.
+    """One way to fail. `fails_when` is a condition on the columns that `read_fields` adds.
 
     A null condition passes, so a check on a value need not repeat the check on its type. `quotes`
     names a payment column whose refused value is added to the message. `error_type` is the fixed
@@ -25,135 +26,135 @@ class Check:
     """
 
     error_code: str
-    fails_when: str
+    fails_when: Column
     message: str
     error_type: str = "AssertionError"
     quotes: str | None = None
 
 
+def check_syntax() -> list[Check]:
+    """The payload is UTF-8 text that holds exactly one JSON object."""
+    status = F.col("status")
+    return [
+        Check("bad_utf8", status == "bad_utf8", "payload is not UTF-8", "UnicodeDecodeError"),
+        Check("bad_json", status == "bad_json", "payload is not one JSON value", "JSONDecodeError"),
+        Check("not_object", status == "not_object", "payload is no JSON object", "AttributeError"),
+    ]
+
+
 def check_tx_id() -> list[Check]:
     """`tx_id` is a string that spells a UUID."""
     return [
-        Check("tx_id_type", "tx_id IS NULL", "tx_id must be a string"),
-        Check("tx_id_format", f"NOT {is_uuid('tx_id')}", "tx_id must be a UUID", "ValueError"),
+        Check("tx_id_type", F.isnull("tx_id"), "tx_id must be a string"),
+        Check("tx_id_format", ~is_uuid(F.col("tx_id")), "tx_id must be a UUID", "ValueError"),
     ]
 
 
 def check_card_id(pattern: str = CARD_PATTERN) -> list[Check]:
     """`card_id` is a string that matches `pattern`."""
-    malformed = f"card_id_type IS NULL OR NOT card_id RLIKE {literal(pattern)}"
+    no_string = F.col("card_id_type") != "string"
+    malformed = F.isnull("card_id_type") | ~F.col("card_id").rlike(pattern)
     return [
-        Check("card_id_type", "card_id_type <> 'string'", "card_id must be a string", "TypeError"),
+        Check("card_id_type", no_string, "card_id must be a string", "TypeError"),
         Check("card_id_format", malformed, "card_id is absent or malformed", quotes="card_id"),
     ]
 
 
 def check_amount(limit: int = AMOUNT_LIMIT) -> list[Check]:
     """`amount` is a number strictly between 0 and `limit`."""
-    outside = f"amount <= 0 OR amount >= {limit}"
+    amount = F.col("amount")
+    outside = (amount <= 0) | (amount >= limit)
     return [
-        Check("amount_type", "amount IS NULL", "amount must be a number"),
+        Check("amount_type", F.isnull(amount), "amount must be a number"),
         Check("amount_range", outside, f"amount must be above 0 and below {limit}"),
     ]
 
 
 def check_merchant() -> list[Check]:
     """`merchant_id` is a string with something other than white space in it."""
-    blank = r"merchant_id IS NULL OR NOT merchant_id RLIKE r'\P{IsWhite_Space}'"
+    blank = F.isnull("merchant_id") | ~F.col("merchant_id").rlike(r"\P{IsWhite_Space}")
     return [Check("merchant_blank", blank, "merchant_id must be a string that is not blank")]
 
 
-def check_currency(accepted: Sequence[str] = CURRENCIES) -> list[Check]:
-    """`currency` is exactly one of the `accepted` codes."""
-    nested = "currency_type IN ('array', 'object')"
-    unknown = f"currency IS NULL OR NOT {one_of('currency', accepted)}"
+def check_currency(codes: Sequence[str] = CURRENCIES) -> list[Check]:
+    """`currency` is exactly one of `codes`."""
+    nested = F.col("currency_type").isin("array", "object")
+    unknown = F.isnull("currency") | ~F.col("currency").isin(*codes)
+    refused = F.when(nested, False).otherwise(unknown)
     return [
         Check("currency_type", nested, "currency must be a single value", "TypeError"),
-        Check("currency_value", unknown, "currency is absent or not accepted", quotes="currency"),
+        Check("currency_value", refused, "currency is absent or not accepted", quotes="currency"),
     ]
 
 
 def check_coordinates() -> list[Check]:
     """`lat` and `lon` are numbers that name a point on the globe."""
     return [
-        Check("lat_type", "lat IS NULL", "lat must be a number"),
-        Check("lon_type", "lon IS NULL", "lon must be a number"),
-        Check("lat_range", "abs(lat) > 90", "lat must lie from -90 to 90"),
-        Check("lon_range", "abs(lon) > 180", "lon must lie from -180 to 180"),
+        Check("lat_type", F.isnull("lat"), "lat must be a number"),
+        Check("lon_type", F.isnull("lon"), "lon must be a number"),
+        Check("lat_range", F.abs("lat") > 90, "lat must lie from -90 to 90"),
+        Check("lon_range", F.abs("lon") > 180, "lon must lie from -180 to 180"),
     ]
 
 
 def check_timestamp() -> list[Check]:
     """`timestamp` is an ISO-8601 time, however old or far ahead."""
+    no_string = F.col("timestamp_type") != "string"
+    no_time = F.isnotnull("timestamp") & F.isnull("event_timestamp")
     return [
-        Check("timestamp_missing", "timestamp_type IS NULL", "timestamp is absent", "KeyError"),
-        Check("timestamp_type", "timestamp IS NULL", "timestamp must be text", "AttributeError"),
-        Check("timestamp_format", "event_timestamp IS NULL", "timestamp is no time", "ValueError"),
+        Check("timestamp_missing", F.isnull("timestamp_type"), "timestamp is absent", "KeyError"),
+        Check("timestamp_type", no_string, "timestamp must be a string", "AttributeError"),
+        Check("timestamp_format", no_time, "timestamp must be an ISO-8601 time", "ValueError"),
     ]
 
 
-PARSE_CHECKS = (
-    Check("bad_utf8", "status = 'bad_utf8'", "payload is not UTF-8", "UnicodeDecodeError"),
-    Check("bad_json", "status = 'bad_json'", "payload is not one JSON value", "JSONDecodeError"),
-    Check("not_object", "status = 'not_object'", "payload is no JSON object", "AttributeError"),
-)
-FIELD_CHECKS = (
-    *check_tx_id(),
-    *check_card_id(),
-    *check_amount(),
-    *check_merchant(),
-    *check_currency(),
-    *check_coordinates(),
-    *check_timestamp(),
-)
-
+def standard_checks() -> list[Check]:
+    """The checks of the eight fields, in order. A field fails at most one of its own."""
+    return [
+        *check_tx_id(),
+        *check_card_id(),
+        *check_amount(),
+        *check_merchant(),
+        *check_currency(),
+        *check_coordinates(),
+        *check_timestamp(),
+    ]
 
-def _exact_amount() -> str:
-    """The amount as written, rounded half-up to nine places.
 
-    A variant keeps plain decimals exactly but turns a number with an exponent into a double, so
-    those few are read again from the text.
-    """
-    written = member("document", "amount")
-    reread = "from_json(string(data), 'amount decimal(18, 9)').amount"
-    return first_match(
-        [
-            ("amount IS NULL OR amount <= 0 OR amount >= 1e9", "NULL"),
-            (f"schema_of_variant({written}) = 'DOUBLE'", reread),
-        ],
-        otherwise=f"try_cast({written} AS decimal(18, 9))",
+def _describe_failure(checks: Sequence[Check]) -> dict[str, Column]:
+    """The error columns for the check whose position is in `_failed`."""
+    failed = F.col("_failed")
+    refused = first_match(
+        (failed == position, F.concat(F.lit(': "'), check.quotes, F.lit('"')))
+        for position, check in enumerate(checks)
+        if check.quotes
     )
-
-
-def _message(check: Check) -> str:
-    if check.quotes is None:
-        return literal(check.message)
-    return f"concat_ws(': ', {literal(check.message)}, concat('\"', {check.quotes}, '\"'))"
+    message = F.get(F.lit([check.message for check in checks]), failed)
+    return {
+        "error_code": F.get(F.lit([check.error_code for check in checks]), failed),
+        "error_type": F.get(F.lit([check.error_type for check in checks]), failed),
+        "error_message": F.concat(message, F.coalesce(refused, F.lit(""))),
+    }
 
 
 def judge_fields(
-    fields: DataFrame, keep: Sequence[str], checks: Sequence[Check] = FIELD_CHECKS
+    fields: DataFrame, keep: Sequence[str], checks: Sequence[Check] | None = None
 ) -> DataFrame:
     """Reduce the output of `read_fields` to `keep`, the typed payment and its first failure."""
-    ordered = (*PARSE_CHECKS, *checks)
-    payment = {column: column for column in PAYMENT_COLUMNS} | {"amount": _exact_amount()}
-    first_failure = first_match((check.fails_when, literal(check.error_code)) for check in ordered)
-    judged = compute_once(fields, keep, **payment, error_code=first_failure)
-
-    failures = [(f"error_code = {literal(check.error_code)}", check) for check in ordered]
-    return with_columns(
-        judged,
-        error_type=first_match((failed, literal(check.error_type)) for failed, check in failures),
-        error_message=first_match((failed, _message(check)) for failed, check in failures),
-    )
+    ordered = [*check_syntax(), *(standard_checks() if checks is None else checks)]
+    failed = first_match((check.fails_when, position) for position, check in enumerate(ordered))
+    judged = fields.withColumns({"_failed": failed, "amount": F.col("exact_amount")})
+    outcome = (*PAYMENT_COLUMNS, "_failed")
+    fenced = fence(judged.select(*keep, *outcome), *outcome)
+    return fenced.withColumns(_describe_failure(ordered)).drop("_failed")
 
 
-def validate(messages: DataFrame, checks: Sequence[Check] = FIELD_CHECKS) -> DataFrame:
-    """Judge the bytes in `data`, in a batch or a stream.
+def validate(messages: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
+    """Judge the bytes in `data` by the standard or the given checks, in a batch or a stream.
 
     Adds the payment's typed columns and `ERROR_COLUMNS`, which are null exactly for valid rows.
     """
-    return judge_fields(read_fields(parse_payload(messages)), messages.columns, checks)
+    return judge_fields(read_fields(messages), messages.columns, checks)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -167,20 +168,21 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def validate_split(
-    messages: DataFrame, checks: Sequence[Check] = FIELD_CHECKS
+    messages: DataFrame, checks: Sequence[Check] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Return the valid and the rejected deliveries. Each delivery is in exactly one of them."""
     judged = validate(messages, checks)
     return accepted(judged), rejected(judged)
 
 
-def field_failures(messages: DataFrame, checks: Sequence[Check] = FIELD_CHECKS) -> DataFrame:
+def field_failures(messages: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
     """One row per check that a well-formed payload fails, numbered from 1 in `position`."""
-    fields = read_fields(parse_payload(messages).where("status = 'ok'"))
-    codes = ", ".join(
-        f"if({check.fails_when}, {literal(check.error_code)}, '')" for check in checks
-    )
-    failures = fields.selectExpr(
-        "delivery_id", f"posexplode(array_remove(array({codes}), '')) AS (index, error_code)"
+    checks = standard_checks() if checks is None else checks
+    codes = all_matches((check.fails_when, check.error_code) for check in checks)
+    return (
+        read_fields(messages)
+        .withColumn("codes", F.when(F.col("status") == "ok", codes))
+        .select("delivery_id", F.posexplode_outer("codes").alias("index", "error_code"))
+        .where("error_code IS NOT NULL")
+        .select("delivery_id", "error_code", (F.col("index") + 1).alias("position"))
     )
-    return failures.selectExpr("delivery_id", "error_code", "index + 1 AS position")

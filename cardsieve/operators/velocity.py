@@ -5,137 +5,159 @@ count per key and pane before any window is formed, so the busiest card costs no
 per minute of the calendar, and the rows themselves are never gathered by key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from cardsieve.functions.money import exact_sum
-from cardsieve.functions.sql import named, with_columns
 from cardsieve.functions.times import floor_time, interval_index, interval_start, shifted
 from cardsieve.operators.keyed import lookup_join
+from cardsieve.operators.shaping import fence, named
 from cardsieve.rules import VELOCITY, Velocity
 
 
-def _window(time_col: str, rule: Velocity) -> str:
-    return f"window({time_col}, '{rule.window_seconds} seconds', '{rule.slide_seconds} seconds')"
+def pane_of(clock: str, rule: Velocity = VELOCITY) -> Column:
+    """The number of the slide interval that holds an instant."""
+    return interval_index(clock, rule.slide_seconds)
 
 
-def tumbling_windows(rows: DataFrame, time_col: str, seconds: int) -> DataFrame:
+def pane_start(pane: Column, rule: Velocity = VELOCITY) -> Column:
+    """The first instant of a pane."""
+    return interval_start(pane, rule.slide_seconds)
+
+
+def window_bounds(first_pane: Column, rule: Velocity = VELOCITY) -> dict[str, Column]:
+    """`window_start` and `window_end` of the window that begins with a pane."""
+    start = pane_start(first_pane, rule)
+    return {"window_start": start, "window_end": shifted(start, rule.window_seconds)}
+
+
+def windows_around(pane: Column, rule: Velocity = VELOCITY) -> Column:
+    """A generator of the first pane of each window that holds `pane`."""
+    return F.explode(F.sequence(pane - (rule.panes - 1), pane))
+
+
+def nearby_panes(key: str, before: int, after: int) -> WindowSpec:
+    """The frame of a key's panes from `before` panes back to `after` panes ahead."""
+    return Window.partitionBy(key).orderBy("pane").rangeBetween(-before, after)
+
+
+def tumbling_windows(rows: DataFrame, clock: str, seconds: int) -> DataFrame:
     """Add `window_start` and `window_end` of the one fixed window that holds each row."""
-    start = floor_time(time_col, seconds)
-    return with_columns(rows, window_start=start, window_end=shifted(start, seconds))
+    start = floor_time(clock, seconds)
+    return rows.withColumns({"window_start": start, "window_end": shifted(start, seconds)})
 
 
-def sliding_windows(rows: DataFrame, time_col: str, rule: Velocity = VELOCITY) -> DataFrame:
+def sliding_windows(rows: DataFrame, clock: str, rule: Velocity = VELOCITY) -> DataFrame:
     """One row per row and window that holds it, with `window_start` and `window_end`."""
-    return rows.selectExpr("*", f"{_window(time_col, rule)} AS _window").selectExpr(
-        *rows.columns, "_window.start AS window_start", "_window.end AS window_end"
-    )
+    spread = rows.withColumn("_first_pane", windows_around(pane_of(clock, rule), rule))
+    return spread.withColumns(window_bounds(F.col("_first_pane"), rule)).drop("_first_pane")
 
 
-def high_velocity_windows(
-    rows: DataFrame,
-    time_col: str = "publish_time",
-    key: str = "card_id",
-    rule: Velocity = VELOCITY,
-    **aggregates: str,
+def crowded_panes(
+    rows: DataFrame, clock: str, key: str, rule: Velocity, **aggregates: Column
 ) -> DataFrame:
-    """Each key and window above the threshold, with its count, amount and further `aggregates`.
+    """Each key's `pane`, `pane_count` and `aggregates`, wherever a burst is possible.
 
-    This is a plain windowed aggregation, so it also runs on a stream with a watermark.
+    A pane is left out if all its windows together hold no more than the threshold, which is true
+    of most. Every window above the threshold keeps all its panes.
     """
-    measures = {"tx_count": "count(*)", "total_amount": exact_sum(), **aggregates}
+    reach = rule.panes - 1
     return (
-        rows.groupBy(key, *named(window=_window(time_col, rule)))
-        .agg(*named(**measures))
-        .where(f"tx_count > {rule.threshold}")
-        .selectExpr(key, "window.start AS window_start", "window.end AS window_end", *measures)
+        rows.groupBy(key, pane_of(clock, rule).alias("pane"))
+        .agg(*named(pane_count=F.count("*"), **aggregates))
+        .withColumn("_nearby", F.sum("pane_count").over(nearby_panes(key, reach, reach)))
+        .where(F.col("_nearby") > rule.threshold)
+        .drop("_nearby")
     )
 
 
-def with_pane(rows: DataFrame, time_col: str, rule: Velocity = VELOCITY) -> DataFrame:
-    """Add `pane`, the number of the slide interval that holds each row."""
-    return with_columns(rows, pane=interval_index(time_col, rule.slide_seconds))
-
+def burst_windows(
+    panes: DataFrame, key: str, rule: Velocity = VELOCITY, **aggregates: Column
+) -> DataFrame:
+    """From `crowded_panes`, each window above the threshold: its `first_pane` and `tx_count`."""
+    return (
+        panes.withColumn("first_pane", windows_around(F.col("pane"), rule))
+        .groupBy(key, "first_pane")
+        .agg(*named(tx_count=F.sum("pane_count"), **aggregates))
+        .where(F.col("tx_count") > rule.threshold)
+    )
 
-def pane_counts(rows: DataFrame, time_col: str, key: str, rule: Velocity = VELOCITY) -> DataFrame:
-    """One row per key and occupied `pane`, with its number of rows as `pane_count`."""
-    return with_pane(rows, time_col, rule).groupBy(key, "pane").agg(*named(pane_count="count(*)"))
 
+def high_velocity_windows(
+    rows: DataFrame, clock: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
+) -> DataFrame:
+    """Each key and window above the threshold, with its bounds, `tx_count` and `total_amount`.
 
-def over_panes(aggregate: str, key: str, before: int, after: int) -> str:
-    """SQL for an aggregate over a key's panes, from `before` panes back to `after` panes ahead."""
-    return (
-        f"{aggregate} OVER (PARTITION BY {key} ORDER BY pane "
-        f"RANGE BETWEEN {before} PRECEDING AND {after} FOLLOWING)"
-    )
+    Rows that have been scored also give the window's `max_risk_score`.
+    """
+    per_pane, per_window = {"amount": F.sum("amount")}, {"total_amount": exact_sum()}
+    if "risk_score" in rows.columns:
+        per_pane["risk_score"] = per_window["max_risk_score"] = F.max("risk_score")
+    panes = crowded_panes(rows, clock, key, rule, **per_pane)
+    bounds = named(**window_bounds(F.col("first_pane"), rule))
+    return burst_windows(panes, key, rule, **per_window).select(key, *bounds, "tx_count", *per_window)
 
 
-def pane_windows(
-    rows: DataFrame, time_col: str, key: str = "card_id", rule: Velocity = VELOCITY
+def bursting_panes(
+    rows: DataFrame, clock: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
 ) -> DataFrame:
-    """Per key and occupied pane, the counts of the windows that hold it and their `peak`.
+    """Each key's occupied panes that lie in a window above the threshold, with their `peak`.
 
-    `window_counts[k]` belongs to the window that starts k panes before this one.
+    `window_counts[k]` belongs to the window that starts k panes before this one. A count at or
+    below the threshold may be too low, unless the threshold is 1.
     """
-    counts = {
-        f"_count_{back}": over_panes("sum(pane_count)", key, back, rule.panes - 1 - back)
+    counts = (
+        F.sum("pane_count").over(nearby_panes(key, back, rule.panes - 1 - back))
         for back in range(rule.panes)
-    }
+    )
     return (
-        pane_counts(rows, time_col, key, rule)
-        .select(key, "pane", *named(**counts))
-        .selectExpr(key, "pane", f"array({', '.join(counts)}) AS window_counts")
-        .selectExpr("*", "array_max(window_counts) AS peak")
+        crowded_panes(rows, clock, key, rule)
+        .select(key, "pane", F.array(*counts).alias("window_counts"))
+        .withColumn("peak", F.array_max("window_counts"))
+        .where(F.col("peak") > rule.threshold)
     )
 
 
-def bursting_panes(
-    rows: DataFrame, time_col: str, key: str = "card_id", rule: Velocity = VELOCITY
-) -> DataFrame:
-    """The rows of `pane_windows` that lie in a window above the threshold."""
-    return pane_windows(rows, time_col, key, rule).where(f"peak > {rule.threshold}")
+def _join_bursts(rows: DataFrame, clock: str, key: str, rule: Velocity, how: str) -> DataFrame:
+    shared = fence(rows, key, clock)
+    bursts = bursting_panes(shared, clock, key, rule)
+    placed = shared.withColumn("pane", pane_of(clock, rule))
+    return lookup_join(placed, bursts, [key, "pane"], how).drop("pane")
 
 
 def bursting_rows(
-    rows: DataFrame, time_col: str, key: str = "card_id", rule: Velocity = VELOCITY
+    rows: DataFrame, clock: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
 ) -> DataFrame:
     """The rows that lie in a window holding more than the threshold of their key's rows."""
-    bursts = bursting_panes(rows, time_col, key, rule).selectExpr(key, "pane")
-    kept = lookup_join(with_pane(rows, time_col, rule), bursts, [key, "pane"], "left_semi")
-    return kept.selectExpr(*rows.columns)
+    return _join_bursts(rows, clock, key, rule, "left_semi")
 
 
 def attach_window_counts(
-    rows: DataFrame, time_col: str, key: str = "card_id", rule: Velocity = VELOCITY
+    rows: DataFrame, clock: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
 ) -> DataFrame:
-    """Add `window_counts` and `peak`, as in `pane_windows`, to every row.
+    """Add the exact `window_counts` and their `peak`, as in `bursting_panes`, to every row.
 
     Most payments are alone in all their windows. Their panes are left out of the join.
     """
-    crowded = pane_windows(rows, time_col, key, rule).where("peak > 1")
-    joined = lookup_join(with_pane(rows, time_col, rule), crowded, [key, "pane"], "left")
-    return joined.selectExpr(
-        *rows.columns,
-        f"coalesce(window_counts, array_repeat(1L, {rule.panes})) AS window_counts",
-        "coalesce(peak, 1) AS peak",
+    in_company = Velocity(rule.window_seconds, rule.slide_seconds, threshold=1)
+    one = F.lit(1).cast("bigint")
+    return _join_bursts(rows, clock, key, in_company, "left").withColumns(
+        {
+            "window_counts": F.coalesce("window_counts", F.array_repeat(one, rule.panes)),
+            "peak": F.coalesce("peak", one),
+        }
     )
 
 
-def spread_over_windows(counted: DataFrame, time_col: str, rule: Velocity = VELOCITY) -> DataFrame:
-    """Turn each row of `attach_window_counts` into one row per window, with its bounds and count."""
-    columns = [column for column in counted.columns if column not in ("window_counts", "peak")]
-    first_pane = f"{interval_index(time_col, rule.slide_seconds)} - _back"
-    start = interval_start(first_pane, rule.slide_seconds)
-    spread = counted.selectExpr(*columns, "posexplode(window_counts) AS (_back, window_tx_count)")
-    return spread.selectExpr(
-        *columns,
-        "window_tx_count",
-        f"{start} AS window_start",
-        f"{shifted(start, rule.window_seconds)} AS window_end",
-    )
+def spread_over_windows(counted: DataFrame, clock: str, rule: Velocity = VELOCITY) -> DataFrame:
+    """Turn each row of `attach_window_counts` into one row per window, with bounds and count."""
+    spread = counted.select("*", F.posexplode("window_counts").alias("_back", "window_tx_count"))
+    bounds = window_bounds(pane_of(clock, rule) - F.col("_back"), rule)
+    return spread.withColumns(bounds).drop("window_counts", "peak", "_back")
 
 
 def attach_velocity(
-    rows: DataFrame, time_col: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
+    rows: DataFrame, clock: str = "publish_time", key: str = "card_id", rule: Velocity = VELOCITY
 ) -> DataFrame:
     """One row per row and window, with the key's count in the whole window as `window_tx_count`."""
-    return spread_over_windows(attach_window_counts(rows, time_col, key, rule), time_col, rule)
+    return spread_over_windows(attach_window_counts(rows, clock, key, rule), clock, rule)

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from cardsieve.functions.times import DAY
+
 
 @dataclass(frozen=True)
 class ZoneBox:
@@ -65,6 +67,8 @@ class Velocity:
             raise ValueError("slide_seconds must be positive and at most window_seconds")
         if self.window_seconds % self.slide_seconds:
             raise ValueError("window_seconds must be a multiple of slide_seconds")
+        if DAY % self.slide_seconds:
+            raise ValueError("a day must be a multiple of slide_seconds")
 
     @property
     def panes(self) -> int:

@@ -123,6 +123,7 @@ DEAD_LETTER_LINE = record(line_id=BIGINT, batch_start=TIMESTAMP, line=STRING)
 STAGED_ROW = record(
     row_id=BIGINT, **dict.fromkeys(SILVER_ROW.names, STRING), optional=SILVER_ROW.names
 )
+TYPED_STAGED_ROW = extend(SILVER_ROW, row_id=BIGINT)
 QUARANTINED_ROW = extend(STAGED_ROW, bad_columns=T.ArrayType(STRING))
 
 REVIEW = record(

@@ -1,46 +1,57 @@
 """The message bus: a folder of Parquet files, or a Kafka topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named
+from cardsieve.operators.shaping import named
 from cardsieve.schemas import MESSAGE
+from cardsieve.session import task_count
 
+# A stream that has fallen behind catches up in batches of this many bytes per task.
+BATCH_BYTES_PER_TASK = 128 * 2**20
 
-def read_messages(
-    spark: SparkSession, source: str, streaming: bool = False, max_files: int | None = None
-) -> DataFrame:
-    """Read the deliveries under `source`; as a stream, at most `max_files` files per batch."""
+
+def read_messages(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
+    """Read the deliveries under `source`, all at once or as a stream."""
     if not source:
-        raise ValueError("source is required")
-    reader = spark.readStream if streaming else spark.read
-    if streaming and max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        raise ValueError("a message source is required")
+    reader = spark.read
+    if streaming:
+        batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(source)
 
 
 def publish_messages(messages: DataFrame, target: str) -> None:
     """Add deliveries to a folder that `read_messages` reads."""
-    messages.selectExpr(*MESSAGE.names).write.mode("append").parquet(target)
+    messages.select(*MESSAGE.names).write.mode("append").parquet(target)
+
+
+def _last_headers() -> Column:
+    """A record's headers as a map of text. Of repeated keys the last counts."""
+
+    def is_last(header: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice("headers.key", index + 2, F.size("headers")), header.key)
+
+    def as_text(header: Column) -> Column:
+        return F.struct(header.key, F.make_valid_utf8(header.value.cast("string")))
+
+    return F.map_from_entries(F.transform(F.filter("headers", is_last), as_text))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source, read with `includeHeaders`, into deliveries.
 
-    A record's topic, partition and offset are its message id. Of repeated headers the last counts.
+    A record's topic, partition and offset are its message id.
     """
-    message_id = "concat_ws('/', topic, partition, offset)"
-    is_last = "NOT array_contains(slice(headers.key, index + 2, size(headers)), header.key)"
-    entries = (
-        f"transform(filter(headers, (header, index) -> {is_last}), "
-        "header -> struct(header.key, make_valid_utf8(string(header.value))))"
-    )
+    message_id = F.concat_ws("/", "topic", "partition", "offset")
     return records.select(
         *named(
-            delivery_id=f"xxhash64({message_id})",
+            delivery_id=F.xxhash64(message_id),
             message_id=message_id,
-            data="coalesce(value, binary(''))",
-            attributes=f"map_from_entries({entries})",
-            publish_time="timestamp",
-            received_at="current_timestamp()",
+            data=F.coalesce("value", F.lit(b"")),
+            attributes=_last_headers(),
+            publish_time=F.col("timestamp"),
+            received_at=F.current_timestamp(),
         )
     )

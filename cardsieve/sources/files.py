@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,12 +18,14 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(configuration)
-        self.is_mounted = self._fs.getUri().getScheme() == "file"
+        scheme = self._fs.getUri().getScheme()
+        self.is_mounted = scheme == "file"
+        self.renames_atomically = scheme in ("file", "hdfs")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def _locate(self, name: str = "") -> Any:
+    def _locate(self, name: str = "") -> JavaObject:
         return self._hadoop_path(self / name)
 
     @property
@@ -44,12 +46,11 @@ class Folder:
         """Create the folder, or the subfolder `name`, with any missing parents."""
         self._fs.mkdirs(self._locate(name))
 
-    def entries(self, name: str = "") -> list[str]:
-        """The sorted names directly inside the folder or a subfolder; none if it is absent."""
-        if not self.exists(name):
-            return []
-        listing = self._fs.listStatus(self._locate(name))
-        return sorted(status.getPath().getName() for status in listing)
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a pattern such as `a=*/b=*`."""
+        depth = pattern.count("/") + 1
+        matches = self._fs.globStatus(self._locate(pattern)) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not yet taken."""
@@ -80,7 +81,7 @@ class Folder:
 
 
 class NewFolder(Folder):
-    """A folder that this process has just created: the only kind that anything is removed from."""
+    """A folder that this run has just created: the only kind that anything is removed from."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)

@@ -2,11 +2,14 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from cardsieve.functions.choices import first_match
 from cardsieve.functions.ids import derived_uuid, uniform_draw
-from cardsieve.functions.sql import first_match, literal, literals, named
+from cardsieve.operators.shaping import named
 from cardsieve.rules import CURRENCIES, STANDARD_BOXES
+from cardsieve.schemas import AMOUNT
 
 # The share of payments aimed at each standard box; the rest fall anywhere on the globe.
 BOX_SHARES = (0.15, 0.08, 0.04, 0.03)
@@ -22,32 +25,28 @@ def generate_transactions(
     partitioning and after any retry.
     """
 
-    def draw(purpose: str) -> str:
-        return uniform_draw(str(seed), literal(purpose), "message_id")
+    def draw(purpose: str, low: float = 0.0, high: float = 1.0) -> Column:
+        return low + uniform_draw(F.lit(f"{seed}/{purpose}"), "message_id") * (high - low)
 
-    def between(purpose: str, low: float, high: float) -> str:
-        return f"({literal(low)} + {draw(purpose)} * {literal(high - low)})"
+    def pick(purpose: str, choices: int) -> Column:
+        return F.floor(draw(purpose, high=choices))
 
-    def pick(purpose: str, choices: int) -> str:
-        return f"floor({draw(purpose)} * {choices})"
-
-    aimed = [
-        (f"{draw('place')} < {literal(limit)}", box)
-        for limit, box in zip(accumulate(BOX_SHARES), STANDARD_BOXES, strict=True)
-    ]
-    lats = ((chosen, between("lat", box.lat_min, box.lat_max)) for chosen, box in aimed)
-    lons = ((chosen, between("lon", box.lon_min, box.lon_max)) for chosen, box in aimed)
+    place = draw("place")
+    limits = accumulate(BOX_SHARES)
+    aimed = [(place < limit, box) for limit, box in zip(limits, STANDARD_BOXES, strict=True)]
+    lats = ((chosen, draw("lat", box.lat_min, box.lat_max)) for chosen, box in aimed)
+    lons = ((chosen, draw("lon", box.lon_min, box.lon_max)) for chosen, box in aimed)
     return arrivals.select(
+        "message_id",
         *named(
-            message_id="message_id",
-            tx_id=derived_uuid(str(seed), "message_id"),
-            card_id=f"concat('CARD-', lpad(conv({pick('card', cards)}, 10, 36), 8, '0'))",
-            amount=f"cast(round({between('amount', *AMOUNT_RANGE)}, 2) AS decimal(18, 9))",
-            currency=f"array({literals(CURRENCIES)})[{pick('currency', len(CURRENCIES))}]",
-            merchant_id=f"format_string('MERCH-%03d', 1 + {pick('merchant', merchants)})",
-            lat=first_match(lats, between("lat", -90.0, 90.0)),
-            lon=first_match(lons, between("lon", -180.0, 180.0)),
-            event_timestamp="publish_time",
-            publish_time="publish_time",
-        )
+            tx_id=derived_uuid(F.lit(seed), "message_id"),
+            card_id=F.concat(F.lit("CARD-"), F.lpad(F.conv(pick("card", cards), 10, 36), 8, "0")),
+            amount=F.round(draw("amount", *AMOUNT_RANGE), 2).cast(AMOUNT),
+            currency=F.get(F.lit(list(CURRENCIES)), pick("currency", len(CURRENCIES)).cast("int")),
+            merchant_id=F.format_string("MERCH-%03d", 1 + pick("merchant", merchants)),
+            lat=first_match(lats, draw("lat", -90.0, 90.0)),
+            lon=first_match(lons, draw("lon", -180.0, 180.0)),
+            event_timestamp=F.col("publish_time"),
+        ),
+        "publish_time",
     )

@@ -1,29 +1,35 @@
-"""The stored layers: Bronze, Silver, Gold, dead letters and the quarantine."""
+"""The stored layers: how each is laid out, written and scanned."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.functions.sql import literal
-from cardsieve.functions.times import MINUTE, interval_index, midnight
+from cardsieve.functions.times import HOUR, JSON_TIME_OPTIONS, instant, interval_index, midnight
+from cardsieve.operators.dead_letters import BATCH_SECONDS, to_dead_letters
+from cardsieve.operators.messages import to_bronze
+from cardsieve.operators.silver import to_silver
+from cardsieve.session import task_count
 from cardsieve.sources.tables import Layout, Table
 
 BRONZE = Layout(schemas.BRONZE, ("publish_date",), ("ingestion_id",))
 SILVER = Layout(schemas.SILVER, ("event_date",), ("card_id", "risk_zone", "tx_id", "message_id"))
 GOLD = Layout(schemas.GOLD, ("summary_date",), loaded=False)
 QUARANTINE = Layout(schemas.QUARANTINED_ROW)
-# The minute of the five-minute batch is part of the last folder's name, so no file mixes batches.
 DEAD_LETTERS = Layout(
     schemas.DEAD_LETTER,
     partition_by=("year", "month", "day", "hour"),
     cluster_by=("publish_time", "delivery_id"),
-    load_suffix=f"format_string('-m%02d', pmod({interval_index('batch_start', MINUTE)}, 60))",
     file_format="json",
-    options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    options=JSON_TIME_OPTIONS,
 )
 
+DEAD_LETTERS_PER_TASK = 1_000_000
+
 
 class Lake:
     """The tables under one location. Dead letters may have a folder of their own."""
@@ -31,6 +37,7 @@ class Lake:
     def __init__(self, spark: SparkSession, location: str, dead_letters: str | None = None) -> None:
         if not location:
             raise ValueError("a table location is required")
+        self.spark = spark
         self.bronze = Table(spark, f"{location}/bronze", BRONZE)
         self.silver = Table(spark, f"{location}/silver", SILVER)
         self.gold = Table(spark, f"{location}/gold", GOLD)
@@ -38,44 +45,79 @@ class Lake:
         self.dead_letters = Table(spark, dead_letters or f"{location}/dead_letters", DEAD_LETTERS)
 
 
-def scan_silver_days(spark: SparkSession, path: str, dates: Iterable[date]) -> DataFrame:
+def write_bronze(table: Table, messages: DataFrame, load: str) -> None:
+    """Append the audit row of every delivery.
+
+    Deliveries come roughly in time order and their ids are random, so moving the payloads between
+    tasks would gain nothing. Each file is sorted by `ingestion_id`.
+    """
+    table.append_once(to_bronze(messages), load, shuffle=False)
+
+
+def write_silver(table: Table, windowed: DataFrame, load: str, shuffle: bool = True) -> None:
+    """Append scored rows that carry their window and its count."""
+    table.append_once(to_silver(windowed), load, shuffle)
+
+
+def write_dead_letters(table: Table, rejected: DataFrame, load: str) -> None:
+    """Append rejected deliveries as JSON lines. They are read twice, so they should be cached.
+
+    Each task gets just one of the hour's twelve batches, so no file in an hourly folder mixes
+    batches. A flood of rejects is shared by as many tasks per batch as its size calls for.
+    """
+    batches_per_hour = HOUR // BATCH_SECONDS
+    shards = 1 + rejected.count() // DEAD_LETTERS_PER_TASK
+    batch = F.pmod(interval_index("batch_start", BATCH_SECONDS), batches_per_hour)
+    shard = F.pmod(F.xxhash64("delivery_id", "message_id", "publish_time"), shards)
+    task = (batch * shards + shard).cast("int")
+    letters = to_dead_letters(rejected).repartitionById(batches_per_hour * shards, task)
+    table.append_once(letters, load, shuffle=False)
+
+
+def upsert_gold(table: Table, summaries: DataFrame) -> None:
+    """Replace or insert the row of each date. The date is the partition, so no other is touched."""
+    by_date = summaries.repartition(task_count(table.spark), "summary_date")
+    table.replace(by_date, shuffle=False)
+
+
+def _on_day(clock: str, day: date) -> Column:
+    start = midnight(day)
+    return (F.col(clock) >= instant(start)) & (F.col(clock) < instant(start + timedelta(days=1)))
+
+
+def scan_silver_days(table: Table, dates: Collection[date]) -> DataFrame:
     """Read the Silver rows of some event dates, which are mandatory.
 
     A partitioned table is read from those days' folders alone. In an unpartitioned export the
     dates become time ranges that are pushed down to Parquet.
     """
-    days = sorted(set(dates))
-    if not days:
+    if not dates:
         raise ValueError("at least one date is required")
-    table = Table(spark, path, SILVER)
     if not table.folder.exists():
-        raise FileNotFoundError(f"there is no Silver table at {path}")
-    if any(entry.startswith("event_date=") for entry in table.folder.entries()):
-        return table.read_partitions(days).selectExpr(*schemas.SILVER_ROW.names)
-    on_those_days = " OR ".join(
-        f"(event_timestamp >= {literal(midnight(day))} "
-        f"AND event_timestamp < {literal(midnight(day + timedelta(days=1)))})"
-        for day in days
-    )
-    return spark.read.schema(schemas.SILVER_ROW).parquet(path).where(on_those_days)
+        raise FileNotFoundError(f"there is no Silver table at {table.folder.path}")
+    if table.day_folders():
+        return table.read_days(lambda day: day in dates).select(*schemas.SILVER_ROW.names)
+    export = table.spark.read.schema(schemas.SILVER_ROW).parquet(table.folder.path)
+    return export.where(reduce(or_, (_on_day("event_timestamp", day) for day in dates)))
+
+
+def scan_card(table: Table, card_id: str, dates: Collection[date]) -> DataFrame:
+    """Read one card's Silver rows. Clustering lets Parquet skip nearly all of each day."""
+    return scan_silver_days(table, dates).where(F.col("card_id") == card_id)
 
 
-def scan_dead_letter_lines(
-    spark: SparkSession, path: str, start: datetime, end: datetime
-) -> DataFrame:
-    """Read the raw lines of the dead-letter batches that start in [`start`, `end`).
+def scan_dead_letter_lines(table: Table, start: datetime, end: datetime) -> DataFrame:
+    """Read the raw lines of the hourly folders that start in [`start`, `end`).
 
-    A batch's time is taken from its folder's name, so other folders are pruned and even a damaged
+    `batch_start` is the hour in the folder's name, so other folders are pruned and even a damaged
     line has one. A line's id is a hash of its text and file.
     """
-    minute = r"int(regexp_extract(load, r'-m(\d\d)\z'))"
-    batch_start = f"make_timestamp(year, month, day, hour, {minute}, 0, 'UTC')"
+    hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
     stored = "line string, year int, month int, day int, hour int, load string"
+    line_id = F.xxhash64("_metadata.file_path", "line")
     return (
-        spark.read.schema(stored)
-        .text(path)
-        .selectExpr(
-            "xxhash64(_metadata.file_path, line) AS line_id", f"{batch_start} AS batch_start", "line"
-        )
-        .where(f"batch_start >= {literal(start)} AND batch_start < {literal(end)}")
+        table.spark.read.schema(stored)
+        .text(table.folder.path)
+        .where((hour >= instant(start)) & (hour < instant(end)))
+        .select(line_id.alias("line_id"), hour.alias("batch_start"), "line")
     )

@@ -4,14 +4,16 @@ Any engine that reads Hive-style partitions can read them. Each table has one wr
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import MAXYEAR, MINYEAR, date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsieve.functions.sql import literal
 from cardsieve.schemas import STRING, extend
+from cardsieve.session import task_count
 from cardsieve.sources.files import Folder, NewFolder
 
 LOAD = "load"
@@ -23,15 +25,14 @@ class Layout:
     """How a table is stored.
 
     A table that is `loaded` has a last folder level named after the load that wrote it, so a load
-    can be run again without touching any other. `load_suffix` is SQL that splits that level further.
-    `cluster_by` should end in a nearly unique column, so that a hot key can span several files.
+    can be run again without touching any other. `cluster_by` should end in a nearly unique column,
+    so that a hot key can span several files.
     """
 
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     loaded: bool = True
-    load_suffix: str = "''"
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -41,6 +42,20 @@ class Layout:
         return (*self.partition_by, LOAD) if self.loaded else self.partition_by
 
 
+def _checked(load: str) -> str:
+    if not _LOAD_NAME.fullmatch(load):
+        raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {load!r}")
+    return load
+
+
+def _folder_date(name: str) -> date:
+    """The date in a folder's name. An offset can push a time just outside Python's years."""
+    year, month, day = map(int, re.findall(r"\d+", name)[:3])
+    if not MINYEAR <= year <= MAXYEAR:
+        return date.min if year < MINYEAR else date.max
+    return date(year, month, day)
+
+
 class Table:
     """A layout at a path."""
 
@@ -49,54 +64,68 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
 
+    def day_folders(self) -> dict[str, date]:
+        """The folder and date of each day, be it one level or three for year, month and day."""
+        pattern = "/".join(f"{level}=*" for level in self.layout.partition_by[:3])
+        return {name: _folder_date(name) for name in self.folder.glob(pattern)}
+
+    def load_folders(self, load: str) -> dict[str, date]:
+        """The folders that one load wrote, each with its date."""
+        pattern = "".join(f"{level}=*/" for level in self.layout.partition_by) + f"{LOAD}={load}"
+        return {name: _folder_date(name) for name in self.folder.glob(pattern)}
+
+    def loads(self) -> list[str]:
+        """The names of the loads that are complete."""
+        receipts = self.folder.glob("_loads/*.json")
+        return [name.removeprefix("_loads/").removesuffix(".json") for name in receipts]
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been written yet."""
-        if not self.folder.exists():
-            return self._no_rows()
-        return self._reader().load(self.folder.path).selectExpr(*self.layout.schema.names)
-
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows under some values of the outermost folder level. No other folder is listed."""
-        names = [f"{self.layout.folder_levels[0]}={value}" for value in sorted(set(values))]
-        paths = [self.folder / name for name in names if self.folder.exists(name)]
-        if not paths:
-            return self._no_rows()
-        rows = self._reader().option("basePath", self.folder.path).load(paths)
-        return rows.selectExpr(*self.layout.schema.names)
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Give each task one equally large range of partitions and cluster keys.
+        return self._read_folders([""] if self.folder.exists() else [])
+
+    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
+        """The rows of the wanted days. The files of other days are not even listed."""
+        return self._read_folders([name for name, day in self.day_folders().items() if wanted(day)])
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that one load added."""
+        return self._read_folders(list(self.load_folders(load)))
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Give each task one equally large, sorted range of partitions and cluster keys.
 
         A huge day is shared by many tasks and small days share one, so there are about as many
         files as tasks and folders together, and their key ranges do not overlap.
         """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys = (*self.layout.partition_by, *self.layout.cluster_by)
-        return rows.repartitionByRange(tasks, *keys) if keys else rows
+        if not keys:
+            return rows
+        tasks = task_count(rows.sparkSession)
+        return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
 
-    def create(self, rows: DataFrame, load: str = "initial") -> None:
+    def create(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Write a new table. Fails if the path is taken."""
-        self._writer(self.distribute(rows), load).mode("errorifexists").save(self.folder.path)
+        self._writer(rows, "initial", shuffle).mode("errorifexists").save(self.folder.path)
 
-    def replace(self, rows: DataFrame, load: str = "", distributed: bool = False) -> None:
+    def replace(self, rows: DataFrame, load: str = "", shuffle: bool = True) -> None:
         """Make `rows` the content of the folders they fall in, and leave all other folders alone.
 
-        Pass `distributed` if the rows have been through `distribute`, or need no shuffle.
+        Without `shuffle`, each task writes the rows it holds, sorted by the cluster keys.
         """
-        writer = self._writer(rows if distributed else self.distribute(rows), load)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+        writer = self._writer(rows, load, shuffle)
+        if self.folder.exists():
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.path)
 
-    def append_once(self, rows: DataFrame, load: str, distributed: bool = False) -> bool:
-        """Add `rows` as the named load, unless it is already complete. Return whether they were.
+    def append_once(self, rows: DataFrame, load: str, shuffle: bool = True) -> None:
+        """Add `rows` as the named load, unless that load is already complete.
 
         What an interrupted attempt at the load left behind is replaced.
         """
-        receipt = f"_loads/{self._checked(load)}"
-        if self.folder.exists(receipt):
-            return False
-        self.replace(rows, load, distributed)
-        self.folder.write_note(receipt, {LOAD: load})
-        return True
+        receipt = f"_loads/{_checked(load)}.json"
+        if not self.folder.exists(receipt):
+            self.replace(rows, load, shuffle)
+            self.folder.write_note(receipt, {LOAD: load})
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], staging: str) -> None:
         """Replace or insert rows by `keys`, rewriting only the partitions that hold a change.
@@ -106,47 +135,44 @@ class Table:
         them from there, so a crash in mid-replacement loses no row.
         """
         attempts = Folder(self.spark, staging)
-        earlier = attempts.entries()
-        complete = [name for name in earlier if attempts.exists(f"{name}/rows/_SUCCESS")]
-        if complete:
-            self._replace_from(attempts / f"{complete[0]}/rows")
+        if complete := attempts.glob("attempt-*/rows/_SUCCESS"):
+            self._replace_from(attempts / complete[0].removesuffix("/_SUCCESS"))
             return
-        (partition,) = self.layout.partition_by
-        touched = [row[0] for row in changes.selectExpr(partition).distinct().collect()]
-        if not any(self.folder.exists(f"{partition}={value}") for value in touched):
+        (level,) = self.layout.partition_by
+        partitions = changes.select(F.col(level).cast("string")).distinct().collect()
+        touched = {f"{level}={row[level]}" for row in partitions}
+        stored = [name for name in self.folder.glob(f"{level}=*") if name in touched]
+        if not stored:
             self.replace(changes)
             return
-        unchanged = self.read_partitions(touched).join(changes, list(keys), "left_anti")
-        own = NewFolder(self.spark, attempts / f"attempt-{len(earlier)}")
+        unchanged = self._read_folders(stored).join(changes, list(keys), "left_anti")
+        own = NewFolder(self.spark, attempts / f"attempt-{len(attempts.glob('attempt-*'))}")
         unchanged.unionByName(changes).write.options(**own.write_options).parquet(own / "rows")
         self._replace_from(own / "rows")
+        own.remove("rows/_SUCCESS")
         own.remove()
 
     def _replace_from(self, path: str) -> None:
         self.replace(self.spark.read.schema(self.layout.schema).parquet(path))
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self.layout.schema)
-        return self.spark.range(0).limit(0).selectExpr(*nulls)
-
-    def _reader(self) -> DataFrameReader:
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
         layout = self.layout
+        if not names:
+            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in layout.schema)
+            return self.spark.range(0).limit(0).selectExpr(*nulls)
         schema = extend(layout.schema, **{LOAD: STRING}) if layout.loaded else layout.schema
-        return self.spark.read.format(layout.file_format).schema(schema).options(**layout.options)
+        reader = self.spark.read.format(layout.file_format).schema(schema)
+        reader = reader.options(basePath=self.folder.path, **layout.options)
+        return reader.load([self.folder / name for name in names]).select(*layout.schema.names)
 
-    def _writer(self, rows: DataFrame, load: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, load: str, shuffle: bool) -> DataFrameWriter:
         layout = self.layout
-        columns = [f"cast({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in layout.schema]
+        typed = (f"cast({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in layout.schema)
+        stored = rows.selectExpr(*typed)
+        if shuffle:
+            stored = self.cluster(stored)
         if layout.loaded:
-            columns.append(f"concat({literal(self._checked(load))}, {layout.load_suffix}) {LOAD}")
-        stored = rows.selectExpr(*columns)
-        if order := (*layout.folder_levels, *layout.cluster_by):
-            stored = stored.sortWithinPartitions(*order)
-        writer = stored.write.format(layout.file_format).partitionBy(*layout.folder_levels)
+            stored = stored.withColumn(LOAD, F.lit(_checked(load)))
+        writer = stored.sortWithinPartitions(*layout.folder_levels, *layout.cluster_by).write
+        writer = writer.format(layout.file_format).partitionBy(*layout.folder_levels)
         return writer.options(**layout.options, **self.folder.write_options)
-
-    @staticmethod
-    def _checked(load: str) -> str:
-        if not _LOAD_NAME.fullmatch(load):
-            raise ValueError(f"a load is named with letters, digits, '_', '.' and '-', not {load!r}")
-        return load
