@@ -1,6 +1,6 @@
-"""Choosing among values by ordered conditions."""
+"""Choosing among values by ordered conditions, and sharing a value among branches."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +18,11 @@ def all_matches(branches: Iterable[tuple[Column, str]]) -> Column:
     """An array of the labels of all `(condition, label)` pairs that hold, in the order given."""
     labels = (F.when(condition, label).otherwise("") for condition, label in branches)
     return F.array_remove(F.array(*labels), "")
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with a costly `value` worked out once however often the body refers to it.
+
+    Spark shares repeated subexpressions by itself, but not inside the branches of a condition.
+    """
+    return F.transform(F.array(value), body)[0]

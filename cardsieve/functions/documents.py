@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.functions.choices import using
+
 # The JSON type of a scalar, by the first two letters of the SQL type that Spark gives it.
 _SCALAR_TYPES = "ST:string,DE:number,BI:number,DO:number,BO:boolean,VO:null"
 
@@ -16,11 +18,12 @@ def parse_json(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.filter(
-        F.array(F.try_parse_json(sealed)),
-        lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal,
-    )
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+
+    def unsealed(pair: Column) -> Column:
+        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return using(F.try_parse_json(sealed), unsealed)
 
 
 def members(value: Column) -> Column:

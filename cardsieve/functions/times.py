@@ -89,7 +89,8 @@ def parse_instant(text: Column) -> Column:
     rest = F.substr(text, F.lit(17))
     seconds = F.when(rest.startswith(":"), "").otherwise(":00")
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    with_time = F.concat(F.left(text, F.lit(16)), seconds, rest, F.when(has_offset, "").otherwise("Z"))
+    offset = F.when(has_offset, "").otherwise("Z")
+    with_time = F.concat(F.substring(text, 1, 16), seconds, rest, offset)
     completed = F.when(F.octet_length(text) > 10, with_time).otherwise(
         F.concat(text, F.lit("T00:00:00Z"))
     )

@@ -39,7 +39,8 @@ def backfill_gold(silver_rows: DataFrame, gold: Table) -> DataFrame:
     """
     stored = gold.read().select("summary_date", F.lit("updated").alias("action"))
     summaries = daily_summary(silver_rows, "transaction").join(stored, "summary_date", "left")
-    changes = Workspace(gold.spark, "backfill").materialize(summaries.fillna({"action": "inserted"}))
+    workspace = Workspace(gold.spark, "backfill")
+    changes = workspace.materialize(summaries.fillna({"action": "inserted"}))
     upsert_gold(gold, changes)
     merged = gold.read().join(changes.select("summary_date", "action"), "summary_date", "left")
     return merged.fillna({"action": "kept"})

@@ -1,17 +1,16 @@
 """Looking after stored Silver: merging staged rows into it, compacting it and rescoring it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import utc_date
-from cardsieve.operators.conformance import check_schema
+from cardsieve.operators.conformance import check_schema, conforming, offending
 from cardsieve.operators.geofences import assign_configured_zone
 from cardsieve.operators.keyed import lookup_join, sized_join
 from cardsieve.operators.scoring import risk_score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.silver import latest_versions, to_silver, with_event_date
 from cardsieve.schemas import SILVER_ROW
-from cardsieve.session import run_together
+from cardsieve.session import cached, run_together
 from cardsieve.sources.lake import Lake, write_silver
 from cardsieve.sources.tables import Table
 from cardsieve.sources.workspace import Workspace
@@ -19,16 +18,26 @@ from cardsieve.sources.workspace import Workspace
 ROW_IDENTITY = ("message_id", "tx_id", "window_start")
 
 
-def _identity(prefix: str = "") -> Column:
-    """What makes a Silver row the same row. As a struct, it lets a null message id equal null."""
-    return F.struct(*(prefix + column for column in ROW_IDENTITY)).alias("identity")
+def enforce_schema(staged: DataFrame, typed: Table, quarantine: Table, load: str) -> None:
+    """Append the untyped rows that fit Silver's schema to `typed`, and the rest to `quarantine`."""
+    with cached(check_schema(staged, SILVER_ROW)) as checked:
+        run_together(
+            typed.spark,
+            lambda: typed.append_once(conforming(checked), load),
+            lambda: quarantine.append_once(offending(checked), load),
+        )
+
+
+def _with_identity(rows: DataFrame) -> DataFrame:
+    """Add what makes a Silver row the same row. In a struct, a null message id equals null."""
+    return rows.withColumn("identity", F.struct(*ROW_IDENTITY))
 
 
 def _stored_copies(silver: Table, candidates: DataFrame, candidate_count: int) -> DataFrame:
     """How often the table holds each candidate's identity. Most other rows are never shuffled."""
     fingerprint = F.xxhash64("identity").alias("fingerprint")
-    stored = silver.read().select(_identity()).select("identity", fingerprint)
-    wanted = candidates.select(fingerprint)
+    stored = _with_identity(silver.read()).select("identity", fingerprint)
+    wanted = candidates.select(fingerprint).distinct()
     likely = sized_join(stored, wanted, ["fingerprint"], "left_semi", candidate_count)
     return likely.groupBy("identity").agg(F.count("*").alias("stored_copies"))
 
@@ -41,8 +50,7 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
     """
     workspace = Workspace(lake.spark, "merge")
     checked = workspace.materialize(check_schema(staged, SILVER_ROW))
-    malformed = checked.where("size(bad_columns) > 0")
-    candidates = checked.where("size(bad_columns) = 0").select("row_id", "typed", _identity("typed."))
+    candidates = _with_identity(conforming(checked))
     candidate_count = candidates.count()
 
     stored = _stored_copies(lake.silver, candidates, candidate_count)
@@ -53,20 +61,20 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
         .otherwise("inserted")
     )
     compared = lookup_join(candidates, firsts.join(stored, "identity", "left"), ["identity"])
-    decided = workspace.materialize(compared.select(*candidates.columns, outcome.alias("outcome")))
-
-    new_rows = decided.where("outcome = 'inserted'").select("typed.*")
+    decided = workspace.materialize(
+        compared.select("row_id", *SILVER_ROW.names, outcome.alias("outcome"))
+    )
     run_together(
         lake.spark,
-        lambda: lake.quarantine.append_once(malformed, load),
-        lambda: write_silver(lake.silver, new_rows, load),
+        lambda: lake.quarantine.append_once(offending(checked), load),
+        lambda: write_silver(lake.silver, decided.where("outcome = 'inserted'"), load),
     )
+
     stored = _stored_copies(lake.silver, candidates, candidate_count)
-    merged = lookup_join(decided, stored, ["identity"], "left").select(
-        "row_id", "outcome", utc_date("typed.event_timestamp").alias("event_date"), "stored_copies"
-    )
-    refused = malformed.select("row_id", F.lit("rejected").alias("outcome"))
-    return merged.unionByName(refused, allowMissingColumns=True)
+    merged = lookup_join(_with_identity(with_event_date(decided)), stored, ["identity"], "left")
+    refused = offending(checked).select("row_id", F.lit("rejected").alias("outcome"))
+    report = merged.select("row_id", "outcome", "event_date", "stored_copies")
+    return report.unionByName(refused, allowMissingColumns=True)
 
 
 def compact_silver(silver_rows: DataFrame, target: Table) -> DataFrame:
@@ -75,7 +83,8 @@ def compact_silver(silver_rows: DataFrame, target: Table) -> DataFrame:
     The result goes to a new table, so an interrupted run cannot harm the old one.
     """
     target.create(to_silver(latest_versions(silver_rows)))
-    before = with_event_date(silver_rows).groupBy("event_date").agg(F.count("*").alias("rows_before"))
+    days = with_event_date(silver_rows).groupBy("event_date")
+    before = days.agg(F.count("*").alias("rows_before"))
     after = target.read().groupBy("event_date")
     measures = named(
         rows_after=F.count("*"),

@@ -21,7 +21,7 @@ def with_batch_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("batch_date", utc_date("batch_start"))
 
 
-def redrive(lines: DataFrame, bus: str, remaining: Table, load: str) -> DataFrame:
+def redrive_lines(lines: DataFrame, bus: str, remaining: Table, load: str) -> DataFrame:
     """Publish each payload that tidying makes valid, once, and keep all other lines.
 
     A recovered message's id is a hash of its payload, so to the streaming job a second run looks

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.sources.files import NewFolder
+from cardsieve.sources.lake import Lake
 from cardsieve.sources.tables import Layout, Table
 
 RETENTION_DAYS = {"bronze": 90, "silver": 90, "gold": 90, "dead_letters": 30}
@@ -16,11 +17,20 @@ def expired_folders(table: Table, as_of: date, days: int) -> list[str]:
     return [name for name, day in table.day_folders().items() if (as_of - day).days > days]
 
 
+def expired_paths(lake: Lake, as_of: date) -> list[str]:
+    """The paths of the expired day folders in all of a lake's layers."""
+    paths = []
+    for layer, days in RETENTION_DAYS.items():
+        table = getattr(lake, layer)
+        paths += [table.folder / name for name in expired_folders(table, as_of, days)]
+    return paths
+
+
 def drop_expired(home: NewFolder, name: str, layout: Layout, as_of: date, days: int) -> list[str]:
     """Remove the expired days of the table `name` in a folder of this run, and return them.
 
     Tables that were there before the run are never removed from. For those, hand the list from
-    `expired_folders` to the storage's own lifecycle tooling.
+    `expired_paths` to the storage's own lifecycle tooling.
     """
     expired = expired_folders(Table(home.spark, home / name, layout), as_of, days)
     for folder in expired:
@@ -31,7 +41,7 @@ def drop_expired(home: NewFolder, name: str, layout: Layout, as_of: date, days:
 def rehearse_retention(
     home: NewFolder, layer: str, layout: Layout, rows: DataFrame, as_of: date
 ) -> DataFrame:
-    """Apply a layer's retention to a working copy of its rows, and count each day before and after."""
+    """Apply a layer's retention to a working copy, and count each day before and after."""
     (day,) = layout.partition_by
     copy = Table(home.spark, home / layer, layout)
     copy.create(rows)

@@ -44,14 +44,15 @@ def _with_surprises(rows: DataFrame) -> DataFrame:
     joined = lookup_join(rows, rows.groupBy("card_id").agg(*profile), ["card_id"])
     surprises = {"amount_surprise": _amount_surprise()}
     for habit in HABITS:
-        days = rows.groupBy("card_id", habit).agg(F.count_distinct("day").alias(f"{habit}_days"))
-        joined = lookup_join(joined, days, ["card_id", habit])
-        surprises[f"{habit}_surprise"] = F.log(F.col("active_days") / F.col(f"{habit}_days"))
+        days = f"{habit}_days"
+        seen = rows.groupBy("card_id", habit).agg(F.count_distinct("day").alias(days))
+        joined = lookup_join(joined, seen.where(F.col(days) > 1), ["card_id", habit], "left")
+        surprises[f"{habit}_surprise"] = F.log(F.col("active_days") / F.coalesce(days, F.lit(1)))
     return joined.select("message_id", "card_id", *named(**surprises))
 
 
 def transaction_anomalies(transactions: DataFrame) -> DataFrame:
-    """Every transaction with its four surprises, their sum, the largest one and its overall rank."""
+    """Every transaction with its four surprises, their sum, the largest one and its rank."""
     workspace = Workspace(transactions.sparkSession, "anomalies")
     band, sector = (F.floor(F.col(axis) / PLACE_DEGREES) for axis in ("lat", "lon"))
     rows = workspace.materialize(
@@ -68,7 +69,7 @@ def transaction_anomalies(transactions: DataFrame) -> DataFrame:
     parts = {reason: F.col(f"{reason}_surprise") for reason in ("amount", *HABITS)}
     largest = F.greatest(*parts.values())
     verdict = {
-        "anomaly_score": F.round(reduce(add, parts.values()), 6),
+        "anomaly_score": F.round(reduce(add, parts.values()), 3),
         "main_reason": first_match((part == largest, reason) for reason, part in parts.items()),
     }
     scored = workspace.materialize(_with_surprises(rows).withColumns(verdict))

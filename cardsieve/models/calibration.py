@@ -17,7 +17,8 @@ def calibrate_risk_score(transactions: DataFrame, reviews: DataFrame) -> DataFra
 
     The isotonic fit sees one weighted row per score, however many transactions were reviewed.
     """
-    reviewed = distinct_transactions(labelled(score(transactions), reviews), "risk_score", "is_fraud")
+    scored = labelled(score(transactions), reviews)
+    reviewed = distinct_transactions(scored, "risk_score", "is_fraud")
     rates = Workspace(transactions.sparkSession, "calibration").materialize(
         reviewed.groupBy("risk_score")
         .agg(*named(labelled=F.count("*"), frauds=F.count_if("is_fraud")))

@@ -4,81 +4,109 @@ from datetime import datetime
 from functools import reduce
 from operator import add
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.geo import EARTH_RADIUS_KM, unit_vector
-from cardsieve.functions.times import DAY, HOUR, MINUTE, instant
+from cardsieve.functions.times import MINUTE, instant, interval_index
 from cardsieve.operators.keyed import distinct_transactions, lookup_join
 from cardsieve.operators.labels import with_labels
 from cardsieve.operators.scoring import assign_risk_zone
-from cardsieve.operators.timelines import Timelines, TrailingSum
+from cardsieve.operators.shaping import named
+from cardsieve.session import cached
 from cardsieve.sources.workspace import Workspace
 
-HABIT_SECONDS = 30 * DAY
 _AXES = ("x", "y", "z")
+_TRAITS = ("size", *_AXES)
+# A card's usual pace is measured over at least this many minutes, so a new card has none.
+_PACE_MINUTES = 7 * 24 * 60
 
 
-def _with_history(transactions: DataFrame) -> DataFrame:
-    """Each transaction with sums over those of its card that were published before it."""
-    rows = distinct_transactions(
-        transactions, "tx_id", "card_id", "publish_time", "lat", "lon", size=F.log1p("amount")
-    ).withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
-    one = F.lit(1)
-    return Timelines(transactions, ["card_id"], "publish_time").trailing(
-        rows,
-        earlier_only=True,
-        last_minutes=TrailingSum(one, 5 * MINUTE),
-        last_hour=TrailingSum(one, HOUR),
-        known=TrailingSum(one, HABIT_SECONDS),
-        **{f"past_{name}": TrailingSum(F.col(name), HABIT_SECONDS) for name in ("size", *_AXES)},
+def _with_traits(rows: DataFrame) -> DataFrame:
+    """Add each payment's `minute`, the logarithm of its amount and its place on the unit sphere."""
+    traits = dict(zip(_TRAITS, (F.log1p("amount"), *unit_vector()), strict=True))
+    return rows.withColumns({"minute": interval_index("publish_time", MINUTE), **traits})
+
+
+def _card_histories(transactions: DataFrame) -> DataFrame:
+    """Per card and minute in which it was used, sums over the minutes before.
+
+    Payments are added up by minute first, so even the busiest card has only one row for each.
+    """
+    rows = distinct_transactions(transactions, "card_id", "publish_time", "amount", "lat", "lon")
+    minutes = _with_traits(rows).groupBy("card_id", "minute")
+    sums = named(uses=F.count("*"), **{trait: F.sum(trait) for trait in _TRAITS})
+    in_order = Window.partitionBy("card_id").orderBy("minute")
+
+    def before(name: str, start: int = Window.unboundedPreceding) -> Column:
+        return F.coalesce(F.sum(name).over(in_order.rangeBetween(start, -1)), F.lit(0))
+
+    history = named(
+        known=before("uses"),
+        last_minutes=before("uses", -5),
+        last_hour=before("uses", -60),
+        age=F.col("minute") - F.first("minute").over(in_order),
+        **{f"past_{trait}": before(trait) for trait in _TRAITS},
     )
+    summed = minutes.agg(F.min("publish_time").alias("first_in_minute"), *sums)
+    return summed.select("card_id", "minute", "first_in_minute", *history)
 
 
 def _features() -> list[Column]:
     """How large, how hurried and how far from home a payment is, by its own card's standards."""
     size, known = F.col("size"), F.col("known")
+    pace = known / (F.col("age") + _PACE_MINUTES)
+    follows_closely = (F.col("publish_time") > F.col("first_in_minute")).cast("int")
 
-    def departure(name: str) -> Column:
+    def departure(trait: str) -> Column:
         """The difference from the card's mean, this payment included, so 0 for a new card."""
-        return (F.col(name) * known - F.col(f"past_{name}")) / (known + 1)
+        return (F.col(trait) * known - F.col(f"past_{trait}")) / (known + 1)
+
+    def haste(recent: str, minutes: int) -> Column:
+        return F.log1p((F.col(recent) + follows_closely) / (1 + 10 * minutes * pace))
 
     km_from_home = EARTH_RADIUS_KM * F.sqrt(reduce(add, (departure(axis) ** 2 for axis in _AXES)))
     away = F.log1p(km_from_home / 100)
-    usual_per_hour = known / (HABIT_SECONDS / HOUR)
-    hurry = F.log1p(F.col("last_hour") / (1 + 10 * usual_per_hour))
-    rush = F.log1p(F.col("last_minutes") / (1 + usual_per_hour))
-    oddness = F.abs(departure("size"))
+    rush, hurry = haste("last_minutes", 5), haste("last_hour", 60)
+    oddness = departure("size")
     zone = F.col("base_score").cast("double")
-    return [size, size**2, departure("size"), oddness, hurry, rush, away, away * hurry, zone]
+    return [size, size**2, oddness, F.abs(oddness), rush, hurry, away, away * hurry, zone]
+
+
+def _examples(transactions: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+    """The features of the transactions that are either labelled or to be scored."""
+    is_scored = F.col("publish_time") >= instant(cutoff)
+    wanted = with_labels(transactions, reviews).where(is_scored | F.isnotnull("is_fraud"))
+    rows = distinct_transactions(
+        wanted, "tx_id", "card_id", "publish_time", "amount", "lat", "lon", "is_fraud"
+    )
+    known = lookup_join(_with_traits(rows), _card_histories(transactions), ["card_id", "minute"])
+    described = named(is_scored=is_scored, features=F.array(*_features()))
+    return assign_risk_zone(known).select("message_id", "tx_id", "is_fraud", *described)
 
 
 def fraud_probabilities(transactions: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the labelled transactions before `cutoff`, and score all those from it on.
+    """Fit a logistic regression to the labelled transactions before `cutoff`; score all the rest.
 
     Features look only backwards in publish time. A payment that is published again after the
     cutoff is not learned from, since its verdict is also the verdict on a scored transaction.
+    Without examples of both kinds, every transaction gets the smoothed share of fraud.
     """
-    is_scored = F.col("publish_time") >= instant(cutoff)
-    examples = Workspace(transactions.sparkSession, "classifier").materialize(
-        with_labels(assign_risk_zone(_with_history(transactions)), reviews)
-        .where(is_scored | F.isnotnull("is_fraud"))
-        .withColumns({"is_scored": is_scored, "features": F.array(*_features())})
-        .select("message_id", "tx_id", "is_fraud", "is_scored", "features")
-    )
-    examples = examples.withColumns(
+    workspace = Workspace(transactions.sparkSession, "classifier")
+    examples = workspace.materialize(_examples(transactions, reviews, cutoff)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("is_fraud").cast("double")}
     )
     scored = examples.where("is_scored")
     held_out = scored.where("is_fraud IS NOT NULL").select("tx_id").distinct()
-    training = lookup_join(examples.where("NOT is_scored"), held_out, ["tx_id"], "left_anti")
-
-    seen, frauds = training.agg(F.count("*"), F.count_if("is_fraud")).first()
-    if 0 < frauds < seen:
-        model = LogisticRegression(regParam=1e-3, maxIter=40, tol=1e-4).fit(training)
-        scored, probability = model.transform(scored), vector_to_array("probability")[1]
-    else:
-        probability = F.lit((frauds + 1) / (seen + 2))
-    return scored.select("message_id", "is_fraud", probability.alias("fraud_probability"))
+    earlier = lookup_join(examples.where("NOT is_scored"), held_out, ["tx_id"], "left_anti")
+
+    with cached(earlier.select("features", "label")) as training:
+        seen, frauds = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if 0 < frauds < seen:
+            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+            scored = regression.fit(training).transform(scored)
+        else:
+            scored = scored.withColumn("prediction", F.lit((frauds + 1) / (seen + 2)))
+    return scored.select("message_id", "is_fraud", F.col("prediction").alias("fraud_probability"))

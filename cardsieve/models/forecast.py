@@ -55,7 +55,7 @@ def _seasonal_forecast(history: DataFrame) -> DataFrame:
         usual = usual - F.max("count") - quietest
     profile = history.groupBy("risk_zone", "hour").agg(usual.alias("usual"))
     all_hours = profile.agg(F.sum("usual")).first()[0] or 1
-    return profile.select("risk_zone", "hour", (F.col("usual") * total / all_hours).alias("forecast"))
+    return profile.withColumn("forecast", F.col("usual") * total / all_hours).drop("usual")
 
 
 def forecast_hourly_volume(transactions: DataFrame, start: datetime) -> DataFrame:

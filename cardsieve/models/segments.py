@@ -16,7 +16,8 @@ _CONSTANT_SPREAD = 1e-12
 
 def card_behaviour(transactions: DataFrame) -> DataFrame:
     """Four features per card: how often, how much, how riskily and how widely it is used."""
-    rows = distinct_transactions(score(transactions), "card_id", "merchant_id", "amount", "is_flagged")
+    columns = ("card_id", "merchant_id", "amount", "is_flagged")
+    rows = distinct_transactions(score(transactions), *columns)
     features = named(
         log_transactions=F.log(F.count("*")),
         mean_log_amount=F.avg(F.log1p("amount")),
@@ -30,12 +31,14 @@ def _standardised(cards: DataFrame) -> list[Column]:
     """The features that vary, each scaled to unit variance."""
     names = cards.drop("card_id").columns
     spreads = cards.agg(*(F.stddev_pop(name).alias(name) for name in names)).first()
-    return [F.col(name) / spreads[name] for name in names if (spreads[name] or 0) > _CONSTANT_SPREAD]
+    varying = (name for name in names if (spreads[name] or 0) > _CONSTANT_SPREAD)
+    return [F.col(name) / spreads[name] for name in varying]
 
 
 def card_segments(transactions: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each card's features and its k-means `segment`, numbered from 0."""
-    cards = Workspace(transactions.sparkSession, "segments").materialize(card_behaviour(transactions))
+    workspace = Workspace(transactions.sparkSession, "segments")
+    cards = workspace.materialize(card_behaviour(transactions))
     features = _standardised(cards)
     if not features:
         return cards.withColumn("segment", F.lit(0))

@@ -50,9 +50,13 @@ def check_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return typed.withColumn("bad_columns", all_matches(offences))
 
 
-def enforce_schema(rows: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Return the conforming rows, typed, and the others as they came with their `bad_columns`."""
-    checked = check_schema(rows, schema)
-    extra = [column for column in rows.columns if column not in schema.names]
-    conforming = checked.where("size(bad_columns) = 0").select(*extra, "typed.*")
-    return conforming, checked.where("size(bad_columns) > 0").drop("typed")
+def conforming(checked: DataFrame) -> DataFrame:
+    """The rows of `check_schema` without a bad column, with typed values in place of their text."""
+    typed = checked.schema["typed"].dataType.names
+    extra = checked.drop("typed", "bad_columns", *typed).columns
+    return checked.where("size(bad_columns) = 0").select(*extra, "typed.*")
+
+
+def offending(checked: DataFrame) -> DataFrame:
+    """The other rows of `check_schema`, as they came and with their `bad_columns`."""
+    return checked.where("size(bad_columns) > 0").drop("typed")

@@ -1,26 +1,29 @@
 """Strict decoding and parsing of the bytes in `data`. No input makes these operators fail."""
 
+from collections.abc import Callable
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.choices import using
 from cardsieve.functions.documents import json_type, members, parse_json
 from cardsieve.functions.times import parse_instant
-from cardsieve.operators.shaping import fence
-from cardsieve.schemas import PAYLOAD, STRING
+from cardsieve.operators.shaping import fence, named
+from cardsieve.schemas import AMOUNT, PAYLOAD, STRING
 
-EXPECTED_TYPES = {field.name: "string" if field.dataType == STRING else "number" for field in PAYLOAD}
+JSON_TYPES = {field.name: "string" if field.dataType == STRING else "number" for field in PAYLOAD}
+_AMOUNT_POSITION = PAYLOAD.names.index("amount")
 
-# Nearly all senders write the eight fields in order, without escapes or exponents, and add at most
-# one flag of their own. Such text is valid JSON by its shape, and one match cuts its values out
-# several times faster than a parser can. Everything else is parsed, with the same outcome.
+# Nearly all senders write the eight fields in order, in plain ASCII and without exponents, and add
+# at most one flag of their own. Such text is valid JSON by its shape, and one match cuts its values
+# out several times faster than a parser can. Everything else is parsed, with the same outcome.
 _USUAL_VALUES = {
-    "string": r'"([^"\\\x00-\x1f]*+)"',
-    "number": r"(-?(?:0|[1-9]\d{0,8})(?:\.\d{1,20})?)",
+    "string": f'"([{ascii_letters}{digits} _.:+-]*+)"',
+    "number": r"(-?(?!0\d)\d{1,9}+(?:\.\d{1,20}+)?+)",
 }
-_USUAL_FIELDS = ", ?".join(
-    f'"{name}": ?{_USUAL_VALUES[kind]}' for name, kind in EXPECTED_TYPES.items()
-)
-_EXTRA_FLAG = rf', ?"(?!(?:{"|".join(EXPECTED_TYPES)})")\w{{1,99}}": ?(?:true|false)'
+_USUAL_FIELDS = ", ?".join(f'"{name}": ?{_USUAL_VALUES[kind]}' for name, kind in JSON_TYPES.items())
+_EXTRA_FLAG = rf', ?"(?!(?:{"|".join(JSON_TYPES)})")\w{{1,99}}": ?(?:true|false)'
 
 
 def payload_text() -> Column:
@@ -28,90 +31,98 @@ def payload_text() -> Column:
     return F.col("data").cast("string")
 
 
-def _status(text: Column, is_object: Column) -> Column:
-    return (
-        F.when(~F.is_valid_utf8(text), "bad_utf8")
-        .when(is_object, "ok")
-        .when(F.isnull("_document"), "bad_json")
-        .otherwise("not_object")
-    )
+def _has_just_the_usual_fields(text: Column) -> Column:
+    return text.rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z")
 
 
-def _with_members(messages: DataFrame, document: Column) -> DataFrame:
-    parsed = messages.withColumn("_document", document)
-    return parsed.withColumn("members", members(parsed["_document"]))
+def _usual_values(text: Column) -> Column:
+    """The eight values of a payload in the usual layout; eight empty strings for any other."""
+    usual_or_not = rf"(?s)\A(?:\{{{_USUAL_FIELDS}(?:{_EXTRA_FLAG})?\}}|.*)\z"
+    groups = '"'.join(f"${number + 1}" for number in range(len(JSON_TYPES)))
+    return F.split(F.regexp_replace(text, usual_or_not, groups), '"')
+
+
+def _parsed(text: Column, **details: Callable[[Column], Column]) -> Column:
+    """A struct of the text's `status` and `details`, each a function of its top-level members."""
+
+    def describe(document: Column, entries: Column) -> Column:
+        status = (
+            F.when(~F.is_valid_utf8(text), "bad_utf8")
+            .when(F.isnull(document), "bad_json")
+            .when(F.isnull(entries), "not_object")
+            .otherwise("ok")
+        )
+        return F.struct(*named(status=status, **{key: of(entries) for key, of in details.items()}))
+
+    return using(
+        parse_json(text),
+        lambda document: using(members(document), lambda entries: describe(document, entries)),
+    )
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:
-    """Add a `status` and, for a JSON object, the map of its top-level `members`.
+    """Add each payload's `status` and, if that is `ok`, the `types` of its top-level keys.
 
     The status is `bad_utf8`, `bad_json`, `not_object` or `ok`, whichever applies first.
     """
-    text = payload_text()
-    parsed = _with_members(messages, parse_json(text))
-    return parsed.withColumn("status", _status(text, F.isnotnull("members"))).drop("_document")
 
+    def types(entries: Column) -> Column:
+        return F.transform_values(entries, lambda _, value: json_type(value))
 
-def member_types(messages: DataFrame) -> DataFrame:
-    """Keep the payloads that are JSON objects, adding `types`: each top-level key's JSON type."""
     text = payload_text()
-    usual = F.map_from_arrays(F.lit(list(EXPECTED_TYPES)), F.lit(list(EXPECTED_TYPES.values())))
-    parsed = F.transform_values(members(parse_json(text)), lambda _, value: json_type(value))
-    types = F.when(text.rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z"), usual).otherwise(parsed)
-    typed = messages.where(F.is_valid_utf8(text)).withColumn("types", types)
-    return fence(typed, "types").where("types IS NOT NULL")
+    usual_types = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
+    usual = F.struct(*named(status=F.lit("ok"), types=usual_types))
+    outline = F.when(_has_just_the_usual_fields(text), usual).otherwise(_parsed(text, types=types))
+    outlined = fence(messages.withColumn("_outline", outline), "_outline")
+    described = outlined.select(*messages.columns, "_outline.*")
+    return described.withColumn("types", F.when(F.col("status") == "ok", F.col("types")))
 
 
-def _usual_values(text: Column) -> Column:
-    """The eight values of a payload in the usual layout; eight empty strings for any other."""
-    usual_or_not = rf"(?s)\A(?:\{{{_USUAL_FIELDS}(?:{_EXTRA_FLAG})?\}}|.*)\z"
-    groups = '"'.join(f"${number + 1}" for number in range(len(EXPECTED_TYPES)))
-    return F.split(F.regexp_replace(text, usual_or_not, groups), '"')
+def _field_texts(text: Column) -> Column:
+    """A struct of the `status` and the eight fields' `texts`, and of more if they were parsed.
 
+    That is their `types`, and the `amount` read again wherever a variant has made a double of it.
+    Absurd magnitudes are not read again, since they would take very long to round.
+    """
 
-def _with_texts_and_types(messages: DataFrame) -> DataFrame:
-    """Add `status` and the arrays `_texts` and `_types`, in the order of the payload's fields."""
-    text, usual = payload_text(), F.col("_usual")
-    is_usual = F.get(usual, PAYLOAD.names.index("amount")) != ""
-    values = F.transform(F.lit(PAYLOAD.names), lambda key: F.try_element_at("members", key))
-    usual_types = F.lit(list(EXPECTED_TYPES.values()))
-    sliced = messages.withColumn("_usual", _usual_values(text))
-    return _with_members(sliced, F.when(~is_usual, parse_json(text))).withColumns(
-        {
-            "status": _status(text, is_usual | F.isnotnull("members")),
-            "_texts": F.when(is_usual, usual).otherwise(values.cast("array<string>")),
-            "_types": F.when(is_usual, usual_types).otherwise(F.transform(values, json_type)),
-        }
-    )
+    def values(entries: Column) -> Column:
+        return F.transform(F.lit(PAYLOAD.names), lambda key: F.try_element_at(entries, key))
 
+    def exact_amount(entries: Column) -> Column:
+        amount = F.try_element_at(entries, F.lit("amount"))
+        plausible = amount.try_cast("double").between(1e-12, 1e9)
+        reread = F.from_json(text, f"amount {AMOUNT.simpleString()}")["amount"]
+        return F.when(plausible, F.when(F.schema_of_variant(amount) == "DOUBLE", reread))
 
-def _amount_as_written() -> Column:
-    """The amount rounded half-up to nine places, without passing through a double.
+    parsed = _parsed(
+        text,
+        texts=lambda entries: values(entries).cast("array<string>"),
+        types=lambda entries: F.transform(values(entries), json_type),
+        amount=exact_amount,
+    )
 
-    A variant holds a number with an exponent as a double, so a parsed payload is read once more.
-    That is skipped for absurd magnitudes, which would take very long to round.
-    """
-    reread = F.from_json(payload_text(), "amount decimal(18, 9)")["amount"]
-    was_parsed = F.isnotnull("members") & F.col("amount").between(1e-12, 1e9)
-    text = F.get("_texts", PAYLOAD.names.index("amount"))
-    return F.when(was_parsed, reread).when(F.isnotnull("amount"), text.try_cast("decimal(18, 9)"))
+    def usual_or_parsed(texts: Column) -> Column:
+        usual = named(status=F.lit("ok"), texts=texts, types=F.lit(None), amount=F.lit(None))
+        return F.when(texts[_AMOUNT_POSITION] != "", F.struct(*usual)).otherwise(parsed)
+
+    return using(_usual_values(text), usual_or_parsed)
 
 
 def read_fields(messages: DataFrame) -> DataFrame:
     """Add the `status` and the payload's fields, each null unless it has the right JSON type.
 
     `<field>_type` holds each field's JSON type, null if it is absent. Numbers are doubles here, so
-    that any magnitude can be judged. `exact_amount` is the amount as a decimal, and
-    `event_timestamp` the parsed `timestamp`.
+    that any magnitude can be judged. `exact_amount` is the amount as written, rounded half-up to
+    nine places, and `event_timestamp` the parsed `timestamp`.
     """
-    fields = {}
-    for position, (name, expected) in enumerate(EXPECTED_TYPES.items()):
-        text, found = F.get("_texts", position), F.get("_types", position)
-        value = text if expected == "string" else text.try_cast("double")
-        fields |= {name: F.when(found == expected, value), f"{name}_type": found}
-    converted = {
-        "exact_amount": _amount_as_written(),
-        "event_timestamp": parse_instant(F.col("timestamp")),
-    }
-    read = _with_texts_and_types(messages).withColumns(fields).withColumns(converted)
-    return read.drop("_usual", "_document", "members", "_texts", "_types")
+    was_parsed = F.isnotnull("_read.types")
+    fields = {"status": F.col("_read.status")}
+    for position, (name, expected) in enumerate(JSON_TYPES.items()):
+        found = F.when(was_parsed, F.get("_read.types", position)).otherwise(expected)
+        text = F.when(found == expected, F.get("_read.texts", position))
+        fields[name] = text if expected == "string" else text.try_cast("double")
+        fields[f"{name}_type"] = found
+        if position == _AMOUNT_POSITION:
+            fields["exact_amount"] = F.coalesce("_read.amount", text.try_cast(AMOUNT))
+    read = messages.withColumn("_read", _field_texts(payload_text())).withColumns(fields)
+    return read.drop("_read").withColumn("event_timestamp", parse_instant(F.col("timestamp")))

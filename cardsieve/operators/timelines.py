@@ -25,24 +25,37 @@ BLOCK_SECONDS = 5 * MINUTE
 
 @dataclass(frozen=True, eq=False)
 class TrailingSum:
-    """The sum of `value` over the last `seconds`; 0 if they hold no row."""
+    """The sum of `value` over the last `seconds`; 0 if they hold no row.
+
+    Partial sums are cast to `total_type`. A decimal one needs digits to spare, because Spark drops
+    decimal places to make room when it adds decimals of the greatest precision.
+    """
 
     value: Column
     seconds: int
+    total_type: str
 
     aggregate = staticmethod(F.sum)
 
-    @staticmethod
-    def merge(*parts: Column) -> Column:
+    def merge(self, *parts: Column) -> Column:
         """The result for several spans together, given each one's own."""
-        return reduce(add, (F.coalesce(part, F.lit(0)) for part in parts))
+        return reduce(add, (F.coalesce(part, F.lit(0)).cast(self.total_type) for part in parts))
 
-    @classmethod
-    def between(cls, value: Column, ordered: WindowSpec, oldest: int, newest: int) -> Column:
+    def between(self, value: Column, ordered: WindowSpec, oldest: int, newest: int) -> Column:
         """The sum over a frame, as the difference of two running sums, which take linear time."""
         until_newest = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, newest))
         too_old = F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, oldest - 1))
-        return cls.merge(until_newest, -too_old)
+        return self.merge(until_newest, -too_old)
+
+
+def trailing_count(seconds: int) -> TrailingSum:
+    """The number of rows in the last `seconds`."""
+    return TrailingSum(F.lit(1), seconds, "bigint")
+
+
+def trailing_spend(seconds: int) -> TrailingSum:
+    """The exact sum of `amount` over the last `seconds`."""
+    return TrailingSum(F.col("amount"), seconds, "decimal(28, 9)")
 
 
 @dataclass(frozen=True, eq=False)

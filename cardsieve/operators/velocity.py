@@ -95,7 +95,8 @@ def high_velocity_windows(
         per_pane["risk_score"] = per_window["max_risk_score"] = F.max("risk_score")
     panes = crowded_panes(rows, clock, key, rule, **per_pane)
     bounds = named(**window_bounds(F.col("first_pane"), rule))
-    return burst_windows(panes, key, rule, **per_window).select(key, *bounds, "tx_count", *per_window)
+    windows = burst_windows(panes, key, rule, **per_window)
+    return windows.select(key, *bounds, "tx_count", *per_window)
 
 
 def bursting_panes(

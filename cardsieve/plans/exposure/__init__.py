@@ -19,8 +19,9 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_configured_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score transactions against the configured, overlapping geofences, where the first one wins."""
-    points = distinct_transactions(load(spark, data_dir, "card_transactions"), "lat", "lon", "amount")
+    """Score transactions against the configured, overlapping geofences, where the first wins."""
+    transactions = load(spark, data_dir, "card_transactions")
+    points = distinct_transactions(transactions, "lat", "lon", "amount")
     scored = risk_score(assign_configured_zone(points, load(spark, data_dir, "zone_boxes")))
     return scored.select("message_id", "box_id", "risk_zone", "base_score", "risk_score")
 

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import instant
+from cardsieve.jobs import loading
 from cardsieve.operators import messages, parsing, validation
 from cardsieve.reports import intake
 from cardsieve.schemas import PAYMENT_COLUMNS
 from cardsieve.sources.datasets import load, load_for_parsing
+from cardsieve.sources.workspace import Workspace
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell broken bytes, broken JSON and non-objects from well-formed payloads."""
-    key_count = F.when(F.col("status") == "ok", F.size("members"))
     return parsing.parse_payload(load_for_parsing(spark, data_dir, "bus_messages")).select(
         "delivery_id",
         "status",
         F.octet_length("data").cast("bigint").alias("payload_bytes"),
-        key_count.cast("bigint").alias("key_count"),
+        F.array_size(F.map_keys("types")).cast("bigint").alias("key_count"),
     )
 
 
@@ -29,10 +30,12 @@ def check_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each delivery the verdict by which `validate_split` sends it to one of two outputs."""
-    judged = validation.validate(load_for_parsing(spark, data_dir, "bus_messages"))
-    is_valid = F.isnull("error_code").alias("is_valid")
-    return judged.select("delivery_id", is_valid, "error_code", "error_type")
+    """Split the deliveries into a valid and a rejected output, naming the first failed check."""
+    deliveries = load_for_parsing(spark, data_dir, "bus_messages").select("delivery_id", "data")
+    valid, rejected = loading.split_messages(deliveries, Workspace(spark, "gate") / "outputs")
+    passed = valid.select("delivery_id", F.lit(True).alias("is_valid"))
+    failed = rejected.selectExpr("delivery_id", "false AS is_valid", "error_code", "error_type")
+    return passed.unionByName(failed, allowMissingColumns=True)
 
 
 def extract_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

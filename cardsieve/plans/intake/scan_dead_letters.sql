@@ -13,5 +13,7 @@ SELECT
     count(*) AS line_count,
     count(DISTINCT payload) AS distinct_payloads,
     first(message ORDER BY uses DESC, message) AS top_message
-FROM (SELECT *, count(message) OVER (PARTITION BY hour_start, error_type, message) AS uses FROM lines)
+FROM (
+    SELECT *, count(message) OVER (PARTITION BY hour_start, error_type, message) AS uses FROM lines
+)
 GROUP BY ALL

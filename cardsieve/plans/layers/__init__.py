@@ -10,48 +10,24 @@ from pyspark.sql import functions as F
 from cardsieve import schemas
 from cardsieve.functions.times import utc_date
 from cardsieve.jobs import gold, loading, maintenance, redrive, retention
-from cardsieve.operators.conformance import enforce_schema
-from cardsieve.operators.keyed import distinct_transactions
-from cardsieve.operators.messages import encode_messages, readable_payload
+from cardsieve.operators.messages import readable_payload
 from cardsieve.operators.parsing import read_fields
 from cardsieve.operators.silver import to_silver
+from cardsieve.plans.working import stored_silver, working_gold, working_lake
 from cardsieve.reports import audits
 from cardsieve.schemas import PAYMENT_COLUMNS
 from cardsieve.session import run_together
-from cardsieve.sources.bus import publish_messages, read_messages
+from cardsieve.sources.bus import publish_transactions, read_messages
 from cardsieve.sources.datasets import dataset_path, load, load_for_parsing
-from cardsieve.sources.lake import BRONZE, GOLD, SILVER, Lake, upsert_gold, write_bronze
+from cardsieve.sources.lake import BRONZE, GOLD, SILVER, Lake, write_bronze
 from cardsieve.sources.tables import Layout, Table
 from cardsieve.sources.workspace import Workspace
 
-SILVER_VIEW = (
-    "message_id",
-    *PAYMENT_COLUMNS,
-    "risk_zone",
-    "risk_score",
-    "window_tx_count",
-    "window_start",
-    "window_end",
-    "event_date",
-    "ingestion_timestamp",
-)
 # A stored day, a new day refreshed twice, and a day without rows.
 REFRESH_SCHEDULE = (date(2025, 6, 29), date(2025, 6, 30), date(2025, 6, 30), date(2025, 7, 9))
 RETENTION_DATE = date(2025, 7, 1)
 
 
-def working_lake(spark: SparkSession) -> Lake:
-    """Empty tables in a fresh workspace."""
-    return Lake(spark, Workspace(spark, "lake").path)
-
-
-def working_gold(spark: SparkSession, data_dir: str) -> Table:
-    """A copy of the stored Gold days that a job may change."""
-    table = working_lake(spark).gold
-    upsert_gold(table, load(spark, data_dir, "gold_days"))
-    return table
-
-
 def archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an audit copy of every delivery, from which its exact bytes can be recovered."""
     bronze = working_lake(spark).bronze
@@ -70,16 +46,16 @@ def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load past transactions into Silver, with window counts on event time."""
-    silver = working_lake(spark).silver
-    loading.load_history(silver, load(spark, data_dir, "card_transactions"), "history")
-    return silver.read().select(*SILVER_VIEW)
+    lake = working_lake(spark)
+    loading.load_history(lake.silver, load(spark, data_dir, "card_transactions"), "history")
+    return stored_silver(lake)
 
 
 def replay_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild Silver and the dead letters from the whole audit log, without the bus."""
     lake = working_lake(spark)
     loading.replay_bronze(load(spark, data_dir, "bronze_rows"), lake)
-    return lake.silver.read().select("ingestion_id", *SILVER_VIEW)
+    return stored_silver(lake, "ingestion_id")
 
 
 def refresh_gold_day(
@@ -101,9 +77,7 @@ def backfill_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the transactions as the messages that the stream reads, and read them back."""
     bus = Workspace(spark, "export") / "bus"
-    transactions = load(spark, data_dir, "card_transactions")
-    once = distinct_transactions(transactions, *PAYMENT_COLUMNS, "publish_time")
-    publish_messages(encode_messages(once), bus)
+    publish_transactions(load(spark, data_dir, "card_transactions"), bus)
     stored = read_fields(read_messages(spark, bus)).withColumn("amount", F.col("exact_amount"))
     return stored.select(
         "message_id",
@@ -119,8 +93,7 @@ def enforce_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = Table(spark, workspace / "typed", Layout(schemas.TYPED_STAGED_ROW))
     quarantine = Lake(spark, workspace.path).quarantine
     staged = load_for_parsing(spark, data_dir, "staged_rows")
-    conforming, offending = enforce_schema(staged, schemas.SILVER_ROW)
-    run_together(spark, partial(typed.create, conforming), partial(quarantine.create, offending))
+    maintenance.enforce_schema(staged, typed, quarantine, "staged")
     passed = typed.read().select("row_id", F.lit(True), F.array().cast("array<string>"))
     failed = quarantine.read().select("row_id", F.lit(False), "bad_columns")
     return passed.union(failed).toDF("row_id", "conforms", "bad_columns")
@@ -130,7 +103,8 @@ def merge_staged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent and new rows into Silver exactly once, and say what became of each."""
     lake = working_lake(spark)
     lake.silver.create(to_silver(load(spark, data_dir, "silver_rows")))
-    return maintenance.merge_staged(lake, load_for_parsing(spark, data_dir, "staged_rows"), "staged")
+    staged = load_for_parsing(spark, data_dir, "staged_rows")
+    return maintenance.merge_staged(lake, staged, "staged")
 
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +124,12 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "recovered")
     remaining = Table(spark, workspace / "dead_letters", redrive.KEPT_LINES)
     lines = load_for_parsing(spark, data_dir, "dead_letter_lines")
-    return redrive.redrive(lines, workspace / "bus", remaining, "redrive")
+    return redrive.redrive_lines(lines, workspace / "bus", remaining, "redrive")
 
 
-def expire_partitions(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DATE) -> DataFrame:
+def expire_partitions(
+    spark: SparkSession, data_dir: str, as_of: date = RETENTION_DATE
+) -> DataFrame:
     """Apply retention to working copies of the four layers, and report what went."""
     bronze_rows = load(spark, data_dir, "bronze_rows").withColumns(
         {"delivery_id": F.lit(None), "publish_date": utc_date("publish_time")}

@@ -63,7 +63,7 @@ def forecast_hourly_volume(
 
 
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank transactions by how unusual their amount, place, merchant and hour are for their card."""
+    """Rank transactions by how unusual amount, place, merchant and hour are for their card."""
     return anomalies.transaction_anomalies(load(spark, data_dir, "card_transactions"))
 
 

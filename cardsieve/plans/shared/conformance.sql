@@ -8,21 +8,22 @@ WITH shapes AS (
 ), fits AS (
     SELECT
         row_id,
-        amount ~ '-?\d{1,9}(\.\d{1,9})?' AS amount,
+        regexp_full_match(amount, '-?\d{1,9}(\.\d{1,9})?') AS amount,
         card_id IS NOT NULL AS card_id,
         currency IS NOT NULL AS currency,
         merchant_id IS NOT NULL AS merchant_id,
         risk_zone IS NOT NULL AS risk_zone,
         tx_id IS NOT NULL AS tx_id,
-        lat ~ double_shape AND isfinite(try_cast(lat AS DOUBLE)) AS lat,
-        lon ~ double_shape AND isfinite(try_cast(lon AS DOUBLE)) AS lon,
-        risk_score ~ '-?\d{1,18}' AS risk_score,
-        coalesce(window_tx_count, '0') ~ '-?\d{1,18}' AS window_tx_count,
-        event_timestamp ~ time_shape AND year(try_cast(event_timestamp AS TIMESTAMP)) > 0
-            AS event_timestamp,
-        ingestion_timestamp ~ time_shape AND year(try_cast(ingestion_timestamp AS TIMESTAMP)) > 0
-            AS ingestion_timestamp,
-        window_start ~ time_shape AND year(try_cast(window_start AS TIMESTAMP)) > 0 AS window_start
+        regexp_full_match(lat, double_shape) AND isfinite(try_cast(lat AS DOUBLE)) AS lat,
+        regexp_full_match(lon, double_shape) AND isfinite(try_cast(lon AS DOUBLE)) AS lon,
+        regexp_full_match(risk_score, '-?\d{1,18}') AS risk_score,
+        regexp_full_match(coalesce(window_tx_count, '0'), '-?\d{1,18}') AS window_tx_count,
+        regexp_full_match(event_timestamp, time_shape)
+        AND year(try_cast(event_timestamp AS TIMESTAMP)) > 0 AS event_timestamp,
+        regexp_full_match(ingestion_timestamp, time_shape)
+        AND year(try_cast(ingestion_timestamp AS TIMESTAMP)) > 0 AS ingestion_timestamp,
+        regexp_full_match(window_start, time_shape)
+        AND year(try_cast(window_start AS TIMESTAMP)) > 0 AS window_start
     FROM shapes
 )
 SELECT *

@@ -21,9 +21,9 @@ def _listed(name: str, label: str) -> list[str]:
     return [item for line in lines for item in line.split(", ")]
 
 
-def stated_queries() -> dict[str, str]:
-    """The name of each query that has a statement, and the package it is in."""
-    return {name: path.parent.name for name, path in sorted(_files().items())}
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(_files())
 
 
 def omitted_columns(name: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros, utc_date
 from cardsieve.operators.shaping import named
-from cardsieve.plans.layers import SILVER_VIEW, working_gold, working_lake
+from cardsieve.plans.working import stored_silver, working_gold, working_lake
 from cardsieve.session import task_count
 from cardsieve.sources.bus import read_messages
 from cardsieve.sources.datasets import dataset_path, load
@@ -16,7 +16,7 @@ from cardsieve.sources.lake import Lake
 from cardsieve.sources.workspace import Workspace
 from cardsieve.streaming.cases import CardSessions, ReviewMatcher
 from cardsieve.streaming.ingest import DeadLetterRouter, Deduplicator, Ingest
-from cardsieve.streaming.replay import Feed, arrival_limits, daily_cuts, replay
+from cardsieve.streaming.replay import Feed, arrival_limits, daily_cuts, even_cuts, replay
 from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
 
@@ -40,8 +40,9 @@ def stream_ingest_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows wait as long as the latest delivery needs, so none has to be corrected.
     """
     lake, messages = working_lake(spark), load(spark, data_dir, "bus_messages")
-    replay(Ingest(lake, _location(spark), **arrival_limits(messages)), Feed(messages, "received_at"))
-    return lake.silver.read().select(*SILVER_VIEW)
+    job = Ingest(lake, _location(spark), **arrival_limits(messages))
+    replay(job, Feed(messages, "received_at"))
+    return stored_silver(lake)
 
 
 def _daily_contents(lake: Lake) -> DataFrame:
@@ -68,7 +69,8 @@ def stream_ingest_restart(
     """Stop the main job with windows open, restart it, and count what its outputs hold."""
     lake, messages = working_lake(spark), load(spark, data_dir, "bus_messages")
     job = Ingest(lake, _location(spark), **arrival_limits(messages))
-    replay(job, Feed(messages, "received_at", [epoch_micros(stop_at)]), restarting=True)
+    cuts = [epoch_micros(stop_at), *even_cuts(messages, "received_at", at_least=1)]
+    replay(job, Feed(messages, "received_at", cuts), restarting=True)
     return _daily_contents(lake)
 
 
@@ -95,7 +97,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bound_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count card velocity in daily batches, and account for what comes after a window has closed."""
+    """Count card velocity in daily batches, and account for what comes after a window closed."""
     messages = load(spark, data_dir, "bus_messages").drop("attributes")
     retention_seconds = arrival_limits(messages)["retention_seconds"]
     job = BoundedVelocity(spark, _location(spark), retention_seconds=retention_seconds)
@@ -153,5 +155,6 @@ def stream_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = _spread_for(load(spark, data_dir, "card_transactions"))
     job = ReviewMatcher(spark, _location(spark), spread=spread)
     payments = _transaction_feed(spark, data_dir, "tx_id", "card_id")
-    replay(job, payments, Feed(load(spark, data_dir, "fraud_reviews"), "reviewed_at", payments.cuts))
+    reviews = Feed(load(spark, data_dir, "fraud_reviews"), "reviewed_at", payments.cuts)
+    replay(job, payments, reviews)
     return job.read()

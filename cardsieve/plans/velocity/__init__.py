@@ -8,6 +8,12 @@ from cardsieve.reports import bursts
 from cardsieve.sources.datasets import load
 
 
+def attach_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each transaction the five window counts that the live job would have stored for it."""
+    transactions = load(spark, data_dir, "card_transactions")
+    return velocity.attach_velocity(distinct_transactions(transactions, "card_id", "publish_time"))
+
+
 def high_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each card and sliding window with more than five transactions."""
     transactions = load(spark, data_dir, "card_transactions")

@@ -10,6 +10,8 @@ SELECT
     sum(amount) OVER one_day AS amount_24h
 FROM payments
 WINDOW
-    five_minutes AS (PARTITION BY card_id ORDER BY epoch_us(publish_time) RANGE 299999999 PRECEDING),
+    five_minutes AS (
+        PARTITION BY card_id ORDER BY epoch_us(publish_time) RANGE 299999999 PRECEDING
+    ),
     one_hour AS (PARTITION BY card_id ORDER BY epoch_us(publish_time) RANGE 3599999999 PRECEDING),
     one_day AS (PARTITION BY card_id ORDER BY epoch_us(publish_time) RANGE 86399999999 PRECEDING)

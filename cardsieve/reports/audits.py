@@ -91,7 +91,8 @@ def score_drift(silver: DataFrame, baseline_days: int = 28) -> DataFrame:
 
     Shares are compared as cross products of counts, so ties between scores are found exactly.
     """
-    histogram = with_event_date(collapse_windows(silver)).groupBy("event_date", "risk_score").count()
+    transactions = with_event_date(collapse_windows(silver))
+    histogram = transactions.groupBy("event_date", "risk_score").count()
     age, count = F.col("age"), F.col("count")
     compared = (
         histogram.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
@@ -103,7 +104,8 @@ def score_drift(silver: DataFrame, baseline_days: int = 28) -> DataFrame:
     )
     day = Window.partitionBy("event_date")
     own, baseline = (F.sum(name).over(day.orderBy("risk_score")) for name in ("own", "baseline"))
-    all_own, all_baseline = (F.sum(name).over(day).cast("decimal(18, 0)") for name in ("own", "baseline"))
+    all_own = F.sum("own").over(day).cast("decimal(18, 0)")
+    all_baseline = F.sum("baseline").over(day).cast("decimal(18, 0)")
     gaps = compared.withColumns(
         {"gap": F.abs(own * all_baseline - baseline * all_own), "scale": all_own * all_baseline}
     )

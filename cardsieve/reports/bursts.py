@@ -10,7 +10,7 @@ from cardsieve.functions.times import DAY, HOUR, MINUTE, shifted
 from cardsieve.operators.keyed import distinct_transactions, lookup_join
 from cardsieve.operators.labels import with_fraud_flag
 from cardsieve.operators.shaping import fan_out, fence, named
-from cardsieve.operators.timelines import Timelines, TrailingSum
+from cardsieve.operators.timelines import Timelines, trailing_count, trailing_spend
 from cardsieve.operators.velocity import (
     burst_windows,
     bursting_panes,
@@ -30,9 +30,8 @@ TRAILING_SPANS = {"5m": 5 * MINUTE, "1h": HOUR, "24h": DAY}
 def trailing_velocity(transactions: DataFrame) -> DataFrame:
     """Each transaction's card's count and spend over the five minutes, hour and day up to it."""
     rows = distinct_transactions(transactions, "card_id", "publish_time", "amount")
-    one, amount = F.lit(1), F.col("amount")
-    counts = {f"count_{name}": TrailingSum(one, span) for name, span in TRAILING_SPANS.items()}
-    sums = {f"amount_{name}": TrailingSum(amount, span) for name, span in TRAILING_SPANS.items()}
+    counts = {f"count_{name}": trailing_count(span) for name, span in TRAILING_SPANS.items()}
+    sums = {f"amount_{name}": trailing_spend(span) for name, span in TRAILING_SPANS.items()}
     totals = Timelines(transactions, ["card_id"], "publish_time").trailing(rows, **counts, **sums)
     exact = (F.col(name).cast(EXACT_TOTAL) for name in sums)
     return totals.select("message_id", "card_id", *counts, *exact)
@@ -42,7 +41,7 @@ def window_blind_spots(transactions: DataFrame, rule: Velocity = VELOCITY) -> Da
     """The cards that burst in some window, and which kind of aligned window would have seen it."""
     rows = distinct_transactions(transactions, "card_id", "publish_time")
     counted = Timelines(transactions, ["card_id"], "publish_time").trailing(
-        rows, anywhere=TrailingSum(F.lit(1), rule.window_seconds)
+        rows, anywhere=trailing_count(rule.window_seconds)
     )
     fixed = Window.partitionBy("card_id", F.floor(F.col("pane") / rule.panes))
     peaks = {
@@ -180,7 +179,8 @@ def velocity_clock_disagreement(transactions: DataFrame, rule: Velocity = VELOCI
     for name, clock in clocks.items():
         panes = bursting_panes(rows, clock, "card_id", in_company).select("card_id", "pane", "peak")
         placed = peaks.withColumn("pane", pane_of(clock, rule))
-        peaks = lookup_join(placed, panes.withColumnRenamed("peak", name), ["card_id", "pane"], "left")
+        joined = lookup_join(placed, panes, ["card_id", "pane"], "left")
+        peaks = joined.withColumnRenamed("peak", name)
 
     by_publish, by_event = (F.col(name) > rule.threshold for name in clocks)
     seen_on = F.when(by_publish, "publish").otherwise("event").alias("seen_on")
@@ -226,9 +226,9 @@ def spend_after_first_alert(
         & (published < shifted("alert_time", block_seconds))
     )
     rows = distinct_transactions(
-        around_alert, "card_id", "alert_time", "tx_id", "amount", blocked=published >= F.col("alert_time")
+        around_alert, "card_id", "alert_time", "tx_id", "amount", "publish_time"
     )
-    blocked = F.col("blocked")
+    blocked = published >= F.col("alert_time")
     blocked_fraud = blocked & F.col("is_fraud")
     measures = named(
         blocked=F.count_if(blocked),

@@ -11,7 +11,13 @@ from cardsieve.operators.keyed import distinct_transactions, first_per_key, look
 from cardsieve.operators.labels import confirmed_fraud, labelled
 from cardsieve.operators.scoring import flagged_by_score, flagged_by_zone, score
 from cardsieve.operators.shaping import fan_out, named
-from cardsieve.operators.timelines import Timelines, TrailingMax, TrailingSum, overlapping_blocks
+from cardsieve.operators.timelines import (
+    Timelines,
+    TrailingMax,
+    overlapping_blocks,
+    trailing_count,
+    trailing_spend,
+)
 from cardsieve.operators.velocity import bursting_panes, pane_of
 
 
@@ -22,13 +28,14 @@ def impossible_travel(
     rows = distinct_transactions(transactions, "card_id", "event_timestamp", "lat", "lon")
     timelines = Timelines(transactions, ["card_id"], "event_timestamp")
     before = F.col("previous")
+    gap = micros_between(before.event_timestamp, "event_timestamp")
     legs = timelines.with_previous(rows, "message_id", "lat", "lon").select(
         "message_id",
         "card_id",
         *named(
             previous_message_id=before.message_id,
             distance_km=distance_km(before.lat, before.lon, F.col("lat"), F.col("lon")),
-            gap_seconds=micros_between(before.event_timestamp, "event_timestamp") / MICROS_PER_SECOND,
+            gap_seconds=gap / MICROS_PER_SECOND,
         ),
     )
     distance, hours = F.col("distance_km"), F.col("gap_seconds") / HOUR
@@ -40,7 +47,11 @@ def double_charges(transactions: DataFrame, within_seconds: int = MINUTE) -> Dat
     """Payments that repeat the card, merchant and sum of another one made just before."""
     charge = ("card_id", "merchant_id", "currency", "amount")
     published = transactions.select(
-        canonical_tx_id("tx_id").alias("payment"), "publish_time", "message_id", *charge, "event_timestamp"
+        canonical_tx_id("tx_id").alias("payment"),
+        "publish_time",
+        "message_id",
+        "event_timestamp",
+        *charge,
     )
     payments = first_per_key(published, ["payment"], ["publish_time", "message_id"])
     blocked = overlapping_blocks(payments, "event_timestamp", within_seconds, 15 * within_seconds)
@@ -65,8 +76,8 @@ def amount_spikes(
     history = Timelines(transactions, keys, "event_timestamp").trailing(
         distinct_transactions(transactions, *keys, "event_timestamp", "amount"),
         earlier_only=True,
-        history_count=TrailingSum(F.lit(1), span),
-        history_total=TrailingSum(amount, span),
+        history_count=trailing_count(span),
+        history_total=trailing_spend(span),
         history_max=TrailingMax(amount, span),
     )
     count, total = F.col("history_count"), F.col("history_total")
@@ -104,7 +115,8 @@ def backtest_rules(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     reviewed = distinct_transactions(
         score(labelled(transactions, reviews)), *columns, pane=pane_of("publish_time")
     )
-    rules = {"zone": flagged_by_zone(), "score": flagged_by_score(), "velocity": F.isnotnull("peak")}
+    in_burst = F.isnotnull("peak")
+    rules = {"zone": flagged_by_zone(), "score": flagged_by_score(), "velocity": in_burst}
     rules["any"] = F.greatest(*rules.values())
 
     fraud = F.col("is_fraud")

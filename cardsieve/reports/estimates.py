@@ -68,13 +68,15 @@ def approx_heavy_keys(transactions: DataFrame, min_share: float = 0.015) -> Data
     kinds = {"card": "card_id", "merchant": "merchant_id"}
     counters = F.lit(HEAVY_KEY_COUNTERS)
     sketches = {
-        kind: F.call_function("approx_top_k", key, counters, counters) for kind, key in kinds.items()
+        kind: F.call_function("approx_top_k", key, counters, counters)
+        for kind, key in kinds.items()
     }
     return (
         transactions.groupBy(utc_date("publish_time").alias("publish_date"))
         .agg(*named(day_rows=F.count("*"), **sketches))
         .select("*", fan_out(*({"kind": kind, "keys": F.col(kind)} for kind in kinds)))
-        .select("publish_date", "kind", F.inline("keys").alias("key_value", "estimated_rows"), "day_rows")
+        .select("*", F.inline("keys").alias("key_value", "estimated_rows"))
+        .select("publish_date", "kind", "key_value", "estimated_rows", "day_rows")
         .where(F.col("estimated_rows") >= min_share * F.col("day_rows"))
     )
 
@@ -89,7 +91,8 @@ def sample_for_review(transactions: DataFrame, size: int = 20, seed: int = 0) ->
     zoned = with_event_date(assign_risk_zone(transactions))
     rows = fence(distinct_transactions(zoned, *stratum), *stratum)
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "message_id"), "message_id")
+    ticket = F.xxhash64(F.lit(seed), "message_id")
+    lottery = Window.partitionBy(*stratum).orderBy(ticket, "message_id")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return (
         rows.withColumn("draw", F.row_number().over(lottery))

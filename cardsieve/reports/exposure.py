@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.geo import cell_index
 from cardsieve.functions.money import exact_sum, ratio, rounded_sum
-from cardsieve.functions.times import utc_date
 from cardsieve.operators.exchange_rates import with_cad_rate
 from cardsieve.operators.keyed import distinct_transactions
 from cardsieve.operators.scoring import flagged_by_score, flagged_by_zone, score

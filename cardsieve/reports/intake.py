@@ -20,7 +20,7 @@ from cardsieve.functions.times import (
 from cardsieve.operators.dead_letters import parse_lines
 from cardsieve.operators.keyed import distinct_transactions, lookup_join
 from cardsieve.operators.messages import ARRIVAL_ORDER, dedup_messages
-from cardsieve.operators.parsing import member_types
+from cardsieve.operators.parsing import parse_payload
 from cardsieve.operators.ranks import exact_percentiles
 from cardsieve.operators.shaping import fan_out, fence, named
 from cardsieve.operators.validation import validate
@@ -36,7 +36,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     whole_payload = F.array(F.lit(None).cast("struct<key: string, value: string>"))
     entries = F.inline(F.concat(whole_payload, F.map_entries("types"))).alias("field", "json_type")
     counts = (
-        member_types(messages)
+        parse_payload(messages)
+        .where("status = 'ok'")
         .select(utc_date("publish_time").alias("publish_date"), entries)
         .groupBy("publish_date", "field", "json_type")
         .agg(F.count("*").alias("deliveries"))
@@ -72,7 +73,9 @@ def _arrival_lags(firsts: DataFrame) -> DataFrame:
     return joined.withColumn("lag", micros_between("publish_time", newest))
 
 
-def lateness_delay_sweep(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
+def lateness_delay_sweep(
+    messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
+) -> DataFrame:
     """Per day, the messages that a watermark with each of `delays` seconds would treat as late."""
     firsts = dedup_messages(messages.select("message_id", *ARRIVAL_ORDER, "publish_time"))
     late = [F.count_if(F.col("lag") > delay * MICROS_PER_SECOND) for delay in delays]
@@ -94,10 +97,11 @@ def reconcile_layers(messages: DataFrame) -> DataFrame:
     """
     judged = validate(messages).withColumn("hour_start", floor_time("publish_time", HOUR))
     fate = F.struct("hour_start", F.isnull("error_code").alias("is_valid"), "amount")
+    by_message = ["id_hash", "message_id"]
     grouped = (
         judged.withColumn("id_hash", F.xxhash64("message_id"))
         .select("id_hash", "message_id", "hour_start", *ARRIVAL_ORDER, fate.alias("fate"))
-        .groupingSets([["id_hash", "message_id"], ["hour_start"]], "id_hash", "message_id", "hour_start")
+        .groupingSets([by_message, ["hour_start"]], *by_message, "hour_start")
         .agg(
             *named(
                 first=F.min_by("fate", F.struct(*ARRIVAL_ORDER)),

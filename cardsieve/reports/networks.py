@@ -15,7 +15,7 @@ from cardsieve.operators.velocity import bursting_rows
 from cardsieve.sources.workspace import Workspace
 
 HOTSPOT_CELLS_PER_DEGREE = 2
-# Cells are numbered row by row. Rows are longer than the globe, so none touches the next one's start.
+# Cells are numbered row by row. A row is longer than the globe, so its end touches no other row.
 _CELLS_PER_ROW = 1_000
 
 
@@ -73,7 +73,8 @@ def fraud_hotspots(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     node = F.col("node")
     east_and_north = (1, _CELLS_PER_ROW - 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
     neighbours = F.explode(F.array(*(node + step for step in east_and_north)))
-    edges = hot.select(node.alias("a"), neighbours.alias("b")).join(hot.select(node.alias("b")), "b")
+    candidates = hot.select(node.alias("a"), neighbours.alias("b"))
+    edges = candidates.join(hot.select(node.alias("b")), "b")
     regions = hot.join(connected_components(edges, workspace), "node", "left")
     measures = named(
         anchor_lat=degrees(F.min("lat")),

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Compressing ids and payloads that are read only two or three times costs more than it saves.
+_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def build_session(
@@ -60,9 +62,10 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Lost blocks are rebuilt from their lineage."""
-    rows.persist()
+    spark = rows.sparkSession
     try:
-        rows.count()
+        with settings_applied(spark, unless_set(spark, _SHORT_LIVED_CACHE)):
+            rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

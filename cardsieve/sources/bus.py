@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.operators.keyed import distinct_transactions
+from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.shaping import named
-from cardsieve.schemas import MESSAGE
+from cardsieve.schemas import MESSAGE, PAYMENT_COLUMNS
 from cardsieve.session import task_count
 
 # A stream that has fallen behind catches up in batches of this many bytes per task.
@@ -27,6 +29,12 @@ def publish_messages(messages: DataFrame, target: str) -> None:
     messages.select(*MESSAGE.names).write.mode("append").parquet(target)
 
 
+def publish_transactions(transactions: DataFrame, target: str) -> None:
+    """Publish one message for each message id of a table of transactions."""
+    once = distinct_transactions(transactions, *PAYMENT_COLUMNS, "publish_time")
+    publish_messages(encode_messages(once), target)
+
+
 def _last_headers() -> Column:
     """A record's headers as a map of text. Of repeated keys the last counts."""
 

@@ -1,12 +1,14 @@
 """Synthetic payments for load tests and demonstrations."""
 
+from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.choices import first_match
 from cardsieve.functions.ids import derived_uuid, uniform_draw
+from cardsieve.functions.times import MICROS_PER_SECOND, epoch_micros
 from cardsieve.operators.shaping import named
 from cardsieve.rules import CURRENCIES, STANDARD_BOXES
 from cardsieve.schemas import AMOUNT
@@ -16,6 +18,18 @@ BOX_SHARES = (0.15, 0.08, 0.04, 0.03)
 AMOUNT_RANGE = (1.0, 5000.0)
 
 
+def steady_arrivals(spark: SparkSession, count: int, rate: float, until: datetime) -> DataFrame:
+    """The `message_id` and `publish_time` of `count` messages at `rate` per second."""
+    if rate <= 0:
+        raise ValueError("rate must be positive")
+    last = epoch_micros(until)
+    age = (F.col("id") * MICROS_PER_SECOND / rate).cast("bigint")
+    return spark.range(count).select(
+        F.concat_ws("-", F.lit(last), "id").alias("message_id"),
+        F.timestamp_micros(last - age).alias("publish_time"),
+    )
+
+
 def generate_transactions(
     arrivals: DataFrame, seed: int = 0, cards: int = 10, merchants: int = 10
 ) -> DataFrame:

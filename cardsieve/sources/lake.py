@@ -13,7 +13,7 @@ from cardsieve.functions.times import HOUR, JSON_TIME_OPTIONS, instant, interval
 from cardsieve.operators.dead_letters import BATCH_SECONDS, to_dead_letters
 from cardsieve.operators.messages import to_bronze
 from cardsieve.operators.silver import to_silver
-from cardsieve.session import task_count
+from cardsieve.session import cached, task_count
 from cardsieve.sources.tables import Layout, Table
 
 BRONZE = Layout(schemas.BRONZE, ("publish_date",), ("ingestion_id",))
@@ -60,18 +60,19 @@ def write_silver(table: Table, windowed: DataFrame, load: str, shuffle: bool = T
 
 
 def write_dead_letters(table: Table, rejected: DataFrame, load: str) -> None:
-    """Append rejected deliveries as JSON lines. They are read twice, so they should be cached.
+    """Append rejected deliveries as JSON lines.
 
     Each task gets just one of the hour's twelve batches, so no file in an hourly folder mixes
     batches. A flood of rejects is shared by as many tasks per batch as its size calls for.
     """
     batches_per_hour = HOUR // BATCH_SECONDS
-    shards = 1 + rejected.count() // DEAD_LETTERS_PER_TASK
     batch = F.pmod(interval_index("batch_start", BATCH_SECONDS), batches_per_hour)
-    shard = F.pmod(F.xxhash64("delivery_id", "message_id", "publish_time"), shards)
-    task = (batch * shards + shard).cast("int")
-    letters = to_dead_letters(rejected).repartitionById(batches_per_hour * shards, task)
-    table.append_once(letters, load, shuffle=False)
+    with cached(to_dead_letters(rejected)) as letters:
+        shards = 1 + letters.count() // DEAD_LETTERS_PER_TASK
+        shard = F.pmod(F.xxhash64("delivery_id", "message_id", "publish_time"), shards)
+        task = (batch * shards + shard).cast("int")
+        dealt = letters.repartitionById(batches_per_hour * shards, task)
+        table.append_once(dealt, load, shuffle=False)
 
 
 def upsert_gold(table: Table, summaries: DataFrame) -> None:
@@ -93,9 +94,7 @@ def scan_silver_days(table: Table, dates: Collection[date]) -> DataFrame:
     """
     if not dates:
         raise ValueError("at least one date is required")
-    if not table.folder.exists():
-        raise FileNotFoundError(f"there is no Silver table at {table.folder.path}")
-    if table.day_folders():
+    if table.existing().day_folders():
         return table.read_days(lambda day: day in dates).select(*schemas.SILVER_ROW.names)
     export = table.spark.read.schema(schemas.SILVER_ROW).parquet(table.folder.path)
     return export.where(reduce(or_, (_on_day("event_timestamp", day) for day in dates)))
@@ -106,18 +105,20 @@ def scan_card(table: Table, card_id: str, dates: Collection[date]) -> DataFrame:
     return scan_silver_days(table, dates).where(F.col("card_id") == card_id)
 
 
-def scan_dead_letter_lines(table: Table, start: datetime, end: datetime) -> DataFrame:
+def scan_dead_letter_lines(
+    spark: SparkSession, folder: str, start: datetime, end: datetime
+) -> DataFrame:
     """Read the raw lines of the hourly folders that start in [`start`, `end`).
 
     `batch_start` is the hour in the folder's name, so other folders are pruned and even a damaged
-    line has one. A line's id is a hash of its text and file.
+    line has one.
     """
     hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
     stored = "line string, year int, month int, day int, hour int, load string"
-    line_id = F.xxhash64("_metadata.file_path", "line")
+    line_id = F.monotonically_increasing_id()
     return (
-        table.spark.read.schema(stored)
-        .text(table.folder.path)
+        spark.read.schema(stored)
+        .text(folder)
         .where((hour >= instant(start)) & (hour < instant(end)))
         .select(line_id.alias("line_id"), hour.alias("batch_start"), "line")
     )

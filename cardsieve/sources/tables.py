@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import MAXYEAR, MINYEAR, date
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from cardsieve.session import task_count
 from cardsieve.sources.files import Folder, NewFolder
 
 LOAD = "load"
+_COMPLETE = "complete.json"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 
@@ -64,6 +66,12 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
 
+    def existing(self) -> Self:
+        """This table, for a job that would otherwise take a mistyped path for an empty input."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"there is no table at {self.folder.path}")
+        return self
+
     def day_folders(self) -> dict[str, date]:
         """The folder and date of each day, be it one level or three for year, month and day."""
         pattern = "/".join(f"{level}=*" for level in self.layout.partition_by[:3])
@@ -135,8 +143,8 @@ class Table:
         them from there, so a crash in mid-replacement loses no row.
         """
         attempts = Folder(self.spark, staging)
-        if complete := attempts.glob("attempt-*/rows/_SUCCESS"):
-            self._replace_from(attempts / complete[0].removesuffix("/_SUCCESS"))
+        if complete := attempts.glob(f"attempt-*/{_COMPLETE}"):
+            self._replace_from(attempts / complete[0].replace(_COMPLETE, "rows"))
             return
         (level,) = self.layout.partition_by
         partitions = changes.select(F.col(level).cast("string")).distinct().collect()
@@ -148,8 +156,10 @@ class Table:
         unchanged = self._read_folders(stored).join(changes, list(keys), "left_anti")
         own = NewFolder(self.spark, attempts / f"attempt-{len(attempts.glob('attempt-*'))}")
         unchanged.unionByName(changes).write.options(**own.write_options).parquet(own / "rows")
+        own.write_note(_COMPLETE, {"partitions": sorted(touched)})
         self._replace_from(own / "rows")
-        own.remove("rows/_SUCCESS")
+        # The note goes first, so that a half-removed copy is never taken for a whole one.
+        own.remove(_COMPLETE)
         own.remove()
 
     def _replace_from(self, path: str) -> None:

@@ -59,7 +59,9 @@ class CardSessions(CaseJob):
 
     def plan(self, transactions: DataFrame) -> DataFrame:
         gap = VELOCITY.window_seconds
-        totals = named(tx_count=F.count("*"), total_amount=exact_sum(), flagged=F.count_if("is_flagged"))
+        totals = named(
+            tx_count=F.count("*"), total_amount=exact_sum(), flagged=F.count_if("is_flagged")
+        )
         bounds = {
             "session_start": F.col("session_window.start"),
             "session_end": shifted("session_window.end", -gap),

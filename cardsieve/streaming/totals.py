@@ -1,4 +1,4 @@
-"""Running totals: Spark keeps the aggregates in state, and each batch upserts those that changed."""
+"""Running totals: Spark keeps the aggregates in state, and each batch upserts those it changed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +100,12 @@ class RejectRate(TotalsJob):
                 )
             )
         )
-        commonest = F.array_position("causes", F.array_max("causes")).cast("int")
+        position = F.array_position("causes", F.array_max("causes"))
+        commonest = F.element_at(F.lit(codes), position.cast("int"))
         return counted.withColumns(
             {
                 "reject_pct": 100 * F.col("rejected") / F.col("deliveries"),
-                "top_error_code": F.when(F.col("rejected") > 0, F.element_at(F.lit(codes), commonest)),
+                "top_error_code": F.when(F.col("rejected") > 0, commonest),
             }
         ).drop("causes")
 
