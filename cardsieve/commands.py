@@ -19,6 +19,11 @@ from cardsieve.sources.lake import Lake, scan_card, scan_dead_letter_lines
 from cardsieve.sources.tables import Table
 from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS
 from cardsieve.streaming.ingest import Ingest
+from cardsieve.streaming.windows import admitted_payments
+
+
+def _ingest_checkpoint(location: str) -> str:
+    return f"{location}/checkpoints/ingest"
 
 
 def ingest(
@@ -34,7 +39,7 @@ def ingest(
     if not dead_letters:
         raise ValueError("a dead-letter folder is required")
     messages = read_messages(spark, source, streaming=True)
-    job = Ingest(Lake(spark, location, dead_letters), f"{location}/checkpoints/ingest", lateness)
+    job = Ingest(Lake(spark, location, dead_letters), _ingest_checkpoint(location), lateness)
     if once or finish:
         job.catch_up(messages)
     else:
@@ -120,7 +125,14 @@ def expired(
 ) -> str:
     """List the day folders that are past their retention. Nothing is removed."""
     lake = Lake(spark, location, dead_letters)
-    return "\n".join(retention.expired_paths(lake, as_of or datetime.now(UTC).date()))
+    tables = {
+        "bronze": lake.bronze,
+        "silver": lake.silver,
+        "gold": lake.gold,
+        "dead_letters": lake.dead_letters,
+        "payments": admitted_payments(spark, _ingest_checkpoint(location), schemas.TRANSACTION),
+    }
+    return "\n".join(retention.expired_paths(tables, as_of or datetime.now(UTC).date()))
 
 
 def export(spark: SparkSession, transactions: str, bus: str) -> None:

@@ -1,15 +1,16 @@
 """Retention: finding the days that a table has kept for too long, and dropping them."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.sources.files import NewFolder
-from cardsieve.sources.lake import Lake
 from cardsieve.sources.tables import Layout, Table
 
-RETENTION_DAYS = {"bronze": 90, "silver": 90, "gold": 90, "dead_letters": 30}
+# A stream needs its admitted payments for as long as a dead letter can be driven in among them.
+RETENTION_DAYS = {"bronze": 90, "silver": 90, "gold": 90, "dead_letters": 30, "payments": 30}
 
 
 def expired_folders(table: Table, as_of: date, days: int) -> list[str]:
@@ -17,13 +18,13 @@ def expired_folders(table: Table, as_of: date, days: int) -> list[str]:
     return [name for name, day in table.day_folders().items() if (as_of - day).days > days]
 
 
-def expired_paths(lake: Lake, as_of: date) -> list[str]:
-    """The paths of the expired day folders in all of a lake's layers."""
-    paths = []
-    for layer, days in RETENTION_DAYS.items():
-        table = getattr(lake, layer)
-        paths += [table.folder / name for name in expired_folders(table, as_of, days)]
-    return paths
+def expired_paths(layers: Mapping[str, Table], as_of: date) -> list[str]:
+    """The paths of the expired day folders in the tables of some layers."""
+    return [
+        table.folder / name
+        for layer, table in layers.items()
+        for name in expired_folders(table, as_of, RETENTION_DAYS[layer])
+    ]
 
 
 def drop_expired(home: NewFolder, name: str, layout: Layout, as_of: date, days: int) -> list[str]:

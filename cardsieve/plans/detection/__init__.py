@@ -48,3 +48,13 @@ def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a watch list by spreading suspicion between cards and the merchants they used."""
     return networks.propagate_fraud_risk(*_with_reviews(spark, data_dir))
+
+
+def card_testing_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sizeable payments that follow a series of tiny ones, the mark of a card being tried."""
+    return detection.card_testing_probes(load(spark, data_dir, "card_transactions"))
+
+
+def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how complete, prompt and consistent the verdicts are that models learn from."""
+    return detection.review_turnaround(*_with_reviews(spark, data_dir))

@@ -85,3 +85,8 @@ def publish_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments published twice, which deduplication by message cannot catch."""
     return intake.repeated_transaction_ids(load(spark, data_dir, "card_transactions"))
+
+
+def merchant_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map padded and miscased merchant ids to the spelling that their merchant usually has."""
+    return intake.merchant_id_variants(load(spark, data_dir, "card_transactions"))

@@ -156,3 +156,8 @@ def audit_gold_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_gold_freshness(
         load(spark, data_dir, "silver_rows"), load(spark, data_dir, "gold_days")
     )
+
+
+def audit_silver_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days of Silver that still follow older scoring rules and so need a replay."""
+    return audits.audit_silver_scores(load(spark, data_dir, "silver_rows"))

@@ -1,4 +1,4 @@
-"""Queries that estimate, sample, learn or simulate."""
+"""Queries that estimate, sample or learn, and one that makes load-test traffic."""
 
 from datetime import UTC, datetime
 

@@ -7,8 +7,10 @@ from cardsieve.functions.money import exact_sum, ratio
 from cardsieve.functions.times import utc_date
 from cardsieve.operators.geofences import is_inverted, with_holding_boxes
 from cardsieve.operators.keyed import distinct_transactions
+from cardsieve.operators.scoring import score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.silver import TRANSACTION_IDENTITY, collapse_windows, with_event_date
+from cardsieve.rules import SCORING, Scoring
 
 
 def audit_silver_windows(silver: DataFrame) -> DataFrame:
@@ -118,3 +120,18 @@ def score_drift(silver: DataFrame, baseline_days: int = 28) -> DataFrame:
         drift_at_score=at_score.cast("int"),
     )
     return gaps.groupBy("event_date").agg(*measures).where("transactions > 0")
+
+
+def audit_silver_scores(silver: DataFrame, scoring: Scoring = SCORING) -> DataFrame:
+    """Per day, the stored rows whose zone or score is not what the rules give today."""
+    stored = silver.withColumnsRenamed({"risk_zone": "stored_zone", "risk_score": "stored_score"})
+    excess = F.col("stored_score") - F.col("risk_score")
+    other_zone = F.col("stored_zone") != F.col("risk_zone")
+    measures = named(
+        row_count=F.count("*"),
+        other_zone=F.count_if(other_zone),
+        scored_too_high=F.count_if(excess > 0),
+        scored_too_low=F.count_if(excess < 0),
+        last_outdated_at=F.max(F.when(other_zone | (excess != 0), F.col("ingestion_timestamp"))),
+    )
+    return with_event_date(score(stored, scoring)).groupBy("event_date").agg(*measures)

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from cardsieve.functions.geo import distance_km
 from cardsieve.functions.ids import canonical_tx_id
 from cardsieve.functions.money import exact_sum, ratio
-from cardsieve.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, micros_between, shifted
+from cardsieve.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    shifted,
+    utc_date,
+)
 from cardsieve.operators.keyed import distinct_transactions, first_per_key, lookup_join
 from cardsieve.operators.labels import confirmed_fraud, labelled
 from cardsieve.operators.scoring import flagged_by_score, flagged_by_zone, score
@@ -14,6 +22,7 @@ from cardsieve.operators.shaping import fan_out, named
 from cardsieve.operators.timelines import (
     Timelines,
     TrailingMax,
+    TrailingSum,
     overlapping_blocks,
     trailing_count,
     trailing_spend,
@@ -135,3 +144,42 @@ def backtest_rules(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     ]
     judged = lookup_join(reviewed, bursting_panes(times), ["card_id", "pane"], "left")
     return judged.agg(fan_out(*outcomes))
+
+
+def card_testing_probes(
+    transactions: DataFrame, probe_below: int = 5, min_probes: int = 3, cash_out_from: int = 100
+) -> DataFrame:
+    """Sizeable payments made within an hour of several tiny ones on the same card.
+
+    Thieves try a stolen card with amounts too small to notice before they spend. The probes score
+    lowest of all and can be too few or too slow for the velocity rule.
+    """
+    amount = F.col("amount")
+    is_probe, is_cash_out = amount < probe_below, amount >= cash_out_from
+    extremes = transactions.where(is_probe | is_cash_out)
+    probed = Timelines(extremes, ["card_id"], "event_timestamp").trailing(
+        distinct_transactions(extremes, "card_id", "event_timestamp", "amount"),
+        earlier_only=True,
+        probes=TrailingSum(is_probe.cast("int"), HOUR, "bigint"),
+        last_probe_at=TrailingMax(F.when(is_probe, F.col("event_timestamp")), HOUR),
+    )
+    return probed.where(is_cash_out & (F.col("probes") >= min_probes))
+
+
+def review_turnaround(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per publish date and zone: how much was reviewed, how soon, and how often verdicts clash."""
+    cases = reviews.groupBy("tx_id").agg(
+        F.min("reviewed_at").alias("first_review"), F.count_distinct("is_fraud").alias("verdicts")
+    )
+    rows = distinct_transactions(score(transactions), "tx_id", "risk_zone", "publish_time")
+    wait = micros_between("publish_time", "first_review") / (HOUR * MICROS_PER_SECOND)
+    measures = named(
+        transactions=F.count("*"),
+        reviewed=F.count("first_review"),
+        undecided=F.count_if(F.col("verdicts") == 0),
+        contradicted=F.count_if(F.col("verdicts") > 1),
+        backdated=F.count_if(wait < 0),
+        mean_wait_hours=F.avg(F.when(wait >= 0, wait)),
+    )
+    day = utc_date("publish_time").alias("publish_date")
+    return lookup_join(rows, cases, ["tx_id"], "left").groupBy(day, "risk_zone").agg(*measures)

@@ -1,6 +1,7 @@
 """How well the bus and its senders behave: drift, delays, repeats and rejections."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -190,3 +191,22 @@ def repeated_transaction_ids(transactions: DataFrame) -> DataFrame:
     )
     messages = distinct_transactions(suspects, *PAYMENT_COLUMNS, "publish_time")
     return messages.groupBy(payment.alias("canonical_tx_id")).agg(*measures).where("messages > 1")
+
+
+def merchant_id_variants(transactions: DataFrame) -> DataFrame:
+    """Merchant ids that differ from a commoner one only in padding or in the case of A to Z.
+
+    Ids are stored as sent, so each such spelling splits a merchant's exposure and velocity.
+    """
+    folded = F.translate(F.trim("merchant_id"), ascii_lowercase, ascii_uppercase)
+    spellings = (
+        distinct_transactions(transactions, "merchant_id")
+        .groupBy("merchant_id")
+        .agg(*named(transactions=F.count("*"), folded=folded))
+    )
+    spellings = fence(spellings, *spellings.columns)
+    usual = F.min(F.struct(-F.col("transactions"), "merchant_id"))["merchant_id"]
+    merchants = spellings.groupBy("folded").agg(*named(usual_id=usual, total=F.sum("transactions")))
+    share = (F.col("transactions") / F.col("total")).alias("share_of_merchant")
+    variants = lookup_join(spellings, merchants, ["folded"]).where("merchant_id <> usual_id")
+    return variants.select("merchant_id", "usual_id", "transactions", share)

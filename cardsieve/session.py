@@ -1,27 +1,33 @@
 """Spark sessions, their settings, and small helpers for running jobs on them."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Unlike the default INT96, this type is quick to write and lets time filters skip data.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Results do not depend on any of these; they only make jobs faster and output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the default INT96, this type has the statistics that let time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **PARQUET_TIMES,
 }
 # Compressing ids and payloads that are read only two or three times costs more than it saves.
 _SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = Lock()
+
 
 def build_session(
     name: str = "cardsieve", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,33 +44,51 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
-def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
-    """Those of `defaults` for which the user has not chosen a value."""
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+@contextmanager
+def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of `defaults` that nobody has set.
+
+    Blocks may nest or overlap on several threads. A default stays until the last of them ends.
+    """
+    used = []
+    try:
+        with _default_users_lock:
+            for key, value in defaults.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif not _default_users[spark, key]:
+                    continue
+                _default_users[spark, key] += 1
+                used.append(key)
+        yield
+    finally:
+        with _default_users_lock:
+            for key in used:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager
-def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def shuffling_into(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the number of shuffle partitions for the length of a block."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if before is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block. Lost blocks are rebuilt from their lineage."""
-    spark = rows.sparkSession
     try:
-        with settings_applied(spark, unless_set(spark, _SHORT_LIVED_CACHE)):
+        with defaults_applied(rows.sparkSession, _SHORT_LIVED_CACHE):
             rows.persist().count()
         yield rows
     finally:

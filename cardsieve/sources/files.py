@@ -4,7 +4,15 @@ import json
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from cardsieve.session import PARQUET_TIMES, defaults_applied
+
+# On a mounted disk, Hadoop would otherwise put a checksum file beside every data file.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Folder:
@@ -28,15 +36,10 @@ class Folder:
     def _locate(self, name: str = "") -> JavaObject:
         return self._hadoop_path(self / name)
 
-    @property
-    def write_options(self) -> dict[str, str]:
-        """Writer options that spare a mounted disk the checksum file beside every data file."""
-        if not self.is_mounted:
-            return {}
-        return {
-            "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "fs.file.impl.disable.cache": "true",
-        }
+    def save(self, writer: DataFrameWriter, name: str = "") -> None:
+        """Have a configured writer write into the folder, or into the subfolder `name`."""
+        with defaults_applied(self.spark, PARQUET_TIMES):
+            writer.options(**(_NO_CHECKSUM_FILES if self.is_mounted else {})).save(self / name)
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry `name` in it, exists."""

@@ -17,7 +17,17 @@ from cardsieve.session import cached, task_count
 from cardsieve.sources.tables import Layout, Table
 
 BRONZE = Layout(schemas.BRONZE, ("publish_date",), ("ingestion_id",))
-SILVER = Layout(schemas.SILVER, ("event_date",), ("card_id", "risk_zone", "tx_id", "message_id"))
+# A payment's five copies make every column look worth a dictionary, but only these are.
+_REPEATING = ("card_id", "currency", "risk_zone", "risk_score", "window_tx_count")
+SILVER = Layout(
+    schemas.SILVER,
+    partition_by=("event_date",),
+    cluster_by=("card_id", "risk_zone", "tx_id"),
+    options={
+        "parquet.enable.dictionary": "false",
+        **{f"parquet.enable.dictionary#{column}": "true" for column in _REPEATING},
+    },
+)
 GOLD = Layout(schemas.GOLD, ("summary_date",), loaded=False)
 QUARANTINE = Layout(schemas.QUARANTINED_ROW)
 DEAD_LETTERS = Layout(

@@ -27,8 +27,7 @@ class Layout:
     """How a table is stored.
 
     A table that is `loaded` has a last folder level named after the load that wrote it, so a load
-    can be run again without touching any other. `cluster_by` should end in a nearly unique column,
-    so that a hot key can span several files.
+    can be run again without touching any other.
     """
 
     schema: T.StructType
@@ -103,17 +102,18 @@ class Table:
         """Give each task one equally large, sorted range of partitions and cluster keys.
 
         A huge day is shared by many tasks and small days share one, so there are about as many
-        files as tasks and folders together, and their key ranges do not overlap.
+        files as tasks and folders together, and their key ranges do not overlap. Rows with equal
+        keys are told apart by the task they come from, so that even they can span several files.
         """
         keys = (*self.layout.partition_by, *self.layout.cluster_by)
         if not keys:
             return rows
-        tasks = task_count(rows.sparkSession)
-        return rows.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        ranges = rows.repartitionByRange(task_count(self.spark), *keys, F.spark_partition_id())
+        return ranges.sortWithinPartitions(*keys)
 
     def create(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Write a new table. Fails if the path is taken."""
-        self._writer(rows, "initial", shuffle).mode("errorifexists").save(self.folder.path)
+        self.folder.save(self._writer(rows, "initial", shuffle).mode("errorifexists"))
 
     def replace(self, rows: DataFrame, load: str = "", shuffle: bool = True) -> None:
         """Make `rows` the content of the folders they fall in, and leave all other folders alone.
@@ -123,7 +123,7 @@ class Table:
         writer = self._writer(rows, load, shuffle)
         if self.folder.exists():
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.folder.path)
+        self.folder.save(writer)
 
     def append_once(self, rows: DataFrame, load: str, shuffle: bool = True) -> None:
         """Add `rows` as the named load, unless that load is already complete.
@@ -155,7 +155,7 @@ class Table:
             return
         unchanged = self._read_folders(stored).join(changes, list(keys), "left_anti")
         own = NewFolder(self.spark, attempts / f"attempt-{len(attempts.glob('attempt-*'))}")
-        unchanged.unionByName(changes).write.options(**own.write_options).parquet(own / "rows")
+        own.save(unchanged.unionByName(changes).write.format("parquet"), "rows")
         own.write_note(_COMPLETE, {"partitions": sorted(touched)})
         self._replace_from(own / "rows")
         # The note goes first, so that a half-removed copy is never taken for a whole one.
@@ -185,4 +185,4 @@ class Table:
             stored = stored.withColumn(LOAD, F.lit(_checked(load)))
         writer = stored.sortWithinPartitions(*layout.folder_levels, *layout.cluster_by).write
         writer = writer.format(layout.file_format).partitionBy(*layout.folder_levels)
-        return writer.options(**layout.options, **self.folder.write_options)
+        return writer.options(**layout.options)

@@ -39,6 +39,6 @@ class Workspace(NewFolder):
 
         Parquet also gives later steps column pruning and true sizes to plan their joins with.
         """
-        path = self / f"step-{next(self._steps)}"
-        rows.write.options(**self.write_options).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        name = f"step-{next(self._steps)}"
+        self.save(rows.write.format("parquet"), name)
+        return self.spark.read.schema(rows.schema).parquet(self / name)

@@ -6,7 +6,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.session import SHUFFLE_PARTITIONS, cached, settings_applied, task_count, unless_set
+from cardsieve.session import (
+    PARQUET_TIMES,
+    SHUFFLE_PARTITIONS,
+    cached,
+    defaults_applied,
+    task_count,
+)
 from cardsieve.sources.files import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -15,6 +21,7 @@ STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 STATE_IN_MEMORY = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
 
 _DEFAULT_SETTINGS = {
+    **PARQUET_TIMES,
     STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -75,7 +82,7 @@ class StreamJob(ABC):
             SHUFFLE_PARTITIONS: str(task_count(self.spark)),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_watermark),
         }
-        with settings_applied(self.spark, unless_set(self.spark, defaults)):
+        with defaults_applied(self.spark, defaults):
             writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
             writer = writer.option("checkpointLocation", self.checkpoint / "stream")
             if trigger:

@@ -170,7 +170,7 @@ def test_retention_drops_only_expired_days_and_only_once(spark):
     oldest = f"event_date={date(2025, 3, 30)}"
     kept_files = {file for file in lake.silver.read().inputFiles() if oldest not in file}
 
-    assert retention.expired_paths(lake, TODAY) == [lake.silver.folder / oldest]
+    assert retention.expired_paths({"silver": lake.silver}, TODAY) == [lake.silver.folder / oldest]
     assert retention.drop_expired(home, "silver", layers.SILVER, TODAY, 90) == [oldest]
     assert retention.drop_expired(home, "silver", layers.SILVER, TODAY, 90) == []
     assert set(lake.silver.read().inputFiles()) == kept_files
