@@ -1,5 +1,6 @@
 """Joins and reductions by key that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import ColumnOrName
 from cardsieve.operators.shaping import named
+from cardsieve.session import task_count
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_SALTED_KEYS = 1_000
 
 
 def lookup_join(
@@ -37,6 +40,15 @@ def sized_join(
     return lookup_join(rows, lookup, keys, how)
 
 
+def salts_for_hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
+    """The commonest keys that hold more than one task's share of rows, and how many shares."""
+    tasks = task_count(rows.sparkSession)
+    commonest = F.call_function("approx_top_k", key, F.lit(min(tasks, MAX_SALTED_KEYS)))
+    top, total = rows.agg(commonest, F.count("*")).first()
+    shares = {value: math.ceil(count * tasks / total) for value, count in top}
+    return {value: salts for value, salts in shares.items() if salts > 1}
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
 ) -> DataFrame:

@@ -27,3 +27,19 @@ def fence(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [column for column in rows.columns if column not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def has_few_files(scan: DataFrame) -> bool:
+    """Whether a scan has fewer files than there are cores, and so may leave most of them idle."""
+    return 0 < len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan of few files out over all cores; leave a larger one as it lies.
+
+    This pays before parsing or encoding, which cost far more per row than a shuffle.
+    """
+    if not has_few_files(scan):
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, F.monotonically_increasing_id())

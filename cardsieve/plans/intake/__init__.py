@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import instant
 from cardsieve.jobs import loading
 from cardsieve.operators import messages, parsing, validation
+from cardsieve.operators.shaping import spread
 from cardsieve.reports import intake
 from cardsieve.schemas import PAYMENT_COLUMNS
-from cardsieve.sources.datasets import load, load_for_parsing
+from cardsieve.sources.datasets import load, load_spread
 from cardsieve.sources.workspace import Workspace
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell broken bytes, broken JSON and non-objects from well-formed payloads."""
-    return parsing.parse_payload(load_for_parsing(spark, data_dir, "bus_messages")).select(
+    return parsing.parse_payload(load_spread(spark, data_dir, "bus_messages")).select(
         "delivery_id",
         "status",
         F.octet_length("data").cast("bigint").alias("payload_bytes"),
@@ -26,12 +27,12 @@ def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rule that each well-formed payload breaks, not just the first."""
-    return validation.field_failures(load_for_parsing(spark, data_dir, "bus_messages"))
+    return validation.field_failures(load_spread(spark, data_dir, "bus_messages"))
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the deliveries into a valid and a rejected output, naming the first failed check."""
-    deliveries = load_for_parsing(spark, data_dir, "bus_messages").select("delivery_id", "data")
+    deliveries = load_spread(spark, data_dir, "bus_messages").select("delivery_id", "data")
     valid, rejected = loading.split_messages(deliveries, Workspace(spark, "gate") / "outputs")
     passed = valid.select("delivery_id", F.lit(True).alias("is_valid"))
     failed = rejected.selectExpr("delivery_id", "false AS is_valid", "error_code", "error_type")
@@ -40,7 +41,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the accepted payloads into typed payments."""
-    valid, _ = validation.validate_split(load_for_parsing(spark, data_dir, "bus_messages"))
+    valid, _ = validation.validate_split(load_spread(spark, data_dir, "bus_messages"))
     return valid.select("delivery_id", *PAYMENT_COLUMNS)
 
 
@@ -55,7 +56,7 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and JSON types senders use each day, exposing fields that Silver drops."""
-    return intake.payload_schema_drift(load_for_parsing(spark, data_dir, "bus_messages"))
+    return intake.payload_schema_drift(load_spread(spark, data_dir, "bus_messages"))
 
 
 def lateness_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +66,16 @@ def lateness_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove, hour by hour, that every delivery was a repeat, rejected or accepted."""
-    return intake.reconcile_layers(load_for_parsing(spark, data_dir, "bus_messages"))
+    return intake.reconcile_layers(load_spread(spark, data_dir, "bus_messages"))
 
 
 def scan_dead_letters(
     spark: SparkSession, data_dir: str, start: datetime = datetime.min, end: datetime = datetime.max
 ) -> DataFrame:
     """Break the dead letters of a range of hours, by default all, down by hour and error type."""
-    lines = load_for_parsing(spark, data_dir, "dead_letter_lines")
+    lines = load(spark, data_dir, "dead_letter_lines")
     in_range = (F.col("batch_start") >= instant(start)) & (F.col("batch_start") < instant(end))
-    return intake.dead_letter_causes(lines.where(in_range))
+    return intake.dead_letter_causes(spread(lines.where(in_range)))
 
 
 def publish_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from cardsieve.reports import audits
 from cardsieve.schemas import PAYMENT_COLUMNS
 from cardsieve.session import run_together
 from cardsieve.sources.bus import publish_transactions, read_messages
-from cardsieve.sources.datasets import dataset_path, load, load_for_parsing
+from cardsieve.sources.datasets import dataset_path, load, load_spread
 from cardsieve.sources.lake import BRONZE, GOLD, SILVER, Lake, write_bronze
 from cardsieve.sources.tables import Layout, Table
 from cardsieve.sources.workspace import Workspace
@@ -31,7 +31,7 @@ RETENTION_DATE = date(2025, 7, 1)
 def archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an audit copy of every delivery, from which its exact bytes can be recovered."""
     bronze = working_lake(spark).bronze
-    write_bronze(bronze, load(spark, data_dir, "bus_messages"), "archive")
+    write_bronze(bronze, load_spread(spark, data_dir, "bus_messages"), "archive")
     payload = ("raw_payload", "raw_bytes")
     times = ("publish_time", "publish_date", "ingestion_timestamp")
     return bronze.read().select("delivery_id", "ingestion_id", *payload, "message_id", *times)
@@ -40,7 +40,7 @@ def archive_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain as one batch, from raw deliveries to daily Gold with true totals."""
     lake = working_lake(spark)
-    loading.load_messages(lake, load_for_parsing(spark, data_dir, "bus_messages"), "messages")
+    loading.load_messages(lake, load_spread(spark, data_dir, "bus_messages"), "messages")
     return lake.gold.read()
 
 
@@ -92,7 +92,7 @@ def enforce_silver_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "conformance")
     typed = Table(spark, workspace / "typed", Layout(schemas.TYPED_STAGED_ROW))
     quarantine = Lake(spark, workspace.path).quarantine
-    staged = load_for_parsing(spark, data_dir, "staged_rows")
+    staged = load_spread(spark, data_dir, "staged_rows")
     maintenance.enforce_schema(staged, typed, quarantine, "staged")
     passed = typed.read().select("row_id", F.lit(True), F.array().cast("array<string>"))
     failed = quarantine.read().select("row_id", F.lit(False), "bad_columns")
@@ -103,7 +103,7 @@ def merge_staged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent and new rows into Silver exactly once, and say what became of each."""
     lake = working_lake(spark)
     lake.silver.create(to_silver(load(spark, data_dir, "silver_rows")))
-    staged = load_for_parsing(spark, data_dir, "staged_rows")
+    staged = load_spread(spark, data_dir, "staged_rows")
     return maintenance.merge_staged(lake, staged, "staged")
 
 
@@ -123,7 +123,7 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the payments whose card or currency was merely padded or in lower case."""
     workspace = Workspace(spark, "recovered")
     remaining = Table(spark, workspace / "dead_letters", redrive.KEPT_LINES)
-    lines = load_for_parsing(spark, data_dir, "dead_letter_lines")
+    lines = load_spread(spark, data_dir, "dead_letter_lines")
     return redrive.redrive_lines(lines, workspace / "bus", remaining, "redrive")
 
 

@@ -1,15 +1,14 @@
 """Queries that replay a dataset through a streaming job and return what the job stored."""
 
-import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros, utc_date
-from cardsieve.operators.shaping import named
+from cardsieve.operators.keyed import salts_for_hot_keys
+from cardsieve.operators.shaping import has_few_files, named
 from cardsieve.plans.working import stored_silver, working_gold, working_lake
-from cardsieve.session import task_count
 from cardsieve.sources.bus import read_messages
 from cardsieve.sources.datasets import dataset_path, load
 from cardsieve.sources.lake import Lake
@@ -77,7 +76,10 @@ def stream_ingest_restart(
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream rejected deliveries into five-minute JSON files under hourly folders."""
     job = DeadLetterRouter(working_lake(spark).dead_letters, _location(spark))
-    job.catch_up(read_messages(spark, dataset_path(data_dir, "bus_messages"), streaming=True))
+    messages = read_messages(spark, dataset_path(data_dir, "bus_messages"), streaming=True)
+    if has_few_files(load(spark, data_dir, "bus_messages")):
+        messages = messages.repartition(spark.sparkContext.defaultParallelism, "delivery_id")
+    job.catch_up(messages)
     return job.table.read()
 
 
@@ -124,7 +126,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_card_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each card's running totals and last known place."""
-    job = CardState(spark, _location(spark), buckets=task_count(spark))
+    job = CardState(spark, _location(spark), buckets=spark.sparkContext.defaultParallelism)
     replay(job, _transaction_feed(spark, data_dir, "card_id", "event_timestamp"))
     return job.read()
 
@@ -143,17 +145,10 @@ def stream_zone_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _spread_for(transactions: DataFrame) -> int:
-    """Over how many tasks the commonest transaction id must go to give none more than its share."""
-    top = F.call_function("approx_top_k", "tx_id", F.lit(1))
-    share = transactions.agg(F.try_divide(F.get(top, 0)["count"], F.count("*"))).first()[0]
-    return max(math.ceil((share or 0) * task_count(transactions.sparkSession)), 1)
-
-
 def stream_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match flagged payments with reviews as both arrive, and report those left for a week."""
-    spread = _spread_for(load(spark, data_dir, "card_transactions"))
-    job = ReviewMatcher(spark, _location(spark), spread=spread)
+    salts = salts_for_hot_keys(load(spark, data_dir, "card_transactions"), "tx_id")
+    job = ReviewMatcher(spark, _location(spark), salts=salts)
     payments = _transaction_feed(spark, data_dir, "tx_id", "card_id")
     reviews = Feed(load(spark, data_dir, "fraud_reviews"), "reviewed_at", payments.cuts)
     replay(job, payments, reviews)

@@ -17,6 +17,8 @@ from cardsieve.sources.workspace import Workspace
 HOTSPOT_CELLS_PER_DEGREE = 2
 # Cells are numbered row by row. A row is longer than the globe, so its end touches no other row.
 _CELLS_PER_ROW = 1_000
+# Passes in one plan share their shuffles of the edges. A longer plan is slow to optimise.
+PASSES_PER_PLAN = 3
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
@@ -120,11 +122,13 @@ def propagate_fraud_risk(
     mean = F.avg("risk")
     blend = own_weight * F.max("mark") + (1 - own_weight) * mean
     card_risk = cards.select("card", F.col("mark").alias("risk"))
-    for _ in range(passes):
+    for done in range(1, passes + 1):
         from_cards = sized_join(edges, card_risk, ["card"], "inner", card_count)
         merchant_risk = from_cards.groupBy("merchant").agg(mean.alias("risk"))
         from_merchants = sized_join(edges, merchant_risk, ["merchant"], "inner", merchant_count)
-        card_risk = workspace.materialize(from_merchants.groupBy("card").agg(blend.alias("risk")))
+        card_risk = from_merchants.groupBy("card").agg(blend.alias("risk"))
+        if done % PASSES_PER_PLAN == 0:
+            card_risk = workspace.materialize(card_risk)
 
     def report(kind: str, names: DataFrame, risks: DataFrame) -> DataFrame:
         identity = named(kind=F.lit(kind), node_id=F.col(f"{kind}_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve import schemas
+from cardsieve.operators.shaping import spread
 
 DATASETS = {
     "bronze_rows": schemas.BRONZE_ROW,
@@ -29,12 +30,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset of text that is about to be parsed, spread over all cores.
-
-    Parsing a row costs far more than shuffling it. So a dataset with too few files to keep every
-    core busy is dealt out by its first column, a unique id; a larger one is read as it lies.
-    """
-    rows = load(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if len(rows.inputFiles()) < cores else rows
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a dataset for costly work on each row, so that all cores share it."""
+    return spread(load(spark, data_dir, name))

@@ -2,9 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from cardsieve.session import PARQUET_TIMES, defaults_applied
 
@@ -13,6 +14,8 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# A mounted disk lists this many folders in less time than a job to list them takes to start.
+_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 class Folder:
@@ -41,6 +44,11 @@ class Folder:
         with defaults_applied(self.spark, PARQUET_TIMES):
             writer.options(**(_NO_CHECKSUM_FILES if self.is_mounted else {})).save(self / name)
 
+    def load(self, reader: DataFrameReader, names: Iterable[str]) -> DataFrame:
+        """Have a configured reader read some subfolders, as partitions of this folder."""
+        with defaults_applied(self.spark, _LIST_DIRECTLY if self.is_mounted else {}):
+            return reader.option("basePath", self.path).load([self / name for name in names])
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry `name` in it, exists."""
         return self._fs.exists(self._locate(name))

@@ -112,8 +112,10 @@ class Table:
         return ranges.sortWithinPartitions(*keys)
 
     def create(self, rows: DataFrame, shuffle: bool = True) -> None:
-        """Write a new table. Fails if the path is taken."""
-        self.folder.save(self._writer(rows, "initial", shuffle).mode("errorifexists"))
+        """Fill a new table, or one left by an interrupted attempt. Fails if it holds a load."""
+        if self.loads():
+            raise FileExistsError(f"there is a table at {self.folder.path} already")
+        self.append_once(rows, "initial", shuffle)
 
     def replace(self, rows: DataFrame, load: str = "", shuffle: bool = True) -> None:
         """Make `rows` the content of the folders they fall in, and leave all other folders alone.
@@ -172,8 +174,8 @@ class Table:
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         schema = extend(layout.schema, **{LOAD: STRING}) if layout.loaded else layout.schema
         reader = self.spark.read.format(layout.file_format).schema(schema)
-        reader = reader.options(basePath=self.folder.path, **layout.options)
-        return reader.load([self.folder / name for name in names]).select(*layout.schema.names)
+        rows = self.folder.load(reader.options(**layout.options), names)
+        return rows.select(*layout.schema.names)
 
     def _writer(self, rows: DataFrame, load: str, shuffle: bool) -> DataFrameWriter:
         layout = self.layout

@@ -1,10 +1,13 @@
 """Cases for analysts, each appended once when the watermark shows that it is complete."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsieve import schemas as S
+from cardsieve.functions.choices import first_match
 from cardsieve.functions.money import exact_sum
 from cardsieve.functions.times import WEEK, shifted, utc_date
 from cardsieve.operators.scoring import score
@@ -79,8 +82,8 @@ class CardSessions(CaseJob):
 class ReviewMatcher(CaseJob):
     """Pairs each flagged payment with its reviews of the next seven days, or reports it unreviewed.
 
-    The join keeps all state of one key in one task. `spread` deals the payments of a transaction id
-    out over that many keys, at the price of keeping each review as many times.
+    The join keeps all state of one key in one task. `salts` names transaction ids so common that
+    their payments must be dealt out over several keys, and how many. Only their reviews are copied.
     """
 
     clock = "publish_time"
@@ -100,10 +103,14 @@ class ReviewMatcher(CaseJob):
         spark: SparkSession,
         location: str,
         lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-        spread: int = 1,
+        salts: Mapping[str, int] | None = None,
     ) -> None:
         super().__init__(spark, location, lateness_seconds)
-        self._spread = spread
+        self._salts = salts or {}
+
+    def _salt_count(self) -> Column:
+        tx_id = F.col("tx_id")
+        return first_match(((tx_id == hot, count) for hot, count in self._salts.items()), 1)
 
     def plan(self, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
         flagged = (
@@ -111,12 +118,12 @@ class ReviewMatcher(CaseJob):
             .where("is_flagged")
             .select("message_id", "tx_id", "card_id", "publish_time")
             .dropDuplicates(["message_id", "publish_time"])
-            .withColumn("salt", F.pmod(F.hash("message_id"), self._spread))
+            .withColumn("salt", F.pmod(F.hash("message_id"), self._salt_count()))
         )
         verdicts = (
             bound_lateness(reviews, "reviewed_at", self.lateness_seconds)
+            .withColumn("review_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
             .withColumnRenamed("tx_id", "reviewed_tx_id")
-            .withColumn("review_salt", F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1))))
         )
         matches = F.expr(
             "tx_id = reviewed_tx_id AND salt = review_salt AND reviewed_at >= publish_time "

@@ -149,6 +149,8 @@ def test_compaction_keeps_the_latest_version_and_then_has_nothing_to_do(spark, l
     again = maintenance.compact_silver(lake.silver.read(), Lake(spark, tmp_path / "again").silver)
     assert values(first) == [(TODAY, 6, 2, 2, 1)]
     assert values(again) == [(TODAY, 2, 2, 2, 1)]
+    with pytest.raises(FileExistsError):
+        maintenance.compact_silver(lake.silver.read(), lake.silver)
 
 
 def test_rescoring_changes_only_zone_and_score(spark, lake):

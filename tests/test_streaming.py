@@ -139,10 +139,11 @@ def test_gold_refresh_survives_a_crash(spark, tmp_path, awkward_dir, in_three_ba
     assert_matches_statement(job.table.read(), "stream_gold_refresh", awkward_dir)
 
 
-@pytest.mark.parametrize("ahead, spread", [("reviews", 1), ("payments", 3)])
-def test_either_stream_of_a_match_may_run_ahead(spark, tmp_path, awkward_dir, ahead, spread):
+@pytest.mark.parametrize("ahead, salts", [("reviews", 1), ("payments", 3)])
+def test_either_stream_of_a_match_may_run_ahead(spark, tmp_path, awkward_dir, ahead, salts):
     cuts = {"payments": [0], "reviews": [0], ahead: []}
-    job = ReviewMatcher(spark, tmp_path, spread=spread)
+    reviewed = values(load(spark, awkward_dir, "fraud_reviews"), "tx_id")
+    job = ReviewMatcher(spark, tmp_path, salts={tx_id: salts for (tx_id,) in reviewed[::20]})
     replay_with_a_crash(
         job,
         Feed(load(spark, awkward_dir, "card_transactions"), "publish_time", cuts["payments"]),
