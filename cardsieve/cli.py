@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from cardsieve.commands import COMMANDS
+from cardsieve.commands import COMMANDS, MONITORS
 from cardsieve.session import build_session
 
 log = logging.getLogger("cardsieve")
@@ -17,7 +17,9 @@ PREVIEW_ROWS = 50
 
 # How each parameter of a command is given. One without a default in the command is required.
 OPTIONS = {
-    "source": {"help": "folder of deliveries to read"},
+    "source": {"help": "folder of Parquet files to read"},
+    "monitor": {"choices": MONITORS, "help": "the last two read transactions, not deliveries"},
+    "reviews": {"help": "folder of analysts' reviews"},
     "bus": {"help": "folder to publish deliveries to"},
     "location": {"help": "folder that holds the Bronze, Silver and Gold tables"},
     "target": {"help": "folder to write the result to"},

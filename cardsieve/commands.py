@@ -13,14 +13,36 @@ from cardsieve.operators.silver import collapse_windows
 from cardsieve.operators.summary import Grain
 from cardsieve.plans.catalog import named_queries
 from cardsieve.reports.intake import dead_letter_causes
-from cardsieve.sources.bus import publish_messages, publish_transactions, read_messages
+from cardsieve.sources.bus import publish_messages, publish_transactions, read_folder, read_messages
 from cardsieve.sources.generator import generate_transactions, steady_arrivals
 from cardsieve.sources.lake import Lake, scan_card, scan_dead_letter_lines
 from cardsieve.sources.tables import Table
+from cardsieve.streaming.cases import CardSessions, ReviewMatcher
 from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS
-from cardsieve.streaming.ingest import Ingest
+from cardsieve.streaming.ingest import Deduplicator, Ingest
+from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
+from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
 from cardsieve.streaming.windows import admitted_payments
 
+TRIGGER_INTERVAL = "1 minute"
+# The streaming jobs that need only a source and a location, and the rows that each reads.
+MONITORS = {
+    "first-deliveries": (Deduplicator, schemas.MESSAGE),
+    "alerts": (VelocityAlerts, schemas.MESSAGE),
+    "velocity": (BoundedVelocity, schemas.MESSAGE),
+    "reject-rate": (RejectRate, schemas.MESSAGE),
+    "card-state": (CardState, schemas.TRANSACTION),
+    "sessions": (CardSessions, schemas.TRANSACTION),
+}
+
+
+def _run(job: StreamJob, *streams: DataFrame, once: bool) -> None:
+    if once:
+        job.catch_up(*streams)
+    else:
+        job.start(*streams, processingTime=TRIGGER_INTERVAL).awaitTermination()
+
 
 def _ingest_checkpoint(location: str) -> str:
     return f"{location}/checkpoints/ingest"
@@ -40,14 +62,40 @@ def ingest(
         raise ValueError("a dead-letter folder is required")
     messages = read_messages(spark, source, streaming=True)
     job = Ingest(Lake(spark, location, dead_letters), _ingest_checkpoint(location), lateness)
-    if once or finish:
-        job.catch_up(messages)
-    else:
-        job.start(messages, processingTime="1 minute").awaitTermination()
+    _run(job, messages, once=once or finish)
     if finish:
         job.finish()
 
 
+def watch(spark: SparkSession, monitor: str, source: str, target: str, once: bool = False) -> None:
+    """Keep the table of a streaming monitor current."""
+    kind, schema = MONITORS[monitor]
+    _run(kind(spark, target), read_folder(spark, source, schema, streaming=True), once=once)
+
+
+def watch_gold(spark: SparkSession, source: str, location: str, once: bool = False) -> None:
+    """Keep Gold current from a folder of Silver rows to which files are only ever added."""
+    job = GoldRefresher(Lake(spark, location).gold, f"{location}/checkpoints/gold")
+    _run(job, read_folder(spark, source, schemas.SILVER_ROW, streaming=True), once=once)
+
+
+def watch_zones(
+    spark: SparkSession, source: str, boxes: str, target: str, once: bool = False
+) -> None:
+    """Keep hourly exposure per configured zone current from a stream of transactions."""
+    job = ZoneExposure(spark.read.schema(schemas.ZONE_BOX).parquet(boxes), target)
+    _run(job, read_folder(spark, source, schemas.TRANSACTION, streaming=True), once=once)
+
+
+def watch_reviews(
+    spark: SparkSession, source: str, reviews: str, target: str, once: bool = False
+) -> None:
+    """Match a stream of transactions with a stream of analysts' reviews."""
+    transactions = read_folder(spark, source, schemas.TRANSACTION, streaming=True)
+    verdicts = read_folder(spark, reviews, schemas.REVIEW, streaming=True)
+    _run(ReviewMatcher(spark, target), transactions, verdicts, once=once)
+
+
 def load_messages(spark: SparkSession, source: str, location: str, load: str) -> None:
     """Take one batch of deliveries all the way to Gold."""
     loading.load_messages(Lake(spark, location), read_messages(spark, source), load)
@@ -158,6 +206,10 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = (
     ingest,
+    watch,
+    watch_gold,
+    watch_zones,
+    watch_reviews,
     load_messages,
     load_history,
     refresh_gold,

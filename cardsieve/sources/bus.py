@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.operators.keyed import distinct_transactions
 from cardsieve.operators.messages import encode_messages
@@ -13,15 +14,20 @@ from cardsieve.session import task_count
 BATCH_BYTES_PER_TASK = 128 * 2**20
 
 
-def read_messages(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
-    """Read the deliveries under `source`, all at once or as a stream."""
+def read_folder(spark: SparkSession, source: str, schema: StructType, streaming: bool) -> DataFrame:
+    """Read the Parquet files under `source`, all at once or as a stream of those that appear."""
     if not source:
-        raise ValueError("a message source is required")
+        raise ValueError("a source is required")
     reader = spark.read
     if streaming:
         batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
         reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(source)
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(source)
+
+
+def read_messages(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
+    """Read the deliveries under `source`, all at once or as a stream."""
+    return read_folder(spark, source, MESSAGE, streaming)
 
 
 def publish_messages(messages: DataFrame, target: str) -> None:

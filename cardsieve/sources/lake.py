@@ -13,7 +13,7 @@ from cardsieve.functions.times import HOUR, JSON_TIME_OPTIONS, instant, interval
 from cardsieve.operators.dead_letters import BATCH_SECONDS, to_dead_letters
 from cardsieve.operators.messages import to_bronze
 from cardsieve.operators.silver import to_silver
-from cardsieve.session import cached, task_count
+from cardsieve.session import cached
 from cardsieve.sources.tables import Layout, Table
 
 BRONZE = Layout(schemas.BRONZE, ("publish_date",), ("ingestion_id",))
@@ -28,7 +28,7 @@ SILVER = Layout(
         **{f"parquet.enable.dictionary#{column}": "true" for column in _REPEATING},
     },
 )
-GOLD = Layout(schemas.GOLD, ("summary_date",), loaded=False)
+GOLD = Layout(schemas.GOLD, ("summary_date",), loaded=False, small=True)
 QUARANTINE = Layout(schemas.QUARANTINED_ROW)
 DEAD_LETTERS = Layout(
     schemas.DEAD_LETTER,
@@ -38,6 +38,7 @@ DEAD_LETTERS = Layout(
     options=JSON_TIME_OPTIONS,
 )
 
+BATCHES_PER_HOUR = HOUR // BATCH_SECONDS
 DEAD_LETTERS_PER_TASK = 1_000_000
 
 
@@ -69,26 +70,32 @@ def write_silver(table: Table, windowed: DataFrame, load: str, shuffle: bool = T
     table.append_once(to_silver(windowed), load, shuffle)
 
 
-def write_dead_letters(table: Table, rejected: DataFrame, load: str) -> None:
-    """Append rejected deliveries as JSON lines.
+def _one_batch_per_file(letters: DataFrame) -> DataFrame:
+    """Give each task just one of an hour's twelve batches, so that no file can mix two of them.
 
-    Each task gets just one of the hour's twelve batches, so no file in an hourly folder mixes
-    batches. A flood of rejects is shared by as many tasks per batch as its size calls for.
+    Each of the twelve has as many lanes of tasks as the volume calls for. Hours are dealt out over
+    the lanes, and only when a batch is too large for one task are batches cut into shards.
     """
-    batches_per_hour = HOUR // BATCH_SECONDS
-    batch = F.pmod(interval_index("batch_start", BATCH_SECONDS), batches_per_hour)
+    sizes = letters.groupBy("batch_start").count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    shards = 1 + (largest or 0) // DEAD_LETTERS_PER_TASK
+    lanes = shards + (total or 0) // (BATCHES_PER_HOUR * DEAD_LETTERS_PER_TASK)
+
+    batch = F.pmod(interval_index("batch_start", BATCH_SECONDS), BATCHES_PER_HOUR)
+    shard = F.pmod(F.xxhash64("delivery_id", "message_id", "publish_time"), shards)
+    lane = F.pmod(interval_index("batch_start", HOUR) * shards + shard, lanes)
+    return letters.repartitionById(BATCHES_PER_HOUR * lanes, (batch * lanes + lane).cast("int"))
+
+
+def write_dead_letters(table: Table, rejected: DataFrame, load: str) -> None:
+    """Append rejected deliveries as JSON lines, in five-minute files under hourly folders."""
     with cached(to_dead_letters(rejected)) as letters:
-        shards = 1 + letters.count() // DEAD_LETTERS_PER_TASK
-        shard = F.pmod(F.xxhash64("delivery_id", "message_id", "publish_time"), shards)
-        task = (batch * shards + shard).cast("int")
-        dealt = letters.repartitionById(batches_per_hour * shards, task)
-        table.append_once(dealt, load, shuffle=False)
+        table.append_once(_one_batch_per_file(letters), load, shuffle=False)
 
 
 def upsert_gold(table: Table, summaries: DataFrame) -> None:
     """Replace or insert the row of each date. The date is the partition, so no other is touched."""
-    by_date = summaries.repartition(task_count(table.spark), "summary_date")
-    table.replace(by_date, shuffle=False)
+    table.replace(summaries)
 
 
 def _on_day(clock: str, day: date) -> Column:

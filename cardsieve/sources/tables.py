@@ -27,13 +27,15 @@ class Layout:
     """How a table is stored.
 
     A table that is `loaded` has a last folder level named after the load that wrote it, so a load
-    can be run again without touching any other.
+    can be run again without touching any other. The partitions of a `small` table do not grow with
+    the traffic, so each is one file.
     """
 
     schema: T.StructType
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     loaded: bool = True
+    small: bool = False
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -108,7 +110,10 @@ class Table:
         keys = (*self.layout.partition_by, *self.layout.cluster_by)
         if not keys:
             return rows
-        ranges = rows.repartitionByRange(task_count(self.spark), *keys, F.spark_partition_id())
+        tasks = task_count(self.spark)
+        if self.layout.small:
+            return rows.repartition(tasks, *self.layout.partition_by)
+        ranges = rows.repartitionByRange(tasks, *keys, F.spark_partition_id())
         return ranges.sortWithinPartitions(*keys)
 
     def create(self, rows: DataFrame, shuffle: bool = True) -> None:

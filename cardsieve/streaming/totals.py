@@ -45,10 +45,12 @@ class TotalsJob(StreamJob):
     output_mode = "update"
     schema: T.StructType
     keys: tuple[str, ...]
+    small = True
 
     def __init__(self, spark: SparkSession, location: str, part: Column) -> None:
         super().__init__(spark, f"{location}/checkpoint")
-        layout = Layout(S.extend(self.schema, part=S.INT), ("part",), self.keys, loaded=False)
+        stored = S.extend(self.schema, part=S.INT)
+        layout = Layout(stored, ("part",), self.keys, loaded=False, small=self.small)
         self.table = Table(spark, f"{location}/table", layout)
         self._part = part.cast("int")
 
@@ -117,6 +119,7 @@ class CardState(TotalsJob):
     """
 
     keys = ("card_id",)
+    small = False
     schema = S.record(
         card_id=S.STRING,
         transactions=S.BIGINT,

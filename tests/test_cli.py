@@ -3,6 +3,7 @@
 import pytest
 
 from cardsieve.cli import main
+from cardsieve.sources.datasets import dataset_path
 from cardsieve.sources.lake import Lake
 from tests.builders import values
 
@@ -59,6 +60,19 @@ def test_tables_can_be_loaded_merged_rescored_and_exported(spark, tmp_path, awkw
     assert values(exported, "message_id") == values(scored, "message_id")
 
 
+def test_the_other_streams_keep_their_tables(spark, tmp_path, awkward_dir, run):
+    source, boxes, reviews, silver_rows = (
+        dataset_path(awkward_dir, name)
+        for name in ("card_transactions", "zone_boxes", "fraud_reviews", "silver_rows")
+    )
+    run("watch", "--once", monitor="card-state", source=source, target=tmp_path / "cards")
+    run("watch-zones", "--once", source=source, boxes=boxes, target=tmp_path / "zones")
+    run("watch-reviews", "--once", source=source, reviews=reviews, target=tmp_path / "cases")
+    run("watch-gold", "--once", source=silver_rows, location=tmp_path)
+    for table in ("cards/table", "zones/table", "cases/table", "gold"):
+        assert not spark.read.parquet(str(tmp_path / table)).isEmpty()
+
+
 def test_a_missing_setting_is_named(capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["ingest", "--source=bus", "--location=lake"])
