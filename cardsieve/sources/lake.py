@@ -22,7 +22,7 @@ _REPEATING = ("card_id", "currency", "risk_zone", "risk_score", "window_tx_count
 SILVER = Layout(
     schemas.SILVER,
     partition_by=("event_date",),
-    cluster_by=("card_id", "risk_zone", "tx_id"),
+    cluster_by=("card_id", "risk_zone", "tx_id", "message_id"),
     options={
         "parquet.enable.dictionary": "false",
         **{f"parquet.enable.dictionary#{column}": "true" for column in _REPEATING},

@@ -88,23 +88,29 @@ def test_replaying_day_by_day_keeps_windows_across_midnight_whole(spark, lake, t
         loading.replay_bronze(lake.bronze.read(), rebuilt)
 
 
-def test_dead_letter_files_hold_one_batch_each_and_can_be_scanned(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("flood", [0, 150])
+def test_dead_letter_files_hold_one_batch_each_and_can_be_scanned(
+    spark, tmp_path, monkeypatch, flood
+):
     monkeypatch.setattr(layers, "DEAD_LETTERS_PER_TASK", 100)
+    times = [*range(0, 2 * HOUR, 50), *[0] * flood]
     # The broken payload is made up for the test.
-    deliveries = (message(n, 50 * n, data="\ufeff{\n\r".encode()) for n in range(144))
+    deliveries = (message(n, t, data="\ufeff{\n\r".encode()) for n, t in enumerate(times))
     table = Lake(spark, tmp_path).dead_letters
     judged = validate(frame(spark, schemas.MESSAGE, deliveries))
     layers.write_dead_letters(table, rejected(judged), "test")
 
     files = list(tmp_path.glob("dead_letters/year=2025/month=6/day=29/hour=1[23]/*/*.json"))
-    assert len(files) > 24
+    assert len(files) > 24 if flood else len(files) == 24
     for file in files:
-        assert len({json.loads(line)["batch_start"] for line in file.read_text().splitlines()}) == 1
+        batches = [json.loads(line)["batch_start"] for line in file.read_text().splitlines()]
+        assert len(set(batches)) == 1
+        assert len(batches) <= 100
     assert set(values(table.read(), "original_payload")) == {("\ufeff{\n\r",)}
 
     (files[0].parent / "damaged.json").write_text('{"error_type": "Val')
     lines = layers.scan_dead_letter_lines(spark, table.folder.path, NOON, at(2 * HOUR))
-    assert lines.count() == 145
+    assert lines.count() == len(times) + 1
     assert layers.scan_dead_letter_lines(spark, table.folder.path, at(-HOUR), NOON).isEmpty()
 
 

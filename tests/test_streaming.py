@@ -81,7 +81,7 @@ def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three
     assert set(tmp_path.glob("lake/**/*")) == files
 
 
-def test_a_late_payment_supersedes_the_rows_of_its_closed_windows(spark, tmp_path):
+def test_a_late_payment_supersedes_the_rows_of_its_closed_windows_once(spark, tmp_path):
     lake, bus = Lake(spark, tmp_path / "lake"), str(tmp_path / "bus")
     job = Ingest(lake, tmp_path / "checkpoint")
 
@@ -92,8 +92,11 @@ def test_a_late_payment_supersedes_the_rows_of_its_closed_windows(spark, tmp_pat
 
     ahead = message(2, WEEK, received_at=at(360), data=payload(card_id=OTHER_CARD))
     assert deliver(message(1), ahead) == [("m1", 1)] * 5
-    corrected = deliver(message(3, 60, received_at=at(370)))
-    assert corrected == [("m1", 1)] + [("m1", 2)] * 4 + [("m3", 2)] * 4
+    assert deliver(message(3, 60, received_at=at(370))) == [("m1", 1)] * 5
+    next_day = deliver(message(4, DAY))
+    assert next_day == [(name, count) for name in ("m1", "m3") for count in (1, 2, 2, 2, 2)]
+    job.finish()
+    assert lake.silver.read().count() == 4 * 5 + 4
 
 
 def test_alerts_are_whole_even_when_windows_do_not_wait(
