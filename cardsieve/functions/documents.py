@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.functions.choices import using
+from cardsieve.functions.choices import first_match, using
 
-# The JSON type of a scalar, by the first two letters of the SQL type that Spark gives it.
-_SCALAR_TYPES = "ST:string,DE:number,BI:number,DO:number,BO:boolean,VO:null"
+# The SQL types that Spark gives to JSON scalars. Any other is one of its kinds of number.
+_SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def parse_json(text: Column) -> Column:
@@ -36,11 +36,15 @@ def json_type(value: Column) -> Column:
 
     Containers are recognised first, because working out their full schema is slow and can fail.
     """
-    sql_type = F.substring(F.schema_of_variant(value), 1, 2)
+
+    def scalar_type(sql_type: Column) -> Column:
+        known = ((sql_type == name, kind) for name, kind in _SCALAR_TYPES.items())
+        return first_match(known, "number")
+
     return (
         F.when(F.isnotnull(members(value)), "object")
         .when(F.isnotnull(value.try_cast("array<variant>")), "array")
-        .otherwise(F.try_element_at(F.str_to_map(F.lit(_SCALAR_TYPES)), sql_type))
+        .when(F.isnotnull(value), using(F.schema_of_variant(value), scalar_type))
     )
 
 

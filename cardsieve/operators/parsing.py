@@ -61,17 +61,18 @@ def _parsed(text: Column, **details: Callable[[Column], Column]) -> Column:
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:
-    """Add each payload's `status` and, if that is `ok`, the `types` of its top-level keys.
+    """Add each payload's `status` and, if that is `ok`, the `types` of its top-level members.
 
-    The status is `bad_utf8`, `bad_json`, `not_object` or `ok`, whichever applies first.
+    The status is `bad_utf8`, `bad_json`, `not_object` or `ok`, whichever applies first. The types
+    are `(key, value)` pairs, because a constant map would keep Spark from reusing a shuffle.
     """
 
     def types(entries: Column) -> Column:
-        return F.transform_values(entries, lambda _, value: json_type(value))
+        return F.map_entries(F.transform_values(entries, lambda _, value: json_type(value)))
 
     text = payload_text()
     usual_types = F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))
-    usual = F.struct(*named(status=F.lit("ok"), types=usual_types))
+    usual = F.struct(*named(status=F.lit("ok"), types=F.map_entries(usual_types)))
     outline = F.when(_has_just_the_usual_fields(text), usual).otherwise(_parsed(text, types=types))
     outlined = fence(messages.withColumn("_outline", outline), "_outline")
     described = outlined.select(*messages.columns, "_outline.*")

@@ -29,17 +29,20 @@ def fence(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
-def has_few_files(scan: DataFrame) -> bool:
-    """Whether a scan has fewer files than there are cores, and so may leave most of them idle."""
-    return 0 < len(scan.inputFiles()) < scan.sparkSession.sparkContext.defaultParallelism
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has rows for at most half of the cores, as one of few row groups has."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not 0 < len(scan.inputFiles()) < cores:
+        return False
+    return 2 * scan.select(F.spark_partition_id()).distinct().count() <= cores
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of few files out over all cores; leave a larger one as it lies.
+    """Deal out the rows of a scan that would leave cores idle; leave any other as it lies.
 
     This pays before parsing or encoding, which cost far more per row than a shuffle.
     """
-    if not has_few_files(scan):
+    if not leaves_cores_idle(scan):
         return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, F.monotonically_increasing_id())

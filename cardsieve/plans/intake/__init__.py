@@ -21,7 +21,7 @@ def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_id",
         "status",
         F.octet_length("data").cast("bigint").alias("payload_bytes"),
-        F.array_size(F.map_keys("types")).cast("bigint").alias("key_count"),
+        F.array_size("types").cast("bigint").alias("key_count"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros, utc_date
 from cardsieve.operators.keyed import salts_for_hot_keys
-from cardsieve.operators.shaping import has_few_files, named
+from cardsieve.operators.shaping import leaves_cores_idle, named
 from cardsieve.plans.working import stored_silver, working_gold, working_lake
 from cardsieve.sources.bus import read_messages
 from cardsieve.sources.datasets import dataset_path, load
@@ -77,7 +77,7 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream rejected deliveries into five-minute JSON files under hourly folders."""
     job = DeadLetterRouter(working_lake(spark).dead_letters, _location(spark))
     messages = read_messages(spark, dataset_path(data_dir, "bus_messages"), streaming=True)
-    if has_few_files(load(spark, data_dir, "bus_messages")):
+    if leaves_cores_idle(load(spark, data_dir, "bus_messages")):
         messages = messages.repartition(spark.sparkContext.defaultParallelism, "delivery_id")
     job.catch_up(messages)
     return job.table.read()

@@ -35,7 +35,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Per day, how many well-formed payloads use each top-level key with each JSON type."""
     # An entry without a key stands for the payload itself, so one pass also counts the payloads.
     whole_payload = F.array(F.lit(None).cast("struct<key: string, value: string>"))
-    entries = F.inline(F.concat(whole_payload, F.map_entries("types"))).alias("field", "json_type")
+    entries = F.inline(F.concat(whole_payload, "types")).alias("field", "json_type")
     counts = (
         parse_payload(messages)
         .where("status = 'ok'")

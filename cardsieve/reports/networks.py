@@ -100,7 +100,8 @@ def propagate_fraud_risk(
     """Suspicion spread from defrauded cards to their merchants and back, `passes` times.
 
     Nodes are numbered first, so the edges and risks that every pass reads are of a small, fixed
-    width, and the number of nodes bounds the size of a broadcast.
+    width, and the number of nodes bounds the size of a broadcast. With the edges sorted by card,
+    each card's mean is all but complete before it is shuffled.
     """
     if passes < 1:
         raise ValueError("at least one pass is required")
@@ -116,7 +117,8 @@ def propagate_fraud_risk(
     cards = workspace.materialize(marked.withColumn("card", number))
     merchants = workspace.materialize(nodes("merchant").withColumn("merchant", number))
     numbered = lookup_join(lookup_join(pairs, cards, ["card_id"]), merchants, ["merchant_id"])
-    edges = workspace.materialize(numbered.select("card", "merchant", "mark"))
+    by_card = numbered.select("card", "merchant", "mark").sort("card", "merchant")
+    edges = workspace.materialize(by_card)
     card_count, merchant_count = cards.count(), merchants.count()
 
     mean = F.avg("risk")

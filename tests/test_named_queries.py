@@ -38,8 +38,9 @@ def test_query_matches_its_statement(spark, request, name, folder):
         "velocity_threshold_sweep",
     ],
 )
-def test_query_with_several_branches_scans_its_input_once(spark, sample_dir, name):
+def test_query_with_several_branches_scans_and_parses_its_input_once(spark, sample_dir, name):
     result = named_queries()[name](spark, sample_dir)
     result.toArrow()
     final_plan = plan_of(result).split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1
+    assert final_plan.count("parseJson") <= 1
