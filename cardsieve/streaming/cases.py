@@ -9,7 +9,14 @@ from pyspark.sql import types as T
 from cardsieve import schemas as S
 from cardsieve.functions.choices import first_match
 from cardsieve.functions.money import exact_sum
-from cardsieve.functions.times import WEEK, shifted, utc_date
+from cardsieve.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    WEEK,
+    micros_between,
+    shifted,
+    utc_date,
+)
 from cardsieve.operators.scoring import score
 from cardsieve.operators.shaping import named
 from cardsieve.rules import VELOCITY
@@ -125,8 +132,12 @@ class ReviewMatcher(CaseJob):
             .withColumn("review_salt", F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
             .withColumnRenamed("tx_id", "reviewed_tx_id")
         )
-        matches = F.expr(
-            "tx_id = reviewed_tx_id AND salt = review_salt AND reviewed_at >= publish_time "
-            f"AND reviewed_at <= publish_time + INTERVAL {REVIEW_DEADLINE_SECONDS} SECONDS"
+        # Spark learns from the interval when to drop state. Adding one follows daylight saving, so
+        # it is kept wide, and the deadline itself is checked on elapsed time.
+        candidates = F.expr(
+            "tx_id = reviewed_tx_id AND salt = review_salt AND reviewed_at >= publish_time AND "
+            f"reviewed_at <= publish_time + INTERVAL {REVIEW_DEADLINE_SECONDS + 2 * HOUR} SECONDS"
         )
-        return flagged.join(verdicts, matches, "left").select(*self.schema.names)
+        waited = micros_between("publish_time", "reviewed_at")
+        in_time = waited <= REVIEW_DEADLINE_SECONDS * MICROS_PER_SECOND
+        return flagged.join(verdicts, candidates & in_time, "left").select(*self.schema.names)

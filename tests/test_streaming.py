@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from cardsieve.functions.times import DAY, HOUR, WEEK, epoch_micros
 from cardsieve.operators.silver import latest_versions
 from cardsieve.plans.working import stored_silver, working_gold
-from cardsieve.schemas import MESSAGE, TRANSACTION
+from cardsieve.schemas import MESSAGE, REVIEW, TRANSACTION
 from cardsieve.sources.bus import publish_messages, read_messages
 from cardsieve.sources.datasets import load
 from cardsieve.sources.lake import Lake
@@ -22,7 +22,7 @@ from cardsieve.streaming.replay import (
 )
 from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
-from tests.builders import OTHER_CARD, at, frame, message, payload, transaction, values
+from tests.builders import OTHER_CARD, TX_ID, at, frame, message, payload, transaction, values
 from tests.comparison import assert_matches_statement
 
 
@@ -155,6 +155,19 @@ def test_either_stream_of_a_match_may_run_ahead(spark, tmp_path, awkward_dir, ah
     assert_matches_statement(job.read(), "stream_review_match", awkward_dir)
 
 
+@pytest.mark.parametrize("days", [-116, 122], ids=["clocks go forward", "clocks go back"])
+def test_the_review_deadline_ignores_daylight_saving(spark, tmp_path, days):
+    payments = frame(spark, TRANSACTION, [transaction(1, days * DAY, lat=5.0, lon=105.0)])
+    reviews = (
+        {"review_id": overdue, "tx_id": TX_ID, "reviewed_at": at(days * DAY + WEEK + overdue)}
+        for overdue in (0, 1)
+    )
+    job = ReviewMatcher(spark, tmp_path)
+    verdicts = frame(spark, REVIEW, reviews)
+    replay(job, Feed(payments, "publish_time", []), Feed(verdicts, "reviewed_at", []))
+    assert values(job.read(), "review_id") == [(0,)]
+
+
 def test_a_session_spans_batches_and_ends_only_after_more_than_five_minutes(spark, tmp_path):
     times = [*range(0, 1_501, 300), 1_800.000001]
     rows = frame(spark, TRANSACTION, (transaction(n, t) for n, t in enumerate(times)))
