@@ -28,7 +28,7 @@ OPTIONS = {
     "staged": {"help": "Parquet table of untyped Silver rows"},
     "boxes": {"help": "Parquet table of geofences"},
     "load": {"help": "name of this load; one that is complete is not written again"},
-    "lateness": {"type": int, "help": "seconds that a window waits for late deliveries"},
+    "lateness": {"type": int, "help": "seconds that the stream waits for late rows"},
     "once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "finish": {"action": "store_true", "help": "like --once, and then close all open windows"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "UTC event dates"},

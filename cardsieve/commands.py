@@ -26,14 +26,14 @@ from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
 from cardsieve.streaming.windows import admitted_payments
 
 TRIGGER_INTERVAL = "1 minute"
-# The streaming jobs that need only a source and a location, and the rows that each reads.
+# The rows that each monitor reads, and how it is made from a session, a location and a lateness.
 MONITORS = {
-    "first-deliveries": (Deduplicator, schemas.MESSAGE),
-    "alerts": (VelocityAlerts, schemas.MESSAGE),
-    "velocity": (BoundedVelocity, schemas.MESSAGE),
-    "reject-rate": (RejectRate, schemas.MESSAGE),
-    "card-state": (CardState, schemas.TRANSACTION),
-    "sessions": (CardSessions, schemas.TRANSACTION),
+    "first-deliveries": (schemas.MESSAGE, lambda spark, target, _: Deduplicator(spark, target)),
+    "reject-rate": (schemas.MESSAGE, lambda spark, target, _: RejectRate(spark, target)),
+    "alerts": (schemas.MESSAGE, VelocityAlerts),
+    "velocity": (schemas.MESSAGE, BoundedVelocity),
+    "card-state": (schemas.TRANSACTION, CardState),
+    "sessions": (schemas.TRANSACTION, CardSessions),
 }
 
 
@@ -41,7 +41,7 @@ def _run(job: StreamJob, *streams: DataFrame, once: bool) -> None:
     if once:
         job.catch_up(*streams)
     else:
-        job.start(*streams, processingTime=TRIGGER_INTERVAL).awaitTermination()
+        job.run(*streams, processingTime=TRIGGER_INTERVAL)
 
 
 def _ingest_checkpoint(location: str) -> str:
@@ -67,10 +67,18 @@ def ingest(
         job.finish()
 
 
-def watch(spark: SparkSession, monitor: str, source: str, target: str, once: bool = False) -> None:
+def watch(
+    spark: SparkSession,
+    monitor: str,
+    source: str,
+    target: str,
+    lateness: int = DEFAULT_LATENESS_SECONDS,
+    once: bool = False,
+) -> None:
     """Keep the table of a streaming monitor current."""
-    kind, schema = MONITORS[monitor]
-    _run(kind(spark, target), read_folder(spark, source, schema, streaming=True), once=once)
+    schema, make_job = MONITORS[monitor]
+    job = make_job(spark, target, lateness)
+    _run(job, read_folder(spark, source, schema, streaming=True), once=once)
 
 
 def watch_gold(spark: SparkSession, source: str, location: str, once: bool = False) -> None:
@@ -80,20 +88,30 @@ def watch_gold(spark: SparkSession, source: str, location: str, once: bool = Fal
 
 
 def watch_zones(
-    spark: SparkSession, source: str, boxes: str, target: str, once: bool = False
+    spark: SparkSession,
+    source: str,
+    boxes: str,
+    target: str,
+    lateness: int = DEFAULT_LATENESS_SECONDS,
+    once: bool = False,
 ) -> None:
     """Keep hourly exposure per configured zone current from a stream of transactions."""
-    job = ZoneExposure(spark.read.schema(schemas.ZONE_BOX).parquet(boxes), target)
+    job = ZoneExposure(spark.read.schema(schemas.ZONE_BOX).parquet(boxes), target, lateness)
     _run(job, read_folder(spark, source, schemas.TRANSACTION, streaming=True), once=once)
 
 
 def watch_reviews(
-    spark: SparkSession, source: str, reviews: str, target: str, once: bool = False
+    spark: SparkSession,
+    source: str,
+    reviews: str,
+    target: str,
+    lateness: int = DEFAULT_LATENESS_SECONDS,
+    once: bool = False,
 ) -> None:
     """Match a stream of transactions with a stream of analysts' reviews."""
     transactions = read_folder(spark, source, schemas.TRANSACTION, streaming=True)
     verdicts = read_folder(spark, reviews, schemas.REVIEW, streaming=True)
-    _run(ReviewMatcher(spark, target), transactions, verdicts, once=once)
+    _run(ReviewMatcher(spark, target, lateness), transactions, verdicts, once=once)
 
 
 def load_messages(spark: SparkSession, source: str, location: str, load: str) -> None:

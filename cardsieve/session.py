@@ -19,7 +19,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A micro-batch of the main stream alone needs more generated classes than the default 100.
+    # Room for all the code that a micro-batch generates, so that the next need not compile it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **PARQUET_TIMES,

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a checkpoint, their settings, and batches stored once each."""
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cardsieve.session import (
     PARQUET_TIMES,
@@ -15,6 +17,9 @@ from cardsieve.session import (
 )
 from cardsieve.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
+REPORT_SECONDS = 60
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -37,6 +42,12 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
+def _warn_of_dropped_rows(batch: StreamingQueryProgress) -> None:
+    dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+    if dropped:
+        log.warning("batch %d: %d rows came too late and were dropped", batch.batchId, dropped)
+
+
 class StreamJob(ABC):
     """A streaming plan together with the way its batches are stored.
 
@@ -89,14 +100,24 @@ class StreamJob(ABC):
                 writer = writer.trigger(**trigger)
             return writer.foreachBatch(self._store_batch).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        query = self.start(*streams, availableNow=True)
+    def run(self, *streams: DataFrame, **trigger: bool | str) -> None:
+        """Run the job until it ends, and warn of any rows that came behind a watermark."""
+        query = self.start(*streams, **trigger)
+        ended, reported_until = False, ""
         try:
-            query.awaitTermination()
+            while not ended:
+                ended = query.awaitTermination(REPORT_SECONDS)
+                for batch in query.recentProgress:
+                    if batch.timestamp > reported_until:
+                        _warn_of_dropped_rows(batch)
+                        reported_until = batch.timestamp
         finally:
             query.stop()
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process all that has arrived since the last run, then stop."""
+        self.run(*streams, availableNow=True)
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
             self.store(rows, batch_id)

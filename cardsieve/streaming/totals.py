@@ -137,8 +137,8 @@ class CardState(TotalsJob):
         self,
         spark: SparkSession,
         location: str,
-        buckets: int = 16,
         lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+        buckets: int = 16,
     ) -> None:
         super().__init__(spark, location, part=F.pmod(F.xxhash64("card_id"), buckets))
         self._lateness_seconds = lateness_seconds

@@ -7,7 +7,7 @@ from cardsieve.functions.times import DAY, HOUR, WEEK, epoch_micros
 from cardsieve.operators.silver import latest_versions
 from cardsieve.plans.working import stored_silver, working_gold
 from cardsieve.schemas import MESSAGE, REVIEW, TRANSACTION
-from cardsieve.sources.bus import publish_messages, read_messages
+from cardsieve.sources.bus import publish_messages, read_folder, read_messages
 from cardsieve.sources.datasets import load
 from cardsieve.sources.lake import Lake
 from cardsieve.streaming.cases import CardSessions, ReviewMatcher
@@ -176,6 +176,16 @@ def test_a_session_spans_batches_and_ends_only_after_more_than_five_minutes(spar
     assert values(job.read(), "session_start", "session_end", "tx_count") == [(at(0), at(1_500), 6)]
 
 
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    job, source = CardState(spark, tmp_path / "cards"), str(tmp_path / "source")
+    for number, seconds in enumerate([HOUR, HOUR, 0]):
+        rows = frame(spark, TRANSACTION, [transaction(number, seconds)])
+        rows.write.mode("append").parquet(source)
+        job.catch_up(read_folder(spark, source, TRANSACTION, streaming=True))
+    assert values(job.read(), "transactions") == [(2,)]
+    assert caplog.messages == ["batch 2: 1 rows came too late and were dropped"]
+
+
 def test_an_id_is_remembered_for_the_retention_and_then_forgotten(spark, tmp_path):
     arrivals = [(0, "a"), (WEEK - 2, "b"), (WEEK - 1, "b"), (WEEK, "a")]
     arrivals += [(WEEK + HOUR, "b"), (WEEK + 2 * HOUR, "b"), (WEEK + DAY, "a")]
