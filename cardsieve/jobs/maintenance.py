@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.conformance import check_schema, conforming, offending
 from cardsieve.operators.geofences import assign_configured_zone
-from cardsieve.operators.keyed import lookup_join, sized_join
+from cardsieve.operators.keyed import lookup_join, prefiltered
 from cardsieve.operators.scoring import risk_score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.silver import latest_versions, to_silver, with_event_date
@@ -33,12 +33,9 @@ def _with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("identity", F.struct(*ROW_IDENTITY))
 
 
-def _stored_copies(silver: Table, candidates: DataFrame, candidate_count: int) -> DataFrame:
-    """How often the table holds each candidate's identity. Most other rows are never shuffled."""
-    fingerprint = F.xxhash64("identity").alias("fingerprint")
-    stored = _with_identity(silver.read()).select("identity", fingerprint)
-    wanted = candidates.select(fingerprint).distinct()
-    likely = sized_join(stored, wanted, ["fingerprint"], "left_semi", candidate_count)
+def _stored_copies(silver: Table, candidates: DataFrame) -> DataFrame:
+    """How often the table holds each candidate's identity, and perhaps some others."""
+    likely = prefiltered(_with_identity(silver.read()), candidates, ROW_IDENTITY)
     return likely.groupBy("identity").agg(F.count("*").alias("stored_copies"))
 
 
@@ -51,9 +48,8 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
     workspace = Workspace(lake.spark, "merge")
     checked = workspace.materialize(check_schema(staged, SILVER_ROW))
     candidates = _with_identity(conforming(checked))
-    candidate_count = candidates.count()
 
-    stored = _stored_copies(lake.silver, candidates, candidate_count)
+    stored = _stored_copies(lake.silver, candidates)
     firsts = candidates.groupBy("identity").agg(F.min("row_id").alias("first_row"))
     outcome = (
         F.when(F.isnotnull("stored_copies"), "already_stored")
@@ -70,7 +66,7 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
         lambda: write_silver(lake.silver, decided.where("outcome = 'inserted'"), load),
     )
 
-    stored = _stored_copies(lake.silver, candidates, candidate_count)
+    stored = _stored_copies(lake.silver, candidates)
     merged = lookup_join(_with_identity(with_event_date(decided)), stored, ["identity"], "left")
     refused = offending(checked).select("row_id", F.lit("rejected").alias("outcome"))
     report = merged.select("row_id", "outcome", "event_date", "stored_copies")

@@ -40,6 +40,17 @@ def sized_join(
     return lookup_join(rows, lookup, keys, how)
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a coming shuffle the rows that cannot match `wanted`, if that is few enough rows.
+
+    Only hashes of the keys are broadcast. Other rows may remain, so the exact join must follow.
+    """
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def salts_for_hot_keys(rows: DataFrame, key: str) -> dict[str, int]:
     """The commonest keys that hold more than one task's share of rows, and how many shares."""
     tasks = task_count(rows.sparkSession)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.times import shifted, utc_date
+from cardsieve.functions.times import MICROS_PER_SECOND, MINUTE, interval_index, shifted, utc_date
 from cardsieve.operators.shaping import named
 from cardsieve.rules import VELOCITY, Velocity
 from cardsieve.schemas import PAYMENT_COLUMNS, SILVER
@@ -40,6 +40,24 @@ def collapse_windows(silver: DataFrame, **aggregates: Column) -> DataFrame:
     return silver.groupBy(*TRANSACTION_IDENTITY).agg(*measures)
 
 
+def collapse_and_count_windows(silver: DataFrame) -> DataFrame:
+    """Like `collapse_windows`, with each one's distinct `windows` and `first_ingested_at`.
+
+    A distinct count would shuffle every copy. Starts that lie whole minutes apart are set as bits
+    of one word instead, so the copies still collapse first and the count is exact.
+    """
+    bit = F.pmod(interval_index("window_start", MINUTE), 64)
+    word = F.unix_micros("window_start") - bit * (MINUTE * MICROS_PER_SECOND)
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    per_word = named(
+        window_tx_count=F.max("window_tx_count"),
+        starts=F.bit_count(F.bit_or(flag)),
+        ingested=F.min("ingestion_timestamp"),
+    )
+    words = silver.groupBy(*TRANSACTION_IDENTITY, word).agg(*per_word)
+    return collapse_windows(words, windows=F.sum("starts"), first_ingested_at=F.min("ingested"))
+
+
 def latest_versions(silver: DataFrame) -> DataFrame:
     """Of the rows stored for one transaction and window, keep the one worked out last.
 

@@ -1,12 +1,11 @@
 """Queries that score transactions and add up risk by day, card, merchant, zone and place."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.operators.geofences import assign_configured_zone
 from cardsieve.operators.keyed import distinct_transactions
 from cardsieve.operators.scoring import risk_score, score
-from cardsieve.operators.silver import collapse_windows
+from cardsieve.operators.silver import collapse_and_count_windows
 from cardsieve.reports import audits, cards, exposure
 from cardsieve.sources.datasets import load
 
@@ -45,11 +44,7 @@ def daily_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_silver_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce Silver from one row per window to one per transaction, with its peak count."""
-    return collapse_windows(
-        load(spark, data_dir, "silver_rows"),
-        windows=F.count_distinct("window_start"),
-        first_ingested_at=F.min("ingestion_timestamp"),
-    )
+    return collapse_and_count_windows(load(spark, data_dir, "silver_rows"))
 
 
 def card_history(spark: SparkSession, data_dir: str) -> DataFrame:

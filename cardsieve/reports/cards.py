@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.money import exact_sum
-from cardsieve.operators.keyed import lookup_join
+from cardsieve.operators.keyed import lookup_join, prefiltered
 from cardsieve.operators.ranks import exact_percentiles
 from cardsieve.operators.scoring import flagged_by_zone
 from cardsieve.operators.shaping import fence, named
@@ -18,13 +18,14 @@ def card_history(silver: DataFrame, lookups: DataFrame) -> DataFrame:
     A request is first matched to the days on which its card was used. Transactions are then joined
     by card and day, so a request for a day of the busiest card never meets its other days.
     """
-    used = with_event_date(silver).select("card_id", "event_date").distinct()
+    requested = prefiltered(silver, lookups.where("from_date <= until_date"), ["card_id"])
+    used = with_event_date(requested).select("card_id", "event_date").distinct()
     wanted = (
         lookup_join(lookups, used, ["card_id"])
         .where("event_date BETWEEN from_date AND until_date")
         .select("lookup_id", "card_id", "event_date")
     )
-    transactions = with_event_date(collapse_windows(silver))
+    transactions = with_event_date(collapse_windows(requested))
     answers = lookup_join(transactions, wanted, ["card_id", "event_date"])
     return answers.select("lookup_id", *TRANSACTION_IDENTITY, "peak_window_count")
 

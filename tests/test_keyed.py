@@ -5,6 +5,7 @@ import pytest
 from cardsieve.operators.keyed import (
     MAX_BROADCAST_ROWS,
     lookup_join,
+    prefiltered,
     salts_for_hot_keys,
     sized_join,
 )
@@ -41,6 +42,11 @@ def test_only_a_lookup_within_the_limit_is_broadcast(rows):
     assert "Broadcast" not in plan(MAX_BROADCAST_ROWS + 1)
 
 
+def test_a_prefilter_is_skipped_beyond_the_limit(spark, rows):
+    assert prefiltered(rows, spark.range(5, 8), ["id"]).count() == 3
+    assert prefiltered(rows, spark.range(MAX_BROADCAST_ROWS + 1), ["id"]) is rows
+
+
 def test_only_hot_keys_are_salted(rows):
     assert salts_for_hot_keys(rows, "key") == {"hot": 3}
     assert salts_for_hot_keys(rows.limit(0), "key") == {}

@@ -1,10 +1,11 @@
-"""Gold's metrics."""
+"""Silver's two grains, and Gold's metrics."""
 
 from decimal import Decimal
 
 import pytest
 
 from cardsieve.functions.times import DAY
+from cardsieve.operators.silver import collapse_and_count_windows
 from cardsieve.operators.summary import daily_summary
 from cardsieve.schemas import GOLD, SILVER_ROW
 from tests.builders import OTHER_CARD, at, frame, records, silver_row
@@ -57,5 +58,12 @@ def test_window_grain_multiplies_only_counts_and_sums(spark):
     assert stored == true | totals
 
 
+def test_windows_are_counted_exactly_however_they_are_spaced(spark):
+    starts = [*range(-6_000, 6_000, 60), 0, 0.000001, 30, -2e9]
+    silver = frame(spark, SILVER_ROW, (silver_row(1, window_start=at(start)) for start in starts))
+    (row,) = records(collapse_and_count_windows(silver))
+    assert row["windows"] == len(set(starts))
+
+
 def test_no_rows_give_no_day(spark):
     assert daily_summary(frame(spark, SILVER_ROW, [])).isEmpty()
