@@ -80,12 +80,16 @@ class Folder:
 
     def write_note(self, name: str, note: dict) -> None:
         """Store a small JSON document, whole or not at all. An existing one is left alone."""
+        self.write_bytes(name, json.dumps(note).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file, whole or not at all. An existing one is left alone."""
         if self.exists(name):
             return
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -6,9 +6,11 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.session import defaults_applied
 from cardsieve.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +36,13 @@ class Workspace(NewFolder):
         self.remove_at_exit()
         self._steps = count()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute rows once and cut their lineage, by writing them out and reading them back.
 
         Parquet also gives later steps column pruning and true sizes to plan their joins with.
+        The shuffle files behind the rows are released at once. `options` go to the writer.
         """
         name = f"step-{next(self._steps)}"
-        self.save(rows.write.format("parquet"), name)
+        with defaults_applied(self.spark, _RELEASE_SHUFFLES):
+            self.save(rows.write.format("parquet").options(**options), name)
         return self.spark.read.schema(rows.schema).parquet(self / name)
