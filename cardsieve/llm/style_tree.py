@@ -196,7 +196,7 @@ class StyleTreeExtractor:
         n_verdicts = verdicts.agg(F.sum(F.size("kept") + 1)).first()[0] or 0
         judged = sized_join(trees, verdicts, ["layout"], "left", n_verdicts)
         kept = F.filter("blocks", lambda block: F.get("kept", block["place"]))
-        return judged.select("page.*", F.array_join(kept["text"], "\n\n").alias("text"))
+        return judged.withColumn("text", F.array_join(kept["text"], "\n\n")).select("page.*", "text")
 
     def _node_importance(self, trees: DataFrame, layouts: DataFrame) -> DataFrame:
         """Each node's `own` importance, and the weight by which it `passes_on` each child's.
