@@ -1,5 +1,7 @@
 """Strict parsing of JSON into Spark's variant type, and typed access to the result."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,46 @@ from cardsieve.functions.choices import first_match, using
 
 # The SQL types that Spark gives to JSON scalars. Any other is one of its kinds of number.
 _SCALAR_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+# A surrogate pair or an escaped backslash, which are fine; else a surrogate without its partner.
+_LONE_SURROGATE = (
+    r"(\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}|\\\\)"
+    r"|(\\)(u[dD][89a-fA-F]\p{XDigit}{2})"
+)
+# Spark's parser refuses longer numbers and keys than these, and much longer strings.
+_LONGEST_NUMBER, _LONGEST_KEY = 1_000, 50_000
+_VALID_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_VALID_STRING = r'\A"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"\z'
+_STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"?|[\d-][\d.eE+-]*+'
+
+
+def _keep_lone_surrogates_escaped(text: Column) -> Column:
+    """Spark would read each as `?`, and then fail on keys that have become equal."""
+    may_have_one = text.contains("\\ud") | text.contains("\\uD")
+    return F.when(may_have_one, F.regexp_replace(text, _LONE_SURROGATE, "$1$2$2$3")).otherwise(text)
+
+
+def abridged(text: Column, spared_keys: Iterable[str]) -> Column:
+    """JSON text whose scalars are short enough for `parse_json`, but that is as valid as before.
+
+    An overlong number becomes 0, and an overlong key or string its hash. The values of
+    `spared_keys` are left as they are.
+    """
+
+    def shortened(part: Column) -> Column:
+        size, digest = F.octet_length(part), F.concat(F.lit('"'), F.sha2(part, 256), F.lit('"'))
+        return (
+            F.when((size > _LONGEST_NUMBER) & part.rlike(_VALID_NUMBER), "0")
+            .when((size > _LONGEST_KEY) & part.rlike(_VALID_STRING), digest)
+            .otherwise(part)
+        )
+
+    def however_escaped(key: str) -> str:
+        return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+
+    spared = rf'"(?:{"|".join(map(however_escaped, spared_keys))})"\s*+:\s*+'
+    pattern = rf'(?s)(?:{spared})?(?:{_STRING_OR_NUMBER})|[^"\d-]++'
+    parts = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), shortened)
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, F.array_join(parts, "")).otherwise(text)
 
 
 def parse_json(text: Column) -> Column:
@@ -15,15 +57,22 @@ def parse_json(text: Column) -> Column:
     Spark's parser is strict, except that it ignores whatever follows the first value. So the text
     is parsed as the first element of an array whose second element is the text's own hash. That
     hash is found in second place only if the text is exactly one value.
+
+    An escaped surrogate without its partner is no character, and is read as the six that spell it.
+    A value nested 1,000 levels deep or more gives null.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
-    def unsealed(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    def parsed(safe: Column) -> Column:
+        seal = F.xxhash64(safe)
+        sealed = F.concat(F.lit("["), safe, F.lit(","), seal.cast("string"), F.lit("]"))
+
+        def unsealed(pair: Column) -> Column:
+            intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
+            return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+        return using(F.try_parse_json(sealed), unsealed)
 
-    return using(F.try_parse_json(sealed), unsealed)
+    return using(using(text, _keep_lone_surrogates_escaped), parsed)
 
 
 def members(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.choices import using
-from cardsieve.functions.documents import json_type, members, parse_json
+from cardsieve.functions.documents import abridged, json_type, members, parse_json
 from cardsieve.functions.times import parse_instant
 from cardsieve.operators.shaping import fence, named
 from cardsieve.schemas import AMOUNT, PAYLOAD, STRING
@@ -55,7 +55,7 @@ def _parsed(text: Column, **details: Callable[[Column], Column]) -> Column:
         return F.struct(*named(status=status, **{key: of(entries) for key, of in details.items()}))
 
     return using(
-        parse_json(text),
+        parse_json(abridged(text, JSON_TYPES)),
         lambda document: using(members(document), lambda entries: describe(document, entries)),
     )
 
@@ -92,7 +92,7 @@ def _field_texts(text: Column) -> Column:
     def exact_amount(entries: Column) -> Column:
         amount = F.try_element_at(entries, F.lit("amount"))
         plausible = amount.try_cast("double").between(1e-12, 1e9)
-        reread = F.from_json(text, f"amount {AMOUNT.simpleString()}")["amount"]
+        reread = F.from_json(abridged(text, JSON_TYPES), f"amount {AMOUNT.simpleString()}").amount
         return F.when(plausible, F.when(F.schema_of_variant(amount) == "DOUBLE", reread))
 
     parsed = _parsed(

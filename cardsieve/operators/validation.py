@@ -61,7 +61,11 @@ def check_card_id(pattern: str = CARD_PATTERN) -> list[Check]:
 
 
 def check_amount(limit: int = AMOUNT_LIMIT) -> list[Check]:
-    """`amount` is a number strictly between 0 and `limit`."""
+    """`amount` is a number strictly between 0 and `limit`.
+
+    It is judged as the nearest double, as senders' own JSON libraries would read it. So `1e-400`
+    is 0, and a number that falls short of the limit only in its seventeenth digit reaches it.
+    """
     amount = F.col("amount")
     outside = (amount <= 0) | (amount >= limit)
     return [

@@ -49,6 +49,8 @@ VALID = [
     *each("merchant_id", " x ", 'a"b\n', "é" * 3000, "]"),
     *each("timestamp", "0001-01-01", "9999-12-31T23:59:59Z", "2024-02-29 10:00-18:00"),
     *each("memo", None, True, {"amount": "x", "a": [1, {"a": 2}]}),
+    *each("memo", {"\ud800": 1, "?": 2}, ["\udc00\ud800"], "\\ud800"),
+    payload(**{"\ud800": 1, "\ud801": 2, "?": 3}),
     payload(lat=90, lon=180),
     payload(lat=-90, lon=-180),
     b" \r\n\t" + payload() + b"\n",
@@ -98,6 +100,10 @@ READINGS = [
     (spelt("amount", "9.999991234567894999e5"), "amount", Decimal("999999.123456789")),
     (spelt("lat", "-19.437677358765313"), "lat", -19.437677358765313),
     (spelt("merchant_id", '" \\u00e9\\n"'), "merchant_id", " é\n"),
+    (payload(merchant_id="a\ud800b\U0001f6d2"), "merchant_id", "a\\ud800b\U0001f6d2"),
+    (spelt("amount", "999999.9999999999"), "error_code", None),
+    (spelt("amount", "999999.99999999999"), "error_code", "amount_range"),
+    (spelt("amount", "1e-400"), "error_code", "amount_range"),
     (payload(timestamp="2025-06-29"), "event_timestamp", datetime(2025, 6, 29, tzinfo=UTC)),
     (payload(timestamp="2025-06-29 12:00"), "event_timestamp", NOON),
     (payload(timestamp="2025-06-29T17:30+05:30"), "event_timestamp", NOON),
@@ -136,6 +142,31 @@ def test_message_quotes_the_refused_card_or_currency(judged):
     assert f'"{CARD.lower()}"' in judged[payload(card_id=CARD.lower())]["error_message"]
 
 
+def test_oversized_extra_fields_do_not_change_the_verdict(spark):
+    key, number = "k" * 60_000, "1" * 1_200
+    verdicts = {
+        spelt("memo", f"[-{number}.5e3]"): None,
+        payload(**{key: 1, f"{key}2": 2}): None,
+        payload(memo="x" * 21_000_000, merchant_id=key): None,
+        spelt("memo", f"0{number}"): "bad_json",
+        spelt("memo", f'"{key}\\x"'): "bad_json",
+        spelt("memo", f'{{"{key}": 1, "{key}": 2}}'): "bad_json",
+    }
+    judged = judge(spark, verdicts)
+    assert [judged[data]["error_code"] for data in verdicts] == [*verdicts.values()]
+    assert key in {row["merchant_id"] for row in judged.values()}
+
+
+def test_the_limits_that_remain_are_nesting_and_the_fields_own_digits(spark):
+    nested = [spelt("memo", "[" * levels + "]" * levels) for levels in (998, 999)]
+    amounts = [spelt("amount", "1." + "0" * digits) for digits in (990, 1_010)]
+    judged = judge(spark, nested + amounts)
+    assert [judged[data]["error_code"] for data in nested + amounts] == [None, "bad_json"] * 2
+
+
+ESCAPES = [b"\\ud800", b"\\uDC00", b"\\u0041", b"\\\\", b"\\u12", b"ud800"]
+
+
 def mutated_payloads(count: int) -> list[bytes]:
     random, payloads = Random(1), []
     for _ in range(count):
@@ -143,6 +174,8 @@ def mutated_payloads(count: int) -> list[bytes]:
         for _ in range(random.randint(1, 2)):
             start = random.randrange(len(data) + 1)
             patch = random.choices(b'0123456789"\\{}[],:.-+eETZ \n\xc3\xa9', k=random.randint(0, 2))
+            if random.random() < 0.15:
+                patch = b"".join(random.choices(ESCAPES, k=random.randint(1, 3)))
             data[start : start + random.randint(0, 2)] = patch
         payloads.append(bytes(data))
     return payloads
