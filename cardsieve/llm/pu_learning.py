@@ -42,7 +42,7 @@ class Learner:
     """Full-batch Adam on the non-negative risk. `prior` is the unlabelled's share of positives."""
 
     prior: float
-    steps: int = 400
+    steps: int = 1_000
     learning_rate: float = 0.1
     weight_decay: float = 1e-5
 

@@ -28,9 +28,9 @@ from cardsieve.sources.workspace import Workspace
 STEM_LETTERS = (4, 5, 6, 7)
 # Longer runs of letters are no words, and count only by their stems.
 MAX_WORD_LETTERS = 40
-# A term must be in so many distinct confirmed texts, and so many times as common there as overall,
-# with a likelihood-ratio statistic that chance reaches about once in a thousand.
-MIN_CONFIRMED, MIN_LIFT, MIN_EVIDENCE = 3, 2.0, 10.0
+# A term must be in so many distinct confirmed texts, and commoner there than overall by a
+# likelihood-ratio statistic that chance reaches about once in a thousand.
+MIN_SUPPORT, MIN_EVIDENCE = 3, 10.0
 
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 _WIDE_PUNCTUATION = "“”„‘’«»…–—¿¡\u00a0"
@@ -67,13 +67,15 @@ def _occurrences(
 
 
 def _count_all_terms(batches: Batches) -> Batches:
-    """For each portion of texts, its terms and how many of the texts hold each."""
+    """Per portion of distinct texts: each term, and the `texts` and their `copies` that hold it."""
     for batch in batches:
         for part in portions(batch["text"]):
             words, bounds = _words(batch["text"][part])
             terms = _terms(words.dictionary).dictionary_encode()
-            found = _occurrences(words, bounds, terms.indices)[1]
-            yield pa.record_batch({"term": terms.dictionary, "texts": np.bincount(found)})
+            texts, found, _ = _occurrences(words, bounds, terms.indices)
+            copies = np.bincount(found, batch["copies"][part].to_numpy()[texts]).astype(np.int64)
+            counts = {"texts": np.bincount(found), "copies": copies}
+            yield pa.record_batch({"term": terms.dictionary, **counts})
 
 
 def _count_given_terms(batches: Batches, given: Broadcast) -> Batches:
@@ -91,29 +93,32 @@ def _count_given_terms(batches: Batches, given: Broadcast) -> Batches:
 
 
 def _select_terms(
-    confirmed: DataFrame, unlabelled: DataFrame, max_candidates: int, max_terms: int
+    sample: DataFrame, unlabelled: DataFrame, prior: float, max_candidates: int, max_terms: int
 ) -> pa.Array:
     """The terms that the confirmed texts hold significantly more often than the unlabelled."""
-    spark, schema = confirmed.sparkSession, "term string, texts long"
-    workspace = Workspace(spark, "terms")
-    in_confirmed = workspace.materialize(
-        map_batches(confirmed, _count_all_terms, schema)
+    workspace = Workspace(sample.sparkSession, "terms")
+    in_sample = workspace.materialize(
+        map_batches(sample, _count_all_terms, "term string, texts long, copies long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("seen"))
+        .agg(F.sum("texts").alias("support"), F.sum("copies").alias("seen"))
     )
-    frequent = in_confirmed.where(F.col("seen") >= MIN_CONFIRMED)
-    candidates = _first_terms(frequent, F.desc("seen"), max_candidates)
-    count = partial(_count_given_terms, given=spark.sparkContext.broadcast(candidates))
+    frequent = in_sample.where(F.col("support") >= MIN_SUPPORT)
+    candidates = _first_terms(frequent, F.desc("support"), max_candidates)
+    given = sample.sparkSession.sparkContext.broadcast(candidates)
     overall = workspace.materialize(
-        map_batches(unlabelled, count, schema).groupBy("term").agg(F.sum("texts").alias("overall"))
+        map_batches(unlabelled, partial(_count_given_terms, given=given), "term string, texts long")
+        .groupBy("term")
+        .agg(F.sum("texts").alias("overall"))
     )
 
     # Shares are of all terms rather than of texts, so that a few long texts do not lift every term.
-    n_seen = in_confirmed.agg(F.sum("seen")).first()[0] or 0
+    n_seen = in_sample.agg(F.sum("seen")).first()[0] or 1
     n_overall = overall.agg(F.sum("overall")).first()[0] or 1
-    seen, expected = F.col("seen"), F.greatest("overall", "seen") * (n_seen / n_overall)
-    evidence = 2 * (seen * F.log(seen / expected) - seen + expected)
-    tested = frequent.join(overall, "term").where(seen >= MIN_LIFT * expected)
+    lift = F.col("seen") / F.greatest("overall", "support") * (n_overall / n_seen)
+    # Copies count towards the lift, since they do among the unlabelled, but add no evidence.
+    evidence = 2 * F.col("support") * (F.log(lift) - 1 + 1 / lift)
+    # A lift above this doubles the odds of a text being toxic, or better.
+    tested = frequent.join(overall, "term").where(lift >= 2 / (1 + prior))
     return _first_terms(tested.where(evidence >= MIN_EVIDENCE), evidence.desc(), max_terms)
 
 
@@ -164,6 +169,19 @@ class ToxicityModel:
         return pa.array(sigmoid(examples.margins(self.weights)))
 
 
+def _drawn(docs: DataFrame) -> DataFrame:
+    """Each `text` with a `draw` that scatters its copies, but is the same for repeats of a row."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text().alias("text"))
+
+
+def _sample(docs: DataFrame, limit: int) -> DataFrame:
+    """The texts of the `limit` documents with the least draws, and how many `copies` each has."""
+    drawn = _drawn(docs)
+    least = drawn.select("draw").distinct().orderBy("draw").limit(limit)
+    chosen = drawn.where(F.col("draw") <= least.agg(F.max("draw")).first()[0])
+    return chosen.groupBy("text").agg(F.size(F.collect_set("draw")).alias("copies"))
+
+
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -173,34 +191,34 @@ def train_toxicity(
     max_terms: int = 2_000,
     shard_texts: int = 50_000,
 ) -> ToxicityModel:
-    """Learn from the `text` of both tables. `prior` is the toxic share of the unlabelled ones.
+    """Learn from two tables of documents. `prior` is the toxic share of the unlabelled ones.
 
-    Confirmed texts count once each, and a sample of at most `max_confirmed` of them is used. Their
-    `max_candidates` commonest terms are tested, and at most `max_terms` kept. If either table is
-    empty or no term stands out, every text scores the prior.
+    A sample of at most `max_confirmed` confirmed documents is used. Their `max_candidates`
+    commonest terms are tested, and at most `max_terms` kept. Ids only deal documents into samples
+    and shards, where rows with the same id and text count once. If either table is empty or no term
+    stands out, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
     spark = unlabelled.sparkSession
-    workspace, text = Workspace(spark, "toxicity"), whole_text().alias("text")
-    sample = _sample(confirmed.select(text), max_confirmed, workspace)
-    terms = _select_terms(sample, unlabelled.select(text), max_candidates, max_terms)
+    workspace, drawn = Workspace(spark, "toxicity"), _drawn(unlabelled)
+    sample = workspace.materialize(_sample(confirmed, max_confirmed))
+    terms = _select_terms(sample, drawn.select("text"), prior, max_candidates, max_terms)
     start = np.append(np.zeros(len(terms)), math.log((prior + 1e-9) / (1 - prior + 1e-9)))
     if not len(terms):
         return ToxicityModel(terms, start)
 
     features = arrow_column(partial(_features, terms=terms), _FEATURES, "text").alias("features")
-    known = sample.select(features).toArrow()["features"].combine_chunks()
-    positive = spark.sparkContext.broadcast(_examples(known, len(terms)))
+    known = sample.select(features, "copies", F.xxhash64("text").alias("order")).toArrow()
+    known = known.take(np.repeat(np.arange(len(known)), known["copies"])).sort_by("order")
+    positive = spark.sparkContext.broadcast(_examples(known["features"].combine_chunks(), len(terms)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         examples = _examples(shard.sort_by("draw")["features"].combine_chunks(), len(terms))
         weights = Learner(prior).fit(start, positive.value, examples)
         return pa.table({"column": np.arange(len(start)), "vote": weights * examples.count})
 
-    # Copies are spread by their ids, or one much-copied text would fill a shard.
-    draw = F.xxhash64("doc_id", "text").alias("draw")
-    examples = workspace.materialize(unlabelled.select("doc_id", text).select(draw, features))
+    examples = workspace.materialize(drawn.select("draw", features).distinct())
     n_examples = examples.count()
     votes = (
         examples.withColumn("shard", F.pmod("draw", F.lit(math.ceil(n_examples / shard_texts))))
@@ -210,11 +228,3 @@ def train_toxicity(
         .sum("vote")
     )
     return ToxicityModel(terms, np.array(sorted(votes.collect()))[:, 1] / n_examples)
-
-
-def _sample(texts: DataFrame, limit: int, workspace: Workspace) -> DataFrame:
-    """The `limit` distinct texts with the least hashes."""
-    draw = F.xxhash64("text")
-    distinct = workspace.materialize(texts.distinct().withColumn("draw", draw))
-    last = distinct.select("draw").orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    return distinct.where(F.col("draw") <= last).drop("draw")

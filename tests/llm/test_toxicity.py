@@ -61,18 +61,22 @@ def test_a_negative_risk_is_clipped_and_training_steps_back():
     assert gradient[0] > 0
 
 
-def test_unlabelled_toxic_texts_are_learned_from_few_confirmed_ones(spark):
+@pytest.mark.parametrize(
+    "copies, clean_below", [(0, 0.3), (1_000, 0.5)], ids=["all differ", "a third are one toxic text"]
+)
+def test_unlabelled_toxic_texts_are_learned_from_few_confirmed_ones(spark, copies, clean_below):
     texts = [rude(n // 10) if n % 10 == 0 else prose(10_000 + n, 60) for n in range(2_000)]
-    unlabelled = with_clashing_columns(documents(spark, texts + ODD_TEXTS))
-    confirmed = documents(spark, [*map(rude, range(80)), *[rude(0)] * 200, None])
-    model = train_toxicity(confirmed, unlabelled, 0.1, max_confirmed=60, shard_texts=700)
+    unlabelled = with_clashing_columns(documents(spark, texts + ODD_TEXTS + [rude(7)] * copies))
+    confirmed = documents(spark, [*map(rude, range(80)), *[rude(7)] * (copies * 2 // 5), None])
+    prior, limit = recipe.PRIOR_MARGIN * (200 + copies) / (2_000 + copies), 70 + copies
+    model = train_toxicity(confirmed, unlabelled, prior, max_confirmed=limit, shard_texts=700)
     assert {"blarg", "fnord", "snirf", "grumpl*"} <= set(model.terms.to_pylist())
 
     toxic = [*map(rude, range(100, 300)), LONG_TEXT + " blarg fnord" * 2_000]
     clean = [prose(n, 60) for n in range(20_000, 20_200)] + ODD_TEXTS
     found = np.array(scores(spark, model, toxic + clean))
     assert found[: len(toxic)].min() >= 0.7
-    assert 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < 0.3
+    assert 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < clean_below
 
 
 @pytest.mark.parametrize("n_confirmed, n_unlabelled", [(0, 20), (20, 0)])
