@@ -1,8 +1,12 @@
-"""A seasonal forecast of hourly volume per zone."""
+"""A seasonal forecast of hourly volume per zone.
+
+Every past week counts. Its weight fades with its age, and grows with the share of its hours that
+have any traffic, so a week that holds only a few stray rows has almost no say.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import (
@@ -20,40 +24,44 @@ from cardsieve.rules import RISK_ZONES
 from cardsieve.sources.workspace import Workspace
 
 HOURS_PER_WEEK = WEEK // HOUR
-MIN_WEEKS_TO_TRIM = 5
+WEEKLY_FADE = 0.85
 
 
-def _whole_weeks(hours: DataFrame) -> DataFrame:
-    """The past weeks, without the oldest unless it is the only one: it is usually incomplete."""
-    past = hours.where("week < 0")
-    oldest = past.agg(F.min("week")).first()[0] or -1
-    return past.where(F.col("week") > oldest) if oldest < -1 else past
+def _weighted_weeks(history: DataFrame) -> DataFrame:
+    """Each past week's `total` and `weight`."""
+    coverage = F.count_distinct("hour") / HOURS_PER_WEEK
+    weight = F.pow(WEEKLY_FADE, -F.col("week")) * coverage**2
+    return history.groupBy("week").agg(*named(total=F.sum("count").cast("double"), weight=weight))
 
 
-def _next_total(history: DataFrame) -> tuple[float, int]:
-    """The coming week's expected total and the number of weeks it is based on.
+def _next_total(weeks: DataFrame) -> tuple[float, float]:
+    """The coming week's expected total, and the sum of the weights.
 
     The trend of the weekly totals counts only as far as it explains them.
     """
-    weekly = history.groupBy("week").agg(F.sum("count").alias("total"))
-    mean = F.avg("total")
-    trend = (F.regr_intercept("total", "week") - mean) * F.regr_r2("total", "week")
-    total, weeks = weekly.agg(mean + F.coalesce(trend, F.lit(0.0)), F.count("*")).first()
-    return max(total or 0.0, 0.0), weeks
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("weight") * value), F.sum("weight"))
+
+    week, total = F.col("week"), F.col("total")
+    middle, level, weights = weeks.agg(mean(week), mean(total), F.sum("weight")).first()
+    if not weights:
+        return 0.0, 1.0
+    x, y = week - middle, total - level
+    xx, xy, yy = weeks.agg(mean(x * x), mean(x * y), mean(y * y)).first()
+    trend = -middle * xy / xx * xy**2 / (xx * yy) if min(xx, yy) > 1e-12 else 0.0
+    return max(level + trend, 0.0), weights
 
 
-def _seasonal_forecast(history: DataFrame) -> DataFrame:
+def _seasonal_forecast(history: DataFrame, workspace: Workspace) -> DataFrame:
     """The expected total, shared out by what each zone usually has in each hour of the week.
 
-    Given enough weeks, each hour's busiest and quietest week are left out of its mean, so that a
-    single surge or outage is not forecast to return.
+    Counts are averaged on a log scale, so that a single surge is not forecast to return.
     """
-    total, weeks = _next_total(history)
-    usual = F.sum("count")
-    if weeks >= MIN_WEEKS_TO_TRIM:
-        quietest = F.when(F.count("*") == weeks, F.min("count")).otherwise(0)
-        usual = usual - F.max("count") - quietest
-    profile = history.groupBy("risk_zone", "hour").agg(usual.alias("usual"))
+    weeks = workspace.materialize(_weighted_weeks(history))
+    total, weights = _next_total(weeks)
+    usual = F.expm1(F.sum(F.col("weight") * F.log1p("count")) / weights)
+    profile = history.join(weeks, "week").groupBy("risk_zone", "hour").agg(usual.alias("usual"))
     all_hours = profile.agg(F.sum("usual")).first()[0] or 1
     return profile.withColumn("forecast", F.col("usual") * total / all_hours).drop("usual")
 
@@ -64,6 +72,7 @@ def forecast_hourly_volume(transactions: DataFrame, start: datetime) -> DataFram
     Each row also has the `actual` count and that of the `week_before`, the baseline to beat.
     """
     spark = transactions.sparkSession
+    workspace = Workspace(spark, "forecast")
     first_hour = epoch_micros(start) // (HOUR * MICROS_PER_SECOND)
     offset = F.col("offset")
     rows = distinct_transactions(
@@ -72,7 +81,7 @@ def forecast_hourly_volume(transactions: DataFrame, start: datetime) -> DataFram
         offset=interval_index("publish_time", HOUR) - first_hour,
     )
     calendar = named(week=F.floor(offset / HOURS_PER_WEEK), hour=F.pmod(offset, HOURS_PER_WEEK))
-    hours = Workspace(spark, "forecast").materialize(rows.groupBy("risk_zone", *calendar).count())
+    hours = workspace.materialize(rows.groupBy("risk_zone", *calendar).count())
 
     keys = ["risk_zone", "hour"]
     observed = hours.groupBy(*keys).pivot("week", [0, -1]).sum("count")
@@ -80,7 +89,7 @@ def forecast_hourly_volume(transactions: DataFrame, start: datetime) -> DataFram
     hour_start = interval_start(F.col("hour") + first_hour, HOUR).alias("hour_start")
     return (
         grid.join(observed.toDF(*keys, "actual", "week_before"), keys, "left")
-        .join(_seasonal_forecast(_whole_weeks(hours)), keys, "left")
+        .join(_seasonal_forecast(hours.where("week < 0"), workspace), keys, "left")
         .select("risk_zone", hour_start, "actual", "week_before", "forecast")
         .fillna(0)
     )
