@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.operators.conformance import check_schema, conforming, offending
 from cardsieve.operators.geofences import assign_configured_zone
 from cardsieve.operators.keyed import lookup_join, prefiltered
+from cardsieve.operators.pruning import in_hours_of
 from cardsieve.operators.scoring import risk_score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.silver import latest_versions, to_silver, with_event_date
@@ -33,10 +34,18 @@ def _with_identity(rows: DataFrame) -> DataFrame:
     return rows.withColumn("identity", F.struct(*ROW_IDENTITY))
 
 
-def _stored_copies(silver: Table, candidates: DataFrame) -> DataFrame:
-    """How often the table holds each candidate's identity, and perhaps some others."""
-    likely = prefiltered(_with_identity(silver.read()), candidates, ROW_IDENTITY)
-    return likely.groupBy("identity").agg(F.count("*").alias("stored_copies"))
+def _copies(silver_rows: DataFrame, name: str) -> DataFrame:
+    """How often each identity occurs."""
+    return _with_identity(silver_rows).groupBy("identity").agg(F.count("*").alias(name))
+
+
+def possible_matches(silver: Table, candidates: DataFrame) -> DataFrame:
+    """The stored rows that share a candidate's identity, and perhaps some others.
+
+    The event date is no part of the identity, so the scan is pruned by `window_start` instead.
+    """
+    nearby = silver.read().where(in_hours_of(candidates, "window_start"))
+    return prefiltered(nearby, candidates, ROW_IDENTITY)
 
 
 def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
@@ -49,7 +58,7 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
     checked = workspace.materialize(check_schema(staged, SILVER_ROW))
     candidates = _with_identity(conforming(checked))
 
-    stored = _stored_copies(lake.silver, candidates)
+    stored = _copies(possible_matches(lake.silver, candidates), "stored_copies")
     firsts = candidates.groupBy("identity").agg(F.min("row_id").alias("first_row"))
     outcome = (
         F.when(F.isnotnull("stored_copies"), "already_stored")
@@ -58,7 +67,7 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
     )
     compared = lookup_join(candidates, firsts.join(stored, "identity", "left"), ["identity"])
     decided = workspace.materialize(
-        compared.select("row_id", *SILVER_ROW.names, outcome.alias("outcome"))
+        compared.select("row_id", *SILVER_ROW.names, "stored_copies", outcome.alias("outcome"))
     )
     run_together(
         lake.spark,
@@ -66,10 +75,11 @@ def merge_staged(lake: Lake, staged: DataFrame, load: str) -> DataFrame:
         lambda: write_silver(lake.silver, decided.where("outcome = 'inserted'"), load),
     )
 
-    stored = _stored_copies(lake.silver, candidates)
-    merged = lookup_join(_with_identity(with_event_date(decided)), stored, ["identity"], "left")
+    added = _copies(lake.silver.read_load(load), "added_copies")
+    merged = lookup_join(_with_identity(with_event_date(decided)), added, ["identity"], "left")
     refused = offending(checked).select("row_id", F.lit("rejected").alias("outcome"))
-    report = merged.select("row_id", "outcome", "event_date", "stored_copies")
+    copies = F.coalesce("stored_copies", "added_copies").alias("stored_copies")
+    report = merged.select("row_id", "outcome", "event_date", copies)
     return report.unionByName(refused, allowMissingColumns=True)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.money import exact_sum
 from cardsieve.operators.keyed import lookup_join, prefiltered
+from cardsieve.operators.pruning import date_within, time_within
 from cardsieve.operators.ranks import exact_percentiles
 from cardsieve.operators.scoring import flagged_by_zone
 from cardsieve.operators.shaping import fence, named
@@ -12,13 +13,23 @@ from cardsieve.operators.silver import TRANSACTION_IDENTITY, collapse_windows, w
 from cardsieve.operators.summary import top_risk_zone, total_flagged
 
 
+def _on_requested_days(silver: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Prune the scan of Silver, by its folders if it has them, to the days that are asked for."""
+    longest = lookups.groupBy(F.unix_date("from_date")).agg(F.max(F.unix_date("until_date")))
+    spans = map(tuple, longest.collect())
+    if "event_date" in silver.columns:
+        return silver.where(date_within("event_date", spans))
+    return silver.where(time_within("event_timestamp", spans))
+
+
 def card_history(silver: DataFrame, lookups: DataFrame) -> DataFrame:
     """The transactions that answer each request for a card and a range of days.
 
     A request is first matched to the days on which its card was used. Transactions are then joined
     by card and day, so a request for a day of the busiest card never meets its other days.
     """
-    requested = prefiltered(silver, lookups.where("from_date <= until_date"), ["card_id"])
+    usable = lookups.where("card_id IS NOT NULL AND from_date <= until_date")
+    requested = prefiltered(_on_requested_days(silver, usable), usable, ["card_id"])
     used = with_event_date(requested).select("card_id", "event_date").distinct()
     wanted = (
         lookup_join(lookups, used, ["card_id"])

@@ -58,20 +58,27 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 def _arrival_lags(firsts: DataFrame) -> DataFrame:
     """Add `lag`: the microseconds by which a message trails the newest one received before it.
 
-    Messages are ordered within their minute of arrival. Only one row per minute is ordered as a
-    whole, to carry the newest publish time from each minute into the next.
+    Messages are first reduced to one row per instant of arrival, however many share it. Instants
+    are ordered within their minute, and only one row per minute is ordered as a whole, to carry the
+    newest publish time from each minute into the next.
     """
-    minutes = firsts.withColumn("minute", interval_index("received_at", MINUTE))
-    minutes = fence(minutes, *minutes.columns)
+    firsts = fence(firsts, *firsts.columns)
+    instants = firsts.groupBy("received_at").agg(F.max("publish_time").alias("published"))
+    instants = instants.withColumn("minute", interval_index("received_at", MINUTE))
+    instants = fence(instants, *instants.columns)
     earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = minutes.groupBy("minute").agg(F.max("publish_time").alias("carried"))
+    carried = instants.groupBy("minute").agg(F.max("published").alias("carried"))
     carried = carried.withColumn("carried", F.max("carried").over(earlier_minutes))
 
-    arrival = Window.partitionBy("minute").orderBy(F.unix_micros("received_at"))
-    in_minute = F.max("publish_time").over(arrival.rangeBetween(Window.unboundedPreceding, -1))
-    newest = F.greatest("in_minute", "carried", "publish_time")
-    joined = minutes.withColumn("in_minute", in_minute).join(carried, "minute")
-    return joined.withColumn("lag", micros_between("publish_time", newest))
+    arrival = Window.partitionBy("minute").orderBy("received_at")
+    in_minute = F.max("published").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    before = (
+        instants.withColumn("in_minute", in_minute)
+        .join(carried, "minute")
+        .select("received_at", F.greatest("in_minute", "carried").alias("newest"))
+    )
+    lag = micros_between("publish_time", F.greatest("newest", "publish_time"))
+    return lookup_join(firsts, before, ["received_at"]).withColumn("lag", lag)
 
 
 def lateness_delay_sweep(
