@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.reports import detection, networks
+from cardsieve.reports import case_queue, detection, networks
 from cardsieve.sources.datasets import load
 
 
@@ -55,6 +55,11 @@ def card_testing_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.card_testing_probes(load(spark, data_dir, "card_transactions"))
 
 
+def daily_case_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the findings of six fraud rules into one ranked case per card and day."""
+    return case_queue.daily_case_queue(load(spark, data_dir, "card_transactions"))
+
+
 def review_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete, prompt and consistent the verdicts are that models learn from."""
     return detection.review_turnaround(*_with_reviews(spark, data_dir))

@@ -1,8 +1,8 @@
 """The DuckDB SQL that states, in the plainest way, what the named queries return.
 
-A statement may name steps from the `shared` folder in a `-- uses:` line. They become its common
-table expressions, in that order; `payments=clean_transactions` gives a step another name. An
-`-- omits:` line lists result columns that no SQL can state, such as processing times.
+A statement may name steps from the `shared` folder, or other statements, in a `-- uses:` line. They
+become its common table expressions, in that order; `payments=clean_transactions` gives a step
+another name. An `-- omits:` line lists result columns that no SQL can state, such as clock times.
 """
 
 import re
@@ -16,8 +16,8 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in _PLANS.glob("*/*.sql") if path.parent != _SHARED}
 
 
-def _listed(name: str, label: str) -> list[str]:
-    lines = re.findall(rf"^-- {label}: (.+)$", _files()[name].read_text(), re.MULTILINE)
+def _listed(sql: str, label: str) -> list[str]:
+    lines = re.findall(rf"^-- {label}: (.+)$", sql, re.MULTILINE)
     return [item for line in lines for item in line.split(", ")]
 
 
@@ -28,14 +28,19 @@ def stated_queries() -> list[str]:
 
 def omitted_columns(name: str) -> list[str]:
     """The columns of a query that its statement leaves out."""
-    return _listed(name, "omits")
+    return _listed(_files()[name].read_text(), "omits")
 
 
-def statement(name: str) -> str:
-    """A query's self-contained SQL, over views named like the datasets."""
+def with_steps(body: str) -> str:
+    """SQL together with the steps that it uses."""
     steps = []
-    for use in _listed(name, "uses"):
+    for use in _listed(body, "uses"):
         alias, _, step = use.rpartition("=")
-        steps.append(f"{alias or step} AS MATERIALIZED (\n{(_SHARED / f'{step}.sql').read_text()})")
-    body = _files()[name].read_text()
+        source = _files().get(step, _SHARED / f"{step}.sql")
+        steps.append(f"{alias or step} AS MATERIALIZED (\n{source.read_text()})")
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{body})" if steps else body
+
+
+def statement(name: str) -> str:
+    """A query's self-contained SQL, over views named like the datasets."""
+    return with_steps(_files()[name].read_text())
