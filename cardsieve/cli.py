@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.commands import COMMANDS, MONITORS
 from cardsieve.session import build_session
+from cardsieve.sources.bus import SOURCE_KINDS
 
 log = logging.getLogger("cardsieve")
 
@@ -17,7 +18,8 @@ PREVIEW_ROWS = 50
 
 # How each parameter of a command is given. One without a default in the command is required.
 OPTIONS = {
-    "source": {"help": "folder of Parquet files to read"},
+    "source": {"help": "folder of Parquet files to read, or host:port/topic for Kafka"},
+    "source_kind": {"choices": SOURCE_KINDS, "help": "what the source holds"},
     "monitor": {"choices": MONITORS, "help": "the last two read transactions, not deliveries"},
     "reviews": {"help": "folder of analysts' reviews"},
     "bus": {"help": "folder to publish deliveries to"},
@@ -29,6 +31,7 @@ OPTIONS = {
     "boxes": {"help": "Parquet table of geofences"},
     "load": {"help": "name of this load; one that is complete is not written again"},
     "lateness": {"type": int, "help": "seconds that the stream waits for late rows"},
+    "correct_every": {"type": int, "help": "seconds for which late rows' corrections are gathered"},
     "once": {"action": "store_true", "help": "stop when all that has arrived is processed"},
     "finish": {"action": "store_true", "help": "like --once, and then close all open windows"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "UTC event dates"},

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve import schemas
 from cardsieve.jobs import gold, loading, maintenance, retention
 from cardsieve.jobs.redrive import KEPT_LINES, redrive_lines
+from cardsieve.operators.keyed import salts_for_hot_keys
 from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.silver import collapse_windows
 from cardsieve.operators.summary import Grain
 from cardsieve.plans.catalog import named_queries
 from cardsieve.reports.intake import dead_letter_causes
-from cardsieve.sources.bus import publish_messages, publish_transactions, read_folder, read_messages
+from cardsieve.sources.bus import (
+    publish_messages,
+    publish_transactions,
+    read_folder,
+    read_messages,
+    stream_messages,
+)
+from cardsieve.sources.files import Folder
 from cardsieve.sources.generator import generate_transactions, steady_arrivals
 from cardsieve.sources.lake import Lake, scan_card, scan_dead_letter_lines
 from cardsieve.sources.tables import Table
@@ -21,9 +29,10 @@ from cardsieve.streaming.cases import CardSessions, ReviewMatcher
 from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS
 from cardsieve.streaming.ingest import Deduplicator, Ingest
 from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.novelty import seen_ids
 from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
-from cardsieve.streaming.windows import admitted_payments
+from cardsieve.streaming.windows import DEFAULT_TIMING, Timing, admitted_payments
 
 TRIGGER_INTERVAL = "1 minute"
 # The rows that each monitor reads, and how it is made from a session, a location and a lateness.
@@ -53,15 +62,18 @@ def ingest(
     source: str,
     location: str,
     dead_letters: str,
+    source_kind: str = "deliveries",
     lateness: int = DEFAULT_LATENESS_SECONDS,
+    correct_every: int = DEFAULT_TIMING.correction_seconds,
     once: bool = False,
     finish: bool = False,
 ) -> None:
     """Stream deliveries into Bronze, dead letters and Silver, resuming where the last run ended."""
     if not dead_letters:
         raise ValueError("a dead-letter folder is required")
-    messages = read_messages(spark, source, streaming=True)
-    job = Ingest(Lake(spark, location, dead_letters), _ingest_checkpoint(location), lateness)
+    messages = stream_messages(spark, source, source_kind)
+    lake = Lake(spark, location, dead_letters)
+    job = Ingest(lake, _ingest_checkpoint(location), Timing(lateness, correct_every))
     _run(job, messages, once=once or finish)
     if finish:
         job.finish()
@@ -111,11 +123,17 @@ def watch_reviews(
     """Match a stream of transactions with a stream of analysts' reviews."""
     transactions = read_folder(spark, source, schemas.TRANSACTION, streaming=True)
     verdicts = read_folder(spark, reviews, schemas.REVIEW, streaming=True)
-    _run(ReviewMatcher(spark, target, lateness), transactions, verdicts, once=once)
+    # Salts are part of the state's keys, so those found at the first start must stay.
+    home = Folder(spark, target)
+    if not home.exists("salts.json"):
+        so_far = read_folder(spark, source, schemas.TRANSACTION, streaming=False)
+        home.write_note("salts.json", salts_for_hot_keys(so_far, "tx_id"))
+    job = ReviewMatcher(spark, target, lateness, home.read_note("salts.json"))
+    _run(job, transactions, verdicts, once=once)
 
 
 def load_messages(spark: SparkSession, source: str, location: str, load: str) -> None:
-    """Take one batch of deliveries all the way to Gold."""
+    """Add one batch of deliveries to the tables, all the way to Gold, and log what changed."""
     loading.load_messages(Lake(spark, location), read_messages(spark, source), load)
 
 
@@ -130,7 +148,7 @@ def refresh_gold(
 ) -> str:
     """Summarise some days of Silver into Gold, by default today in UTC."""
     lake = Lake(spark, location)
-    return f"Rows affected: {gold.refresh_gold(lake.silver, lake.gold, dates, grain)}"
+    return str(gold.refresh_gold(lake.silver, lake.gold, dates, grain))
 
 
 def backfill_gold(spark: SparkSession, location: str) -> DataFrame:
@@ -197,6 +215,7 @@ def expired(
         "gold": lake.gold,
         "dead_letters": lake.dead_letters,
         "payments": admitted_payments(spark, _ingest_checkpoint(location), schemas.TRANSACTION),
+        "seen_ids": seen_ids(spark, _ingest_checkpoint(location)),
     }
     return "\n".join(retention.expired_paths(tables, as_of or datetime.now(UTC).date()))
 

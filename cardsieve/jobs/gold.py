@@ -3,23 +3,34 @@
 import logging
 from collections.abc import Collection
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.operators.summary import Grain, daily_summary
 from cardsieve.session import cached
-from cardsieve.sources.lake import scan_silver_days, upsert_gold
+from cardsieve.sources.lake import scan_silver_days, silver_bytes, upsert_gold
 from cardsieve.sources.tables import Table
 from cardsieve.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
+class Refresh(NamedTuple):
+    """What a refresh did: the Gold rows it wrote, and the size of the Silver files it scanned."""
+
+    rows_affected: int
+    bytes_read: int
+
+    def __str__(self) -> str:
+        return f"Rows affected: {self.rows_affected}, bytes read: {self.bytes_read}"
+
+
 def refresh_gold(
     silver: Table, gold: Table, dates: Collection[date] | None = None, grain: Grain = "window"
-) -> int:
-    """Recompute the Gold rows of some dates, by default today's in UTC. Return how many changed.
+) -> Refresh:
+    """Recompute the Gold rows of some dates, by default today's in UTC.
 
     Only those days of Silver are read, and a day without rows leaves Gold as it is.
     """
@@ -27,9 +38,10 @@ def refresh_gold(
     with cached(daily_summary(scan_silver_days(silver, dates), grain)) as summaries:
         affected = summaries.count()
         if affected:
-            upsert_gold(gold, summaries)
-    log.info("Gold refreshed for %s: %d rows affected", ", ".join(map(str, dates)), affected)
-    return affected
+            upsert_gold(gold, summaries, grain)
+    refresh = Refresh(affected, silver_bytes(silver, dates))
+    log.info("Gold refreshed for %s. %s", ", ".join(map(str, sorted(dates))), refresh)
+    return refresh
 
 
 def backfill_gold(silver_rows: DataFrame, gold: Table) -> DataFrame:
@@ -41,6 +53,6 @@ def backfill_gold(silver_rows: DataFrame, gold: Table) -> DataFrame:
     summaries = daily_summary(silver_rows, "transaction").join(stored, "summary_date", "left")
     workspace = Workspace(gold.spark, "backfill")
     changes = workspace.materialize(summaries.fillna({"action": "inserted"}))
-    upsert_gold(gold, changes)
+    upsert_gold(gold, changes, "transaction")
     merged = gold.read().join(changes.select("summary_date", "action"), "summary_date", "left")
     return merged.fillna({"action": "kept"})

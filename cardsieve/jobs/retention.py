@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cardsieve.sources.files import NewFolder
 from cardsieve.sources.tables import Layout, Table
 
-# A stream needs its admitted payments for as long as a dead letter can be driven in among them.
-RETENTION_DAYS = {"bronze": 90, "silver": 90, "gold": 90, "dead_letters": 30, "payments": 30}
+RETENTION_DAYS = {"bronze": 90, "silver": 90, "gold": 90, "dead_letters": 30}
+# A stream needs its payments and ids for as long as a dead letter can be driven in among them.
+RETENTION_DAYS |= dict.fromkeys(["payments", "seen_ids"], RETENTION_DAYS["dead_letters"])
 
 
 def expired_folders(table: Table, as_of: date, days: int) -> list[str]:

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.ids import derived_uuid
-from cardsieve.functions.times import JSON_TIME_OPTIONS, parse_instant, utc_date
+from cardsieve.functions.times import JSON_TIME_OPTIONS, WEEK, parse_instant, utc_date
 from cardsieve.operators.keyed import first_per_key
 from cardsieve.operators.parsing import payload_text
 from cardsieve.operators.shaping import named
 from cardsieve.schemas import PAYLOAD
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
+# The bus keeps a message, and so can redeliver it, for this long.
+BUS_RETENTION_SECONDS = WEEK
 
 
 def ingestion_id() -> Column:

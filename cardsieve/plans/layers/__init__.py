@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve import schemas
-from cardsieve.functions.times import utc_date
+from cardsieve.functions.times import instant, midnight, utc_date
 from cardsieve.jobs import gold, loading, maintenance, redrive, retention
 from cardsieve.operators.messages import readable_payload
 from cardsieve.operators.parsing import read_fields
@@ -25,6 +26,8 @@ from cardsieve.sources.workspace import Workspace
 
 # A stored day, a new day refreshed twice, and a day without rows.
 REFRESH_SCHEDULE = (date(2025, 6, 29), date(2025, 6, 30), date(2025, 6, 30), date(2025, 7, 9))
+# The first dates of arrival of the second and the third nightly load.
+INCREMENT_DATES = (date(2025, 6, 29), date(2025, 6, 30))
 RETENTION_DATE = date(2025, 7, 1)
 
 
@@ -44,6 +47,19 @@ def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read()
 
 
+def load_message_increments(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date] = INCREMENT_DATES
+) -> DataFrame:
+    """Load deliveries in nightly runs into the same tables, and return the log of what changed."""
+    lake, arrival = working_lake(spark), F.col("received_at")
+    messages = load_spread(spark, data_dir, "bus_messages")
+    before_cuts = [F.lit(False), *(arrival < instant(midnight(day)) for day in cuts), F.lit(True)]
+    for number, (too_early, early_enough) in enumerate(pairwise(before_cuts), 1):
+        loading.load_messages(lake, messages.where(~too_early & early_enough), str(number))
+    log = lake.load_log.read().withColumnRenamed("load_name", "load_no")
+    return log.withColumn("load_no", F.col("load_no").cast("int"))
+
+
 def load_silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load past transactions into Silver, with window counts on event time."""
     lake = working_lake(spark)

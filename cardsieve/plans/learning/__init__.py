@@ -1,13 +1,11 @@
-"""Queries that estimate, sample or learn, and one that makes load-test traffic."""
+"""Queries that estimate, sample or learn."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models import anomalies, calibration, classifier, forecast, segments
-from cardsieve.operators.keyed import distinct_transactions
 from cardsieve.reports import estimates
-from cardsieve.sources import generator
 from cardsieve.sources.datasets import load
 
 TRAINING_CUTOFF = datetime(2025, 6, 16, tzinfo=UTC)
@@ -65,9 +63,3 @@ def forecast_hourly_volume(
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank transactions by how unusual amount, place, merchant and hour are for their card."""
     return anomalies.transaction_anomalies(load(spark, data_dir, "card_transactions"))
-
-
-def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make load-test traffic with the real volume and timing, but no real card, shop or amount."""
-    arrivals = distinct_transactions(load(spark, data_dir, "card_transactions"), "publish_time")
-    return generator.generate_transactions(arrivals)

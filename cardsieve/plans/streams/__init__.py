@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import epoch_micros, utc_date
-from cardsieve.operators.keyed import salts_for_hot_keys
+from cardsieve.operators.keyed import lookup_join, salts_for_hot_keys
 from cardsieve.operators.shaping import leaves_cores_idle, named
 from cardsieve.plans.working import stored_silver, working_gold, working_lake
 from cardsieve.sources.bus import read_messages
@@ -15,9 +15,10 @@ from cardsieve.sources.lake import Lake
 from cardsieve.sources.workspace import Workspace
 from cardsieve.streaming.cases import CardSessions, ReviewMatcher
 from cardsieve.streaming.ingest import DeadLetterRouter, Deduplicator, Ingest
-from cardsieve.streaming.replay import Feed, arrival_limits, daily_cuts, even_cuts, replay
+from cardsieve.streaming.replay import Feed, daily_cuts, even_cuts, replay
 from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
+from cardsieve.streaming.windows import Timing
 
 RESTART_TIME = datetime(2025, 6, 30, tzinfo=UTC)
 
@@ -34,16 +35,23 @@ def _transaction_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed
 
 
 def stream_ingest_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw deliveries into Bronze, dead letters and Silver, and return Silver.
-
-    Windows wait as long as the latest delivery needs, so none has to be corrected.
-    """
+    """Stream raw deliveries into Bronze, dead letters and Silver, and return Silver."""
     lake, messages = working_lake(spark), load(spark, data_dir, "bus_messages")
-    job = Ingest(lake, _location(spark), **arrival_limits(messages))
+    job = Ingest(lake, _location(spark))
     replay(job, Feed(messages, "received_at"))
     return stored_silver(lake)
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream daily batches into Silver, correct it after each, and show what came late where."""
+    lake, messages = working_lake(spark), load(spark, data_dir, "bus_messages")
+    job = Ingest(lake, _location(spark), Timing(correction_seconds=0, trusts_publish_time=True))
+    replay(job, Feed(messages, "received_at", daily_cuts(messages, "received_at")))
+    silver, keys = stored_silver(lake), ["message_id", "card_id", "window_start"]
+    rows = lookup_join(silver, job.lateness("message_id"), keys, "left")
+    return rows.select(*silver.columns, "is_late", "first_count", "corrections")
+
+
 def _daily_contents(lake: Lake) -> DataFrame:
     """The rows and distinct messages that each of the three outputs holds for each day."""
 
@@ -67,7 +75,7 @@ def stream_ingest_restart(
 ) -> DataFrame:
     """Stop the main job with windows open, restart it, and count what its outputs hold."""
     lake, messages = working_lake(spark), load(spark, data_dir, "bus_messages")
-    job = Ingest(lake, _location(spark), **arrival_limits(messages))
+    job = Ingest(lake, _location(spark))
     cuts = [epoch_micros(stop_at), *even_cuts(messages, "received_at", at_least=1)]
     replay(job, Feed(messages, "received_at", cuts), restarting=True)
     return _daily_contents(lake)
@@ -93,7 +101,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each card and window with more than five valid payments."""
     messages = load(spark, data_dir, "bus_messages").drop("attributes")
-    job = VelocityAlerts(spark, _location(spark), **arrival_limits(messages))
+    job = VelocityAlerts(spark, _location(spark))
     replay(job, Feed(messages, "received_at"))
     return job.read()
 
@@ -101,8 +109,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bound_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count card velocity in daily batches, and account for what comes after a window closed."""
     messages = load(spark, data_dir, "bus_messages").drop("attributes")
-    retention_seconds = arrival_limits(messages)["retention_seconds"]
-    job = BoundedVelocity(spark, _location(spark), retention_seconds=retention_seconds)
+    job = BoundedVelocity(spark, _location(spark))
     replay(job, Feed(messages, "received_at", daily_cuts(messages, "received_at")))
     return job.read()
 
@@ -126,7 +133,7 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_card_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each card's running totals and last known place."""
-    job = CardState(spark, _location(spark), buckets=spark.sparkContext.defaultParallelism)
+    job = CardState(spark, _location(spark))
     replay(job, _transaction_feed(spark, data_dir, "card_id", "event_timestamp"))
     return job.read()
 

@@ -59,6 +59,17 @@ MESSAGE = record(
     optional={"attributes"},
 )
 
+# A row of Spark's Kafka source, or of a stored copy of a broker's log.
+BROKER_RECORD = record(
+    topic=STRING,
+    partition=INT,
+    offset=BIGINT,
+    value=BINARY,
+    headers=T.ArrayType(record(key=STRING, value=BINARY, optional={"value"})),
+    timestamp=TIMESTAMP,
+    optional={"value", "headers"},
+)
+
 BRONZE_ROW = record(
     ingestion_id=STRING,
     raw_payload=STRING,
@@ -102,6 +113,19 @@ GOLD = record(
     optional={"top_risk_zone"},
 )
 
+# What one load of messages did to one day of Silver and Gold.
+LOAD_LOG = record(
+    load_name=STRING,
+    summary_date=DATE,
+    added_rows=BIGINT,
+    recounted_rows=BIGINT,
+    action=STRING,
+    total_transactions=BIGINT,
+    total_amount_flagged=ROUNDED_TOTAL,
+    high_velocity_cards=BIGINT,
+    bytes_read=BIGINT,
+)
+
 DEAD_LETTER = record(
     delivery_id=BIGINT,
     message_id=STRING,

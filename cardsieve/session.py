@@ -46,13 +46,6 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
-def cluster_memory(spark: SparkSession) -> int:
-    """The bytes of heap that Spark manages, counting every executor as if it were the smallest."""
-    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
-    sizes = [executor.totalOnHeapStorageMemory() for executor in executors]
-    return min(sizes, default=0) * len(sizes)
-
-
 @contextmanager
 def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of `defaults` that nobody has set.

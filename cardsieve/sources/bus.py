@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 from cardsieve.operators.keyed import distinct_transactions
 from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.shaping import named
-from cardsieve.schemas import MESSAGE, PAYMENT_COLUMNS
+from cardsieve.schemas import BROKER_RECORD, MESSAGE, PAYMENT_COLUMNS
 from cardsieve.session import task_count
 
 # A stream that has fallen behind catches up in batches of this many bytes per task.
 BATCH_BYTES_PER_TASK = 128 * 2**20
+BATCH_RECORDS_PER_TASK = 500_000
+SOURCE_KINDS = ("deliveries", "records", "kafka")
 
 
 def read_folder(spark: SparkSession, source: str, schema: StructType, streaming: bool) -> DataFrame:
@@ -69,3 +71,29 @@ def from_kafka(records: DataFrame) -> DataFrame:
             received_at=F.current_timestamp(),
         )
     )
+
+
+def kafka_options(source: str, records_per_batch: int) -> dict[str, str]:
+    """The options of Spark's Kafka source for `host:port,.../topic`."""
+    servers, _, topic = source.rpartition("/")
+    if not (servers and topic):
+        raise ValueError(f"a Kafka source is written as host:port/topic, not {source!r}")
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(records_per_batch),
+    }
+
+
+def stream_messages(spark: SparkSession, source: str, kind: str = "deliveries") -> DataFrame:
+    """Stream a folder of `deliveries`, a folder of a broker's `records`, or a live `kafka` topic."""
+    if kind == "deliveries":
+        return read_messages(spark, source, streaming=True)
+    if kind == "records":
+        return from_kafka(read_folder(spark, source, BROKER_RECORD, streaming=True))
+    if kind == "kafka":
+        options = kafka_options(source, BATCH_RECORDS_PER_TASK * task_count(spark))
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    raise ValueError(f"the kind of source must be one of {', '.join(SOURCE_KINDS)}, not {kind!r}")

@@ -68,13 +68,19 @@ class Folder:
         if self.exists(new) or not self._fs.rename(self._locate(old), self._locate(new)):
             raise OSError(f"could not rename {self / old} to {self / new}")
 
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in the folder, or in the entry `name`."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def read_note(self, name: str) -> dict | None:
         """The small JSON document stored under `name`, or None."""
-        if not self.exists(name):
-            return None
+        return json.loads(self.read_bytes(name)) if self.exists(name) else None
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._locate(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,5 +1,6 @@
 """The stored layers: how each is laid out, written and scanned."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 from functools import reduce
@@ -12,10 +13,14 @@ from cardsieve import schemas
 from cardsieve.functions.times import HOUR, JSON_TIME_OPTIONS, instant, interval_index, midnight
 from cardsieve.operators.dead_letters import BATCH_SECONDS, to_dead_letters
 from cardsieve.operators.messages import to_bronze
+from cardsieve.operators.pruning import in_hours_of
 from cardsieve.operators.silver import to_silver
+from cardsieve.operators.summary import Grain
 from cardsieve.session import cached
 from cardsieve.sources.tables import Layout, Table
 
+log = logging.getLogger(__name__)
+
 BRONZE = Layout(schemas.BRONZE, ("publish_date",), ("ingestion_id",))
 # A payment's five copies make every column look worth a dictionary, but only these are.
 _REPEATING = ("card_id", "currency", "risk_zone", "risk_score", "window_tx_count")
@@ -30,6 +35,7 @@ SILVER = Layout(
 )
 GOLD = Layout(schemas.GOLD, ("summary_date",), loaded=False, small=True)
 QUARANTINE = Layout(schemas.QUARANTINED_ROW)
+LOAD_LOG = Layout(schemas.LOAD_LOG)
 DEAD_LETTERS = Layout(
     schemas.DEAD_LETTER,
     partition_by=("year", "month", "day", "hour"),
@@ -53,6 +59,8 @@ class Lake:
         self.silver = Table(spark, f"{location}/silver", SILVER)
         self.gold = Table(spark, f"{location}/gold", GOLD)
         self.quarantine = Table(spark, f"{location}/quarantine", QUARANTINE)
+        self.load_log = Table(spark, f"{location}/load_log", LOAD_LOG)
+        self.staging = f"{location}/staging"
         self.dead_letters = Table(spark, dead_letters or f"{location}/dead_letters", DEAD_LETTERS)
 
 
@@ -70,6 +78,12 @@ def write_silver(table: Table, windowed: DataFrame, load: str, shuffle: bool = T
     table.append_once(to_silver(windowed), load, shuffle)
 
 
+def merge_silver(table: Table, rows: DataFrame, load: str, staging: str) -> None:
+    """Add Silver rows, which should be cached, in place of any for the same message and window."""
+    near = in_hours_of(rows, "window_start")
+    table.merge_once(rows, ["message_id", "tx_id", "window_start"], load, staging, near)
+
+
 def _one_batch_per_file(letters: DataFrame) -> DataFrame:
     """Give each task just one of an hour's twelve batches, so that no file can mix two of them.
 
@@ -93,9 +107,15 @@ def write_dead_letters(table: Table, rejected: DataFrame, load: str) -> None:
         table.append_once(_one_batch_per_file(letters), load, shuffle=False)
 
 
-def upsert_gold(table: Table, summaries: DataFrame) -> None:
-    """Replace or insert the row of each date. The date is the partition, so no other is touched."""
+def upsert_gold(table: Table, summaries: DataFrame, grain: Grain) -> None:
+    """Replace or insert the row of each date. The date is the partition, so no other is touched.
+
+    The grain is recorded beside the table, and a warning given if it has also held the other.
+    """
     table.replace(summaries)
+    table.folder.write_note(f"_grains/{grain}.json", {"grain": grain})
+    if len(table.folder.glob("_grains/*.json")) > 1:
+        log.warning("%s mixes grains, whose totals differ five-fold", table.folder.path)
 
 
 def _on_day(clock: str, day: date) -> Column:
@@ -117,6 +137,13 @@ def scan_silver_days(table: Table, dates: Collection[date]) -> DataFrame:
     return export.where(reduce(or_, (_on_day("event_timestamp", day) for day in dates)))
 
 
+def silver_bytes(table: Table, dates: Collection[date]) -> int:
+    """The size of the files that `scan_silver_days` opens."""
+    folders = table.day_folders()
+    names = [name for name, day in folders.items() if day in dates] if folders else [""]
+    return sum(map(table.folder.size, names))
+
+
 def scan_card(table: Table, card_id: str, dates: Collection[date]) -> DataFrame:
     """Read one card's Silver rows. Clustering lets Parquet skip nearly all of each day."""
     return scan_silver_days(table, dates).where(F.col("card_id") == card_id)

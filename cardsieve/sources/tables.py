@@ -9,15 +9,17 @@ from dataclasses import dataclass, field
 from datetime import MAXYEAR, MINYEAR, date
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsieve.operators.keyed import lookup_join, prefiltered
 from cardsieve.schemas import STRING, extend
-from cardsieve.session import task_count
+from cardsieve.session import cached, task_count
 from cardsieve.sources.files import Folder, NewFolder
 
 LOAD = "load"
+MAX_ROWS_PER_FILE = 5_000_000
 _COMPLETE = "complete.json"
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -39,6 +41,11 @@ class Layout:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The columns of a row and of its folders."""
+        return extend(self.schema, **{LOAD: STRING}) if self.loaded else self.schema
+
     @property
     def folder_levels(self) -> tuple[str, ...]:
         """The columns that name the table's folders, outermost first."""
@@ -83,18 +90,32 @@ class Table:
         pattern = "".join(f"{level}=*/" for level in self.layout.partition_by) + f"{LOAD}={load}"
         return {name: _folder_date(name) for name in self.folder.glob(pattern)}
 
+    def days_of(self, rows: DataFrame) -> set[date]:
+        """The stored days that some rows fall in."""
+        return set(map(_folder_date, self._folders_of(rows, self.layout.partition_by[:3])))
+
     def loads(self) -> list[str]:
         """The names of the loads that are complete."""
         receipts = self.folder.glob("_loads/*.json")
         return [name.removeprefix("_loads/").removesuffix(".json") for name in receipts]
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        return self._read_folders([""] if self.folder.exists() else [])
+    def has_load(self, load: str) -> bool:
+        """Whether the named load is complete."""
+        return self.folder.exists(f"_loads/{_checked(load)}.json")
+
+    def read(self, but_load: str | None = None) -> DataFrame:
+        """All rows, except those of `but_load`; none if nothing has been written yet."""
+        return self._read_folders([""] if self.folder.exists() else [], but_load)
+
+    def read_days(self, wanted: Callable[[date], bool], but_load: str | None = None) -> DataFrame:
+        """Like `read`, for the wanted days. The files of other days are not even listed."""
+        names = [name for name, day in self.day_folders().items() if wanted(day)]
+        return self._read_folders(names, but_load)
 
-    def read_days(self, wanted: Callable[[date], bool]) -> DataFrame:
-        """The rows of the wanted days. The files of other days are not even listed."""
-        return self._read_folders([name for name, day in self.day_folders().items() if wanted(day)])
+    def read_partition(self, value: object) -> DataFrame:
+        """The rows under one folder of the first level. No other folder is listed."""
+        name = f"{self.layout.partition_by[0]}={value}"
+        return self._read_folders([name] if self.folder.exists(name) else [])
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load added."""
@@ -106,14 +127,15 @@ class Table:
         A huge day is shared by many tasks and small days share one, so there are about as many
         files as tasks and folders together, and their key ranges do not overlap. Rows with equal
         keys are told apart by the task they come from, so that even they can span several files.
+        Adaptive execution decides how many tasks there are.
         """
-        keys = (*self.layout.partition_by, *self.layout.cluster_by)
+        levels = (level for level in self.layout.folder_levels if level in rows.columns)
+        keys = (*levels, *self.layout.cluster_by)
         if not keys:
             return rows
-        tasks = task_count(self.spark)
         if self.layout.small:
-            return rows.repartition(tasks, *self.layout.partition_by)
-        ranges = rows.repartitionByRange(tasks, *keys, F.spark_partition_id())
+            return rows.repartition(task_count(self.spark), *self.layout.partition_by)
+        ranges = rows.repartitionByRange(*keys, F.spark_partition_id())
         return ranges.sortWithinPartitions(*keys)
 
     def create(self, rows: DataFrame, shuffle: bool = True) -> None:
@@ -137,10 +159,35 @@ class Table:
 
         What an interrupted attempt at the load left behind is replaced.
         """
-        receipt = f"_loads/{_checked(load)}.json"
-        if not self.folder.exists(receipt):
+        if not self.has_load(load):
             self.replace(rows, load, shuffle)
-            self.folder.write_note(receipt, {LOAD: load})
+            self._acknowledge(load)
+
+    def merge_once(
+        self, changes: DataFrame, keys: Sequence[str], load: str, staging: str, near: Column
+    ) -> None:
+        """Like `append_once`, but a row whose `keys` another load holds replaces that one's row.
+
+        Such a row must lie in the same partition and satisfy `near`, which prunes the search. Only
+        the folders that hold one are rewritten, by way of `staging` as in `upsert`.
+        """
+        if self.has_load(load):
+            return
+        if not self.finish_replacing(staging):
+            levels = list(self.layout.folder_levels)
+            stored = self._scan(self._folders_of(changes, self.layout.partition_by))
+            likely = prefiltered(stored.where(near & (F.col(LOAD) != load)), changes, keys)
+            found = lookup_join(likely, changes.select(*keys), keys, "left_semi")
+            with cached(found.select(*keys, *levels)) as superseded:
+                if folders := self._folders_of(superseded, levels):
+                    homes = superseded.groupBy(*keys).agg(F.collect_set(LOAD).alias(LOAD))
+                    placed = lookup_join(changes, homes, keys, "left")
+                    placed = placed.withColumn(LOAD, F.explode_outer(LOAD)).fillna({LOAD: load})
+                    unchanged = lookup_join(self._scan(folders), homes, keys, "left_anti")
+                    self._replace_via(staging, unchanged.unionByName(placed))
+                else:
+                    self.replace(changes, load)
+        self._acknowledge(load)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], staging: str) -> None:
         """Replace or insert rows by `keys`, rewriting only the partitions that hold a change.
@@ -149,47 +196,70 @@ class Table:
         under `staging` before any old one is replaced. A retry that names the same folder takes
         them from there, so a crash in mid-replacement loses no row.
         """
-        attempts = Folder(self.spark, staging)
-        if complete := attempts.glob(f"attempt-*/{_COMPLETE}"):
-            self._replace_from(attempts / complete[0].replace(_COMPLETE, "rows"))
+        if self.finish_replacing(staging):
             return
-        (level,) = self.layout.partition_by
-        partitions = changes.select(F.col(level).cast("string")).distinct().collect()
-        touched = {f"{level}={row[level]}" for row in partitions}
-        stored = [name for name in self.folder.glob(f"{level}=*") if name in touched]
-        if not stored:
+        if stored := self._folders_of(changes, self.layout.partition_by):
+            unchanged = self._scan(stored).join(changes, list(keys), "left_anti")
+            self._replace_via(staging, unchanged.unionByName(changes))
+        else:
             self.replace(changes)
-            return
-        unchanged = self._read_folders(stored).join(changes, list(keys), "left_anti")
+
+    def finish_replacing(self, staging: str) -> bool:
+        """Carry out the replacement that lies complete under `staging`, if there is one."""
+        attempts = Folder(self.spark, staging)
+        complete = attempts.glob(f"attempt-*/{_COMPLETE}")
+        if complete:
+            path = attempts / complete[0].replace(_COMPLETE, "rows")
+            self.replace(self.spark.read.schema(self.layout.stored_schema).parquet(path))
+        return bool(complete)
+
+    def _replace_via(self, staging: str, rows: DataFrame) -> None:
+        attempts = Folder(self.spark, staging)
         own = NewFolder(self.spark, attempts / f"attempt-{len(attempts.glob('attempt-*'))}")
-        own.save(unchanged.unionByName(changes).write.format("parquet"), "rows")
-        own.write_note(_COMPLETE, {"partitions": sorted(touched)})
-        self._replace_from(own / "rows")
+        own.save(self._typed(rows).write.format("parquet"), "rows")
+        own.write_note(_COMPLETE, {"table": self.folder.path})
+        self.finish_replacing(staging)
         # The note goes first, so that a half-removed copy is never taken for a whole one.
         own.remove(_COMPLETE)
         own.remove()
 
-    def _replace_from(self, path: str) -> None:
-        self.replace(self.spark.read.schema(self.layout.schema).parquet(path))
+    def _acknowledge(self, load: str) -> None:
+        self.folder.write_note(f"_loads/{load}.json", {LOAD: load})
+
+    def _folders_of(self, rows: DataFrame, levels: Sequence[str]) -> list[str]:
+        """The existing folders, down to the given levels, that some rows fall in."""
+        parts = (F.concat(F.lit(f"{level}="), F.col(level).cast("string")) for level in levels)
+        names = rows.select(*levels).distinct().select(F.concat_ws("/", *parts)).collect()
+        return [name for (name,) in names if self.folder.exists(name)]
 
-    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """The rows in some folders, with the name of their load."""
         layout = self.layout
         if not names:
-            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in layout.schema)
+            fields = layout.stored_schema
+            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) {f.name}" for f in fields)
             return self.spark.range(0).limit(0).selectExpr(*nulls)
-        schema = extend(layout.schema, **{LOAD: STRING}) if layout.loaded else layout.schema
-        reader = self.spark.read.format(layout.file_format).schema(schema)
-        rows = self.folder.load(reader.options(**layout.options), names)
-        return rows.select(*layout.schema.names)
+        reader = self.spark.read.format(layout.file_format).schema(layout.stored_schema)
+        return self.folder.load(reader.options(**layout.options), names)
+
+    def _read_folders(self, names: Sequence[str], but_load: str | None = None) -> DataFrame:
+        rows = self._scan(names)
+        wanted = rows.where(F.col(LOAD) != but_load) if but_load else rows
+        return wanted.select(*self.layout.schema.names)
+
+    def _typed(self, rows: DataFrame, load: str = "") -> DataFrame:
+        """The stored columns. Rows that are not all of one `load` must each name their own."""
+        fields = self.layout.schema if load else self.layout.stored_schema
+        casts = (f"cast({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in fields)
+        return rows.selectExpr(*casts)
 
     def _writer(self, rows: DataFrame, load: str, shuffle: bool) -> DataFrameWriter:
         layout = self.layout
-        typed = (f"cast({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in layout.schema)
-        stored = rows.selectExpr(*typed)
+        stored = self._typed(rows, load)
         if shuffle:
             stored = self.cluster(stored)
-        if layout.loaded:
+        if layout.loaded and load:
             stored = stored.withColumn(LOAD, F.lit(_checked(load)))
         writer = stored.sortWithinPartitions(*layout.folder_levels, *layout.cluster_by).write
         writer = writer.format(layout.file_format).partitionBy(*layout.folder_levels)
-        return writer.options(**layout.options)
+        return writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **layout.options)

@@ -1,5 +1,7 @@
 """Cases for analysts, each appended once when the watermark shows that it is complete."""
 
+import logging
+from abc import abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,18 +23,27 @@ from cardsieve.operators.scoring import score
 from cardsieve.operators.shaping import named
 from cardsieve.rules import VELOCITY
 from cardsieve.sources.tables import Layout, Table
-from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS, bound_lateness, without_copies
+from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS, bound_lateness
 from cardsieve.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 REVIEW_DEADLINE_SECONDS = WEEK
+# The schema and clock of each kind of input.
+INPUTS = {"transactions": (S.TRANSACTION, "publish_time"), "reviews": (S.REVIEW, "reviewed_at")}
 
 
 class CaseJob(StreamJob):
-    """A job that appends rows with the `schema` to a table partitioned by the month of `clock`."""
+    """A job that appends rows with the `schema` to a table partitioned by the month of `clock`.
+
+    A case that is out cannot be reopened. Rows that come more than `lateness_seconds` out of order
+    are therefore kept whole in a table of `late` rows, one for each of the job's `inputs`.
+    """
 
     emits_on_watermark = True
     schema: T.StructType
     clock: str
+    inputs = ("transactions",)
 
     def __init__(
         self, spark: SparkSession, location: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
@@ -40,11 +51,35 @@ class CaseJob(StreamJob):
         super().__init__(spark, f"{location}/checkpoint")
         layout = Layout(S.extend(self.schema, month=S.DATE), ("month",), ("card_id",))
         self.table = Table(spark, f"{location}/table", layout)
+        self.late = {
+            name: Table(spark, f"{location}/late_{name}", Layout(INPUTS[name][0]))
+            for name in self.inputs
+        }
         self.lateness_seconds = lateness_seconds
 
+    @abstractmethod
+    def cases(self, *streams: DataFrame) -> DataFrame:
+        """The stream of completed cases."""
+
+    def plan(self, *streams: DataFrame) -> DataFrame:
+        rows = self.cases(*streams)
+        for name, stream in zip(self.inputs, streams, strict=True):
+            whole = stream.select(F.struct("*").alias(name))
+            rows = rows.unionByName(whole, allowMissingColumns=True)
+        return rows
+
     def store(self, rows: DataFrame, batch_id: int) -> None:
+        load = self.load_name(batch_id)
         dated = rows.withColumn("month", F.trunc(utc_date(self.clock), "month"))
-        self.table.append_once(dated, self.load_name(batch_id), shuffle=False)
+        self.table.append_once(dated.where(F.isnotnull(self.clock)), load, shuffle=False)
+        # Spark judges rows by the watermark of the batch before.
+        limit = self.watermark(max(batch_id - 1, 0))
+        for name, table in self.late.items():
+            late = rows.select(f"{name}.*").where(F.col(INPUTS[name][1]) <= limit)
+            if count := late.count():
+                log.warning("batch %d: %d late rows went to %s", batch_id, count, table.folder.path)
+                absent = set(table.layout.schema.names) - set(late.columns)
+                table.append_once(late.withColumns(dict.fromkeys(absent, F.lit(None))), load)
 
     def read(self) -> DataFrame:
         """The cases completed so far."""
@@ -67,7 +102,7 @@ class CardSessions(CaseJob):
         flagged=S.BIGINT,
     )
 
-    def plan(self, transactions: DataFrame) -> DataFrame:
+    def cases(self, transactions: DataFrame) -> DataFrame:
         gap = VELOCITY.window_seconds
         totals = named(
             tx_count=F.count("*"), total_amount=exact_sum(), flagged=F.count_if("is_flagged")
@@ -77,7 +112,8 @@ class CardSessions(CaseJob):
             "session_end": shifted("session_window.end", -gap),
         }
         return (
-            score(without_copies(transactions, self.lateness_seconds))
+            score(bound_lateness(transactions, "publish_time", self.lateness_seconds))
+            .dropDuplicates(["message_id", "publish_time"])
             .groupBy("card_id", F.session_window("publish_time", f"{gap} seconds"))
             .agg(*totals)
             .where(F.col("tx_count") > VELOCITY.threshold)
@@ -94,6 +130,7 @@ class ReviewMatcher(CaseJob):
     """
 
     clock = "publish_time"
+    inputs = ("transactions", "reviews")
     schema = S.record(
         message_id=S.STRING,
         review_id=S.BIGINT,
@@ -119,7 +156,7 @@ class ReviewMatcher(CaseJob):
         tx_id = F.col("tx_id")
         return first_match(((tx_id == hot, count) for hot, count in self._salts.items()), 1)
 
-    def plan(self, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    def cases(self, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
         flagged = (
             score(bound_lateness(transactions, "publish_time", self.lateness_seconds))
             .where("is_flagged")

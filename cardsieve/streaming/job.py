@@ -1,12 +1,12 @@
 """What all streaming jobs share: a checkpoint, their settings, and batches stored once each."""
 
-import logging
+import json
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cardsieve.session import (
     PARQUET_TIMES,
@@ -17,19 +17,14 @@ from cardsieve.session import (
 )
 from cardsieve.sources.files import Folder
 
-log = logging.getLogger(__name__)
-
-REPORT_SECONDS = 60
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = f"{_STREAMING}.state.RocksDBStateStoreProvider"
-STATE_IN_MEMORY = f"{_STREAMING}.state.HDFSBackedStateStoreProvider"
-
 _DEFAULT_SETTINGS = {
     **PARQUET_TIMES,
-    STATE_STORE: STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Or every partition of state would reserve some 70 MB of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # A hot card's rows are merged into a few sessions per task before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -42,12 +37,6 @@ _MOUNTED_DISK_SETTINGS = {
 }
 
 
-def _warn_of_dropped_rows(batch: StreamingQueryProgress) -> None:
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-    if dropped:
-        log.warning("batch %d: %d rows came too late and were dropped", batch.batchId, dropped)
-
-
 class StreamJob(ABC):
     """A streaming plan together with the way its batches are stored.
 
@@ -74,9 +63,17 @@ class StreamJob(ABC):
     def store(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch of the plan, which is cached."""
 
+    def settle(self) -> None:
+        """Do what the job has put off, once it has caught up and been stopped."""
+
     def finish(self) -> None:
         """Close whatever the job still holds open, once it has caught up and been stopped."""
 
+    def watermark(self, batch_id: int) -> Column:
+        """The watermark with which a batch began, as Spark recorded it for any retry."""
+        _, settings, *_ = self.checkpoint.read_bytes(f"stream/offsets/{batch_id}").splitlines()
+        return F.timestamp_millis(F.lit(json.loads(settings)["batchWatermarkMs"]))
+
     def load_name(self, step: int | str) -> str:
         """The name of a batch's load. Batch numbers start again with each new checkpoint."""
         return f"stream-{self._id}-{step}"
@@ -101,22 +98,17 @@ class StreamJob(ABC):
             return writer.foreachBatch(self._store_batch).start()
 
     def run(self, *streams: DataFrame, **trigger: bool | str) -> None:
-        """Run the job until it ends, and warn of any rows that came behind a watermark."""
+        """Run the job until it ends."""
         query = self.start(*streams, **trigger)
-        ended, reported_until = False, ""
         try:
-            while not ended:
-                ended = query.awaitTermination(REPORT_SECONDS)
-                for batch in query.recentProgress:
-                    if batch.timestamp > reported_until:
-                        _warn_of_dropped_rows(batch)
-                        reported_until = batch.timestamp
+            query.awaitTermination()
         finally:
             query.stop()
 
     def catch_up(self, *streams: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
+        """Process all that has arrived since the last run, then stop and settle."""
         self.run(*streams, availableNow=True)
+        self.settle()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:

@@ -1,6 +1,8 @@
-"""Running totals: Spark keeps the aggregates in state, and each batch upserts those it changed."""
+"""Running totals, of which each batch stores only those that it changed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -9,14 +11,16 @@ from cardsieve.functions.money import exact_sum
 from cardsieve.functions.times import HOUR, floor_time, utc_date
 from cardsieve.operators.dead_letters import BATCH_SECONDS
 from cardsieve.operators.geofences import assign_configured_zone
+from cardsieve.operators.keyed import first_per_key, sized_join
 from cardsieve.operators.scoring import risk_score, score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.summary import daily_summary
 from cardsieve.operators.validation import check_syntax, standard_checks, validate
 from cardsieve.sources.lake import upsert_gold
 from cardsieve.sources.tables import Layout, Table
-from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS, without_copies
+from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS
 from cardsieve.streaming.job import StreamJob
+from cardsieve.streaming.novelty import SeenMessages
 
 
 class GoldRefresher(StreamJob):
@@ -36,45 +40,16 @@ class GoldRefresher(StreamJob):
         return daily_summary(silver_rows, "window")
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        upsert_gold(self.table, rows)
-
-
-class TotalsJob(StreamJob):
-    """A job that keeps a table with the `schema` and one row per `keys`, split into parts."""
-
-    output_mode = "update"
-    schema: T.StructType
-    keys: tuple[str, ...]
-    small = True
-
-    def __init__(self, spark: SparkSession, location: str, part: Column) -> None:
-        super().__init__(spark, f"{location}/checkpoint")
-        stored = S.extend(self.schema, part=S.INT)
-        layout = Layout(stored, ("part",), self.keys, loaded=False, small=self.small)
-        self.table = Table(spark, f"{location}/table", layout)
-        self._part = part.cast("int")
-
-    def store(self, rows: DataFrame, batch_id: int) -> None:
-        changes = rows.withColumn("part", self._part)
-        self.table.upsert(changes, self.keys, self.staging_folder(batch_id))
-
-    def read(self) -> DataFrame:
-        """The totals so far."""
-        return self.table.read().drop("part")
+        upsert_gold(self.table, rows, "window")
 
 
-def _year_and_month(clock: str) -> Column:
-    day = utc_date(clock)
-    return F.year(day) * 100 + F.month(day)
-
-
-class RejectRate(TotalsJob):
+class RejectRate(StreamJob):
     """The share of rejected deliveries and their main cause, per five minutes of publish time.
 
     The causes are a fixed list, so one counter each makes this a single aggregation.
     """
 
-    keys = ("window_start",)
+    output_mode = "update"
     schema = S.record(
         window_start=S.TIMESTAMP,
         deliveries=S.BIGINT,
@@ -85,7 +60,10 @@ class RejectRate(TotalsJob):
     )
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, part=_year_and_month("window_start"))
+        super().__init__(spark, f"{location}/checkpoint")
+        stored = S.extend(self.schema, month=S.DATE)
+        layout = Layout(stored, ("month",), ("window_start",), loaded=False, small=True)
+        self.table = Table(spark, f"{location}/table", layout)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         checks = standard_checks()
@@ -111,15 +89,75 @@ class RejectRate(TotalsJob):
             }
         ).drop("causes")
 
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        changes = rows.withColumn("month", F.trunc(utc_date("window_start"), "month"))
+        self.table.upsert(changes, ["window_start"], self.staging_folder(batch_id))
+
+    def read(self) -> DataFrame:
+        """The rates so far."""
+        return self.table.read().drop("month")
+
 
-class CardState(TotalsJob):
-    """Each card's running totals and the place of its latest event.
+class TransactionTotals(StreamJob):
+    """Totals with the `schema` per `keys`, in which each message counts once, however late.
 
-    The table is split into `buckets` by a hash of the card; their number must never change.
+    A batch appends a new version of just the totals that it changes. Every `generation_batches`,
+    one instead starts a new generation with all totals, after which no older one is read again.
     """
 
+    schema: T.StructType
+    keys: tuple[str, ...]
+    generation_batches = 60
+
+    def __init__(
+        self, spark: SparkSession, location: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
+    ) -> None:
+        super().__init__(spark, f"{location}/checkpoint")
+        stored = S.extend(self.schema, version=S.BIGINT, generation=S.BIGINT)
+        self.table = Table(spark, f"{location}/table", Layout(stored, ("generation",), self.keys))
+        self._seen = SeenMessages.of_transactions(self, lateness_seconds)
+
+    @abstractmethod
+    def contributions(self, transactions: DataFrame) -> DataFrame:
+        """Give each transaction the columns of `schema`, as if it were its key's only one."""
+
+    @abstractmethod
+    def combine(self, totals: DataFrame) -> DataFrame:
+        """Reduce rows of `schema` to one per key."""
+
+    def plan(self, transactions: DataFrame) -> DataFrame:
+        columns = ("message_id", "publish_time", *self.schema.names)
+        rows = self.contributions(transactions).select(*columns)
+        return self._seen.with_sightings(rows, transactions)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        generation, position = divmod(batch_id, self.generation_batches)
+        with self._seen.new_in(rows, batch_id) as new:
+            versions = self._versions(batch_id - 1)
+            if position:
+                changed = new.select(*self.keys).distinct()
+                versions = sized_join(versions, changed, self.keys, "left_semi", new.count())
+            totals = self.combine(self._latest(versions).union(new.select(*self.schema.names)))
+            stamps = {"version": F.lit(batch_id), "generation": F.lit(generation)}
+            self.table.append_once(totals.withColumns(stamps), self.load_name(batch_id), False)
+
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        batches = (int(load.rpartition("-")[2]) for load in self.table.loads())
+        return self._latest(self._versions(max(batches, default=-1)))
+
+    def _versions(self, last_batch: int) -> DataFrame:
+        current = self.table.read_partition(last_batch // self.generation_batches)
+        return current.where(F.col("version") <= last_batch)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.keys, [-F.col("version")]).select(*self.schema.names)
+
+
+class CardState(TransactionTotals):
+    """Each card's running totals and the place of its latest event."""
+
     keys = ("card_id",)
-    small = False
     schema = S.record(
         card_id=S.STRING,
         transactions=S.BIGINT,
@@ -133,40 +171,34 @@ class CardState(TotalsJob):
         last_risk_zone=S.STRING,
     )
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-        buckets: int = 16,
-    ) -> None:
-        super().__init__(spark, location, part=F.pmod(F.xxhash64("card_id"), buckets))
-        self._lateness_seconds = lateness_seconds
-
-    def plan(self, transactions: DataFrame) -> DataFrame:
-        latest = named(
-            last_event=F.col("event_timestamp"),
-            last_message_id=F.col("message_id"),
-            last_lat=F.col("lat"),
-            last_lon=F.col("lon"),
-            last_risk_zone=F.col("risk_zone"),
+    def contributions(self, transactions: DataFrame) -> DataFrame:
+        return score(transactions).withColumns(
+            {
+                "transactions": F.lit(1),
+                "flagged": F.col("is_flagged").cast("int"),
+                "total_amount": F.col("amount"),
+                "max_risk_score": F.col("risk_score"),
+                "last_event": F.col("event_timestamp"),
+                **{f"last_{name}": F.col(name) for name in ("message_id", "lat", "lon", "risk_zone")},
+            }
         )
-        totals = named(
-            transactions=F.count("*"),
-            flagged=F.count_if("is_flagged"),
-            total_amount=exact_sum(),
-            max_risk_score=F.max("risk_score"),
-            latest=F.max(F.struct(*latest)),
+
+    def combine(self, totals: DataFrame) -> DataFrame:
+        last = F.struct("last_event", "last_message_id", "last_lat", "last_lon", "last_risk_zone")
+        combined = named(
+            transactions=F.sum("transactions"),
+            flagged=F.sum("flagged"),
+            total_amount=exact_sum("total_amount"),
+            max_risk_score=F.max("max_risk_score"),
+            last=F.max(last),
         )
-        scored = score(without_copies(transactions, self._lateness_seconds))
-        return scored.groupBy("card_id").agg(*totals).select("*", "latest.*").drop("latest")
+        return totals.groupBy("card_id").agg(*combined).select("*", "last.*").drop("last")
 
 
-class ZoneExposure(TotalsJob):
+class ZoneExposure(TransactionTotals):
     """Money and scores per event hour, configured zone and currency.
 
-    The watermark runs on publish time and only forgets message ids. Hours are few and stay open,
-    so a late event revises its own hour and one dated ahead pushes nothing out.
+    Hours stay open, so a late event revises its own hour and one dated ahead pushes nothing out.
     """
 
     keys = ("hour_start", "risk_zone", "currency")
@@ -176,24 +208,33 @@ class ZoneExposure(TotalsJob):
         currency=S.STRING,
         transactions=S.BIGINT,
         total_amount=S.EXACT_TOTAL,
-        avg_risk_score=S.DOUBLE,
+        score_sum=S.BIGINT,
     )
 
     def __init__(
         self, boxes: DataFrame, location: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
     ) -> None:
-        super().__init__(boxes.sparkSession, location, part=_year_and_month("hour_start"))
+        super().__init__(boxes.sparkSession, location, lateness_seconds)
         self._boxes = boxes
-        self._lateness_seconds = lateness_seconds
 
-    def plan(self, transactions: DataFrame) -> DataFrame:
-        once = without_copies(transactions, self._lateness_seconds)
-        totals = named(
-            transactions=F.count("*"), total_amount=exact_sum(), avg_risk_score=F.avg("risk_score")
+    def contributions(self, transactions: DataFrame) -> DataFrame:
+        return risk_score(assign_configured_zone(transactions, self._boxes)).withColumns(
+            {
+                "hour_start": floor_time("event_timestamp", HOUR),
+                "transactions": F.lit(1),
+                "total_amount": F.col("amount"),
+                "score_sum": F.col("risk_score"),
+            }
         )
-        return (
-            risk_score(assign_configured_zone(once, self._boxes))
-            .withColumn("hour_start", floor_time("event_timestamp", HOUR))
-            .groupBy(*self.keys)
-            .agg(*totals)
+
+    def combine(self, totals: DataFrame) -> DataFrame:
+        combined = named(
+            transactions=F.sum("transactions"),
+            total_amount=exact_sum("total_amount"),
+            score_sum=F.sum("score_sum"),
         )
+        return totals.groupBy(*self.keys).agg(*combined)
+
+    def read(self) -> DataFrame:
+        mean = F.col("score_sum") / F.col("transactions")
+        return super().read().withColumn("avg_risk_score", mean).drop("score_sum")

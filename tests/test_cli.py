@@ -3,9 +3,11 @@
 import pytest
 
 from cardsieve.cli import main
+from cardsieve.schemas import BROKER_RECORD
+from cardsieve.sources.bus import kafka_options, stream_messages
 from cardsieve.sources.datasets import dataset_path
 from cardsieve.sources.lake import Lake
-from tests.builders import values
+from tests.builders import NOON, frame, payload, values
 
 
 @pytest.fixture
@@ -39,6 +41,27 @@ def test_generated_traffic_reaches_gold(spark, tmp_path, run):
     assert values(rebuilt) == values(lake.silver.read(), *rebuilt.columns)
 
 
+def test_the_main_job_reads_a_brokers_records(spark, tmp_path, run):
+    record = {"topic": "t", "partition": 3, "offset": 7, "value": payload(), "timestamp": NOON}
+    log = frame(spark, BROKER_RECORD, [record, record, record | {"offset": 8, "value": None}])
+    log.write.parquet(str(tmp_path / "log"))
+    places = {"location": tmp_path, "dead_letters": tmp_path / "dead_letters"}
+    run("ingest", "--finish", source=tmp_path / "log", source_kind="records", **places)
+    lake = Lake(spark, tmp_path)
+    assert lake.bronze.read().count() == 3
+    assert values(lake.silver.read(), "message_id") == [("t/3/7",)] * 5
+    assert values(lake.dead_letters.read(), "message_id", "error_code") == [("t/3/8", "bad_json")]
+
+
+def test_a_source_must_be_of_a_known_kind_and_form(spark):
+    options = kafka_options("a:9092,b:9092/payments", 10)
+    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "payments")
+    with pytest.raises(ValueError, match="host:port/topic"):
+        stream_messages(spark, "payments", "kafka")
+    with pytest.raises(ValueError, match="kind of source"):
+        stream_messages(spark, "bus", "pigeon")
+
+
 def test_dead_letters_can_be_analysed_and_redriven(spark, tmp_path, awkward_dir, run):
     location, bus = tmp_path / "lake", tmp_path / "bus"
     run("load-messages", source=f"{awkward_dir}/bus_messages.parquet", location=location, load="a")

@@ -23,6 +23,7 @@ from tests.builders import (
     frame,
     message,
     payload,
+    plan_of,
     records,
     silver_row,
     transaction,
@@ -40,17 +41,52 @@ def lake(spark, tmp_path):
 
 def test_loading_messages_again_changes_no_table(spark, lake):
     deliveries = [message(1), message(2, 30), message(3, message_id="m1"), message(4, data=b"?")]
-    tables = (lake.bronze, lake.dead_letters, lake.silver, lake.gold)
+    tables = (lake.bronze, lake.dead_letters, lake.silver, lake.gold, lake.load_log)
     contents = []
     for _ in range(2):
         loading.load_messages(lake, frame(spark, schemas.MESSAGE, deliveries), "june")
         contents.append([values(table.read()) for table in tables])
     assert contents[0] == contents[1]
-    assert [len(rows) for rows in contents[0]] == [4, 1, 10, 1]
+    assert [len(rows) for rows in contents[0]] == [4, 1, 10, 1, 1]
     traced = lake.bronze.read().join(lake.silver.read(), "ingestion_id", "left_semi")
     assert values(traced, "delivery_id") == [(1,), (2,)]
 
 
+def test_a_second_load_skips_redeliveries_and_recounts_even_after_a_crash(spark, lake, monkeypatch):
+    first = [message(1), message(2, data=b"?")]
+    loading.load_messages(lake, frame(spark, schemas.MESSAGE, first), "a")
+    next_day = message(5, 60, data=payload(timestamp=str(TOMORROW)))
+    second = [message(3, message_id="m1"), message(4, message_id="m2"), next_day]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lake.load_log, "append_once", lambda *_: 1 / 0)
+        loading.load_messages(lake, frame(spark, schemas.MESSAGE, second), "b")
+    loading.load_messages(lake, frame(spark, schemas.MESSAGE, second), "b")
+
+    expected = [(name, count) for name in ("m1", "m5") for count in (1, 2, 2, 2, 2)]
+    assert values(lake.silver.read(), "message_id", "window_tx_count") == expected
+    assert [row[:6] for row in values(lake.load_log.read())] == [
+        ("a", TODAY, 5, 0, "inserted", 1),
+        ("b", TODAY, 0, 4, "updated", 1),
+        ("b", TOMORROW, 5, 0, "inserted", 1),
+    ]
+
+
+def test_mixing_grains_in_one_gold_table_is_warned_of(spark, lake, caplog):
+    layers.write_silver(lake.silver, frame(spark, schemas.SILVER_ROW, [silver_row(1)]), "test")
+    gold.refresh_gold(lake.silver, lake.gold, [TODAY])
+    assert "mixes grains" not in caplog.text
+    gold.backfill_gold(lake.silver.read(), lake.gold)
+    assert "mixes grains" in caplog.text
+
+
+def test_a_merge_reads_only_the_hours_of_its_rows_from_silver(spark, lake):
+    rows = frame(spark, schemas.SILVER_ROW, [silver_row(1), silver_row(2, HOUR)])
+    layers.write_silver(lake.silver, rows, "test")
+    matches = maintenance.possible_matches(lake.silver, rows.where("message_id = 'm2'"))
+    assert values(matches, "message_id") == [("m2",)]
+    assert "GreaterThanOrEqual(window_start" in plan_of(matches)
+
+
 def test_loading_history_again_adds_no_rows(spark, lake):
     rows = frame(spark, schemas.TRANSACTION, [transaction(1), transaction(1)])
     for _ in range(2):
@@ -58,7 +94,7 @@ def test_loading_history_again_adds_no_rows(spark, lake):
     assert lake.silver.read().count() == 5
 
 
-def test_refresh_inserts_replaces_and_skips_empty_days(spark, lake):
+def test_refresh_inserts_replaces_and_skips_empty_days(spark, lake, tmp_path):
     def store(load, *rows):
         layers.write_silver(lake.silver, frame(spark, schemas.SILVER_ROW, rows), load)
 
@@ -66,12 +102,13 @@ def test_refresh_inserts_replaces_and_skips_empty_days(spark, lake):
         return values(lake.gold.read(), "summary_date", "total_transactions")
 
     store("first", silver_row(1), silver_row(2, DAY))
-    assert gold.refresh_gold(lake.silver, lake.gold, [TODAY, TOMORROW]) == 2
+    assert gold.refresh_gold(lake.silver, lake.gold, [TODAY, TOMORROW]).rows_affected == 2
     store("second", silver_row(3), silver_row(4, DAY))
+    size = sum(file.stat().st_size for file in tmp_path.glob(f"lake/silver/*{TODAY}/*/*.parquet"))
     for _ in range(2):
-        assert gold.refresh_gold(lake.silver, lake.gold, [TODAY]) == 1
+        assert gold.refresh_gold(lake.silver, lake.gold, [TODAY]) == (1, size)
         assert totals() == [(TODAY, 2), (TOMORROW, 1)]
-    assert gold.refresh_gold(lake.silver, lake.gold) == 0
+    assert gold.refresh_gold(lake.silver, lake.gold) == (0, 0)
     assert totals() == [(TODAY, 2), (TOMORROW, 1)]
 
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.functions.times import DAY, HOUR, WEEK, epoch_micros
-from cardsieve.operators.silver import latest_versions
 from cardsieve.plans.working import stored_silver, working_gold
 from cardsieve.schemas import MESSAGE, REVIEW, TRANSACTION
 from cardsieve.sources.bus import publish_messages, read_folder, read_messages
@@ -12,14 +11,7 @@ from cardsieve.sources.datasets import load
 from cardsieve.sources.lake import Lake
 from cardsieve.streaming.cases import CardSessions, ReviewMatcher
 from cardsieve.streaming.ingest import Deduplicator, Ingest
-from cardsieve.streaming.replay import (
-    Feed,
-    arrival_limits,
-    daily_cuts,
-    even_cuts,
-    open_feeds,
-    replay,
-)
+from cardsieve.streaming.replay import Feed, daily_cuts, even_cuts, open_feeds, replay
 from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, ZoneExposure
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
 from tests.builders import OTHER_CARD, TX_ID, at, frame, message, payload, transaction, values
@@ -61,13 +53,38 @@ def in_three_batches(spark, awkward_dir):
 
 
 @pytest.fixture
-def limits(spark, awkward_dir):
-    return arrival_limits(load(spark, awkward_dir, "bus_messages"))
+def ingest(spark, tmp_path):
+    """Run the main job on some more deliveries, and return each Silver row's message and count."""
+    lake, bus = Lake(spark, tmp_path / "lake"), str(tmp_path / "bus")
+
+    def deliver(*deliveries, finish=False):
+        publish_messages(frame(spark, MESSAGE, deliveries), bus)
+        job = Ingest(lake, tmp_path / "checkpoint")
+        job.catch_up(read_messages(spark, bus, streaming=True))
+        if finish:
+            job.finish()
+        return values(lake.silver.read(), "message_id", "window_tx_count")
+
+    return deliver
+
 
+def send_transactions(job, folder, *batches):
+    for rows in batches:
+        frame(job.spark, TRANSACTION, rows).write.mode("append").parquet(str(folder))
+        job.catch_up(read_folder(job.spark, str(folder), TRANSACTION, streaming=True))
 
-def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three_batches, limits):
+
+def alone(*names):
+    return [(name, 1) for name in names for _ in range(5)]
+
+
+def a_minute_apart(*names):
+    return [(name, count) for name in names for count in (1, 2, 2, 2, 2)]
+
+
+def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three_batches):
     lake = Lake(spark, tmp_path / "lake")
-    job = Ingest(lake, tmp_path / "checkpoint", **limits)
+    job = Ingest(lake, tmp_path / "checkpoint")
     streams = replay_with_a_crash(job, in_three_batches("bus_messages", "received_at"))
     assert_matches_statement(stored_silver(lake), "stream_ingest_layers", awkward_dir)
     assert_matches_statement(lake.dead_letters.read(), "route_dead_letters", awkward_dir)
@@ -75,28 +92,42 @@ def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three
     assert values(lake.bronze.read(), "delivery_id") == deliveries
 
     files = set(tmp_path.glob("lake/**/*"))
-    resumed = Ingest(lake, tmp_path / "checkpoint", **limits)
+    resumed = Ingest(lake, tmp_path / "checkpoint")
     resumed.catch_up(*streams)
     resumed.finish()
     assert set(tmp_path.glob("lake/**/*")) == files
 
 
-def test_a_late_payment_supersedes_the_rows_of_its_closed_windows_once(spark, tmp_path):
-    lake, bus = Lake(spark, tmp_path / "lake"), str(tmp_path / "bus")
-    job = Ingest(lake, tmp_path / "checkpoint")
+def test_daily_batches_give_the_silver_of_one_batch(spark, tmp_path, awkward_dir):
+    lake, messages = Lake(spark, tmp_path / "lake"), load(spark, awkward_dir, "bus_messages")
+    feed = Feed(messages, "received_at", daily_cuts(messages, "received_at"))
+    replay(Ingest(lake, tmp_path / "checkpoint"), feed)
+    assert_matches_statement(stored_silver(lake), "stream_ingest_layers", awkward_dir)
 
-    def deliver(*deliveries):
-        publish_messages(frame(spark, MESSAGE, deliveries), bus)
-        job.catch_up(read_messages(spark, bus, streaming=True))
-        return values(latest_versions(lake.silver.read()), "message_id", "window_tx_count")
 
+def test_a_late_payment_replaces_the_rows_of_its_closed_windows_and_no_others(tmp_path, ingest):
+    other_day = message(0, -HOUR, data=payload(timestamp="2025-06-01"))
     ahead = message(2, WEEK, received_at=at(360), data=payload(card_id=OTHER_CARD))
-    assert deliver(message(1), ahead) == [("m1", 1)] * 5
-    assert deliver(message(3, 60, received_at=at(370))) == [("m1", 1)] * 5
-    next_day = deliver(message(4, DAY))
-    assert next_day == [(name, count) for name in ("m1", "m3") for count in (1, 2, 2, 2, 2)]
-    job.finish()
-    assert lake.silver.read().count() == 4 * 5 + 4
+    assert ingest(other_day, message(1), ahead) == alone("m0", "m1")
+    untouched = set(tmp_path.glob("lake/silver/event_date=2025-06-01/**/*"))
+    late = message(3, 60, received_at=at(370))
+    assert ingest(late, message(4, 420)) == alone("m0") + a_minute_apart("m1", "m3")
+    assert set(tmp_path.glob("lake/silver/event_date=2025-06-01/**/*")) == untouched
+
+
+def test_a_new_message_far_out_of_order_reaches_silver_once(ingest):
+    ingest(message(1, 4 * DAY))
+    ingest(message(2, 4 * DAY + HOUR))
+    assert ingest(message(3)) == alone("m1", "m3")
+    again = (message(n, message_id="m3", received_at=at(t)) for n, t in [(4, 9), (5, 5 * DAY)])
+    assert ingest(*again, finish=True) == alone("m1", "m2", "m3")
+
+
+def test_a_finished_job_resumes_even_after_a_message_dated_ahead(ingest):
+    ahead = message(2, 365 * DAY, received_at=at(0))
+    assert ingest(message(1), ahead, finish=True) == alone("m1", "m2")
+    resumed = ingest(message(3, 60), message(4, HOUR), message(5, DAY))
+    assert resumed == sorted(a_minute_apart("m1", "m3") + alone("m2", "m4"))
 
 
 def test_alerts_are_whole_even_when_windows_do_not_wait(
@@ -112,6 +143,8 @@ def test_closed_counts_survive_a_crash(spark, tmp_path, awkward_dir):
     job = BoundedVelocity(spark, tmp_path)
     replay_with_a_crash(job, Feed(messages, "received_at", daily_cuts(messages, "received_at")))
     assert_matches_statement(job.read(), "stream_bound_lateness", awkward_dir)
+    day = at(0).date()
+    assert values(job.read(day, day)) == [row for row in values(job.read()) if row[1].date() == day]
 
 
 @pytest.mark.parametrize(
@@ -176,14 +209,31 @@ def test_a_session_spans_batches_and_ends_only_after_more_than_five_minutes(spar
     assert values(job.read(), "session_start", "session_end", "tx_count") == [(at(0), at(1_500), 6)]
 
 
-def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
-    job, source = CardState(spark, tmp_path / "cards"), str(tmp_path / "source")
-    for number, seconds in enumerate([HOUR, HOUR, 0]):
-        rows = frame(spark, TRANSACTION, [transaction(number, seconds)])
-        rows.write.mode("append").parquet(source)
-        job.catch_up(read_folder(spark, source, TRANSACTION, streaming=True))
-    assert values(job.read(), "transactions") == [(2,)]
-    assert caplog.messages == ["batch 2: 1 rows came too late and were dropped"]
+@pytest.mark.parametrize("kind", [CardState, ZoneExposure])
+def test_a_transaction_an_hour_late_counts_once(spark, tmp_path, awkward_dir, kind):
+    job = kind(spark if kind is CardState else load(spark, awkward_dir, "zone_boxes"), tmp_path)
+    first, late = transaction(0, HOUR), transaction(2)
+    batches = [first], [transaction(1, 2 * HOUR)], [late], [late, first]
+    send_transactions(job, tmp_path / "source", *batches)
+    assert sum(count for (count,) in values(job.read(), "transactions")) == 3
+
+
+def test_a_batch_writes_only_its_cards_until_a_new_generation_starts(spark, tmp_path):
+    job = CardState(spark, tmp_path)
+    job.generation_batches = 2
+    first = [transaction(0), transaction(1, card_id=OTHER_CARD)]
+    send_transactions(job, tmp_path / "source", first, [transaction(2)], [transaction(3)])
+    written = [values(job.table.read().where(f"version = {n}"), "transactions") for n in (1, 2)]
+    assert written == [[(2,)], [(1,), (3,)]]
+    assert all("generation=1" in file for file in job.read().inputFiles())
+
+
+def test_rows_too_late_for_their_session_are_kept_aside(spark, tmp_path):
+    job, run = CardSessions(spark, tmp_path), [transaction(n, HOUR) for n in range(6)]
+    stragglers = [transaction(6), transaction(7, HOUR - 60), transaction(8, HOUR - 59.999)]
+    send_transactions(job, tmp_path / "source", run, [*stragglers, transaction(9, DAY)])
+    assert values(job.read(), "tx_count") == [(7,)]
+    assert values(job.late["transactions"].read(), "message_id") == [("m6",), ("m7",)]
 
 
 def test_an_id_is_remembered_for_the_retention_and_then_forgotten(spark, tmp_path):

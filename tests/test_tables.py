@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.times import DAY
+from cardsieve.operators.pruning import merged
+from cardsieve.reports.cards import card_history
+from cardsieve.session import defaults_applied
+from cardsieve.sources.datasets import load
 from cardsieve.sources.files import NewFolder
 from cardsieve.sources.lake import SILVER, Lake, scan_card, scan_silver_days, write_silver
 from cardsieve.sources.tables import Layout, Table
@@ -54,13 +58,48 @@ def test_an_upsert_that_crashed_while_replacing_loses_no_row(spark, tmp_path, mo
     assert list(tmp_path.glob("table/part=2/*")) == untouched
 
 
+def test_a_merge_rewrites_only_the_loads_that_hold_a_key_even_after_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    table = Table(spark, tmp_path / "table", Layout(ENTRY, ("part",), ("key",)))
+    table.append_once(entries(spark, (1, 1, "old"), (1, 2, "kept")), "one")
+    table.append_once(entries(spark, (1, 3, "elsewhere")), "two")
+    untouched = list(tmp_path.glob("table/part=1/load=two/*"))
+    merge = entries(spark, (1, 1, "new"), (1, 4, "added")), ["key"], "three", tmp_path / "staging"
+
+    def crash(rows):
+        Table.replace(table, rows.where("key = 1"))
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(table, "replace", crash)
+        table.merge_once(*merge, near=F.lit(True))
+    table.merge_once(*merge, near=F.lit(True))
+    assert [row[2] for row in values(table.read())] == ["new", "kept", "elsewhere", "added"]
+    assert list(tmp_path.glob("table/part=1/load=two/*")) == untouched
+
+
+def test_no_file_holds_more_than_the_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.tables.MAX_ROWS_PER_FILE", 4)
+    table = Table(spark, tmp_path / "table", Layout(ENTRY, ("part",), ("key",)))
+    table.create(entries(spark, *((1, key, "") for key in range(10))))
+    assert sorted(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet")) == [2, 4, 4]
+
+
+def test_spans_are_merged_across_their_narrowest_gaps():
+    spans = [(20, 20), (1, 4), (2, 3), (5, 5), (8, 9), (40, 41)]
+    assert merged(spans) == [(1, 5), (8, 9), (20, 20), (40, 41)]
+    assert merged(spans, limit=2) == [(1, 20), (40, 41)]
+
+
 @pytest.fixture(scope="module")
 def silver_folder(spark, tmp_path_factory):
     """Silver with three days, of which one day and one card hold most rows."""
     folder = tmp_path_factory.mktemp("lake")
     rows = [silver_row(n, card_id=CARD if n % 4 else f"CARD-{n:08d}") for n in range(800)]
     rows += [silver_row(800, DAY), silver_row(801, -DAY)]
-    write_silver(Lake(spark, folder).silver, frame(spark, schemas.SILVER_ROW, rows), "test")
+    with defaults_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_silver(Lake(spark, folder).silver, frame(spark, schemas.SILVER_ROW, rows), "test")
     return folder / "silver"
 
 
@@ -84,6 +123,21 @@ def test_a_day_of_an_unpartitioned_export_is_pushed_down(spark, sample_dir):
     assert "GreaterThanOrEqual(event_timestamp" in plan_of(scan_silver_days(export, [NOON.date()]))
 
 
+def test_every_scan_of_a_card_history_is_pruned_to_the_requested_days(
+    spark, silver_folder, sample_dir
+):
+    days = {"from_date": NOON.date(), "until_date": NOON.date()}
+    lookups = frame(spark, schemas.CARD_LOOKUP, [{"lookup_id": 1, "card_id": CARD, **days}])
+    sources = {
+        "PartitionFilters: [isnotnull(event_date": Table(spark, silver_folder, SILVER).read(),
+        "GreaterThanOrEqual(event_timestamp": load(spark, sample_dir, "silver_rows"),
+    }
+    with defaults_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for pruning, silver in sources.items():
+            plan = plan_of(card_history(silver, lookups))
+            assert plan.count(pruning) == plan.count("FileScan") > 0
+
+
 def test_a_scan_needs_dates_and_a_table(spark, silver_folder, tmp_path):
     with pytest.raises(ValueError, match="at least one date"):
         scan_silver_days(Table(spark, silver_folder, SILVER), [])
