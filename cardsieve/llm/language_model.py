@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of
-from cardsieve.llm.ngram_counts import Block, Part, count_ngrams, store_blocks
+from cardsieve.llm.ngram_counts import Block, Part, count_ngrams, store_blocks, with_answers
 from cardsieve.llm.text import whole_text
 from cardsieve.sources.workspace import Workspace
 
@@ -98,10 +98,9 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, estimator: _Estimator)
     """The weights of all buckets. One that no deleted token fell into follows the next rarer one."""
     sums = [f"sum_{n}" for n in range(estimator.order + 1)]
     schema = ", ".join(["bucket long, cell long, tokens long", *(f"{n} double" for n in sums)])
+    deleted = blocks.where(F.col("part") == Part.DELETED.value)
     learned = dict(
-        blocks.where(F.col("part") == Part.DELETED.value)
-        .groupBy("block")
-        .cogroup(answers.where(F.col("kept").isNotNull()).groupBy("block"))
+        with_answers(deleted, answers.where(F.col("kept").isNotNull()).drop("trained"))
         .applyInArrow(partial(_held_out_cells, estimator), schema)
         .groupBy("bucket", "cell")
         .agg(*(F.sum(name).alias(name) for name in ["tokens", *sums]))
@@ -179,5 +178,6 @@ def score_texts(
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double"
     )
-    by_block = blocks.groupBy("block").cogroup(answers.drop("kept").groupBy("block"))
-    return ScoredTexts(by_block.applyInArrow(partial(_score_block, trained, weights), schema), weights)
+    by_block = with_answers(blocks, answers.drop("kept"))
+    scores = by_block.applyInArrow(partial(_score_block, trained, weights), schema)
+    return ScoredTexts(scores, weights)

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from enum import IntEnum
 from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,12 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cardsieve.llm.arrays import bounds_of, scramble
 from cardsieve.llm.text import hash_strings, portions, split_words
 from cardsieve.llm.workers import Batches, map_batches
+from cardsieve.session import task_count
 from cardsieve.sources.workspace import Workspace
 
 BLOCK_BYTES = 6 << 20
@@ -99,6 +102,7 @@ class Block(NamedTuple):
 
 
 def _make_blocks(batches: Batches) -> Batches:
+    turns = count()
     for batch in batches:
         for part in Part:
             own = batch.filter(pc.equal(batch["part"], part.value))
@@ -106,6 +110,7 @@ def _make_blocks(batches: Batches) -> Batches:
                 block = Block.of_texts(own["text"][run])
                 yield pa.record_batch(
                     {
+                        "turn": pa.array([next(turns)], pa.int32()),
                         "part": pa.array([part.value], pa.int32()),
                         "n_tokens": [len(block.tokens)],
                         "doc_ids": pa.array([own["doc_id"][run]], pa.list_(pa.int64())),
@@ -131,7 +136,7 @@ def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
         yield pa.record_batch(
             {
                 "shard": shards,
-                "block": np.full(len(runs), row["block"]),
+                "block": np.full(len(runs), row["block"], np.int32),
                 "part": np.full(len(runs), row["part"]),
                 "first": ngrams[cuts[shards]].view(np.int64),
                 "gaps": [pack(np.diff(ngrams[run])) for run in runs],
@@ -167,12 +172,20 @@ def _answer(questions: pa.Table) -> pa.Table:
 def store_blocks(texts: DataFrame, workspace: Workspace) -> DataFrame:
     """Store rows of `doc_id`, `text` and `part` as numbered blocks, each of one part."""
     schema = (
-        "part int, n_tokens long, doc_ids array<long>, "
+        "turn int, part int, n_tokens long, doc_ids array<long>, "
         "lengths binary, vocabulary binary, tokens binary"
     )
     blocks = map_batches(texts, _make_blocks, schema)
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return workspace.materialize(numbered, **_PACKED_ROWS)
+    stored = workspace.materialize(blocks.withColumn("task", F.spark_partition_id()), **_PACKED_ROWS)
+    n_tasks = (stored.agg(F.max("task")).first()[0] or 0) + 1
+    return stored.withColumn("block", F.col("turn") * n_tasks + F.col("task")).drop("turn", "task")
+
+
+def with_answers(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    """Each block beside its answers. Blocks are few and large, so they are dealt out in turn."""
+    n_tasks = task_count(blocks.sparkSession)
+    left, right = (rows.repartitionById(n_tasks, "block") for rows in (blocks, answers))
+    return left.groupBy("block").cogroup(right.groupBy("block"))
 
 
 def count_ngrams(blocks: DataFrame, max_order: int, n_tokens: int, workspace: Workspace) -> DataFrame:
@@ -182,8 +195,8 @@ def count_ngrams(blocks: DataFrame, max_order: int, n_tokens: int, workspace: Wo
     """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(n_tokens / SHARD_TOKENS), cores)
-    questions = "shard long, block long, part long, first long, gaps binary, counts binary"
-    answers = "block long, shard long, shard_size long, trained binary, kept binary"
+    questions = "shard long, block int, part long, first long, gaps binary, counts binary"
+    answers = "block int, shard long, shard_size long, trained binary, kept binary"
 
     def answered(order: int) -> DataFrame:
         ask = partial(_ask, order=order, n_shards=n_shards)

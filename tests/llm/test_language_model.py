@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from cardsieve.llm.language_model import OCTAVES, maximise_likelihood, score_texts
 from cardsieve.llm.ngram_counts import pack, unpack
 from cardsieve.llm.queries import language_model_scores
+from tests.builders import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, stored, with_clashing_columns, words_of
 
 
@@ -61,6 +62,7 @@ def scored(spark):
     texts += [chained(999), " ".join(reversed(chained(999).split())), "never seen"]
     docs = with_clashing_columns(documents(spark, texts))
     result = score_texts(docs, F.when(F.col("doc_id") < len(texts) - 3, True))
+    assert plan_of(result.scores).count("Exchange") == 2
     return texts, rows_of(result.scores), result.weights
 
 
