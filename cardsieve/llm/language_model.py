@@ -95,7 +95,7 @@ def _fit_bucket(cells: pa.Table) -> pa.Table:
 
 
 def _learn_weights(blocks: DataFrame, answers: DataFrame, estimator: _Estimator) -> np.ndarray:
-    """The weights of all buckets. One that no deleted token fell into follows the next rarer one."""
+    """The weights of all buckets. One without deleted tokens follows the next rarer one."""
     sums = [f"sum_{n}" for n in range(estimator.order + 1)]
     schema = ", ".join(["bucket long, cell long, tokens long", *(f"{n} double" for n in sums)])
     deleted = blocks.where(F.col("part") == Part.DELETED.value)

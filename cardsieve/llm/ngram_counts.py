@@ -157,7 +157,10 @@ def _answer(questions: pa.Table) -> pa.Table:
     kept = np.bincount(places, counts * np.repeat(parts == Part.KEPT, sizes))
 
     wanted = np.split(places, bounds_of(sizes)[1:-1])
-    in_kept = (pack(kept[own]) if part == Part.DELETED else None for own, part in zip(wanted, parts))
+    in_kept = [
+        pack(kept[own]) if part == Part.DELETED else None
+        for own, part in zip(wanted, parts, strict=True)
+    ]
     return pa.table(
         {
             "block": questions["block"],
@@ -175,8 +178,8 @@ def store_blocks(texts: DataFrame, workspace: Workspace) -> DataFrame:
         "turn int, part int, n_tokens long, doc_ids array<long>, "
         "lengths binary, vocabulary binary, tokens binary"
     )
-    blocks = map_batches(texts, _make_blocks, schema)
-    stored = workspace.materialize(blocks.withColumn("task", F.spark_partition_id()), **_PACKED_ROWS)
+    blocks = map_batches(texts, _make_blocks, schema).withColumn("task", F.spark_partition_id())
+    stored = workspace.materialize(blocks, **_PACKED_ROWS)
     n_tasks = (stored.agg(F.max("task")).first()[0] or 0) + 1
     return stored.withColumn("block", F.col("turn") * n_tasks + F.col("task")).drop("turn", "task")
 
@@ -188,7 +191,9 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
     return left.groupBy("block").cogroup(right.groupBy("block"))
 
 
-def count_ngrams(blocks: DataFrame, max_order: int, n_tokens: int, workspace: Workspace) -> DataFrame:
+def count_ngrams(
+    blocks: DataFrame, max_order: int, n_tokens: int, workspace: Workspace
+) -> DataFrame:
     """The answers per `block`, `order` and `shard`, with the shard's distinct training n-grams.
 
     Lengths are counted one after the other, so that only one shuffle is on disk at a time.

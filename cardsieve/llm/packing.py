@@ -110,7 +110,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 def _ranked_within_length(pieces: DataFrame, n_lane_counts: int) -> DataFrame:
     """Number the pieces of each length from 0, lane after lane, so that no task sorts a length."""
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = pieces.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
+    counts = pieces.groupBy("length", "lane").count()
+    lanes = counts.select("length", "lane", before.alias("before"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
     numbered = pieces.withColumn("in_lane", in_lane - 1)
     joined = sized_join(numbered, lanes, ["length", "lane"], "inner", n_lane_counts)
@@ -151,7 +152,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of placed pieces: its `token_ids`, `doc_ids` and their `offsets`."""
+    """One row per `sequence_id` of placed pieces: its `token_ids`, `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -37,7 +37,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text."""
     extracted = StyleTreeExtractor().extract(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

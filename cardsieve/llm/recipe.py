@@ -65,7 +65,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def source_mixture(docs: DataFrame) -> Mixture:
-    """Plan a mix as large as `docs`. Sources in code-point order, null last, take turns at weights."""
+    """Plan a mix as large as `docs`. The sorted sources, null last, take turns at the weights."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit(SOURCE_WEIGHTS), turn % len(SOURCE_WEIGHTS))
     weights = docs.select("source").distinct().withColumn("weight", weight)

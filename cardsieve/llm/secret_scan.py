@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -42,24 +43,31 @@ _CANDIDATE = pa.struct(
 _CANDIDATES = pa.list_(_CANDIDATE)
 
 
+def _entropy(value: str) -> float:
+    """The bits per character of a value's own distribution of characters."""
+    shares = [count / len(value) for count in Counter(value).values()]
+    return -sum(share * math.log2(share) for share in shares)
+
+
 @dataclass(frozen=True)
 class Detector:
-    """A kind of credential: the last group of `pattern`, else its match, if long enough.
+    """A kind of credential: the last group of `pattern`, else its match, if long and varied.
 
     Matches are leftmost and do not overlap. The pattern must suit both Python and RE2. What a
-    `tentative` detector finds is reported only if it turns out to be live.
+    `tentative` detector finds is reported only if it is live and no earlier detector covered it.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
+    min_bits: float = 0.0
     tentative: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the candidates start and end, in code points."""
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
-            if end - start >= self.min_length:
+            if end - start >= self.min_length and _entropy(text[start:end]) >= self.min_bits:
                 yield start, end
 
 
@@ -77,14 +85,13 @@ DETECTORS = (
     Detector("bearer", r"\bBearer +([\w.~+/-]{20,}=*)", tentative=True),
     Detector("login", r"://[^\s/:@]+:([^\s/@]{6,})@", tentative=True),
     Detector("pem", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]{63,}[A-Za-z0-9+/=])", tentative=True),
+    Detector("random", "[A-Za-z0-9]{32,}", min_bits=4.2, tentative=True),
 )
 
 
 def looks_live(value: str) -> bool:
     """Whether a value is varied enough to be a credential, and does not call itself a stand-in."""
-    shares = [count / len(value) for count in Counter(value).values()]
-    entropy = -sum(share * math.log2(share) for share in shares)
-    return entropy >= MIN_BITS_PER_CHARACTER and not _STAND_INS.search(value)
+    return _entropy(value) >= MIN_BITS_PER_CHARACTER and not _STAND_INS.search(value)
 
 
 def _candidates(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
@@ -93,14 +100,19 @@ def _candidates(texts: pa.Array, detectors: Sequence[Detector]) -> pa.Array:
     for number, detector in enumerate(detectors):
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).tolist():
             text = texts[row].as_py()
+            covered = np.zeros(len(text), bool)
+            for start, _, end, *_ in found[row]:
+                covered[start:end] = True
             for start, end in detector.spans(text):
+                if detector.tentative and covered[start:end].all():
+                    continue
                 digest = hashlib.sha256(text[start:end].encode()).digest()
                 found[row].append((start, number, end, digest, looks_live(text[start:end])))
     return pa.array(found, _CANDIDATES)
 
 
 def _ownership(sightings: DataFrame) -> DataFrame:
-    """Per digest, its distinct `repositories` and `owners`. Each step combines before it shuffles."""
+    """Per digest, its distinct `repositories` and `owners`. Each step pre-aggregates."""
     return (
         sightings.select("digest", "owner", "repository")
         .distinct()

@@ -31,7 +31,7 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SHARD_SIZE = 256
-# Each further block in a bucket's key makes buckets smaller, but puts a fingerprint in more of them.
+# Each further block in the key makes buckets smaller, but puts a fingerprint in more of them.
 MAX_KEY_BLOCKS = 4
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1

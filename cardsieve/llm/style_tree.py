@@ -18,7 +18,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest, xxh64_intdigest
 
@@ -27,6 +27,7 @@ from cardsieve.llm.text import whole_text
 from cardsieve.llm.urls import url_host
 from cardsieve.llm.workers import arrow_column
 from cardsieve.operators.keyed import lookup_join, sized_join
+from cardsieve.operators.shaping import named
 from cardsieve.sources.workspace import Workspace
 
 _SENTENCE_END = re.compile(r"[.!?|·•] ")
@@ -187,16 +188,16 @@ class StyleTreeExtractor:
             ),
             compression="zstd",
         )
-        layouts = workspace.materialize(
-            trees.groupBy("layout").agg(F.first("nodes").alias("nodes"), F.count("*").alias("pages"))
-        )
+        per_layout = named(nodes=F.first("nodes"), pages=F.count("*"))
+        layouts = workspace.materialize(trees.groupBy("layout").agg(*per_layout))
         nodes = workspace.materialize(self._node_importance(trees, layouts))
         verdicts = workspace.materialize(self._verdicts(layouts, self._with_branches(nodes)))
 
         n_verdicts = verdicts.agg(F.sum(F.size("kept") + 1)).first()[0] or 0
         judged = sized_join(trees, verdicts, ["layout"], "left", n_verdicts)
         kept = F.filter("blocks", lambda block: F.get("kept", block["place"]))
-        return judged.withColumn("text", F.array_join(kept["text"], "\n\n")).select("page.*", "text")
+        texts = judged.withColumn("text", F.array_join(kept["text"], "\n\n"))
+        return texts.select("page.*", "text")
 
     def _node_importance(self, trees: DataFrame, layouts: DataFrame) -> DataFrame:
         """Each node's `own` importance, and the weight by which it `passes_on` each child's.

@@ -200,7 +200,7 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
-    spark = unlabelled.sparkSession
+    spark, context = unlabelled.sparkSession, unlabelled.sparkSession.sparkContext
     workspace, drawn = Workspace(spark, "toxicity"), _drawn(unlabelled)
     sample = workspace.materialize(_sample(confirmed, max_confirmed))
     terms = _select_terms(sample, drawn.select("text"), prior, max_candidates, max_terms)
@@ -211,7 +211,7 @@ def train_toxicity(
     features = arrow_column(partial(_features, terms=terms), _FEATURES, "text").alias("features")
     known = sample.select(features, "copies", F.xxhash64("text").alias("order")).toArrow()
     known = known.take(np.repeat(np.arange(len(known)), known["copies"])).sort_by("order")
-    positive = spark.sparkContext.broadcast(_examples(known["features"].combine_chunks(), len(terms)))
+    positive = context.broadcast(_examples(known["features"].combine_chunks(), len(terms)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         examples = _examples(shard.sort_by("draw")["features"].combine_chunks(), len(terms))

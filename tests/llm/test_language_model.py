@@ -21,7 +21,8 @@ class PlainModel:
     """Trigram counts in dictionaries."""
 
     def __init__(self, texts: list[str | None]) -> None:
-        self.counts = Counter(gram[n:] for text in texts for gram in trigrams(text) for n in range(3))
+        grams = [gram for text in texts for gram in trigrams(text)]
+        self.counts = Counter(gram[start:] for gram in grams for start in range(3))
         self.contexts = Counter()
         for gram, count in self.counts.items():
             self.contexts[gram[:-1]] += count
@@ -38,8 +39,8 @@ class PlainModel:
     def baseline(self, text: str | None) -> dict:
         counts, total = [self.counts[gram[2:]] for gram in trigrams(text)], self.contexts[()]
         score = sum(math.log10((count + 1) / (total + self.n_words + 1)) for count in counts)
-        known = {"n_tokens": len(counts), "n_known": np.count_nonzero(counts), "train_tokens": total}
-        return known | {"base_score": pytest.approx(score)}
+        known = {"n_tokens": len(counts), "n_known": np.count_nonzero(counts)}
+        return known | {"train_tokens": total, "base_score": pytest.approx(score)}
 
 
 def trigrams(text: str | None) -> list[tuple]:
@@ -58,7 +59,8 @@ def chained(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def scored(spark):
-    texts = [*map(chained, range(400)), *ODD_TEXTS[:-1], chained(1), " ".join(map(chained, range(99)))]
+    long = " ".join(map(chained, range(99)))
+    texts = [*map(chained, range(400)), *ODD_TEXTS[:-1], chained(1), long]
     texts += [chained(999), " ".join(reversed(chained(999).split())), "never seen"]
     docs = with_clashing_columns(documents(spark, texts))
     result = score_texts(docs, F.when(F.col("doc_id") < len(texts) - 3, True))

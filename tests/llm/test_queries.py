@@ -32,7 +32,9 @@ def empty_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name, table", [("exact_duplicates", "documents"), ("url_verdicts", "pages")])
+@pytest.mark.parametrize(
+    "name, table", [("exact_duplicates", "documents"), ("url_verdicts", "pages")]
+)
 def test_query_matches_its_statement(spark, sample_dir, name, table):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)

@@ -2,14 +2,16 @@
 
 import hashlib
 import re
+from operator import itemgetter
 from random import Random
 
 from cardsieve.llm.queries import secret_spans
 from cardsieve.llm.secret_scan import scan_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, rows_of, stored, with_clashing_columns
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -35,7 +37,8 @@ def test_spans_match_plain_patterns_on_sample_and_odd_texts(spark, sample_dir, t
     soups = ["".join(random.choices(parts, k=25)) for _ in range(1_000)]
     texts = [*soups, *ODD_TEXTS, f"{LONG_TEXT} passwd={made_up(0)}", "token: token = abcdefgh"]
     texts += [row["text"] for row in stored(sample_dir, "documents")]
-    documents(spark, texts, source=[None] * len(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, texts, source=[None] * len(texts))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     for row, text in zip(rows_of(secret_spans(spark, tmp_path)), texts, strict=True):
         spans = plain_spans(text)
@@ -48,6 +51,7 @@ def test_spans_match_plain_patterns_on_sample_and_odd_texts(spark, sample_dir, t
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own = f"token={made_up(1)} ghp_{made_up(2)}", f"token={made_up(3)} ghp_{made_up(4)}"
     others = f"Bearer {made_up(5)} db://me:{made_up(6)}@host PRIVATE KEY-----\n{made_up(7, 70)}\n-"
+    others += f" {made_up(8, 60)} {'unremarkable' * 4}"
     holdings = [
         *((owner, "docs", copied) for owner in ("ann", "bo", None, None)),
         *(("ann", repository, own) for repository in ("app", "app", "site", "tools", None)),
@@ -59,16 +63,13 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     ids = [0, 0, 0, 0, 1, 1, 1, 1, 1, 2, 3, None]
     docs = with_clashing_columns(documents(spark, texts, ids, user=owners, project=repositories))
     rows = rows_of(scan_secrets(docs, "user", "project"))
-    found = [
-        [(one["kind"], one["owners"], one["repositories"], one["verdict"]) for one in row["secrets"]]
-        for row in rows
-    ]
-    assert found == [
+    described = itemgetter("kind", "owners", "repositories", "verdict")
+    assert [list(map(described, row["secrets"])) for row in rows] == [
         *[[("assign", 3, 3, "example")]] * 4,
         *[[("assign", 1, 4, "live"), ("vendor", 1, 4, "live")]] * 5,
         [("assign", 1, 1, "placeholder")] * 2,
-        [(kind, 1, 1, "live") for kind in ("bearer", "login", "pem")],
+        [(kind, 1, 1, "live") for kind in ("bearer", "login", "pem", "random")],
         [],
     ]
     values = [others[one["start"] : one["end"]] for one in rows[-2]["secrets"]]
-    assert values == [made_up(5), made_up(6), made_up(7, 70)]
+    assert values == [made_up(5), made_up(6), made_up(7, 70), made_up(8, 60)]

@@ -37,10 +37,11 @@ def plain_components(values: np.ndarray, labels: np.ndarray, radius: int = 4) ->
 
 
 def clustered_values(count: int) -> np.ndarray:
-    """Distinct values, most of them a few bits from an earlier one: clumps, chains and near misses."""
+    """Distinct values, mostly a few bits from an earlier one: clumps, chains and near misses."""
     random, values = Random(3), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in random.sample(range(64), random.choice([1, 2, 4, 4, 5, 30])))
+        distance = random.choice([1, 2, 4, 4, 5, 30])
+        flips = sum(1 << bit for bit in random.sample(range(64), distance))
         values.append(random.choice(values[-30:]) ^ flips)
     return np.unique(np.array(values, np.uint64)).view(np.int64)
 

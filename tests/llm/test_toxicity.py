@@ -62,7 +62,7 @@ def test_a_negative_risk_is_clipped_and_training_steps_back():
 
 
 @pytest.mark.parametrize(
-    "copies, clean_below", [(0, 0.3), (1_000, 0.5)], ids=["all differ", "a third are one toxic text"]
+    "copies, clean_below", [(0, 0.3), (1_000, 0.5)], ids=["all differ", "a third are copies"]
 )
 def test_unlabelled_toxic_texts_are_learned_from_few_confirmed_ones(spark, copies, clean_below):
     texts = [rude(n // 10) if n % 10 == 0 else prose(10_000 + n, 60) for n in range(2_000)]
