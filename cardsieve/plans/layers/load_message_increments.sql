@@ -2,7 +2,8 @@
 -- uses: publish_windows
 -- omits: bytes_read
 WITH loaded AS (
-    SELECT *, 1 + (received_at >= '2025-06-29')::INT + (received_at >= '2025-06-30')::INT AS added_by
+    SELECT
+        *, 1 + (received_at >= '2025-06-29')::INT + (received_at >= '2025-06-30')::INT AS added_by
     FROM publish_windows
 ),
 after_each_load AS (

@@ -88,7 +88,7 @@ def kafka_options(source: str, records_per_batch: int) -> dict[str, str]:
 
 
 def stream_messages(spark: SparkSession, source: str, kind: str = "deliveries") -> DataFrame:
-    """Stream a folder of `deliveries`, a folder of a broker's `records`, or a live `kafka` topic."""
+    """Stream a folder of `deliveries`, one of a broker's `records`, or a live `kafka` topic."""
     if kind == "deliveries":
         return read_messages(spark, source, streaming=True)
     if kind == "records":

@@ -139,7 +139,8 @@ class TransactionTotals(StreamJob):
                 versions = sized_join(versions, changed, self.keys, "left_semi", new.count())
             totals = self.combine(self._latest(versions).union(new.select(*self.schema.names)))
             stamps = {"version": F.lit(batch_id), "generation": F.lit(generation)}
-            self.table.append_once(totals.withColumns(stamps), self.load_name(batch_id), False)
+            load = self.load_name(batch_id)
+            self.table.append_once(totals.withColumns(stamps), load, shuffle=False)
 
     def read(self) -> DataFrame:
         """The totals so far."""
@@ -179,7 +180,10 @@ class CardState(TransactionTotals):
                 "total_amount": F.col("amount"),
                 "max_risk_score": F.col("risk_score"),
                 "last_event": F.col("event_timestamp"),
-                **{f"last_{name}": F.col(name) for name in ("message_id", "lat", "lon", "risk_zone")},
+                "last_message_id": F.col("message_id"),
+                "last_lat": F.col("lat"),
+                "last_lon": F.col("lon"),
+                "last_risk_zone": F.col("risk_zone"),
             }
         )
 

@@ -55,7 +55,8 @@ def test_the_main_job_reads_a_brokers_records(spark, tmp_path, run):
 
 def test_a_source_must_be_of_a_known_kind_and_form(spark):
     options = kafka_options("a:9092,b:9092/payments", 10)
-    assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "payments")
+    assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
+    assert options["subscribe"] == "payments"
     with pytest.raises(ValueError, match="host:port/topic"):
         stream_messages(spark, "payments", "kafka")
     with pytest.raises(ValueError, match="kind of source"):

@@ -89,8 +89,8 @@ def test_a_double_charge_is_at_most_sixty_seconds_later_and_another_payment(ledg
     ledger.pay([0, 60, 120 + TICK])
     ledger.pay([1], tx_id="{T0}")
     ledger.pay([2], currency="USD")
-    found = detection.double_charges(ledger.payments)
-    assert values(found, "message_id", "previous_message_id", "gap_us") == [("m1", "m0", 60_000_000)]
+    found = values(detection.double_charges(ledger.payments))
+    assert found == [("m1", "m0", CARD, "SHOP-1", "CAD", 10, 60_000_000)]
 
 
 def test_a_spike_is_above_five_times_the_mean_of_thirty_days(ledger):
@@ -279,7 +279,8 @@ def test_each_status_of_a_box(spark, ledger):
         {"box_id": n, "lat_min": low, "lat_max": high, **plain}
         for n, (low, high) in enumerate([(0, 1), (1, 2), (1.01, 2), (2, 0)])
     )
-    assert values(audits.zone_box_usage(ledger.payments, frame(spark, schemas.ZONE_BOX, boxes))) == [
+    found = audits.zone_box_usage(ledger.payments, frame(spark, schemas.ZONE_BOX, boxes))
+    assert values(found) == [
         (0, 1, 1, None, "active"),
         (1, 1, 0, 0, "shadowed"),
         (2, 0, 0, None, "unused"),
@@ -354,7 +355,8 @@ def test_a_lookup_includes_both_its_dates_and_needs_the_exact_card(spark, silver
     rows = [silver_row(n, t) for n, t in enumerate([-MIDNIGHT, MIDNIGHT - TICK, MIDNIGHT])]
     requests = [(CARD, TODAY, TODAY), (CARD.lower(), TODAY, TODAY), (CARD, TOMORROW, TODAY)]
     requests += [(CARD, None, TODAY), (CARD, TOMORROW, date.max)]
-    lookups = (dict(zip(schemas.CARD_LOOKUP.names, (n, *asked))) for n, asked in enumerate(requests))
+    names = schemas.CARD_LOOKUP.names
+    lookups = (dict(zip(names, (n, *asked), strict=True)) for n, asked in enumerate(requests))
     stored = silver(*rows, rows[0] | {"window_tx_count": 4})
     found = cards.card_history(stored, frame(spark, schemas.CARD_LOOKUP, lookups))
     answers = values(found, "lookup_id", "message_id", "peak_window_count")
@@ -375,8 +377,8 @@ def test_the_score_rule_starts_at_seventy(silver):
 
 
 def test_cards_do_not_add_up_across_the_cube(silver):
-    rows = silver(silver_row(0, window_tx_count=5), silver_row(1, currency="USD", window_tx_count=6))
-    found = values(exposure.exposure_cube(rows))
+    rows = [silver_row(0, window_tx_count=5), silver_row(1, currency="USD", window_tx_count=6)]
+    found = values(exposure.exposure_cube(silver(*rows)))
     assert len(found) == 12
     assert found[:3] == [
         (None, None, None, 2, 1, 241, 10.0, 1),
