@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import ColumnOrName
 from cardsieve.llm import bk_trees
-from cardsieve.llm.arrays import bounds_of, from_lists, owners_of, ranges, to_lists
+from cardsieve.llm.arrays import bounds_of, from_lists, owners_of, ranges, slices_within, to_lists
 from cardsieve.llm.leaders import elect_leaders, identity, keep_leaders
 from cardsieve.llm.text import hash_strings, portions, split_words, whole_text
 from cardsieve.llm.workers import Batches, arrow_column, map_batches
@@ -34,24 +34,30 @@ SHARD_SIZE = 256
 # Each further block in the key makes buckets smaller, but puts a fingerprint in more of them.
 MAX_KEY_BLOCKS = 4
 
+# Shingles are spelt out so many words at a time, however long a text is.
+_WORDS_AT_ONCE = 1 << 18
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The space-joined shingles of all texts, and how many each text has."""
+def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the space-joined shingles of all texts, and how many each text has."""
     words, bounds = split_words(pc.ascii_lower(texts))
     n_words = np.diff(bounds)
     counts = np.maximum(n_words - size + 1, np.minimum(n_words, 1))
-    lengths = np.repeat(np.minimum(n_words, size), counts)
-    members = words.take(ranges(ranges(bounds[:-1], counts), lengths))
-    return pc.binary_join(to_lists(members, bounds_of(lengths)), pa.scalar(" ", words.type)), counts
+    starts, lengths = ranges(bounds[:-1], counts), np.repeat(np.minimum(n_words, size), counts)
+    hashes = np.empty(len(starts), "<u8")
+    for part in slices_within(lengths, _WORDS_AT_ONCE):
+        members = words.take(ranges(starts[part], lengths[part]))
+        shingles = to_lists(members, bounds_of(lengths[part]))
+        hashes[part] = hash_strings(pc.binary_join(shingles, pa.scalar(" ", words.type)))
+    return hashes, counts
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     majorities = np.zeros((len(texts), 8, 8), bool)
     for part in portions(texts):
-        shingles, counts = _shingles(texts[part], shingle_words)
-        hash_bytes = hash_strings(shingles).astype("<u8").view(np.uint8).reshape(-1, 8)
+        hashes, counts = _shingle_hashes(texts[part], shingle_words)
+        hash_bytes = hashes.view(np.uint8).reshape(-1, 8)
         cells = owners_of(bounds_of(counts)) * 256
         for place in range(8):
             seen = np.bincount(cells + hash_bytes[:, place], minlength=len(counts) * 256)
