@@ -48,9 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored in shared storage and read back."""
-    workspace = Workspace(spark, "corpus-pipeline")
-    docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    """Apply all stages to `documents`. Each result is stored until the next one is done."""
+    docs, previous = recipe.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        workspace = Workspace(spark, name)
         docs = workspace.materialize(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = workspace
     return docs
