@@ -7,16 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cardsieve.llm.arrays import bounds_of
-from cardsieve.llm.text import split_words
+from cardsieve.llm.text import hash_strings, split_words
 
 TOKEN_ID = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Each Python worker remembers the ids of words in about this much memory.
-MEMO_BYTES = 200 << 20
-_BYTES_PER_MEMO_ENTRY = 120
+# Each Python worker remembers the ids of words in this much memory, some 50 bytes for each.
+MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _WHITE_SPACE_PROBE = " It's  2 café\t's,\nso-called\x0bWORDS\x0c10 .\r\n \u0301end "
 
@@ -28,6 +28,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+class _Memo:
+    """Words and their ids in flat arrays, which take a third of the memory of a dictionary."""
+
+    def __init__(self) -> None:
+        # The empty string is no word. It stands last, so that every search ends on an entry.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def find(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, or null."""
+        places = self._places[np.searchsorted(self._hashes, hash_strings(words))]
+        return pc.if_else(pc.equal(self._words.take(places), words), self._ids.take(places), None)
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        """Remember new words, unless the memo is full."""
+        parts = self._hashes, self._places, self._words, self._ids
+        if sum(part.nbytes for part in parts) >= MEMO_BYTES:
+            return
+        hashes = hash_strings(words)
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+
 class Encoder:
     """A tokenizer that can be sent to workers, and never truncates, pads or adds special tokens.
 
@@ -37,8 +64,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text("utf-8")
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the bounds between the texts."""
@@ -70,19 +96,16 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word, as bytes."""
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._memo.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        remembered = self._memo.find(words)
+        unknown = remembered.is_null()
+        new, encoded = words.filter(unknown), []
+        for some in batched(new.to_pylist(), _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, range(len(new) + 1)) * TOKEN_ID.itemsize
-            for place, (start, end) in zip(places, pairwise(cuts.tolist()), strict=True):
-                encoded[place] = ids[start:end]
-            if self._memo_bytes < MEMO_BYTES:
-                self._memo.update((words[place], encoded[place]) for place in places)
-                self._memo_bytes += len(ids) + sum(map(len, new)) + _BYTES_PER_MEMO_ENTRY * len(new)
-        return pa.array(encoded, pa.large_binary())
+            cuts = np.searchsorted(encoding.word_ids, range(len(some) + 1)) * TOKEN_ID.itemsize
+            encoded += (ids[start:end] for start, end in pairwise(cuts.tolist()))
+        new_ids = pa.array(encoded, pa.binary())
+        self._memo.add(new, new_ids)
+        return pc.replace_with_mask(remembered, unknown, new_ids).cast(pa.large_binary())

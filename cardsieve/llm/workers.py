@@ -36,6 +36,11 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and each would go on holding all that Arrow once needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_column(
     function: Callable[..., pa.Array], kind: pa.DataType, *inputs: ColumnOrName
 ) -> Column:
@@ -43,7 +48,9 @@ def arrow_column(
     ship_library(SparkSession.active())
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        _release_memory()
+        return result
 
     return F.arrow_udf(compute, from_arrow_type(kind))(*inputs)
 
@@ -51,4 +58,11 @@ def arrow_column(
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through `function`."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def compute(batches: Batches) -> Batches:
+        for batch in function(batches):
+            yield batch
+            _release_memory()
+        _release_memory()
+
+    return rows.mapInArrow(compute, schema)
