@@ -11,8 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.keyed import lookup_join
+from cardsieve.operators.keyed import lookup_join, sized_join
 from cardsieve.operators.shaping import fence, named
+from cardsieve.sources.workspace import Workspace
 
 # Values in one bin differ by about a thousandth of their size.
 BINS_PER_LOG_UNIT = 1024
@@ -71,3 +72,23 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, name: str) ->
     rank = (F.col("_last") - F.col("count") + 1).alias(name)
     ranks = _ranked_values(binned, _histogram(binned, keys), keys).select(*keys, "_value", rank)
     return lookup_join(binned, ranks, [*keys, "_value"]).select(*rows.columns, name)
+
+
+def with_position(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Number all rows from 0 by `order`, which may be of any type. Ties are numbered in turn.
+
+    Each task sorts one range, and only the sizes of the ranges are gathered.
+    """
+    spark = rows.sparkSession
+    marks = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    ordered = Workspace(spark, "positions").materialize(
+        rows.repartitionByRange(order).sortWithinPartitions(order).withColumns(marks)
+    )
+    ranges = ordered.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()
+    shifts, before = [], 0
+    for number, first_row, size in sorted(ranges):
+        shifts.append((number, before - first_row))
+        before += size
+    lookup = spark.createDataFrame(shifts, "_range int, _shift long")
+    shifted = sized_join(ordered, lookup, ["_range"], "inner", len(shifts))
+    return shifted.withColumn(name, F.col("_row") + F.col("_shift")).drop(*marks, "_shift")
