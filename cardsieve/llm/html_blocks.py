@@ -66,12 +66,16 @@ class Role(IntEnum):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its `label` tells it from its siblings, and is the same on other pages."""
+    """A block element. Its `label` tells it from its siblings, and is the same on other pages.
+
+    Some sites wrap a whole page in a form, so an article inherits the `role_without_forms`.
+    """
 
     parent: "Element | None"
     tag: str
     label: str
     role: Role
+    role_without_forms: Role
     labels_below: dict[str, int] = field(default_factory=dict)
 
 
@@ -111,7 +115,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [Element(None, "body", "body", Role.UNMARKED)]
+        self._open = [Element(None, "body", "body", Role.UNMARKED, Role.UNMARKED)]
         self._n_open: Counter[str] = Counter()
         self._n_too_deep = 0
         self._parts: list[str] = []
@@ -148,11 +152,14 @@ class _Reader:
             self._n_too_deep += 1
             return
         parent = self._open[-1]
-        label, role = _describe(tag, attributes, parent.role)
+        inherited = parent.role_without_forms if tag == "article" else parent.role
+        label, role = _describe(tag, attributes, inherited)
+        plain_tag = "div" if tag == "form" else tag
+        _, without_forms = _describe(plain_tag, attributes, parent.role_without_forms)
         position = parent.labels_below.get(label, 0)
         if tag not in _PROSE:
             parent.labels_below[label] = min(position + 1, MAX_POSITION)
-        self._open.append(Element(parent, tag, f"{label} {position}", role))
+        self._open.append(Element(parent, tag, f"{label} {position}", role, without_forms))
         self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:

@@ -81,6 +81,10 @@ def test_any_soup_of_markup_gives_tidy_blocks(parts):
         ("<article><header><h1>x", Role.ARTICLE),
         ('<section id="comments"><article>x', Role.FURNITURE),
         ("<form><main>x", Role.MAIN),
+        ("<form><div><article><p>x", Role.ARTICLE),
+        ("<form><article><form><p>x", Role.FURNITURE),
+        ("<form><aside><article>x", Role.FURNITURE),
+        ('<form id="comments"><article>x', Role.FURNITURE),
     ],
 )
 def test_roles(html, role):
@@ -129,6 +133,7 @@ def test_odd_pages(spark, many_small_batches):
         (None, None): [""],
         ("https://empty.example/", "<nav>Only a menu</nav>"): [""],
         (None, marked): ["Title", "Body"],
+        ("https://wrapped.example/", f"<form>{marked.replace('main', 'div')}"): ["Title", "Body"],
         ("no host", f"<p>{LONG_TEXT}"): [LONG_TEXT],
         ("https://copies.example/", copied): ["Twice", "The very same.", "Again"],
     }
