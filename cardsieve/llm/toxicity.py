@@ -9,12 +9,13 @@ learning, and their weights are averaged. Every unlabelled text takes part in bo
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import ColumnOrName
@@ -164,6 +165,20 @@ class ToxicityModel:
         """From 0 to 1, how likely a text is toxic. A null or empty text gets the bias alone."""
         return arrow_column(self._score_all, pa.float64(), whole_text(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of `term` and `weight`. The bias has no term."""
+        terms = pa.concat_arrays([self.terms, pa.nulls(1, pa.string())])
+        spark.createDataFrame(pa.table({"term": terms, "weight": self.weights})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored, to score other corpora or streams with."""
+        table = spark.read.parquet(path).toArrow().sort_by("term")
+        terms = table["term"].drop_null().combine_chunks().cast(pa.string())
+        if len(terms) != len(table) - 1:
+            raise ValueError(f"{path} must have exactly one row without a term, for the bias")
+        return cls(terms, table["weight"].to_numpy())
+
     def _score_all(self, texts: pa.Array) -> pa.Array:
         examples = _examples(_features(texts, self.terms), len(self.terms))
         return pa.array(sigmoid(examples.margins(self.weights)))

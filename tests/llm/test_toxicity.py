@@ -10,7 +10,7 @@ import pytest
 from cardsieve.llm import recipe
 from cardsieve.llm.pu_learning import Examples, Learner, sigmoid
 from cardsieve.llm.queries import toxicity_scores
-from cardsieve.llm.toxicity import train_toxicity
+from cardsieve.llm.toxicity import ToxicityModel, train_toxicity
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -85,6 +85,14 @@ def test_without_examples_every_text_scores_the_prior(spark, n_confirmed, n_unla
     assert scores(spark, train_toxicity(*tables, 0.2), [None, rude(1)]) == pytest.approx([0.2] * 2)
 
 
+@pytest.mark.parametrize("terms", [["fnord", "blarg", "grumpl*"], []], ids=["terms", "bias only"])
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, terms):
+    model = ToxicityModel(pa.array(terms, pa.string()), np.linspace(3, -2, len(terms) + 1))
+    model.save(spark, path := str(tmp_path / "model"))
+    loaded, texts = ToxicityModel.load(spark, path), [None, *map(rude, range(10))]
+    assert scores(spark, loaded, texts) == pytest.approx(scores(spark, model, texts))
+
+
 def test_held_out_sample_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     found = {row["doc_id"]: row for row in rows_of(toxicity_scores(spark, sample_dir))}
     assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in found.items())
