@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cardsieve.llm import queries
+from cardsieve.llm import cli, queries
 from cardsieve.llm.statements import statement
 from cardsieve.sources.workspace import Workspace
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
@@ -49,6 +49,14 @@ def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_the_command_line_offers_every_query_and_stores_its_result(spark, sample_dir, tmp_path):
+    assert set(cli.QUERIES) == set(QUERIES)
+    output = str(tmp_path / "verdicts")
+    cli.main(["url-verdicts", "--data-dir", sample_dir, "--output", output])
+    expected = queries.url_verdicts(spark, sample_dir)
+    assert rows_of(spark.read.parquet(output), "page_id") == rows_of(expected, "page_id")
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     long = prose(-1, 3_000)
     clean = [prose(1_000 + n, 60) for n in range(400)]
