@@ -97,6 +97,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action beside a block, which ends only with it and fails if it fails."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        started.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's commit overlaps another's tasks."""
     with ThreadPoolExecutor(len(actions)) as pool:

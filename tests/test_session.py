@@ -3,7 +3,7 @@
 import pytest
 
 from cardsieve.plans.streams import stream_card_state
-from cardsieve.session import cached, defaults_applied, run_together
+from cardsieve.session import cached, defaults_applied, meanwhile, run_together
 
 SETTING = "spark.sql.files.maxPartitionNum"
 CHOSEN = "spark.sql.shuffle.partitions"
@@ -29,3 +29,8 @@ def test_a_failure_among_parallel_actions_is_raised_and_the_cache_released(spark
     with pytest.raises(ZeroDivisionError), cached(rows):
         run_together(spark, rows.count, lambda: 1 / 0)
     assert not rows.is_cached
+
+
+def test_a_block_fails_with_the_action_that_ran_beside_it(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        spark.range(3).count()
