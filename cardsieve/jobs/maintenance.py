@@ -1,4 +1,6 @@
-"""Looking after stored Silver: merging staged rows into it, compacting it and rescoring it."""
+"""Looking after stored tables: merging staged rows into them, compacting and rescoring them."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from cardsieve.operators.pruning import in_hours_of
 from cardsieve.operators.scoring import risk_score
 from cardsieve.operators.shaping import named
 from cardsieve.operators.silver import latest_versions, to_silver, with_event_date
-from cardsieve.schemas import SILVER_ROW
+from cardsieve.schemas import BIGINT, SILVER_ROW, STRING, extend
 from cardsieve.session import cached, run_together
 from cardsieve.sources.lake import Lake, write_silver
 from cardsieve.sources.tables import Table
@@ -100,18 +102,32 @@ def compact_silver(silver_rows: DataFrame, target: Table) -> DataFrame:
     return before.join(after.agg(*measures), "event_date", "left")
 
 
-def _rescored(silver_rows: DataFrame, boxes: DataFrame) -> DataFrame:
-    kept = silver_rows.withColumnsRenamed({"risk_zone": "old_zone", "risk_score": "old_score"})
-    return risk_score(assign_configured_zone(kept, boxes))
+def compact_bronze(bronze: Table, target: Table) -> DataFrame:
+    """Copy every row of Bronze into few files, and report each day's `row_count` and `files`.
+
+    A stream leaves a folder per batch, whose files each span all ingestion ids. The files of the
+    copy hold separate ranges of ids, so a lookup reads just one of a day's.
+    """
+    target.create(bronze.read())
+    files = target.read().select("publish_date", F.input_file_name().alias("file"))
+    measures = named(row_count=F.count("*"), files=F.count_distinct("file"))
+    return files.groupBy("publish_date").agg(*measures)
 
 
 def rescore_silver(silver_rows: DataFrame, boxes: DataFrame, target: Table) -> DataFrame:
-    """Write Silver to a new table with zones and scores from `boxes`, and report what moved."""
-    rows = to_silver(silver_rows)
-    target.create(_rescored(target.cluster(rows), boxes), shuffle=False)
+    """Write Silver to a new table with zones and scores from `boxes`, and report what moved.
+
+    The new files also note each row's `old_zone` and `old_score`, which Silver's schema leaves
+    out. The report comes from those, so the old table is matched to the boxes only once.
+    """
+    schema = extend(target.layout.schema, old_zone=STRING, old_score=BIGINT)
+    annotated = Table(target.spark, target.folder.path, replace(target.layout, schema=schema))
+    rows = target.cluster(to_silver(silver_rows))
+    kept = rows.withColumnsRenamed({"risk_zone": "old_zone", "risk_score": "old_score"})
+    annotated.create(risk_score(assign_configured_zone(kept, boxes)), shuffle=False)
     change = F.col("risk_score") - F.col("old_score")
     measures = named(
         row_count=F.count("*"), rescored_rows=F.count_if(change != 0), score_change=F.sum(change)
     )
-    moves = _rescored(rows, boxes).withColumn("new_zone", F.col("risk_zone"))
+    moves = annotated.read().withColumnRenamed("risk_zone", "new_zone")
     return moves.groupBy("event_date", "old_zone", "new_zone").agg(*measures)

@@ -2,8 +2,10 @@
 
 import json
 from datetime import date
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsieve import schemas
 from cardsieve.functions.times import DAY, HOUR
@@ -11,6 +13,7 @@ from cardsieve.jobs import gold, loading, maintenance, retention
 from cardsieve.jobs.redrive import KEPT_LINES, redrive_lines
 from cardsieve.operators.silver import to_silver
 from cardsieve.operators.validation import rejected, validate
+from cardsieve.session import defaults_applied
 from cardsieve.sources import lake as layers
 from cardsieve.sources.bus import read_messages
 from cardsieve.sources.lake import Lake
@@ -196,11 +199,36 @@ def test_compaction_keeps_the_latest_version_and_then_has_nothing_to_do(spark, l
         maintenance.compact_silver(lake.silver.read(), lake.silver)
 
 
+def test_compacted_bronze_has_every_row_in_files_with_separate_ids(spark, lake, tmp_path):
+    for load in range(3):
+        deliveries = [message(40 * load + n, n % 2 * DAY) for n in range(40)]
+        repeated = message(-1, data=b"\xff")
+        batch = frame(spark, schemas.MESSAGE, [*deliveries, repeated])
+        layers.write_bronze(lake.bronze, batch, str(load))
+    target = Lake(spark, tmp_path / "compacted").bronze
+    with defaults_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = maintenance.compact_bronze(lake.bronze, target)
+    assert values(target.read()) == values(lake.bronze.read())
+    assert values(report, "publish_date", "row_count") == [(TODAY, 63), (TOMORROW, 60)]
+
+    files = target.read_partition(TODAY).groupBy(F.input_file_name())
+    ends = files.agg(F.min("ingestion_id").alias("low"), F.max("ingestion_id").alias("high"))
+    spans = values(ends, "low", "high")
+    assert len(spans) == values(report, "publish_date", "files")[0][1] > 1
+    assert all(high <= low for (_, high), (low, _) in pairwise(spans))
+
+
 def test_rescoring_changes_only_zone_and_score(spark, lake):
     rows = frame(spark, schemas.SILVER_ROW, [silver_row(1), silver_row(1), silver_row(2, lat=0)])
     corners = {"lat_min": 40, "lat_max": 50, "lon_min": -130, "lon_max": -120}
     box = {"box_id": 1, "risk_zone": "HIGH_RISK", "base_score": 90, **corners}
-    maintenance.rescore_silver(rows, frame(spark, schemas.ZONE_BOX, [box]), lake.silver)
+    moves = maintenance.rescore_silver(rows, frame(spark, schemas.ZONE_BOX, [box]), lake.silver)
+    assert values(moves) == [
+        (TODAY, "STANDARD", "HIGH_RISK", 2, 2, 160),
+        (TODAY, "STANDARD", "STANDARD", 1, 0, 0),
+    ]
+    assert "Join" not in plan_of(moves)
+    assert lake.silver.read().columns == schemas.SILVER.names
     unchanged = rows.drop("risk_zone", "risk_score")
     assert values(lake.silver.read(), *unchanged.columns) == values(unchanged)
     scores = values(lake.silver.read(), "risk_zone", "risk_score")
