@@ -6,19 +6,33 @@ import pytest
 
 from cardsieve.plans.catalog import named_queries
 from cardsieve.plans.statements import stated_queries
+from cardsieve.sources.files import Folder
 from tests.builders import plan_of
 from tests.comparison import assert_matches_statement
 
 SLOW_OPERATORS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that is written during a test."""
+    plans, save = [], Folder.save
+
+    def save_and_record(folder, writer, name=""):
+        plans.append(plan_of(writer._df))
+        save(folder, writer, name)
+
+    monkeypatch.setattr(Folder, "save", save_and_record)
+    return plans
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, request, name, folder):
+def test_query_matches_its_statement(spark, request, written_plans, name, folder):
     data_dir = request.getfixturevalue(folder)
     result = named_queries()[name](spark, data_dir)
     assert assert_matches_statement(result, name, data_dir) > 0
-    assert not SLOW_OPERATORS.search(plan_of(result))
+    assert not any(map(SLOW_OPERATORS.search, [*written_plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize(
