@@ -42,10 +42,6 @@ OPTIONS = {
     "end": {"type": datetime.fromisoformat, "help": "hour after the last"},
     "grain": {"choices": ("window", "transaction"), "help": "count every row, or every payment"},
     "card_id": {"help": "the card, exactly as stored"},
-    "count": {"type": int, "help": "number of payments"},
-    "rate": {"type": float, "help": "payments per second"},
-    "cards": {"type": int, "help": "number of different cards"},
-    "seed": {"type": int, "help": "seed of the random draws"},
     "name": {"help": "name of the query"},
     "data_dir": {"help": "folder of the datasets"},
 }

@@ -9,20 +9,12 @@ from cardsieve import schemas
 from cardsieve.jobs import gold, loading, maintenance, retention
 from cardsieve.jobs.redrive import KEPT_LINES, redrive_lines
 from cardsieve.operators.keyed import salts_for_hot_keys
-from cardsieve.operators.messages import encode_messages
 from cardsieve.operators.silver import collapse_windows
 from cardsieve.operators.summary import Grain
 from cardsieve.plans.catalog import named_queries
 from cardsieve.reports.intake import dead_letter_causes
-from cardsieve.sources.bus import (
-    publish_messages,
-    publish_transactions,
-    read_folder,
-    read_messages,
-    stream_messages,
-)
+from cardsieve.sources.bus import publish_transactions, read_folder, read_messages, stream_messages
 from cardsieve.sources.files import Folder
-from cardsieve.sources.generator import generate_transactions, steady_arrivals
 from cardsieve.sources.lake import Lake, scan_card, scan_dead_letter_lines
 from cardsieve.sources.tables import Table
 from cardsieve.streaming.cases import CardSessions, ReviewMatcher
@@ -177,6 +169,12 @@ def compact(spark: SparkSession, location: str, target: str) -> DataFrame:
     return maintenance.compact_silver(silver.read(), Lake(spark, target).silver)
 
 
+def compact_bronze(spark: SparkSession, location: str, target: str) -> DataFrame:
+    """Rewrite Bronze in few files, sorted by ingestion id, at another location."""
+    bronze = Lake(spark, location).bronze.existing()
+    return maintenance.compact_bronze(bronze, Lake(spark, target).bronze)
+
+
 def rescore(spark: SparkSession, location: str, boxes: str, target: str) -> DataFrame:
     """Rewrite Silver with zones and scores from a geofence table, at another location."""
     silver = Lake(spark, location).silver.existing()
@@ -225,14 +223,6 @@ def export(spark: SparkSession, transactions: str, bus: str) -> None:
     publish_transactions(spark.read.schema(schemas.TRANSACTION).parquet(transactions), bus)
 
 
-def generate(
-    spark: SparkSession, bus: str, count: int, rate: float = 5.0, cards: int = 10, seed: int = 0
-) -> None:
-    """Publish synthetic payments, as if they had come at a steady rate until now."""
-    arrivals = steady_arrivals(spark, count, rate, until=datetime.now(UTC))
-    publish_messages(encode_messages(generate_transactions(arrivals, seed, cards)), bus)
-
-
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named query over a folder of datasets."""
     queries = named_queries()
@@ -254,12 +244,12 @@ COMMANDS = (
     replay,
     merge,
     compact,
+    compact_bronze,
     rescore,
     rejections,
     redrive,
     card,
     expired,
     export,
-    generate,
     query,
 )

@@ -1,4 +1,4 @@
-"""Transaction ids, derived UUIDs and repeatable random draws."""
+"""Transaction ids and derived UUIDs."""
 
 from functools import reduce
 
@@ -39,8 +39,3 @@ def derived_uuid(*parts: ColumnOrName) -> Column:
         F.substring(low, 5, 12),
     )
     return F.lower(F.concat_ws("-", *groups))
-
-
-def uniform_draw(*parts: ColumnOrName) -> Column:
-    """A double in [0, 1) that is a hash of `parts`, so partitioning cannot change it."""
-    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2**53

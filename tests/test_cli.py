@@ -8,6 +8,7 @@ from cardsieve.sources.bus import kafka_options, stream_messages
 from cardsieve.sources.datasets import dataset_path
 from cardsieve.sources.lake import Lake
 from tests.builders import NOON, frame, payload, values
+from tests.traffic import generate_transactions, steady_arrivals
 
 
 @pytest.fixture
@@ -24,7 +25,9 @@ def run(spark, capsys):
 
 def test_generated_traffic_reaches_gold(spark, tmp_path, run):
     bus, location = tmp_path / "bus", tmp_path / "lake"
-    run("generate", bus=bus, count=300)
+    payments = generate_transactions(steady_arrivals(spark, 300, rate=5, until=NOON))
+    payments.write.parquet(str(tmp_path / "payments"))
+    run("export", transactions=tmp_path / "payments", bus=bus)
     run("ingest", "--finish", source=bus, location=location, dead_letters=tmp_path / "dead")
     lake = Lake(spark, location)
     days = [str(day) for day in lake.silver.day_folders().values()]

@@ -13,8 +13,8 @@ from cardsieve.operators.messages import dedup_messages, encode_messages, from_b
 from cardsieve.operators.scoring import score
 from cardsieve.operators.validation import validate
 from cardsieve.sources.bus import from_kafka
-from cardsieve.sources.generator import generate_transactions, steady_arrivals
 from tests.builders import NOON, at, frame, message, records, transaction, values
+from tests.traffic import generate_transactions, steady_arrivals
 
 
 def test_bronze_gives_back_every_byte(spark):

@@ -1,4 +1,4 @@
-"""Synthetic payments for load tests and demonstrations."""
+"""Steady traffic for tests. All cards, merchants and payments are made up."""
 
 from datetime import datetime
 from itertools import accumulate
@@ -6,8 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions import ColumnOrName
 from cardsieve.functions.choices import first_match
-from cardsieve.functions.ids import derived_uuid, uniform_draw
+from cardsieve.functions.ids import derived_uuid
 from cardsieve.functions.times import MICROS_PER_SECOND, epoch_micros
 from cardsieve.operators.shaping import named
 from cardsieve.rules import CURRENCIES, STANDARD_BOXES
@@ -18,6 +19,11 @@ BOX_SHARES = (0.15, 0.08, 0.04, 0.03)
 AMOUNT_RANGE = (1.0, 5000.0)
 
 
+def uniform_draw(*parts: ColumnOrName) -> Column:
+    """A double in [0, 1) that is a hash of `parts`, so partitioning cannot change it."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2**53
+
+
 def steady_arrivals(spark: SparkSession, count: int, rate: float, until: datetime) -> DataFrame:
     """The `message_id` and `publish_time` of `count` messages at `rate` per second."""
     if rate <= 0:
