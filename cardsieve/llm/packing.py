@@ -3,16 +3,17 @@
 Only documents longer than a sequence are cut (Ding et al., 2024). Pieces of one length are
 interchangeable, so best-fit decreasing needs only how many there are of each (Krell et al., 2021),
 and planning takes the same time for any size of corpus. Each piece then takes its planned slot
-through a join on its length and its rank among the pieces of that length.
+through an equi-join on its length and its rank among the pieces of that length.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, owners_of, ranges
@@ -36,6 +37,11 @@ class Slots(NamedTuple):
     per_sequence: int
     first_offset: int
 
+    def stripes(self, width: int) -> range:
+        """The stripes, of `width` ranks each, that hold a rank of these slots."""
+        last_rank = self.first_rank + self.sequences * self.per_sequence - 1
+        return range(self.first_rank // width, last_rank // width + 1)
+
 
 def _cut(ids: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array, capacity: int) -> pa.RecordBatch:
     sizes = np.diff(bounds)
@@ -107,6 +113,34 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def stripe_widths(histogram: Mapping[int, int], plan: Sequence[Slots]) -> dict[int, int]:
+    """Per length, the ranks in a stripe, such that it has no more stripes than entries in `plan`.
+
+    A common short length fills the gaps of thousands of runs. Joined on its stripe, a piece meets
+    two of those entries on average, instead of all of them.
+    """
+    entries = Counter(slots.length for slots in plan)
+    return {length: -(-histogram[length] // count) for length, count in entries.items()}
+
+
+def _integers(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return spark.createDataFrame(pa.table(list(columns), names))
+
+
+def _with_slots(ranked: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+    """Plan the sequences, and give each piece the `Slots` that hold its `length` and `rank`."""
+    spark, plan = ranked.sparkSession, plan_slots(histogram, capacity)
+    width_of = stripe_widths(histogram, plan)
+    entries = [(stripe, *one) for one in plan for stripe in one.stripes(width_of[one.length])]
+    widths = _integers(spark, list(width_of.items()), "length", "width")
+    slots = _integers(spark, entries, "stripe", *Slots._fields)
+    sized = sized_join(ranked, widths, ["length"], "inner", len(width_of))
+    striped = sized.withColumn("stripe", F.expr("rank div width"))
+    nearby = sized_join(striped, slots, ["length", "stripe"], "inner", len(entries))
+    return nearby.where("rank >= first_rank AND rank < first_rank + sequences * per_sequence")
+
+
 def _ranked_within_length(pieces: DataFrame, n_lane_counts: int) -> DataFrame:
     """Number the pieces of each length from 0, lane after lane, so that no task sorts a length."""
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
@@ -134,20 +168,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     # Lengths out of range are counted as null, so there are at most capacity + 1 counts.
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
-    plan = plan_slots(histogram, capacity)
-    columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
-    slots = spark.createDataFrame(pa.table(list(columns), list(Slots._fields)))
-
     dealt = stored.withColumn("lane", F.pmod(F.xxhash64("row"), F.lit(n_lanes)))
     ranked = _ranked_within_length(dealt, len(histogram) * n_lanes)
-    return (
-        sized_join(ranked, slots, ["length"], "inner", len(plan))
-        .where("rank >= first_rank AND rank < first_rank + sequences * per_sequence")
-        .selectExpr(
-            "content.*",
-            "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-        )
+    return _with_slots(ranked, histogram, capacity).selectExpr(
+        "content.*",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
 
 

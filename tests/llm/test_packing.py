@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cardsieve.llm.packing import assemble_sequences, cut_into_pieces, place_pieces, plan_slots
+from cardsieve.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    place_pieces,
+    plan_slots,
+    stripe_widths,
+)
 from cardsieve.llm.queries import packed_pieces
 from cardsieve.llm.recipe import TOKENIZER_FILE
 from cardsieve.llm.tokens import Encoder, tokenizer_path
@@ -115,3 +121,15 @@ def test_sample_checksums_and_sequences(spark, sample_dir):
     found = rows_of(packed_pieces(spark, sample_dir), "doc_id", "piece")
     assert [(row["doc_id"], row["start"], row["ids_crc32"]) for row in found] == expected
     assert fills_of(found) == plain_best_fit([row["length"] for row in found], 4096)
+
+
+def test_a_common_length_that_fills_many_gaps_meets_few_slots(spark):
+    lengths = [*range(257, 512), *[3] * 5_000]
+    histogram = Counter(lengths)
+    plan = plan_slots(histogram, 512)
+    width, entries = stripe_widths(histogram, plan)[3], [one for one in plan if one.length == 3]
+    assert len(entries) > 100
+    assert sum(width * len(slots.stripes(width)) for slots in entries) < 2.1 * histogram[3]
+
+    placed = place_pieces(spark.createDataFrame(pa.table({"length": lengths})), 512)
+    assert fills_of(rows_of(placed, "length")) == plain_best_fit(lengths, 512)
