@@ -1,6 +1,6 @@
 """The production settings, which the named queries and the corpus pipeline share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.mixing import Mixture, plan_mixture
@@ -8,6 +8,7 @@ from cardsieve.llm.packing import cut_into_pieces, place_pieces
 from cardsieve.llm.tokens import tokenizer_path
 from cardsieve.llm.toxicity import ToxicityModel, train_toxicity
 from cardsieve.operators.keyed import sized_join
+from cardsieve.operators.ranks import with_position
 from cardsieve.operators.shaping import spread
 from cardsieve.sources.datasets import dataset_path
 
@@ -66,9 +67,9 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def source_mixture(docs: DataFrame) -> Mixture:
     """Plan a mix as large as `docs`. The sorted sources, null last, take turns at the weights."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit(SOURCE_WEIGHTS), turn % len(SOURCE_WEIGHTS))
-    weights = docs.select("source").distinct().withColumn("weight", weight)
+    sources = with_position(docs.select("source").distinct(), F.asc_nulls_last("source"), "place")
+    turn = (F.col("place") % len(SOURCE_WEIGHTS)).cast("int")
+    weights = sources.withColumn("weight", F.get(F.lit(SOURCE_WEIGHTS), turn))
     return plan_mixture(docs, weights, budget_share=1.0, max_epochs=MAX_EPOCHS)
 
 
