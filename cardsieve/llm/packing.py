@@ -25,6 +25,8 @@ from cardsieve.session import task_count
 from cardsieve.sources.workspace import Workspace
 
 SEQUENCE_TOKENS = 4096
+# Lanes reach tasks by their hash, so it takes several per task to even the load out.
+LANES_PER_TASK = 8
 
 
 class Slots(NamedTuple):
@@ -128,10 +130,9 @@ def _integers(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str)
     return spark.createDataFrame(pa.table(list(columns), names))
 
 
-def _with_slots(ranked: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
-    """Plan the sequences, and give each piece the `Slots` that hold its `length` and `rank`."""
-    spark, plan = ranked.sparkSession, plan_slots(histogram, capacity)
-    width_of = stripe_widths(histogram, plan)
+def _with_slots(ranked: DataFrame, histogram: Mapping[int, int], plan: list[Slots]) -> DataFrame:
+    """Give each piece the `Slots` of the plan that hold its `length` and `rank`."""
+    spark, width_of = ranked.sparkSession, stripe_widths(histogram, plan)
     entries = [(stripe, *one) for one in plan for stripe in one.stripes(width_of[one.length])]
     widths = _integers(spark, list(width_of.items()), "length", "width")
     slots = _integers(spark, entries, "stripe", *Slots._fields)
@@ -141,14 +142,25 @@ def _with_slots(ranked: DataFrame, histogram: Mapping[int, int], capacity: int)
     return nearby.where("rank >= first_rank AND rank < first_rank + sequences * per_sequence")
 
 
-def _ranked_within_length(pieces: DataFrame, n_lane_counts: int) -> DataFrame:
-    """Number the pieces of each length from 0, lane after lane, so that no task sorts a length."""
+def lane_counts(histogram: Mapping[int, int], n_tasks: int) -> dict[int, int]:
+    """Per length, the lanes it is ranked in. Their sum does not grow with the corpus."""
+    n_lanes, n_pieces = LANES_PER_TASK * n_tasks, sum(histogram.values())
+    return {length: -(-count * n_lanes // n_pieces) for length, count in histogram.items()}
+
+
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0, lane after lane, so that a common one is split."""
+    spark = pieces.sparkSession
+    lanes_of = lane_counts(histogram, task_count(spark))
+    per_length = _integers(spark, list(lanes_of.items()), "length", "lanes")
+    dealt = sized_join(pieces, per_length, ["length"], "inner", len(lanes_of)).withColumn(
+        "lane", F.pmod(F.xxhash64("row"), "lanes")
+    )
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    counts = pieces.groupBy("length", "lane").count()
-    lanes = counts.select("length", "lane", before.alias("before"))
+    lanes = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row"))
-    numbered = pieces.withColumn("in_lane", in_lane - 1)
-    joined = sized_join(numbered, lanes, ["length", "lane"], "inner", n_lane_counts)
+    numbered = dealt.withColumn("in_lane", in_lane - 1)
+    joined = sized_join(numbered, lanes, ["length", "lane"], "inner", sum(lanes_of.values()))
     return joined.withColumn("rank", F.col("before") + F.col("in_lane"))
 
 
@@ -159,8 +171,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     among them, share out that length's slots according to where they lie in the input. A length
     that is null, not positive or above `capacity` raises ValueError.
     """
-    spark, n_lanes = pieces.sparkSession, task_count(pieces.sparkSession)
-    stored = Workspace(spark, "packing").materialize(
+    stored = Workspace(pieces.sparkSession, "packing").materialize(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("content"), "length", F.monotonically_increasing_id().alias("row")
         )
@@ -168,9 +179,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     # Lengths out of range are counted as null, so there are at most capacity + 1 counts.
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
-    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("row"), F.lit(n_lanes)))
-    ranked = _ranked_within_length(dealt, len(histogram) * n_lanes)
-    return _with_slots(ranked, histogram, capacity).selectExpr(
+    plan = plan_slots(histogram, capacity)
+    ranked = _ranked_within_length(stored, histogram)
+    return _with_slots(ranked, histogram, plan).selectExpr(
         "content.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cardsieve.llm.packing import (
+    LANES_PER_TASK,
     assemble_sequences,
     cut_into_pieces,
+    lane_counts,
     place_pieces,
     plan_slots,
     stripe_widths,
@@ -133,3 +135,11 @@ def test_a_common_length_that_fills_many_gaps_meets_few_slots(spark):
 
     placed = place_pieces(spark.createDataFrame(pa.table({"length": lengths})), 512)
     assert fills_of(rows_of(placed, "length")) == plain_best_fit(lengths, 512)
+
+
+def test_only_common_lengths_are_split_into_lanes():
+    histogram = dict.fromkeys(range(1, 4096), 10**6) | {4096: 2 * 10**9}
+    lanes = lane_counts(histogram, n_tasks=500)
+    assert lanes[1] == 1
+    assert histogram[4096] / lanes[4096] < sum(histogram.values()) / 500
+    assert sum(lanes.values()) <= len(histogram) + 500 * LANES_PER_TASK
