@@ -167,9 +167,7 @@ def score_texts(
     totals = blocks.groupBy("part").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens"))
     for number, n_texts, n_tokens in totals.collect():
         sizes[number] = n_texts, n_tokens
-    answers = count_ngrams(blocks, order, int(sizes[:, 1].sum()), workspace)
-    word_shards = answers.where(F.col("order") == 1).select("shard", "shard_size").distinct()
-    n_words = word_shards.agg(F.sum("shard_size")).first()[0] or 0
+    answers, n_words = count_ngrams(blocks, order, int(sizes[:, 1].sum()), workspace)
 
     kept = _Estimator("kept", order, *sizes[Part.KEPT], n_words)
     trained = _Estimator("trained", order, *(sizes[Part.KEPT] + sizes[Part.DELETED]), n_words)

@@ -4,6 +4,11 @@ Texts are stored as blocks of hashed tokens. For each n-gram length, a block sen
 n-grams and their counts to the shards that own their hashes. A shard adds up what all blocks sent,
 and answers each with the totals in the order asked. However common an n-gram is, it travels once
 per block, and hashing fills the shards evenly, so there are no hot keys and nothing is pruned.
+
+Blocks and shards both grow in number with the corpus, so questions from all to all would grow with
+its square. Where there are too many shards to ask, a block asks relays instead. A relay pools the
+questions of some blocks about one range of hashes, asks the shards of that range as if it were a
+block itself, and hands their totals back. The counts are the same with or without relays.
 """
 
 import math
@@ -17,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -29,11 +34,15 @@ from cardsieve.sources.workspace import Workspace
 
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 2_000_000
+# No block or relay asks more questions than this, which leaves some hundred n-grams for each.
+MAX_FAN_OUT = 4096
 # Neither can be a word, since words hold no white space.
 _BEGIN, _END = hash_strings(pa.array([" begin ", " end "]))
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Packed values are compressed already, and so large that a writer must check its size at each row.
 _PACKED_ROWS = {"compression": "none", "parquet.page.size.row.check.min": "1"}
+_QUESTIONS = "shard long, block int, part long, first long, gaps binary, counts binary"
+_ANSWERS = "block int, shard long, trained binary, kept binary"
 
 
 class Part(IntEnum):
@@ -44,6 +53,26 @@ class Part(IntEnum):
     SCORED_ONLY = 2
 
 
+class NgramCounts(NamedTuple):
+    """The `answers` per `block`, `order` and `shard`, and the number of distinct training words."""
+
+    answers: DataFrame
+    n_words: int
+
+
+class Routing(NamedTuple):
+    """The way to the shards, on which the hashes are cut `levels` times into `fan_out` ranges."""
+
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def to_reach(cls, n_shards: int) -> "Routing":
+        """The shortest way that ends in at least `n_shards`. All levels but the last are relays."""
+        levels = next(n for n in count(1) if MAX_FAN_OUT**n >= n_shards)
+        return cls(next(n for n in count(1) if n**levels >= n_shards), levels)
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Compress unsigned numbers, grouped by byte so that small or sorted ones shrink well."""
     narrow = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))).newbyteorder("<"))
@@ -57,6 +86,10 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{packed[0]}").ravel().astype(np.uint64)
 
 
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(packed) for packed in column.to_pylist()])
+
+
 class Block(NamedTuple):
     """Whole texts, as `lengths` of `tokens` that point into a sorted `vocabulary` of hashes."""
 
@@ -96,9 +129,8 @@ class Block(NamedTuple):
     def counts(self, answers: pa.Table, order: int, column: str) -> np.ndarray:
         """For each token, the count of its n-gram, out of the shards' answers to this block."""
         own = answers.filter(pc.field("order") == order).sort_by("shard")
-        totals = np.concatenate([unpack(packed) for packed in own[column].to_pylist()])
         places = np.unique(self.ngrams(order), return_inverse=True)[1] if order > 1 else self.tokens
-        return totals.astype(np.float64)[places]
+        return _unpack_all(own[column]).astype(np.float64)[places]
 
 
 def _make_blocks(batches: Batches) -> Batches:
@@ -125,51 +157,84 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(place, 1).to_pylist()
 
 
+def _questions(
+    asker: int, part: int, ngrams: np.ndarray, counts: np.ndarray, shards: range, n_shards: int
+) -> pa.RecordBatch:
+    """For each of `shards` that owns some of the sorted n-grams, their gaps and their counts."""
+    firsts = np.array([2**64 * shard // n_shards for shard in shards], np.uint64)
+    cuts = np.append(np.searchsorted(ngrams, firsts), len(ngrams))
+    asked = np.flatnonzero(np.diff(cuts))
+    runs = [slice(cuts[place], cuts[place + 1]) for place in asked]
+    return pa.record_batch(
+        {
+            "shard": shards.start + asked,
+            "block": np.full(len(runs), asker, np.int32),
+            "part": np.full(len(runs), part),
+            "first": ngrams[cuts[asked]].view(np.int64),
+            "gaps": [pack(np.diff(ngrams[run])) for run in runs],
+            "counts": [pack(counts[run]) for run in runs],
+        }
+    )
+
+
+class _Pool:
+    """Some questions taken together. `ngrams` holds all that they ask about, once and in order."""
+
+    def __init__(self, questions: pa.Table) -> None:
+        firsts = questions["first"].to_numpy().view(np.uint64)
+        gaps = map(unpack, questions["gaps"].to_pylist())
+        asked = [np.append(*run).cumsum() for run in zip(firsts, gaps, strict=True)]
+        self.ngrams, self._places = np.unique(np.concatenate(asked), return_inverse=True)
+        self._sizes = [len(ngrams) for ngrams in asked]
+        self._askers = questions.select(["block", "shard"])
+        self._parts, self._counts = questions["part"].to_numpy(), _unpack_all(questions["counts"])
+
+    def totals(self, *parts: int) -> np.ndarray:
+        """How often the askers of these parts have each n-gram."""
+        counted = np.repeat(np.isin(self._parts, parts), self._sizes)
+        return np.bincount(self._places, self._counts * counted)
+
+    def answers(self, trained: np.ndarray, kept: np.ndarray | None) -> pa.Table:
+        """Each asker's share of the totals. Only deleted texts need those of the kept ones."""
+        wanted = np.split(self._places, bounds_of(self._sizes)[1:-1])
+        in_kept = [
+            pack(kept[own]) if part == Part.DELETED else None
+            for own, part in zip(wanted, self._parts, strict=True)
+        ]
+        answers = self._askers.append_column("trained", [[pack(trained[own]) for own in wanted]])
+        return answers.append_column("kept", pa.array(in_kept, pa.binary()))
+
+
 def _ask(batches: Batches, order: int, n_shards: int) -> Batches:
-    """For each block and shard, the gaps between the block's sorted n-grams, and their counts."""
-    firsts = np.array([2**64 * shard // n_shards for shard in range(n_shards)], np.uint64)
     for row in _rows(batches):
         ngrams, counts = np.unique(Block.of_row(row).ngrams(order), return_counts=True)
-        cuts = np.append(np.searchsorted(ngrams, firsts), len(ngrams))
-        shards = np.flatnonzero(np.diff(cuts))
-        runs = [slice(cuts[shard], cuts[shard + 1]) for shard in shards]
-        yield pa.record_batch(
-            {
-                "shard": shards,
-                "block": np.full(len(runs), row["block"], np.int32),
-                "part": np.full(len(runs), row["part"]),
-                "first": ngrams[cuts[shards]].view(np.int64),
-                "gaps": [pack(np.diff(ngrams[run])) for run in runs],
-                "counts": [pack(counts[run]) for run in runs],
-            }
-        )
+        yield _questions(row["block"], row["part"], ngrams, counts, range(n_shards), n_shards)
+
+
+def _passed_on(relays: GroupedData, fan_out: int, n_shards: int) -> DataFrame:
+    """Each relay's own questions, to those of the next level's `n_shards` that lie in its range."""
+
+    def pass_on(questions: pa.Table) -> pa.Table:
+        shard, relay, part = (questions[name][0].as_py() for name in ("shard", "relay", "part"))
+        pool, below = _Pool(questions), range(shard * fan_out, (shard + 1) * fan_out)
+        return pa.table(_questions(relay, part, pool.ngrams, pool.totals(part), below, n_shards))
+
+    return relays.applyInArrow(pass_on, _QUESTIONS)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's totals in the training set and, for deleted blocks, in the kept texts alone."""
-    firsts, parts = questions["first"].to_numpy().view(np.uint64), questions["part"].to_numpy()
-    gaps = map(unpack, questions["gaps"].to_pylist())
-    asked = [np.append(first, steps).cumsum() for first, steps in zip(firsts, gaps, strict=True)]
-    sizes = [len(ngrams) for ngrams in asked]
-    places = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    counts = np.concatenate([unpack(packed) for packed in questions["counts"].to_pylist()])
-    trained = np.bincount(places, counts * np.repeat(parts != Part.SCORED_ONLY, sizes))
-    kept = np.bincount(places, counts * np.repeat(parts == Part.KEPT, sizes))
-
-    wanted = np.split(places, bounds_of(sizes)[1:-1])
-    in_kept = [
-        pack(kept[own]) if part == Part.DELETED else None
-        for own, part in zip(wanted, parts, strict=True)
-    ]
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "shard_size": np.full(len(sizes), np.count_nonzero(trained)),
-            "trained": [pack(trained[own]) for own in wanted],
-            "kept": pa.array(in_kept, pa.binary()),
-        }
-    )
+    """One shard's totals in the training set and the kept texts, and its distinct n-grams."""
+    pool = _Pool(questions)
+    trained = pool.totals(Part.KEPT, Part.DELETED)
+    answers = pool.answers(trained, pool.totals(Part.KEPT))
+    return answers.append_column("shard_size", [np.full(len(answers), np.count_nonzero(trained))])
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """A relay's answers to the questions that it pooled, out of the answers that it got."""
+    answers = answers.sort_by("shard")
+    kept = None if answers["kept"].null_count else _unpack_all(answers["kept"])
+    return _Pool(questions).answers(_unpack_all(answers["trained"]), kept)
 
 
 def store_blocks(texts: DataFrame, workspace: Workspace) -> DataFrame:
@@ -191,22 +256,41 @@ def with_answers(blocks: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
     return left.groupBy("block").cogroup(right.groupBy("block"))
 
 
+def _count_order(
+    blocks: DataFrame, order: int, routing: Routing, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The answers about n-grams of one length, and each shard's distinct training n-grams."""
+    fan_out, levels = routing
+    store = partial(workspace.materialize, **_PACKED_ROWS)
+    ask = partial(_ask, order=order, n_shards=fan_out)
+    questions, waiting = map_batches(blocks.drop("doc_ids"), ask, _QUESTIONS), []
+    for level in range(1, levels):
+        # A range has a lane for each shard below it, so a relay pools no more than a shard does.
+        lane = F.pmod(F.xxhash64("block"), F.lit(fan_out ** (levels - level)))
+        relay = (lane * len(Part) + F.col("part")).cast("int")
+        relays = store(questions.withColumn("relay", relay)).groupBy("shard", "relay")
+        questions = _passed_on(relays, fan_out, fan_out ** (level + 1))
+        waiting.append(relays)
+
+    totals = store(questions.groupBy("shard").applyInArrow(_answer, f"{_ANSWERS}, shard_size long"))
+    answers = totals.drop("shard_size")
+    for relays in reversed(waiting):
+        ranged = answers.withColumn("range", F.expr(f"shard div {fan_out}"))
+        paired = relays.cogroup(ranged.groupBy("range", "block"))
+        answers = store(paired.applyInArrow(_pass_back, _ANSWERS))
+    return answers.withColumn("order", F.lit(order)), totals.select("shard", "shard_size")
+
+
 def count_ngrams(
     blocks: DataFrame, max_order: int, n_tokens: int, workspace: Workspace
-) -> DataFrame:
-    """The answers per `block`, `order` and `shard`, with the shard's distinct training n-grams.
+) -> NgramCounts:
+    """Count the n-grams of up to `max_order` tokens in blocks that hold `n_tokens` together.
 
-    Lengths are counted one after the other, so that only one shuffle is on disk at a time.
+    Lengths are counted one after the other, so that only one's shuffles are on disk at a time.
     """
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_tokens / SHARD_TOKENS), cores)
-    questions = "shard long, block int, part long, first long, gaps binary, counts binary"
-    answers = "block int, shard long, shard_size long, trained binary, kept binary"
-
-    def answered(order: int) -> DataFrame:
-        ask = partial(_ask, order=order, n_shards=n_shards)
-        by_shard = map_batches(blocks.drop("doc_ids"), ask, questions).groupBy("shard")
-        stored = workspace.materialize(by_shard.applyInArrow(_answer, answers), **_PACKED_ROWS)
-        return stored.withColumn("order", F.lit(order))
-
-    return reduce(DataFrame.unionByName, map(answered, range(1, max_order + 1)))
+    routing = Routing.to_reach(max(math.ceil(n_tokens / SHARD_TOKENS), cores))
+    counted = [_count_order(blocks, n, routing, workspace) for n in range(1, max_order + 1)]
+    answers, shard_sizes = zip(*counted, strict=True)
+    n_words = shard_sizes[0].distinct().agg(F.sum("shard_size")).first()[0] or 0
+    return NgramCounts(reduce(DataFrame.unionByName, answers), n_words)

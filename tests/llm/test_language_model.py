@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cardsieve.llm.language_model import OCTAVES, maximise_likelihood, score_texts
-from cardsieve.llm.ngram_counts import pack, unpack
+from cardsieve.llm.ngram_counts import Routing, pack, unpack
 from cardsieve.llm.queries import language_model_scores
 from tests.builders import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, stored, with_clashing_columns, words_of
@@ -79,6 +79,23 @@ def test_scores_match_plain_counting(scored):
         assert row == row | model.baseline(text) | {"score": pytest.approx(score)}
 
 
+@pytest.mark.parametrize("routing", [Routing(fan_out=3, levels=2), Routing(fan_out=2, levels=3)])
+def test_relays_change_no_score(spark, scored, monkeypatch, routing):
+    texts, direct, weights = scored
+    monkeypatch.setattr(Routing, "to_reach", lambda n_shards: routing)
+    relayed = score_texts(documents(spark, texts), F.col("doc_id") < len(texts) - 3)
+    assert relayed.weights == pytest.approx(weights)
+    assert rows_of(relayed.scores) == [pytest.approx(row) for row in direct]
+
+
+@pytest.mark.parametrize(
+    "n_shards, expected",
+    [(1, (1, 1)), (4096, (4096, 1)), (4097, (65, 2)), (10**7, (3163, 2)), (10**9, (1000, 3))],
+)
+def test_the_questions_of_one_block_stay_few_at_any_size(n_shards, expected):
+    assert Routing.to_reach(n_shards) == expected
+
+
 def test_probabilities_after_any_context_add_up_to_one(scored):
     texts, _, weights = scored
     model = PlainModel(texts[:-3])
