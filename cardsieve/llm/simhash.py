@@ -4,9 +4,15 @@ One tree of all fingerprints would prune too little, because unrelated ones are
 apart. They are therefore first put in buckets by blocks of their bits, such that any two within the
 radius share a bucket (Manku, Jain and Das Sarma, 2007). A bucket is cut into shards of bounded
 size, each shard becomes a tree, and each tree is searched by the fingerprints of its whole bucket.
-No link is lost, and tasks pass on only enough links to keep the same documents connected.
+Tasks pass on only enough links to keep the same documents connected.
+
+A huge group of near copies crowds its buckets whatever their keys. Their trees are searched in
+rounds, and a fingerprint stops searching once it is connected with the bucket's core, its largest
+component. That loses nothing: a link within the core changes no group, and any other link is found
+from its end outside the core, which goes on to search every tree.
 """
 
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
@@ -23,7 +29,7 @@ from cardsieve.llm.leaders import elect_leaders, identity, keep_leaders
 from cardsieve.llm.text import hash_strings, portions, split_words, whole_text
 from cardsieve.llm.workers import Batches, arrow_column, map_batches
 from cardsieve.operators.graphs import connected_components
-from cardsieve.operators.keyed import sized_join
+from cardsieve.operators.keyed import lookup_join, sized_join
 from cardsieve.session import task_count
 from cardsieve.sources.workspace import Workspace
 
@@ -33,6 +39,8 @@ MAX_DISTANCE = 4
 SHARD_SIZE = 256
 # Each further block in the key makes buckets smaller, but puts a fingerprint in more of them.
 MAX_KEY_BLOCKS = 4
+# So many of a bucket's trees are searched in the first round, and each further one multiplies that.
+FIRST_ROUND_TREES, ROUND_GROWTH = 4, 16
 
 # Shingles are spelt out so many words at a time, however long a text is.
 _WORDS_AT_ONCE = 1 << 18
@@ -97,46 +105,34 @@ def _grow_trees(nodes: pa.Array) -> pa.Array:
     return to_lists(bk_trees.grow(values, bounds), bounds)
 
 
-def _shard_trees(
-    fingerprints: DataFrame, radius: int, shard_size: int, workspace: Workspace
-) -> DataFrame:
-    """One tree (`nodes`, `parents`) per `bucket` and `shard`, of the bucket's `shards`."""
-    masks = bucket_masks(radius, fingerprints.count(), shard_size)
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+def _dealt(entries: DataFrame, shard_size: int, workspace: Workspace) -> DataFrame:
+    """Deal each `bucket`'s fingerprints into a list of `nodes` for each `shard` of its `shards`."""
     crowded = workspace.materialize(
         entries.groupBy("bucket")
         .agg(F.ceil(F.count("*") / shard_size).alias("shards"))
         .where("shards > 1")
     )
-    return workspace.materialize(
+    shard = F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard")
+    return (
         sized_join(entries, crowded, ["bucket"], "left", crowded.count())
         .fillna({"shards": 1})
-        .groupBy("bucket", "shards", F.pmod(F.xxhash64("fingerprint"), "shards").alias("shard"))
+        .groupBy(*entries.drop("fingerprint").columns, "shards", shard)
         .agg(F.collect_set("fingerprint").alias("nodes"))
-        .where((F.size("nodes") > 1) | (F.col("shards") > 1))
-        .withColumn("parents", arrow_column(_grow_trees, pa.list_(pa.int32()), "nodes"))
     )
 
 
-def _searches(trees: DataFrame) -> DataFrame:
-    """Pair each tree with blocks of `queries`: its own nodes, and those of later sibling shards.
-
-    The trees that other shards need are broadcast if their nodes, once counted, are few enough.
-    """
-    own = trees.select("nodes", "parents", F.col("nodes").alias("queries"))
-    shared = trees.where("shard + 1 < shards").drop("shards")
-    n_shared = shared.agg(F.sum(F.size("nodes"))).first()[0]
-    if not n_shared:
-        return own
-    earlier = F.explode(F.sequence(F.lit(0), F.col("shard") - 1)).alias("shard")
-    visitors = (
-        trees.where("shard > 0")
-        .select("bucket", earlier, F.col("nodes").alias("queries"))
-        .repartition(task_count(trees.sparkSession), "shard", F.col("queries")[0])
+def _shard_trees(
+    fingerprints: DataFrame, radius: int, shard_size: int, workspace: Workspace
+) -> DataFrame:
+    """One tree (`nodes`, `parents`) per `bucket` and `shard`, of the bucket's `shards`."""
+    masks = bucket_masks(radius, fingerprints.count(), shard_size)
+    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+    return workspace.materialize(
+        _dealt(entries, shard_size, workspace)
+        .where((F.size("nodes") > 1) | (F.col("shards") > 1))
+        .withColumn("parents", arrow_column(_grow_trees, pa.list_(pa.int32()), "nodes"))
     )
-    visits = sized_join(visitors, shared, ["bucket", "shard"], "inner", n_shared)
-    return own.unionByName(visits.select(*own.columns))
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -162,6 +158,82 @@ def _find_links(batches: Batches, radius: int) -> Batches:
             yield _spanning_links(asked, found)
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each `fingerprint`'s `component`. One without neighbours is a component of its own."""
+    joined = lookup_join(rows, components, ["fingerprint"], "left")
+    return joined.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
+def _cores(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """For each `bucket`, a `fingerprint` of the component that holds most of its entries."""
+    sizes = _with_component(entries, components).groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"]
+    return sizes.groupBy("bucket").agg(largest.alias("fingerprint"))
+
+
+@dataclass(frozen=True)
+class _TreeSearch:
+    """Finds the components of the fingerprints in the stored `trees` of `_shard_trees`."""
+
+    trees: DataFrame
+    radius: int
+    shard_size: int
+    workspace: Workspace
+
+    def components(self) -> DataFrame:
+        """Each shard searches its own tree and, of its bucket's first ones, those before it."""
+        own = self.trees.withColumns({"queries": F.col("nodes"), "reach": F.col("shard")})
+        visits = self._visits(own, range(FIRST_ROUND_TREES))
+        components = self._connect(self._links(own.select(*visits.columns).union(visits)))
+        most_trees = self.trees.agg(F.max("shards")).first()[0] or 0
+        if most_trees <= FIRST_ROUND_TREES:
+            return components
+        return self._after_further_rounds(components, most_trees)
+
+    def _after_further_rounds(self, components: DataFrame, most_trees: int) -> DataFrame:
+        """Let the fingerprints outside their bucket's core search ever more of the other trees."""
+        outside = self.trees.where(F.col("shard") >= FIRST_ROUND_TREES).select(
+            "bucket", F.col("shards").alias("reach"), F.explode("nodes").alias("fingerprint")
+        )
+        cores = self.workspace.materialize(_cores(outside, components))
+        n_cores, searched, keys = cores.count(), FIRST_ROUND_TREES, ["bucket", "component"]
+        while searched < most_trees:
+            waiting = _with_component(outside.where(F.col("reach") > searched), components)
+            inside = _with_component(cores, components).select(*keys)
+            outside = self.workspace.materialize(
+                sized_join(waiting, inside, keys, "left_anti", n_cores).drop("component")
+            )
+            askers = _dealt(outside, self.shard_size, self.workspace)
+            shards = range(searched, searched * ROUND_GROWTH)
+            visits = self._visits(askers.withColumnRenamed("nodes", "queries"), shards)
+            components, searched = self._connect(self._links(visits).union(components)), shards.stop
+        return components
+
+    def _visits(self, askers: DataFrame, shards: range) -> DataFrame:
+        """Pair blocks of `queries` with their bucket's trees in `shards` and below their `reach`.
+
+        The trees are broadcast if their nodes, once counted, are few enough.
+        """
+        wanted = (F.col("shards") > 1) & F.col("shard").between(shards[0], shards[-1])
+        shared = self.trees.where(wanted).drop("shards")
+        n_shared = shared.agg(F.sum(F.size("nodes"))).first()[0] or 0
+        visited = F.sequence(F.lit(shards.start), F.least("reach", F.lit(shards.stop)) - 1)
+        visitors = (
+            askers.where(F.col("reach") > shards.start)
+            .select("bucket", F.explode(visited).alias("shard"), "queries")
+            .repartition(task_count(askers.sparkSession), "shard", F.col("queries")[0])
+        )
+        visits = sized_join(visitors, shared, ["bucket", "shard"], "inner", n_shared)
+        return visits.select("nodes", "parents", "queries")
+
+    def _links(self, visits: DataFrame) -> DataFrame:
+        return map_batches(visits, partial(_find_links, radius=self.radius), "a long, b long")
+
+    def _connect(self, links: DataFrame) -> DataFrame:
+        components = connected_components(links, self.workspace)
+        return self.workspace.materialize(components.withColumnRenamed("node", "fingerprint"))
+
+
 def fingerprint_components(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
@@ -173,10 +245,8 @@ def fingerprint_components(
         raise ValueError("max_distance must be from 0 to 63, and shard_size positive")
     workspace = Workspace(fingerprints.sparkSession, "bk-trees")
     distinct = workspace.materialize(fingerprints.select("fingerprint").distinct())
-    searches = _searches(_shard_trees(distinct, max_distance, shard_size, workspace))
-    links = map_batches(searches, partial(_find_links, radius=max_distance), "a long, b long")
-    components = connected_components(links, workspace)
-    return workspace.materialize(components.withColumnRenamed("node", "fingerprint"))
+    trees = _shard_trees(distinct, max_distance, shard_size, workspace)
+    return _TreeSearch(trees, max_distance, shard_size, workspace).components()
 
 
 def near_copy_groups(

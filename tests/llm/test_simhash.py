@@ -90,6 +90,25 @@ def test_splitting_crowded_buckets_loses_no_link(spark, request, broadcast):
     assert [found.get(value, value) for value in values] == list(plain_components(values, values))
 
 
+def test_a_crowded_bucket_searched_in_rounds_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr("cardsieve.llm.simhash.FIRST_ROUND_TREES", 2)
+    # All values share one bucket: a core with a thin fringe, a second group, and lone pairs.
+    random, key = Random(5), bucket_masks(4, 1_000, 8)[0]
+    free = [1 << bit for bit in range(64) if not key >> bit & 1]
+
+    def around(centre: int, most_flips: int) -> int:
+        return centre ^ sum(random.sample(free[:24], random.randint(1, most_flips)))
+
+    lone = [sum(random.sample(free, 20)) for _ in range(40)]
+    groups = [around(0, 8) for _ in range(500)] + [around(lone[0], 5) for _ in range(150)]
+    pairs = [*lone, *(around(value, 4) for value in lone)]
+    values = np.unique(np.array(groups + pairs, np.uint64)).view(np.int64)
+    monkeypatch.setattr("cardsieve.llm.simhash.bucket_masks", lambda *_: [key])
+    table = spark.createDataFrame(pa.table({"fingerprint": values}))
+    found = dict(fingerprint_components(table, shard_size=8).collect())
+    assert [found.get(value, value) for value in values] == list(plain_components(values, values))
+
+
 def test_sample_components_match_brute_force(spark, sample_dir):
     docs = sorted(stored(sample_dir, "documents"), key=lambda row: row["doc_id"])
     values = np.array([plain_simhash(row["text"]) for row in docs], np.uint64)
