@@ -13,12 +13,16 @@ import numpy as np
 
 
 class Examples(NamedTuple):
-    """A sparse matrix of `count` examples, as the row, column and value of each entry."""
+    """A sparse matrix of `count` examples, as the row, column and value of each entry.
+
+    `shares` says how much each example counts. Without them all count alike.
+    """
 
     count: int
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
+    shares: np.ndarray | None = None
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each example's weighted sum."""
@@ -27,9 +31,10 @@ class Examples(NamedTuple):
     def loss_as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean sigmoid loss of calling all examples negative, and its gradient."""
         losses = sigmoid(self.margins(weights))
-        slopes = losses * (1 - losses) / self.count
+        parts = 1 / self.count if self.shares is None else self.shares / self.shares.sum()
+        slopes = losses * (1 - losses) * parts
         gradient = np.bincount(self.columns, self.values * slopes[self.rows], len(weights))
-        return losses.mean(), gradient
+        return (losses * parts).sum(), gradient
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

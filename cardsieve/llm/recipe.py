@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.llm.copy_groups import CopyGroups
 from cardsieve.llm.mixing import Mixture, plan_mixture
 from cardsieve.llm.packing import cut_into_pieces, place_pieces
 from cardsieve.llm.tokens import tokenizer_path
@@ -50,8 +51,9 @@ def held_out_of_language_model() -> Column:
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Train on `docs`, with those that the `labels` table marks toxic as the confirmed ones.
 
-    Clean labels serve only to estimate the toxic share. Null labels are no labels, and a document
-    with contradictory ones is toxic. Labels of ids that `docs` lacks are ignored.
+    Clean labels serve only to estimate the toxic share, in which a group of copies counts once.
+    Null labels are no labels, and a document with contradictory ones is toxic. Labels of ids that
+    `docs` lacks are ignored.
     """
     training = docs.select("doc_id", "text").where(~held_out_of_toxicity())
     labels = docs.sparkSession.read.parquet(dataset_path(data_dir, "labels"))
@@ -61,8 +63,16 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
         .agg(F.max(F.col("toxic") == 1).alias("toxic"))
     )
     labelled = sized_join(training, verdicts, ["doc_id"], "inner", labels.count())
-    share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    return train_toxicity(labelled.where("toxic"), training, min(1.0, share * PRIOR_MARGIN))
+    groups = CopyGroups.find(training)
+    per_group = (
+        groups.with_group(labelled, "toxic")
+        .groupBy("group")
+        .agg(F.avg(F.col("toxic").cast("int")).alias("toxic"))
+    )
+    # Rounding keeps the order of additions from changing the model.
+    share = per_group.agg(F.round(F.avg("toxic"), 9)).first()[0] or 0.0
+    prior = min(1.0, share * PRIOR_MARGIN)
+    return train_toxicity(labelled.where("toxic"), training, prior, groups=groups)
 
 
 def source_mixture(docs: DataFrame) -> Mixture:

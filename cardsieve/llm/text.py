@@ -21,6 +21,9 @@ HASH_SEED = 42
 # Work on words takes some thirty times the memory of their text, so it is done in such portions.
 PORTION_BYTES = 2 << 20
 
+_BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_WIDE_PUNCTUATION = "“”„‘’«»…–—¿¡\u00a0"
+
 
 def whole_text(text: ColumnOrName = "text") -> Column:
     """A text with null as the empty string and U+FFFD for bytes that are not UTF-8."""
@@ -51,6 +54,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word) if len(blanks) else words, bounds - np.searchsorted(blanks, bounds)
 
 
+def bare_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of letters and digits in all texts, and the bounds between the texts."""
+    blanked = [text.translate(_BLANK_PUNCTUATION) for text in texts.cast(pa.binary()).to_pylist()]
+    words, bounds = split_words(pa.array(blanked, pa.binary()).view(pa.string()))
+    return words.dictionary_encode(), bounds
+
+
+def fold_words(words: pa.Array) -> pa.Array:
+    """Words in lower case, without the quotes and dashes beyond ASCII that surround them."""
+    return pc.utf8_lower(pc.utf8_trim(words, _WIDE_PUNCTUATION))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -4,8 +4,11 @@ Training has two steps. First, the words and word stems that are far commoner am
 texts than in the whole corpus become the model's terms. Then the corpus is dealt into shards of
 bounded size, an executor fits one classifier per shard by non-negative positive-unlabelled
 learning, and their weights are averaged. Every unlabelled text takes part in both steps.
+
+A group of copies counts as one text throughout, or a much-copied text would drown out all others.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions import ColumnOrName
 from cardsieve.llm.arrays import from_lists, owners_of, to_lists
+from cardsieve.llm.copy_groups import CopyGroups
 from cardsieve.llm.pu_learning import Examples, Learner, sigmoid
-from cardsieve.llm.text import PORTION_BYTES, portions, split_words, whole_text
+from cardsieve.llm.text import PORTION_BYTES, bare_words, fold_words, portions, whole_text
 from cardsieve.llm.workers import Batches, arrow_column, map_batches
 from cardsieve.sources.workspace import Workspace
 
@@ -33,21 +37,14 @@ MAX_WORD_LETTERS = 40
 # likelihood-ratio statistic that chance reaches about once in a thousand.
 MIN_SUPPORT, MIN_EVIDENCE = 3, 10.0
 
-_BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-_WIDE_PUNCTUATION = "“”„‘’«»…–—¿¡\u00a0"
-_FEATURES = pa.struct({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-
+log = logging.getLogger(__name__)
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The runs of letters and digits in all texts, and the bounds between the texts."""
-    blanked = [text.translate(_BLANK_PUNCTUATION) for text in texts.cast(pa.binary()).to_pylist()]
-    words, bounds = split_words(pa.array(blanked, pa.binary()).view(pa.string()))
-    return words.dictionary_encode(), bounds
+_FEATURES = pa.struct({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
 
 
 def _terms(words: pa.Array) -> pa.Array:
     """The words in lower case, then their stems of each length. Null where there is none."""
-    words = pc.utf8_lower(pc.utf8_trim(words, _WIDE_PUNCTUATION))
+    words = fold_words(words)
     letters = pc.utf8_length(words).to_numpy()
     terms = [pc.if_else((letters > 0) & (letters <= MAX_WORD_LETTERS), words, None)]
     for size in STEM_LETTERS:
@@ -68,29 +65,28 @@ def _occurrences(
 
 
 def _count_all_terms(batches: Batches) -> Batches:
-    """Per portion of distinct texts: each term, and the `texts` and their `copies` that hold it."""
+    """Per portion of distinct texts: each term, and how many `texts` hold it."""
     for batch in batches:
         for part in portions(batch["text"]):
-            words, bounds = _words(batch["text"][part])
+            words, bounds = bare_words(batch["text"][part])
             terms = _terms(words.dictionary).dictionary_encode()
-            texts, found, _ = _occurrences(words, bounds, terms.indices)
-            copies = np.bincount(found, batch["copies"][part].to_numpy()[texts]).astype(np.int64)
-            counts = {"texts": np.bincount(found), "copies": copies}
-            yield pa.record_batch({"term": terms.dictionary, **counts})
+            texts = np.bincount(_occurrences(words, bounds, terms.indices)[1])
+            yield pa.record_batch({"term": terms.dictionary, "texts": texts})
 
 
 def _count_given_terms(batches: Batches, given: Broadcast) -> Batches:
-    """How many texts of a partition hold each given term, and under null, any other term."""
+    """The shares of a partition's texts that hold each given term, and under null, any other."""
     totals = np.zeros(len(given.value) + 1)
     for batch in batches:
         for part in portions(batch["text"], 2 * PORTION_BYTES):
-            words, bounds = _words(batch["text"][part])
+            words, bounds = bare_words(batch["text"][part])
             terms = _terms(words.dictionary).dictionary_encode()
-            texts = np.bincount(_occurrences(words, bounds, terms.indices)[1])
+            rows, found, _ = _occurrences(words, bounds, terms.indices)
+            texts = np.bincount(found, batch["share"][part].to_numpy()[rows])
             numbers = pc.index_in(terms.dictionary, given.value).fill_null(len(given.value))
             totals += np.bincount(numbers.to_numpy(), texts, len(totals))
     names = pa.concat_arrays([given.value, pa.nulls(1, pa.string())])
-    yield pa.record_batch({"term": names, "texts": totals.astype(np.int64)}).filter(totals > 0)
+    yield pa.record_batch({"term": names, "texts": totals}).filter(totals > 0)
 
 
 def _select_terms(
@@ -99,24 +95,25 @@ def _select_terms(
     """The terms that the confirmed texts hold significantly more often than the unlabelled."""
     workspace = Workspace(sample.sparkSession, "terms")
     in_sample = workspace.materialize(
-        map_batches(sample, _count_all_terms, "term string, texts long, copies long")
+        map_batches(sample, _count_all_terms, "term string, texts long")
         .groupBy("term")
-        .agg(F.sum("texts").alias("support"), F.sum("copies").alias("seen"))
+        .agg(F.sum("texts").alias("support"))
     )
     frequent = in_sample.where(F.col("support") >= MIN_SUPPORT)
     candidates = _first_terms(frequent, F.desc("support"), max_candidates)
     given = sample.sparkSession.sparkContext.broadcast(candidates)
+    count = partial(_count_given_terms, given=given)
+    # Rounding keeps the order of additions from tipping a term over a threshold.
     overall = workspace.materialize(
-        map_batches(unlabelled, partial(_count_given_terms, given=given), "term string, texts long")
+        map_batches(unlabelled, count, "term string, texts double")
         .groupBy("term")
-        .agg(F.sum("texts").alias("overall"))
+        .agg(F.round(F.sum("texts"), 6).alias("overall"))
     )
 
     # Shares are of all terms rather than of texts, so that a few long texts do not lift every term.
-    n_seen = in_sample.agg(F.sum("seen")).first()[0] or 1
-    n_overall = overall.agg(F.sum("overall")).first()[0] or 1
-    lift = F.col("seen") / F.greatest("overall", "support") * (n_overall / n_seen)
-    # Copies count towards the lift, since they do among the unlabelled, but add no evidence.
+    n_seen = in_sample.agg(F.sum("support")).first()[0] or 1
+    n_overall = overall.agg(F.round(F.sum("overall"))).first()[0] or 1
+    lift = F.col("support") / F.greatest("overall", "support") * (n_overall / n_seen)
     evidence = 2 * F.col("support") * (F.log(lift) - 1 + 1 / lift)
     # A lift above this doubles the odds of a text being toxic, or better.
     tested = frequent.join(overall, "term").where(lift >= 2 / (1 + prior))
@@ -132,7 +129,7 @@ def _features(texts: pa.Array, terms: pa.Array) -> pa.Array:
     """Each text's terms, by the root of their count, which weighs less in a longer text."""
     parts = [pa.array([], _FEATURES)]
     for part in portions(texts):
-        words, bounds = _words(texts[part])
+        words, bounds = bare_words(texts[part])
         numbers = pc.index_in(_terms(words.dictionary), terms)
         rows, columns, counts = _occurrences(words, bounds, numbers)
         values = np.sqrt(counts) * (200 / (np.diff(bounds)[rows] + 100)) ** 0.25
@@ -184,19 +181,6 @@ class ToxicityModel:
         return pa.array(sigmoid(examples.margins(self.weights)))
 
 
-def _drawn(docs: DataFrame) -> DataFrame:
-    """Each `text` with a `draw` that scatters its copies, but is the same for repeats of a row."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("draw"), whole_text().alias("text"))
-
-
-def _sample(docs: DataFrame, limit: int) -> DataFrame:
-    """The texts of the `limit` documents with the least draws, and how many `copies` each has."""
-    drawn = _drawn(docs)
-    least = drawn.select("draw").distinct().orderBy("draw").limit(limit)
-    chosen = drawn.where(F.col("draw") <= least.agg(F.max("draw")).first()[0])
-    return chosen.groupBy("text").agg(F.size(F.collect_set("draw")).alias("copies"))
-
-
 def train_toxicity(
     confirmed: DataFrame,
     unlabelled: DataFrame,
@@ -205,41 +189,49 @@ def train_toxicity(
     max_candidates: int = 300_000,
     max_terms: int = 2_000,
     shard_texts: int = 50_000,
+    groups: CopyGroups | None = None,
 ) -> ToxicityModel:
-    """Learn from two tables of documents. `prior` is the toxic share of the unlabelled ones.
+    """Learn from two tables of documents, in which each group of copies counts as one text.
 
-    A sample of at most `max_confirmed` confirmed documents is used. Their `max_candidates`
-    commonest terms are tested, and at most `max_terms` kept. Ids only deal documents into samples
-    and shards, where rows with the same id and text count once. If either table is empty or no term
-    stands out, every text scores the prior.
+    `prior` is the toxic share of the unlabelled texts, counted in that way. The `groups` are found
+    here unless given. A sample of at most `max_confirmed` confirmed texts, one per group, is used.
+    Their `max_candidates` commonest terms are tested, and at most `max_terms` kept. If either table
+    is empty or no term stands out, a warning is logged and every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
     spark, context = unlabelled.sparkSession, unlabelled.sparkSession.sparkContext
-    workspace, drawn = Workspace(spark, "toxicity"), _drawn(unlabelled)
-    sample = workspace.materialize(_sample(confirmed, max_confirmed))
-    terms = _select_terms(sample, drawn.select("text"), prior, max_candidates, max_terms)
+    groups = groups or CopyGroups.find(confirmed.select("text").union(unlabelled.select("text")))
+    workspace, shared = Workspace(spark, "toxicity"), groups.with_share(unlabelled)
+    sample = workspace.materialize(groups.sample(confirmed, max_confirmed))
+    terms = _select_terms(sample, shared, prior, max_candidates, max_terms)
     start = np.append(np.zeros(len(terms)), math.log((prior + 1e-9) / (1 - prior + 1e-9)))
     if not len(terms):
+        log.warning("No term marks the confirmed texts, so every text scores %.3f", prior)
         return ToxicityModel(terms, start)
 
     features = arrow_column(partial(_features, terms=terms), _FEATURES, "text").alias("features")
-    known = sample.select(features, "copies", F.xxhash64("text").alias("order")).toArrow()
-    known = known.take(np.repeat(np.arange(len(known)), known["copies"])).sort_by("order")
+    known = sample.select("key", features).toArrow().sort_by("key")
     positive = context.broadcast(_examples(known["features"].combine_chunks(), len(terms)))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        examples = _examples(shard.sort_by("draw")["features"].combine_chunks(), len(terms))
-        weights = Learner(prior).fit(start, positive.value, examples)
-        return pa.table({"column": np.arange(len(start)), "vote": weights * examples.count})
-
-    examples = workspace.materialize(drawn.select("draw", features).distinct())
-    n_examples = examples.count()
+        shard = shard.sort_by("key")
+        examples = _examples(shard["features"].combine_chunks(), len(terms))
+        shares = shard["share"].to_numpy()
+        weights = Learner(prior).fit(start, positive.value, examples._replace(shares=shares))
+        return pa.table({"column": np.arange(len(start)), "vote": weights * shares.sum()})
+
+    examples = workspace.materialize(
+        shared.select("key", "share", features)
+        .groupBy("key", "features")
+        .agg((F.max("share") * F.count("*")).alias("share"))
+    )
+    n_examples, n_groups = examples.agg(F.count("*"), F.round(F.sum("share"))).first()
     votes = (
-        examples.withColumn("shard", F.pmod("draw", F.lit(math.ceil(n_examples / shard_texts))))
+        examples.withColumn("shard", F.pmod("key", F.lit(math.ceil(n_examples / shard_texts))))
         .groupBy("shard")
         .applyInArrow(fit_shard, "column long, vote double")
         .groupBy("column")
         .sum("vote")
     )
-    return ToxicityModel(terms, np.array(sorted(votes.collect()))[:, 1] / n_examples)
+    return ToxicityModel(terms, np.array(sorted(votes.collect()))[:, 1] / n_groups)

@@ -39,6 +39,26 @@ def scores(spark, model, texts) -> list[float]:
     return [row["score"] for row in rows_of(scored)]
 
 
+def assert_accurate_despite(spark, folder, copies: list[str], toxic: bool) -> None:
+    """Train on `copies` and twice as many other texts, with 40 % labelled, and judge new ones."""
+    n_others = 2 * len(copies)
+    others = [rude(n // 9) if n % 9 == 0 else prose(10_000 + n, 60) for n in range(n_others)]
+    verdicts = [n % 9 == 0 for n in range(n_others)] + [toxic] * len(copies)
+    labels = [{"doc_id": n, "toxic": int(one)} for n, one in enumerate(verdicts) if n % 20 < 8]
+    pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
+    model = recipe.toxicity_model(documents(spark, others + copies), folder)
+
+    unseen = [*map(rude, range(500, 600)), *(prose(n, 60) for n in range(20_000, 20_200))]
+    flagged = np.array(scores(spark, model, unseen + copies[:10])) >= recipe.TOXIC_FROM_SCORE
+    assert flagged[:100].mean() > 0.9
+    assert flagged[100:300].mean() < 0.02
+    assert list(flagged[300:]) == [toxic] * 10
+
+
+def long_text(toxic: bool) -> str:
+    return prose(-7, 2_000, vocabulary=10**9) + f" {' '.join(INSULTS)}" * 4 * toxic
+
+
 def test_the_corrected_risk_equals_the_risk_with_all_labels_known():
     random, weights = np.random.default_rng(0), np.array([0.7, -0.2])
     positive, negative = random.normal(2, 1, 300), random.normal(-2, 1, 700)
@@ -79,6 +99,13 @@ def test_unlabelled_toxic_texts_are_learned_from_few_confirmed_ones(spark, copie
     assert 0 <= found[len(toxic) :].min() <= found[len(toxic) :].max() < clean_below
 
 
+@pytest.mark.parametrize("toxic", [True, False], ids=["toxic", "clean"])
+def test_copies_of_a_long_text_in_a_third_of_the_rows_count_once(spark, tmp_path, toxic):
+    text = long_text(toxic)
+    copies = [text if n % 2 else text.upper() + " !" * n for n in range(600)]
+    assert_accurate_despite(spark, tmp_path, copies, toxic)
+
+
 @pytest.mark.parametrize("n_confirmed, n_unlabelled", [(0, 20), (20, 0)])
 def test_without_examples_every_text_scores_the_prior(spark, n_confirmed, n_unlabelled):
     tables = (documents(spark, map(rude, range(n))) for n in (n_confirmed, n_unlabelled))
