@@ -1,6 +1,8 @@
-"""Groups of copies, so that a model can learn from each group as from one text.
+"""Groups of copies and near copies, so that a model can learn from each group as from one text.
 
-Texts are copies if they have the same words, whatever their case, spacing and punctuation.
+Texts are linked if they agree in a band of MinHashes over their word shingles (Broder, 1997),
+whatever their case, spacing and punctuation. Unlike a SimHash radius, that also finds short texts
+with a few words changed. Each text is linked with one other per band, so no pairs are formed.
 """
 
 from dataclasses import dataclass
@@ -11,26 +13,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import owners_of, scramble
+from cardsieve.llm.arrays import owners_of, scramble, to_lists
 from cardsieve.llm.text import bare_words, fold_words, hash_strings, portions, whole_text
 from cardsieve.llm.workers import arrow_column
+from cardsieve.operators.graphs import connected_components
 from cardsieve.operators.keyed import lookup_join, sized_join
 from cardsieve.sources.workspace import Workspace
 
+SHINGLE_WORDS = 3
+# Two texts are linked 99 times in 100 if they share 80 % of their shingles, and once at 30 %.
+BANDS, BAND_HASHES = 16, 6
+
+_MULTIPLIERS = scramble(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)).astype("u4") | 1
+
 
 def _key() -> Column:
     return F.xxhash64(whole_text()).alias("key")
 
 
-def _wordings(texts: pa.Array) -> pa.Array:
-    """A hash of each text's words in their order."""
-    sums = np.zeros(len(texts), np.uint64)
+def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word together with those just before it, and the bounds between the texts."""
+    words, bounds = bare_words(texts)
+    shingles = hashes = hash_strings(fold_words(words.dictionary))[words.indices.to_numpy()]
+    places = np.arange(len(hashes)) - bounds[owners_of(bounds)]
+    for back in range(1, SHINGLE_WORDS):
+        shingles = scramble(shingles) + np.roll(hashes, back) * (places >= back)
+    return scramble(shingles).astype(np.uint32), bounds
+
+
+def _bands(texts: pa.Array) -> pa.Array:
+    """For each text, a hash of each of its bands. Those of a text without words are 0."""
+    bands = np.zeros((len(texts), BANDS), np.uint64)
     for part in portions(texts):
-        words, bounds = bare_words(texts[part])
-        hashes = hash_strings(fold_words(words.dictionary))[words.indices.to_numpy()]
-        places = np.arange(len(hashes)) - bounds[owners_of(bounds)]
-        np.add.at(sums[part], owners_of(bounds), scramble(hashes + places.astype(np.uint64)))
-    return pa.array(sums.view(np.int64))
+        shingles, bounds = _shingles(texts[part])
+        worded = np.flatnonzero(np.diff(bounds))
+        for number, multiplier in enumerate(_MULTIPLIERS):
+            least = np.minimum.reduceat(shingles * multiplier, bounds[worded])
+            cells = part.start + worded, number // BAND_HASHES
+            bands[cells] = scramble(bands[cells] + least)
+    return to_lists(bands.view(np.int64).ravel(), np.arange(len(texts) + 1) * BANDS)
 
 
 @dataclass(frozen=True)
@@ -45,8 +66,18 @@ class CopyGroups:
     def find(cls, docs: DataFrame) -> Self:
         """Group all texts of `docs`. Only hashes are shuffled."""
         workspace = Workspace(docs.sparkSession, "copy-groups")
-        group = arrow_column(_wordings, pa.int64(), whole_text()).alias("group")
-        members = workspace.materialize(docs.select(_key(), group).distinct())
+        bands = arrow_column(_bands, pa.list_(pa.int64()), whole_text()).alias("bands")
+        signed = workspace.materialize(docs.select(_key(), bands).distinct())
+        entries = signed.select("key", F.explode("bands").alias("band"))
+        hubs = workspace.materialize(
+            entries.groupBy("band")
+            .agg(F.min("key").alias("hub"), F.max("key").alias("last"))
+            .where("hub <> last")
+            .drop("last")
+        )
+        links = sized_join(entries, hubs, ["band"], "inner", hubs.count()).select("hub", "key")
+        components = connected_components(links.toDF("a", "b").distinct(), workspace)
+        members = workspace.materialize(components.toDF("key", "group"))
         return cls(members, members.count(), workspace)
 
     def with_group(self, docs: DataFrame, *columns: str) -> DataFrame:

@@ -5,13 +5,13 @@ texts than in the whole corpus become the model's terms. Then the corpus is deal
 bounded size, an executor fits one classifier per shard by non-negative positive-unlabelled
 learning, and their weights are averaged. Every unlabelled text takes part in both steps.
 
-A group of copies counts as one text throughout, or a much-copied text would drown out all others.
+A group of copies and near copies counts as one text throughout, or it would drown out all others.
 """
 
 import logging
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -33,7 +33,7 @@ from cardsieve.sources.workspace import Workspace
 STEM_LETTERS = (4, 5, 6, 7)
 # Longer runs of letters are no words, and count only by their stems.
 MAX_WORD_LETTERS = 40
-# A term must be in so many distinct confirmed texts, and commoner there than overall by a
+# A term must be in so many groups of confirmed texts, and commoner there than overall by a
 # likelihood-ratio statistic that chance reaches about once in a thousand.
 MIN_SUPPORT, MIN_EVIDENCE = 3, 10.0
 
@@ -89,10 +89,23 @@ def _count_given_terms(batches: Batches, given: Broadcast) -> Batches:
     yield pa.record_batch({"term": names, "texts": totals}).filter(totals > 0)
 
 
+def _count_candidates(candidates: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The `overall` count of each candidate `term` in the texts, and under null, of all others."""
+    given = texts.sparkSession.sparkContext.broadcast(_sorted_terms(candidates))
+    # Rounding keeps the order of additions from tipping a term over a threshold.
+    counts = workspace.materialize(
+        map_batches(texts, partial(_count_given_terms, given=given), "term string, texts double")
+        .groupBy("term")
+        .agg(F.round(F.sum("texts"), 6).alias("overall"))
+    )
+    given.unpersist()
+    return counts
+
+
 def _select_terms(
-    sample: DataFrame, unlabelled: DataFrame, prior: float, max_candidates: int, max_terms: int
+    sample: DataFrame, unlabelled: DataFrame, prior: float, candidates_per_pass: int
 ) -> pa.Array:
-    """The terms that the confirmed texts hold significantly more often than the unlabelled."""
+    """All terms that the confirmed texts hold significantly more often than the unlabelled."""
     workspace = Workspace(sample.sparkSession, "terms")
     in_sample = workspace.materialize(
         map_batches(sample, _count_all_terms, "term string, texts long")
@@ -100,29 +113,25 @@ def _select_terms(
         .agg(F.sum("texts").alias("support"))
     )
     frequent = in_sample.where(F.col("support") >= MIN_SUPPORT)
-    candidates = _first_terms(frequent, F.desc("support"), max_candidates)
-    given = sample.sparkSession.sparkContext.broadcast(candidates)
-    count = partial(_count_given_terms, given=given)
-    # Rounding keeps the order of additions from tipping a term over a threshold.
-    overall = workspace.materialize(
-        map_batches(unlabelled, count, "term string, texts double")
-        .groupBy("term")
-        .agg(F.round(F.sum("texts"), 6).alias("overall"))
-    )
+    passes = max(1, math.ceil(frequent.count() / candidates_per_pass))
+    turn = F.pmod(F.xxhash64("term"), F.lit(passes))
+    counts = [
+        _count_candidates(frequent.where(turn == n), unlabelled, workspace) for n in range(passes)
+    ]
+    overall = reduce(DataFrame.union, counts)
 
     # Shares are of all terms rather than of texts, so that a few long texts do not lift every term.
     n_seen = in_sample.agg(F.sum("support")).first()[0] or 1
-    n_overall = overall.agg(F.round(F.sum("overall"))).first()[0] or 1
+    n_overall = counts[0].agg(F.round(F.sum("overall"))).first()[0] or 1
     lift = F.col("support") / F.greatest("overall", "support") * (n_overall / n_seen)
     evidence = 2 * F.col("support") * (F.log(lift) - 1 + 1 / lift)
     # A lift above this doubles the odds of a text being toxic, or better.
     tested = frequent.join(overall, "term").where(lift >= 2 / (1 + prior))
-    return _first_terms(tested.where(evidence >= MIN_EVIDENCE), evidence.desc(), max_terms)
+    return _sorted_terms(tested.where(evidence >= MIN_EVIDENCE))
 
 
-def _first_terms(terms: DataFrame, order: Column, limit: int) -> pa.Array:
-    first = terms.orderBy(order, "term").limit(limit).select("term")
-    return first.toArrow()["term"].combine_chunks().cast(pa.string())
+def _sorted_terms(terms: DataFrame) -> pa.Array:
+    return terms.select("term").toArrow()["term"].combine_chunks().cast(pa.string()).sort()
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> pa.Array:
@@ -186,8 +195,7 @@ def train_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_confirmed: int = 20_000,
-    max_candidates: int = 300_000,
-    max_terms: int = 2_000,
+    candidates_per_pass: int = 300_000,
     shard_texts: int = 50_000,
     groups: CopyGroups | None = None,
 ) -> ToxicityModel:
@@ -195,8 +203,9 @@ def train_toxicity(
 
     `prior` is the toxic share of the unlabelled texts, counted in that way. The `groups` are found
     here unless given. A sample of at most `max_confirmed` confirmed texts, one per group, is used.
-    Their `max_candidates` commonest terms are tested, and at most `max_terms` kept. If either table
-    is empty or no term stands out, a warning is logged and every text scores the prior.
+    Their terms are tested in as many passes over the unlabelled texts as it takes at about
+    `candidates_per_pass` each, and every one that stands out gets a weight. If either table is
+    empty or no term stands out, a warning is logged and every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
@@ -204,7 +213,7 @@ def train_toxicity(
     groups = groups or CopyGroups.find(confirmed.select("text").union(unlabelled.select("text")))
     workspace, shared = Workspace(spark, "toxicity"), groups.with_share(unlabelled)
     sample = workspace.materialize(groups.sample(confirmed, max_confirmed))
-    terms = _select_terms(sample, shared, prior, max_candidates, max_terms)
+    terms = _select_terms(sample, shared, prior, candidates_per_pass)
     start = np.append(np.zeros(len(terms)), math.log((prior + 1e-9) / (1 - prior + 1e-9)))
     if not len(terms):
         log.warning("No term marks the confirmed texts, so every text scores %.3f", prior)

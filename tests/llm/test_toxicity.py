@@ -106,6 +106,27 @@ def test_copies_of_a_long_text_in_a_third_of_the_rows_count_once(spark, tmp_path
     assert_accurate_despite(spark, tmp_path, copies, toxic)
 
 
+def test_near_copies_of_a_long_toxic_text_count_once(spark, tmp_path):
+    words = long_text(toxic=True).split()
+    copies = [
+        " ".join(f"edit{n}" if at in (n, 1_000 + 2 * n) else word for at, word in enumerate(words))
+        for n in range(450)
+    ]
+    assert_accurate_despite(spark, tmp_path, copies, toxic=True)
+
+
+def test_every_term_that_stands_out_gets_a_weight(spark):
+    # Made-up insults, too short to have stems. Each is in ten texts, in ever different company.
+    insults, random = [f"z{n:03x}" for n in range(2_400)], np.random.default_rng(0)
+    dealt = np.concatenate([random.permutation(insults) for _ in range(10)])
+    toxic = [" ".join(words) for words in dealt.reshape(-1, 100)]
+    texts = toxic + [prose(n, 100) for n in range(960)]
+    tables = documents(spark, toxic), documents(spark, texts)
+    model = train_toxicity(*tables, 0.2, candidates_per_pass=1_500)
+    assert model.terms.to_pylist() == insults
+    assert model.weights[:-1].min() > 0
+
+
 @pytest.mark.parametrize("n_confirmed, n_unlabelled", [(0, 20), (20, 0)])
 def test_without_examples_every_text_scores_the_prior(spark, n_confirmed, n_unlabelled):
     tables = (documents(spark, map(rude, range(n))) for n in (n_confirmed, n_unlabelled))
