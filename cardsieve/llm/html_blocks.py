@@ -12,7 +12,10 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Elements nested deeper than this pass their text to the element above.
+from xxhash import xxh64_hexdigest
+
+# Deeper elements hang side by side under their ancestor at this depth, which keeps paths short.
+# Each keeps its own text and role, and its label stands for its whole path from that ancestor.
 MAX_DEPTH = 64
 # Siblings that look alike are told apart by position up to this one, and merged beyond it.
 MAX_POSITION = 7
@@ -117,7 +120,6 @@ class _Reader:
         self.blocks: list[Block] = []
         self._open = [Element(None, "body", "body", Role.UNMARKED, Role.UNMARKED)]
         self._n_open: Counter[str] = Counter()
-        self._n_too_deep = 0
         self._parts: list[str] = []
         self._link_chars = 0
         self._in_link = self._after_break = False
@@ -148,9 +150,6 @@ class _Reader:
         self.end_block()
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close_innermost()
-        if len(self._open) > MAX_DEPTH:
-            self._n_too_deep += 1
-            return
         parent = self._open[-1]
         inherited = parent.role_without_forms if tag == "article" else parent.role
         label, role = _describe(tag, attributes, inherited)
@@ -159,14 +158,15 @@ class _Reader:
         position = parent.labels_below.get(label, 0)
         if tag not in _PROSE:
             parent.labels_below[label] = min(position + 1, MAX_POSITION)
-        self._open.append(Element(parent, tag, f"{label} {position}", role, without_forms))
+        label = f"{label} {position}"
+        if len(self._open) > MAX_DEPTH:
+            parent, label = self._open[MAX_DEPTH], xxh64_hexdigest(f"{parent.label}/{label}")
+        self._open.append(Element(parent, tag, label, role, without_forms))
         self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
         self.end_block()
-        if self._n_too_deep:
-            self._n_too_deep -= 1
-        elif self._n_open[tag]:
+        if self._n_open[tag]:
             while self._close_innermost() != tag:
                 continue
 

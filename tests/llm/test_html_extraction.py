@@ -140,6 +140,20 @@ def test_odd_pages(spark, many_small_batches):
     assert extracted(spark, [*pages] * 3) == [*pages.values()] * 3
 
 
+def test_markup_and_entropy_tell_the_article_from_the_rest_at_any_depth(spark):
+    marked = (
+        "<nav>Menu</nav><div class=ad>Buy</div><article><h1>Title</h1><p>Body<p>More</article>"
+        "<div id=comments><p>First!</div><footer>Imprint</footer>"
+    )
+    pages, expected = [], []
+    for depth in (63, 70, 5_000):
+        unclosed, site = "<div>" * depth, f"https://depth{depth}.example/"
+        pages += [(None, unclosed + marked)]
+        pages += [(site, unclosed + plain_page(article(n), n)) for n in range(6)]
+        expected += [["Title", "Body", "More"], *map(article, range(6))]
+    assert extracted(spark, pages) == expected
+
+
 def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     pages = {row["page_id"]: row for row in stored(sample_dir, "pages")}
     found = rows_of(main_texts(spark, sample_dir), "page_id")
