@@ -23,7 +23,7 @@ def made_up(seed: int, length: int = 30) -> str:
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in PLAIN_PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -48,6 +48,20 @@ def test_spans_match_plain_patterns_on_sample_and_odd_texts(spark, sample_dir, t
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PLAIN_PATTERNS)
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark):
+    value = "0123456789abcdef" * 2
+    texts = [f'😀 Token = "{value}"', f"passwd:{value}", "password=short"]
+    docs = documents(spark, texts, user=["ann", "bo", "cy"])
+    described = itemgetter("kind", "start", "end", "digest", "owners")
+    digest = hashlib.sha256(value.encode()).digest()
+    rows = rows_of(scan_secrets(docs, "user", "doc_id"))
+    assert [list(map(described, row["secrets"])) for row in rows] == [
+        [("assign", 2, 43, digest, 2), ("hex", 11, 43, digest, 2)],
+        [("assign", 0, 39, digest, 2), ("hex", 7, 39, digest, 2)],
+        [],
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own = f"token={made_up(1)} ghp_{made_up(2)}", f"token={made_up(3)} ghp_{made_up(4)}"
     others = f"Bearer {made_up(5)} db://me:{made_up(6)}@host PRIVATE KEY-----\n{made_up(7, 70)}\n-"
