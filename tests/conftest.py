@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

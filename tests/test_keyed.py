@@ -7,6 +7,7 @@ from cardsieve.operators.keyed import (
     lookup_join,
     prefiltered,
     salts_for_hot_keys,
+    sifted,
     sized_join,
 )
 from cardsieve.session import defaults_applied
@@ -47,6 +48,13 @@ def test_a_prefilter_is_skipped_beyond_the_limit(spark, rows):
     assert prefiltered(rows, spark.range(MAX_BROADCAST_ROWS + 1), ["id"]) is rows
 
 
+def test_a_sieve_loses_no_match_and_still_thins_beyond_the_limit(spark):
+    wanted = spark.range(2 * MAX_BROADCAST_ROWS)
+    likely, others = sifted(spark.range(-10_000, 1_000), wanted, ["id"])
+    assert likely.where("id >= 0").count() == 1_000
+    assert 11_000 - others.count() == likely.count() < 1_100
+
+
 def test_only_hot_keys_are_salted(rows):
     assert salts_for_hot_keys(rows, "key") == {"hot": 3}
     assert salts_for_hot_keys(rows.limit(0), "key") == {}

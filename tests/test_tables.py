@@ -19,6 +19,7 @@ from cardsieve.sources.lake import SILVER, Lake, scan_card, scan_silver_days, wr
 from cardsieve.sources.tables import Layout, Table
 from cardsieve.sources.workspace import SHARED_FOLDER_SETTING, Workspace, shared_folder
 from tests.builders import CARD, NOON, frame, plan_of, silver_row, values
+from tests.metering import shuffled_bytes
 
 ENTRY = schemas.record(part=schemas.INT, key=schemas.INT, value=schemas.STRING)
 
@@ -79,6 +80,33 @@ def test_a_merge_rewrites_only_the_loads_that_hold_a_key_even_after_a_crash(
     assert list(tmp_path.glob("table/part=1/load=two/*")) == untouched
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", Layout(ENTRY, ("part",), ("key",)))
+    stored = spark.range(5_000).selectExpr("1 part", "id key", "sha2(string(id), 256) value")
+    table.append_once(stored, "one")
+    merge = entries(spark, (1, 0, "new")), ["key"], "two", tmp_path / "staging", F.lit(True)
+    assert shuffled_bytes(spark, lambda: table.merge_once(*merge)) < 20_000
+    assert values(table.read()) == [(1, 0, "new"), *values(stored)[1:]]
+
+
+def test_a_merge_is_exact_with_a_full_sieve_and_null_keys(spark, tmp_path, monkeypatch):
+    def rows(*given):
+        named = (dict(zip(ENTRY.names, row, strict=True)) for row in given)
+        return frame(spark, "part int, key int, value string", named)
+
+    monkeypatch.setattr("cardsieve.operators.keyed.MAX_BROADCAST_ROWS", 1)
+    table = Table(spark, tmp_path / "table", Layout(ENTRY, ("part",), ("key",)))
+    kept = [(1, None, "old"), *((1, key, "old") for key in range(200, 400))]
+    table.append_once(rows(*kept, *((1, key, "old") for key in range(100))), "one")
+    table.append_once(rows((1, -1, "elsewhere")), "two")
+    untouched = list(tmp_path.glob("table/part=1/load=two/*"))
+    changes = [(1, None, "new"), *((1, key, "new") for key in range(200))]
+    near = F.isnull("key") | (F.col("key") < 300)
+    table.merge_once(rows(*changes), ["key"], "three", tmp_path / "staging", near)
+    assert values(table.read()) == values(rows(*kept, *changes, (1, -1, "elsewhere")))
+    assert list(tmp_path.glob("table/part=1/load=two/*")) == untouched
+
+
 def test_no_file_holds_more_than_the_limit(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("cardsieve.sources.tables.MAX_ROWS_PER_FILE", 4)
     table = Table(spark, tmp_path / "table", Layout(ENTRY, ("part",), ("key",)))
