@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.functions.times import DAY, HOUR, WEEK, epoch_micros
+from cardsieve.plans.streams import stream_late_corrections
 from cardsieve.plans.working import stored_silver, working_gold
 from cardsieve.schemas import MESSAGE, REVIEW, TRANSACTION
 from cardsieve.sources.bus import publish_messages, read_folder, read_messages
@@ -16,6 +17,7 @@ from cardsieve.streaming.totals import CardState, GoldRefresher, RejectRate, Zon
 from cardsieve.streaming.velocity import BoundedVelocity, VelocityAlerts
 from tests.builders import OTHER_CARD, TX_ID, at, frame, message, payload, transaction, values
 from tests.comparison import assert_matches_statement
+from tests.metering import shuffled_bytes
 
 
 def replay_with_a_crash(job, *feeds):
@@ -82,6 +84,10 @@ def a_minute_apart(*names):
     return [(name, count) for name in names for count in (1, 2, 2, 2, 2)]
 
 
+def of_separate_cards(numbers):
+    return [message(n, data=payload(card_id=f"CARD-{n:08d}")) for n in numbers]
+
+
 def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three_batches):
     lake = Lake(spark, tmp_path / "lake")
     job = Ingest(lake, tmp_path / "checkpoint")
@@ -115,6 +121,18 @@ def test_a_late_payment_replaces_the_rows_of_its_closed_windows_and_no_others(tm
     assert set(tmp_path.glob("lake/silver/event_date=2025-06-01/**/*")) == untouched
 
 
+def test_lateness_is_reported_without_shuffling_the_windows_that_had_none(spark, tmp_path):
+    late = message(3, 60, received_at=at(DAY))
+    deliveries = [message(1), message(2, HOUR), late, *of_separate_cards(range(10, 410))]
+    publish_messages(frame(spark, MESSAGE, deliveries), f"{tmp_path}/bus_messages.parquet")
+    result = stream_late_corrections(spark, tmp_path)
+    assert shuffled_bytes(spark, result.toArrow) < 15_000
+    rows = values(result, "message_id", "is_late", "first_count", "corrections")
+    assert len(rows) == 5 * len(deliveries)
+    corrected = [*[("m1", False, 1, 1)] * 4, ("m3", True, 0, 1), *[("m3", True, 1, 1)] * 4]
+    assert [row for row in rows if row[1:] != (False, 1, 0)] == corrected
+
+
 def test_a_new_message_far_out_of_order_reaches_silver_once(ingest):
     ingest(message(1, 4 * DAY))
     ingest(message(2, 4 * DAY + HOUR))
