@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, repeated batches, late rows and other batch boundaries."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -104,6 +105,13 @@ def test_ingest_loses_and_doubles_nothing(spark, tmp_path, awkward_dir, in_three
     assert set(tmp_path.glob("lake/**/*")) == files
 
 
+def test_a_large_batch_is_written_by_tasks_sized_for_its_copies(tmp_path, ingest, monkeypatch):
+    monkeypatch.setattr("cardsieve.session.MAX_TASK_ROWS", 200)
+    assert len(ingest(*of_separate_cards(range(400)), finish=True)) == 2_000
+    files = tmp_path.glob("lake/silver/**/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 300
+
+
 def test_daily_batches_give_the_silver_of_one_batch(spark, tmp_path, awkward_dir):
     lake, messages = Lake(spark, tmp_path / "lake"), load(spark, awkward_dir, "bus_messages")
     feed = Feed(messages, "received_at", daily_cuts(messages, "received_at"))
