@@ -1,10 +1,9 @@
 """Cases for analysts, each appended once when the watermark shows that it is complete."""
 
 import logging
-from abc import abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +14,8 @@ from cardsieve.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
     WEEK,
+    instant,
+    interval_index,
     micros_between,
     shifted,
     utc_date,
@@ -22,8 +23,9 @@ from cardsieve.functions.times import (
 from cardsieve.operators.scoring import score
 from cardsieve.operators.shaping import named
 from cardsieve.rules import VELOCITY
+from cardsieve.session import cached
 from cardsieve.sources.tables import Layout, Table
-from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS, bound_lateness
+from cardsieve.streaming.clocks import DEFAULT_LATENESS_SECONDS, END_OF_STREAM, bound_lateness
 from cardsieve.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -57,39 +59,70 @@ class CaseJob(StreamJob):
         }
         self.lateness_seconds = lateness_seconds
 
-    @abstractmethod
-    def cases(self, *streams: DataFrame) -> DataFrame:
-        """The stream of completed cases."""
-
-    def plan(self, *streams: DataFrame) -> DataFrame:
-        rows = self.cases(*streams)
-        for name, stream in zip(self.inputs, streams, strict=True):
-            whole = stream.select(F.struct("*").alias(name))
-            rows = rows.unionByName(whole, allowMissingColumns=True)
-        return rows
-
-    def store(self, rows: DataFrame, batch_id: int) -> None:
-        load = self.load_name(batch_id)
-        dated = rows.withColumn("month", F.trunc(utc_date(self.clock), "month"))
-        self.table.append_once(dated.where(F.isnotnull(self.clock)), load, shuffle=False)
-        # Spark judges rows by the watermark of the batch before.
-        limit = self.watermark(max(batch_id - 1, 0))
-        for name, table in self.late.items():
-            late = rows.select(f"{name}.*").where(F.col(INPUTS[name][1]) <= limit)
-            if count := late.count():
-                log.warning("batch %d: %d late rows went to %s", batch_id, count, table.folder.path)
-                absent = set(table.layout.schema.names) - set(late.columns)
-                table.append_once(late.withColumns(dict.fromkeys(absent, F.lit(None))), load)
-
     def read(self) -> DataFrame:
         """The cases completed so far."""
         return self.table.read().drop("month")
 
+    def _append_cases(self, cases: DataFrame, batch_id: int) -> None:
+        dated = cases.withColumn("month", F.trunc(utc_date(self.clock), "month"))
+        self.table.append_once(dated, self.load_name(batch_id), shuffle=False)
+
+    def _set_aside(self, name: str, late: DataFrame, batch_id: int) -> None:
+        table = self.late[name]
+        if count := late.count():
+            log.warning("batch %d: %d late rows went to %s", batch_id, count, table.folder.path)
+            absent = dict.fromkeys(set(table.layout.schema.names) - set(late.columns), F.lit(None))
+            table.append_once(late.withColumns(absent), self.load_name(batch_id))
+
+
+def _run_totals() -> list[Column]:
+    """The aggregates that make one run out of several."""
+    return named(
+        session_start=F.min("session_start"),
+        session_end=F.max("session_end"),
+        tx_count=F.sum("tx_count"),
+        total_amount=exact_sum("total_amount"),
+        flagged=F.sum("flagged"),
+    )
+
+
+def _joined_runs(runs: DataFrame, gap: int, is_wanted: Column) -> DataFrame:
+    """Join each card's runs that lie at most `gap` seconds apart, and keep the wanted results.
+
+    Runs that end in the same interval of that length are joined by aggregation, so the busiest card
+    has one row per interval to put in order. Most runs stand alone, and are dropped early.
+    """
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.coalesce(micros_between(earlier, later) > gap * MICROS_PER_SECOND, F.lit(True))
+
+    start, end = F.col("session_start"), F.col("session_end")
+    in_order = Window.partitionBy("card_hash", "card_id").orderBy(end)
+    edges = {
+        "opens": apart(F.lag(end).over(in_order), start),
+        "closes": apart(end, F.lead(start).over(in_order)),
+    }
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        runs.groupBy("card_id", interval_index(end, gap))
+        .agg(*_run_totals())
+        .withColumn("card_hash", F.xxhash64("card_id"))
+        .withColumns(edges)
+        .where(~(F.col("opens") & F.col("closes")) | is_wanted)
+        .withColumn("run", F.count_if("opens").over(so_far))
+        .groupBy("card_hash", "card_id", "run")
+        .agg(*_run_totals())
+        .where(is_wanted)
+        .drop("card_hash", "run")
+    )
+
 
 class CardSessions(CaseJob):
     """A card's unbroken runs of more payments than the velocity threshold, however slow.
 
-    A run ends at the first gap longer than a velocity window.
+    A run ends at the first gap longer than a velocity window. Nearly all runs begin and end within
+    one batch, so they never become state. A batch hands on only the runs that are still open, and
+    the payments ahead of the watermark, of which copies may yet come.
     """
 
     clock = "session_start"
@@ -102,24 +135,49 @@ class CardSessions(CaseJob):
         flagged=S.BIGINT,
     )
 
-    def cases(self, transactions: DataFrame) -> DataFrame:
-        gap = VELOCITY.window_seconds
-        totals = named(
-            tx_count=F.count("*"), total_amount=exact_sum(), flagged=F.count_if("is_flagged")
-        )
-        bounds = {
-            "session_start": F.col("session_window.start"),
-            "session_end": shifted("session_window.end", -gap),
-        }
-        return (
-            score(bound_lateness(transactions, "publish_time", self.lateness_seconds))
-            .dropDuplicates(["message_id", "publish_time"])
-            .groupBy("card_id", F.session_window("publish_time", f"{gap} seconds"))
-            .agg(*totals)
-            .where(F.col("tx_count") > VELOCITY.threshold)
-            .withColumns(bounds)
-            .select(*self.schema.names)
+    def __init__(
+        self, spark: SparkSession, location: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
+    ) -> None:
+        super().__init__(spark, location, lateness_seconds)
+        # Batches take turns with two slots, so a retry finds what the batch before it left.
+        stamps = {"batch_id": S.BIGINT, "slot": S.INT}
+        held = S.extend(self.schema, message_id=S.STRING, message_hash=S.BIGINT, **stamps)
+        self._open = Table(spark, self.checkpoint / "open", Layout(held, ("slot",), loaded=False))
+
+    def plan(self, transactions: DataFrame) -> DataFrame:
+        ends = transactions.where(F.col("publish_time") >= instant(END_OF_STREAM))
+        return bound_lateness(transactions, "publish_time", self.lateness_seconds).unionByName(ends)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        published, end, gap = F.col("publish_time"), F.col("session_end"), VELOCITY.window_seconds
+        limit = self.watermark(batch_id)
+        reached = F.unix_millis(F.max(published)) - 1_000 * self.lateness_seconds
+        (millis,) = rows.agg(F.greatest(reached, F.unix_millis(limit))).first()
+        horizon = F.timestamp_millis(F.lit(millis))
+
+        timely = rows.where((published > limit) & (published < instant(END_OF_STREAM)))
+        alone = named(
+            message_hash=F.xxhash64("message_id"),
+            session_start=published,
+            session_end=published,
+            tx_count=F.lit(1),
+            total_amount=F.col("amount"),
+            flagged=F.col("is_flagged").cast("int"),
         )
+        held = self._open.read_partition((batch_id - 1) % 2)
+        held = held.where(F.col("batch_id") == batch_id - 1).drop("batch_id", "slot")
+        is_run, copies = F.isnull("message_hash"), ["message_hash", "message_id", "session_end"]
+        arrived = score(timely).select("message_id", "card_id", *alone)
+        payments = held.where(~is_run).unionByName(arrived).dropDuplicates(copies)
+        waiting = payments.where(end > horizon)
+        settled = payments.where(end <= horizon).unionByName(held.where(is_run))
+        is_open, is_long = shifted(end, gap) > horizon, F.col("tx_count") > VELOCITY.threshold
+        with cached(_joined_runs(settled, gap, is_open | is_long)) as runs:
+            self._append_cases(runs.where(~is_open), batch_id)
+            kept = waiting.unionByName(runs.where(is_open), allowMissingColumns=True)
+            stamps = {"batch_id": F.lit(batch_id), "slot": F.lit(batch_id % 2)}
+            self._open.replace(kept.withColumns(stamps), shuffle=False)
+        self._set_aside("transactions", rows.where(published <= limit), batch_id)
 
 
 class ReviewMatcher(CaseJob):
@@ -156,7 +214,23 @@ class ReviewMatcher(CaseJob):
         tx_id = F.col("tx_id")
         return first_match(((tx_id == hot, count) for hot, count in self._salts.items()), 1)
 
+    def plan(self, *streams: DataFrame) -> DataFrame:
+        rows = self.cases(*streams)
+        for name, stream in zip(self.inputs, streams, strict=True):
+            whole = stream.select(F.struct("*").alias(name))
+            rows = rows.unionByName(whole, allowMissingColumns=True)
+        return rows
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        self._append_cases(rows.where(F.isnotnull(self.clock)), batch_id)
+        # Spark judges rows by the watermark of the batch before.
+        limit = self.watermark(max(batch_id - 1, 0))
+        for name in self.inputs:
+            late = rows.select(f"{name}.*").where(F.col(INPUTS[name][1]) <= limit)
+            self._set_aside(name, late, batch_id)
+
     def cases(self, transactions: DataFrame, reviews: DataFrame) -> DataFrame:
+        """The stream of completed cases."""
         flagged = (
             score(bound_lateness(transactions, "publish_time", self.lateness_seconds))
             .where("is_flagged")

@@ -235,6 +235,20 @@ def test_a_session_spans_batches_and_ends_only_after_more_than_five_minutes(spar
     assert values(job.read(), "session_start", "session_end", "tx_count") == [(at(0), at(1_500), 6)]
 
 
+def test_only_open_runs_and_recent_payments_outlast_their_batch(spark, tmp_path):
+    ended = [transaction(n, -HOUR, card_id=f"CARD-{n:08d}") for n in range(10, 200)]
+    run = [transaction(n, 100 * n) for n in range(6)]
+    job, source = CardSessions(spark, tmp_path), tmp_path / "source"
+    send_transactions(job, source, [*ended, *run, transaction(0, amount=1)])
+    assert not list(tmp_path.glob("checkpoint/stream/state/*"))
+    held = spark.read.parquet(f"{tmp_path}/checkpoint/open")
+    assert values(held, "message_id", "tx_count") == [(None, 5), ("m5", 1)]
+
+    later = [run[5], transaction(6, 450)], [transaction(7, DAY)], [transaction(8, WEEK)]
+    send_transactions(CardSessions(spark, tmp_path), source, *later)
+    assert values(job.read(), "session_start", "session_end", "tx_count") == [(at(0), at(500), 7)]
+
+
 @pytest.mark.parametrize("kind", [CardState, ZoneExposure])
 def test_a_transaction_an_hour_late_counts_once(spark, tmp_path, awkward_dir, kind):
     job = kind(spark if kind is CardState else load(spark, awkward_dir, "zone_boxes"), tmp_path)
