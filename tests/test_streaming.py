@@ -1,5 +1,7 @@
 """Streaming jobs under restarts, repeated batches, late rows and other batch boundaries."""
 
+from random import Random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from cardsieve.functions.times import DAY, HOUR, WEEK, epoch_micros
 from cardsieve.plans.streams import stream_late_corrections
 from cardsieve.plans.working import stored_silver, working_gold
 from cardsieve.schemas import MESSAGE, REVIEW, TRANSACTION
+from cardsieve.session import defaults_applied
 from cardsieve.sources.bus import publish_messages, read_folder, read_messages
 from cardsieve.sources.datasets import load
 from cardsieve.sources.lake import Lake
@@ -289,6 +292,21 @@ def test_an_id_is_remembered_for_the_retention_and_then_forgotten(spark, tmp_pat
     assert values(job.table.read(), "delivery_id", "message_id") == [(0, "a"), (1, "b"), (6, "a")]
 
 
+def test_old_messages_are_looked_up_without_shuffling_their_payloads_again(spark, tmp_path):
+    # Made-up payloads of random bytes, which no shuffle can compress.
+    count, size = 100, 10_000
+    backlog = (
+        message(n, -WEEK, received_at=at(HOUR), data=Random(n).randbytes(size))
+        for n in range(count)
+    )
+    deliveries = frame(spark, MESSAGE, [message(-1, message_id="m0"), *backlog])
+    feed = Feed(deliveries, "received_at", [epoch_micros(at(HOUR))])
+    job = Deduplicator(spark, tmp_path)
+    with defaults_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: replay(job, feed)) < 1.5 * count * size
+    assert values(job.table.read(), "delivery_id") == [(n,) for n in range(-1, count) if n]
+
+
 def test_a_new_checkpoint_does_not_mistake_old_loads_for_its_own(spark, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
     first, resumed, fresh = (Ingest(lake, tmp_path / name) for name in ("one", "one", "two"))
