@@ -307,6 +307,18 @@ def test_old_messages_are_looked_up_without_shuffling_their_payloads_again(spark
     assert values(job.table.read(), "delivery_id") == [(n,) for n in range(-1, count) if n]
 
 
+def test_a_batch_that_one_task_wrote_can_be_read_by_several(spark):
+    rows = spark.range(400_000, numPartitions=1).selectExpr(
+        "timestamp_seconds(id) AS received_at", "sha2(string(id), 256) AS data"
+    )
+    feed = Feed(rows, "received_at", [])
+    feed.open()
+    feed.release(0)
+    with defaults_applied(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        arrived = spark.read.parquet(feed.folder / "arrived/0")
+        assert arrived.selectExpr("spark_partition_id()").distinct().count() >= 3
+
+
 def test_a_new_checkpoint_does_not_mistake_old_loads_for_its_own(spark, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
     first, resumed, fresh = (Ingest(lake, tmp_path / name) for name in ("one", "one", "two"))
