@@ -4,6 +4,7 @@ import json
 from datetime import date
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,15 @@ def test_loading_history_again_adds_no_rows(spark, lake):
     assert lake.silver.read().count() == 5
 
 
+def test_history_is_written_by_tasks_sized_for_its_copies(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.session.MAX_TASK_ROWS", 200)
+    rows = frame(spark, schemas.TRANSACTION, (transaction(n, n) for n in range(400)))
+    loading.load_history(lake.silver, rows, "history")
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("lake/silver/**/*.parquet")]
+    assert sum(sizes) == 2_000
+    assert max(sizes) <= 300
+
+
 def test_refresh_inserts_replaces_and_skips_empty_days(spark, lake, tmp_path):
     def store(load, *rows):
         layers.write_silver(lake.silver, frame(spark, schemas.SILVER_ROW, rows), load)
