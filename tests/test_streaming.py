@@ -176,6 +176,15 @@ def test_closed_counts_survive_a_crash(spark, tmp_path, awkward_dir):
     assert values(job.read(day, day)) == [row for row in values(job.read()) if row[1].date() == day]
 
 
+def test_closed_counts_are_summed_by_tasks_sized_for_their_windows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.session.MAX_TASK_ROWS", 200)
+    job = BoundedVelocity(spark, tmp_path)
+    replay(job, Feed(frame(spark, MESSAGE, of_separate_cards(range(400))), "received_at", []))
+    tasks = values(job.read().selectExpr("spark_partition_id() AS task"))
+    assert len(tasks) == 2_000
+    assert max(map(tasks.count, set(tasks))) <= 400
+
+
 @pytest.mark.parametrize(
     "kind, dataset, clock, name",
     [
